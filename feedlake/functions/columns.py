@@ -6,6 +6,9 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: 2**14 registers: a standard error of 0.8 percent in at most 16 KB. Small sets are nearly exact.
+_SKETCH_PRECISION = 14
+
 
 def translate(value: Column, mapping: Mapping[Any, Any], default: Any = None) -> Column:
     """`mapping[value]`, or `default` for other values and null. Results may be columns."""
@@ -15,6 +18,21 @@ def translate(value: Column, mapping: Mapping[Any, Any], default: Any = None) ->
     return cases.otherwise(default)
 
 
+def distinct_sketch(column: str) -> Column:
+    """An aggregate: a mergeable HyperLogLog sketch of the non-null values."""
+    # Hashed first, because the sketch ignores empty text.
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _SKETCH_PRECISION)
+
+
+def hash_first(*key: Column | str) -> list[Column | str]:
+    """The columns of a key, preceded by their hash. It forms the same groups as the key does.
+
+    Spark sorts on the first eight bytes of a key and compares whole rows only where those tie.
+    Texts that start alike always tie; their hashes hardly ever do.
+    """
+    return [F.xxhash64(*key), *key]
+
+
 def once(costly: Column) -> Column:
     """Have `costly` evaluated once per row.
 

@@ -93,8 +93,8 @@ def as_json(value: Column, spelling: Column) -> Column:
 
     The spelling keeps the order of keys, which a variant sorts, but it drops a string's quotes.
     """
-    text = F.to_json(value)
-    return F.when(text.startswith('"'), text).otherwise(spelling)
+    is_string = ~is_object(value) & (F.schema_of_variant(value) == "STRING")
+    return F.when(is_string, F.to_json(value)).otherwise(spelling)
 
 
 def member_json(text: Column | str, document: Column | str, key: str) -> Column:

@@ -29,6 +29,11 @@ def micros(length: timedelta) -> int:
     return length // INSTANT
 
 
+def interval_text(length: timedelta) -> str:
+    """A length of time as Spark's windows, watermarks and triggers take it."""
+    return f"{micros(length)} microseconds"
+
+
 def from_micros(offset: int) -> datetime:
     return EPOCH + timedelta(microseconds=offset)
 
@@ -56,10 +61,6 @@ def shifted(ts: Column | str, by: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + micros(by))
 
 
-def utc_hour(ts: Column | str) -> Column:
-    return slot_start(slot(ts, HOUR), HOUR)
-
-
 def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(slot(ts, DAY).cast("int"))
 

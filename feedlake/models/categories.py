@@ -4,71 +4,79 @@ Training is a single aggregation over the history and has no random element, so
 cluster and gives the same model every time.
 """
 
+import uuid
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.columns import once
 from feedlake.functions.text import words
-from feedlake.runtime import files
+from feedlake.storage.tables import VersionedTable
 
-#: Words are hashed into so many features, which fixes the size of the model.
+#: Words are hashed into so many features. With the labels, that fixes the size of the model.
 HASHED_WORDS = 2**16
+MAX_LABELS = 500
 
-#: Put before every label, because Spark's label metadata cannot hold empty text.
-_LABEL_MARK = "="
 _RANKING = "array<struct<label: string, probability: double>>"
 
 
-def _with_words(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return rows.withColumn("words", words(F.lower(F.concat_ws(" ", *fields))))
-
-
 class TextClassifier:
-    """The model saved at `path`. If there is none, it knows no labels."""
+    """A model of the text `fields`, saved under `path`. Until it is trained it knows no labels."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._model = PipelineModel.load(path) if files.exists(spark, path) else None
+    def __init__(self, spark: SparkSession, path: str, fields: Sequence[str]):
+        self._path = path
+        self._fields = fields
+        self._manifest = VersionedTable(
+            spark, f"{path}/manifest", "labels array<string>, folder string"
+        )
 
-    def rank(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-        """Add `ranking`: each known `label` with its `probability`, likeliest first.
+    def train(self, examples: DataFrame, label: str) -> None:
+        """Learn the column `label` and save the model.
 
-        Only the text `fields` are looked at. Works on streams too.
+        A model that is there already is kept, so a resumed job goes on with the one it began with.
         """
-        if self._model is None:
+        if self._manifest.has_version(1):
+            return
+        labelled = examples.where(F.col(label).isNotNull())
+        labels = sorted(row[0] for row in labelled.select(label).distinct().head(MAX_LABELS + 1))
+        if len(labels) > MAX_LABELS:
+            raise ValueError(f"{label} has more than {MAX_LABELS} values")
+        if not labels:
+            return
+        number = F.array_position(F.lit(labels), F.col(label)) - 1
+        numbered = self._with_features(labelled).select("features", number.alias("label"))
+        # The manifest is written last, so a model that was only half saved is never loaded.
+        folder = f"model-{uuid.uuid4().hex}"
+        NaiveBayes(smoothing=0.3).fit(numbered).save(f"{self._path}/{folder}")
+        entry = {"labels": F.lit(labels), "folder": F.lit(folder)}
+        one_row = examples.sparkSession.range(1, numPartitions=1)
+        self._manifest.append(one_row.withColumns(entry).drop("id"), version=1)
+
+    def rank(self, rows: DataFrame) -> DataFrame:
+        """Add `ranking`: each known `label` with its `probability`, likeliest first."""
+        if not self._manifest.has_version(1):
             return rows.withColumn("ranking", F.array().cast(_RANKING))
-        indexer, *scoring = self._model.stages
-        labels = [label.removeprefix(_LABEL_MARK) for label in indexer.labels]
-        candidates = F.zip_with(
-            vector_to_array("rawPrediction"),
-            F.arrays_zip(F.lit(labels), vector_to_array("probability")).cast(_RANKING),
-            # Ordered on the log scale, where unlikely labels do not all underflow to zero.
-            lambda log_score, candidate: F.struct(-log_score, candidate.alias("candidate")),
+        labels, model = self._saved
+        candidates = F.arrays_zip(F.lit(labels), vector_to_array("probability")).cast(_RANKING)
+        # Ordered on the log scale, where unlikely labels do not all underflow to zero.
+        log_scores = vector_to_array("rawPrediction").alias("log_score")
+        ordered = F.sort_array(F.arrays_zip(log_scores, candidates.alias("candidate")), asc=False)
+        scored = model.transform(self._with_features(rows))
+        return scored.select(*rows.columns, once(ordered["candidate"]).alias("ranking"))
+
+    @cached_property
+    def _saved(self) -> tuple[list[str], NaiveBayesModel]:
+        entry = self._manifest.read().first()
+        return entry.labels, NaiveBayesModel.load(f"{self._path}/{entry.folder}")
+
+    def _with_features(self, rows: DataFrame) -> DataFrame:
+        hashing = HashingTF(
+            inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True
         )
-        scored = PipelineModel(scoring).transform(_with_words(rows, fields))
-        ranking = once(F.sort_array(candidates)["candidate"])
-        return scored.select(*rows.columns, ranking.alias("ranking"))
-
-
-def train_classifier(
-    examples: DataFrame, fields: Sequence[str], label: str, path: str
-) -> TextClassifier:
-    """Learn `label` from the text `fields`, save the model at `path` and load it from there.
-
-    A model that is there already is kept, so a resumed job goes on with the one it started with.
-    """
-    spark, labelled = examples.sparkSession, examples.where(F.col(label).isNotNull())
-    if not files.exists(spark, path) and not labelled.isEmpty():
-        stages = [
-            StringIndexer(inputCol="answer", outputCol="label", stringOrderType="alphabetAsc"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
-            NaiveBayes(smoothing=0.3),
-        ]
-        answer = F.concat(F.lit(_LABEL_MARK), F.col(label)).alias("answer")
-        Pipeline(stages=stages).fit(_with_words(labelled, fields).select("words", answer)).save(path)
-    return TextClassifier(spark, path)
+        text = F.lower(F.concat_ws(" ", *self._fields))
+        return hashing.transform(rows.withColumn("words", words(text)))

@@ -1,10 +1,8 @@
 """Judging a domain by its spelling: machine-made names look unlike those that people choose."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.network import canonical_domain, label_count, zone
@@ -22,11 +20,11 @@ _PATTERNS = {
 }
 
 
-def _spelling_features() -> dict[str, Column]:
+def _with_features(names: DataFrame) -> DataFrame:
     first_label = F.substring_index("name", ".", 1)
     length = F.greatest(F.length(first_label), F.lit(1))
-    shares = {name: F.regexp_count(first_label, F.lit(p)) / length for name, p in _PATTERNS.items()}
-    return {"log_length": F.ln(length), **shares}
+    shares = (F.regexp_count(first_label, F.lit(p)) / length for p in _PATTERNS.values())
+    return names.withColumn("features", array_to_vector(F.array(F.ln(length), *shares)))
 
 
 def rated_zones(ratings: DataFrame) -> DataFrame:
@@ -55,17 +53,13 @@ def train_risk_model(examples: DataFrame, path: str) -> None:
     One nameless example of each kind is added, so that the model exists, and is undecided, even
     when the ratings hold one kind only or nothing.
     """
-    features = _spelling_features()
     neutral = examples.sparkSession.sql("VALUES ('', true), ('', false) AS neutral(name, harmful)")
-    rows = examples.select("name", "harmful").unionByName(neutral).withColumns(features)
-    stages = [
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(regParam=0.01, tol=1e-4),
-    ]
-    Pipeline(stages=stages).fit(rows.withColumn("label", F.col("harmful").cast("int"))).save(path)
+    rows = _with_features(examples.select("name", "harmful").unionByName(neutral))
+    labelled = rows.select("features", F.col("harmful").cast("int").alias("label"))
+    LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled).save(path)
 
 
 def score_risk(names: DataFrame, path: str) -> DataFrame:
     """Add the `risk`, from 0 to 1, that the model saved at `path` sees in each `name`."""
-    scored = PipelineModel.load(path).transform(names.withColumns(_spelling_features()))
+    scored = LogisticRegressionModel.load(path).transform(_with_features(names))
     return scored.select(*names.columns, vector_to_array("probability")[1].alias("risk"))

@@ -45,7 +45,8 @@ class TopicModel:
         if not n_texts:
             self._table.create(empty_rows(spark, self._table.schema))
             return
-        groups = self._best_topic(occurrences, _seed_scores(occurrences, n_texts, len(self._topics)))
+        seed_scores = _seed_scores(occurrences, n_texts, len(self._topics))
+        groups = self._best_topic(occurrences, seed_scores)
         per_topic = F.array(*(F.count_if(F.col("topic") == topic) for topic in self._topics))
         counts = materialize(
             occurrences.join(groups, "id")

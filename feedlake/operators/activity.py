@@ -66,7 +66,7 @@ def with_commits(events: DataFrame) -> DataFrame:
 
 
 def with_commit_count(events: DataFrame) -> DataFrame:
-    """Replace `payload` with `n_commits`. Done before a shuffle, it keeps the payloads out of it."""
+    """Replace `payload` with `n_commits`. Done early, it keeps the payloads out of shuffles."""
     return with_commits(events).withColumn("n_commits", F.array_size("commits")).drop("commits")
 
 

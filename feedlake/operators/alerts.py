@@ -86,7 +86,8 @@ def alert_history(
 ) -> DataFrame:
     """The `episodes` in raw samples, up to the newest sample of any metric."""
     newest = samples.agg(F.max("ts")).scalar()
-    return episodes(rule_samples(samples, rules), rules, newest, step)
+    selected = rule_samples(series.spread_by_tick(samples, step), rules)
+    return episodes(selected, rules, newest, step)
 
 
 def state_changes(runs: DataFrame, until: Column, step: timedelta = EVALUATION_STEP) -> DataFrame:

@@ -32,7 +32,7 @@ def _address_blocks(ranges: DataFrame) -> DataFrame:
     each size. So neither wide nor nested ranges make a lookup compare an address with many rows.
     """
     sized = (
-        spread(ranges)
+        spread(ranges, "range_id")
         .selectExpr(
             "struct(ip_to - ip_from AS width, range_id, country) AS match",
             "greatest(ip_from, 0) AS start",

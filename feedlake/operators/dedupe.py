@@ -13,7 +13,11 @@ COPIES = "n_copies"
 
 
 def _one_copy(
-    rows: DataFrame, key: Sequence[str], pick: Callable[..., Column], order: str, **totals: Column
+    rows: DataFrame,
+    key: Sequence[str],
+    pick: Callable[..., Column],
+    order: Column | str,
+    **totals: Column,
 ) -> DataFrame:
     columns = [name for name in rows.columns if name not in totals]
     copy = pick(F.struct(*(name for name in columns if name not in key)), order).alias("copy")
@@ -21,8 +25,8 @@ def _one_copy(
     return picked.select(*(name if name in key else f"copy.{name}" for name in columns), *totals)
 
 
-def first_copies(rows: DataFrame, key: Sequence[str], order: str = "seq") -> DataFrame:
-    """The row with the lowest `order` per key. Select the needed columns first: all are shuffled."""
+def first_copies(rows: DataFrame, key: Sequence[str], order: Column | str = "seq") -> DataFrame:
+    """The row with the lowest `order` per key. All columns are shuffled, so select them first."""
     return _one_copy(rows, key, F.min_by, order)
 
 
@@ -32,7 +36,7 @@ def last_copies(rows: DataFrame, key: Sequence[str], order: str = "seq") -> Data
 
 
 def counted_first_copies(rows: DataFrame, key: Sequence[str], order: str = "seq") -> DataFrame:
-    """`first_copies` with `n_copies`. Counts add up, so running it on its result changes nothing."""
+    """`first_copies` with `n_copies`. Counts add up, so a second run changes nothing."""
     weight = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
     return _one_copy(rows, key, F.min_by, order, **{COPIES: F.sum(weight)})
 

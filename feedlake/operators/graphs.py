@@ -4,18 +4,25 @@ Every pass is written to shared storage, so a lost executor costs one pass and p
 No walk has a limit on its length, and no step lists the neighbours of a node in one place.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.joins import join_lookup, union_all
-from feedlake.runtime.workspace import materialize, materialize_counted
+from feedlake.runtime.workspace import materialize
 
-_LINKS_PER_SHARD = 200_000
+#: Once a graph has shrunk to so few edges, one more task is cheaper than ten more passes.
+REMAINDER_EDGES = 50_000
+#: A hub with more links than this is cut into shards.
+LINKS_PER_SHARD = 200_000
 
+_STEPS_PER_PASS = 3
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
     """`node` and `component` for both ends of the undirected, loop-free `edges(a, b)`.
 
     Each pass merges every node into the neighbour with the least hash, which shrinks the graph
@@ -24,16 +31,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges: list[DataFrame] = []
     for seed in count():
-        ends = F.array("a", "b")
-        neighbours = edges.select(F.explode(ends).alias("node"), ends.alias("ends")).select(
-            "node", F.explode("ends").alias("other")
-        )
-        leader = F.min_by("other", F.xxhash64("other", F.lit(seed))).alias("component")
-        merges.append(materialize(neighbours.groupBy("node").agg(leader)))
-        edges, n_edges = materialize_counted(_contract(edges, merges[-1]))
-        if not n_edges:
+        merges.append(materialize(_least_neighbours(edges, seed)))
+        edges = materialize(_contract(edges, merges[-1]))
+        if edges.count() <= remainder_edges:
             break
-    members = merges.pop()
+    members = materialize(_merge_remainder(edges))
     for earlier in reversed(merges):
         later = members.selectExpr("node AS component", "component AS final")
         members = earlier.join(later, "component", "left").select(
@@ -42,16 +44,45 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members
 
 
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with whichever of itself and its neighbours hashes lowest, as `component`."""
+    hashed = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("end")) for end in "ab")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*hashed).alias("least"))
+    return ends.groupBy("node").agg(F.min("least")["end"].alias("component"))
+
+
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """The edges between merged nodes. Adaptive execution splits a hub's share of these joins."""
-    for end in ("a", "b"):
+    for end in "ab":
         renamed = merges.selectExpr(f"node AS {end}", f"component AS new_{end}")
         edges = edges.join(renamed, end)
     crossing = edges.where("new_a != new_b")
     return crossing.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
-def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
+def _merge_remainder(edges: DataFrame) -> DataFrame:
+    """The components of the counted, small remainder of a graph, by union-find."""
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parents: dict = {}
+
+        def root(node):
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node], node = parents[parent], parent
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"], batch["b"]):
+                parents[root(a)] = root(b)
+        if parents:
+            yield pd.DataFrame({"node": list(parents), "component": list(map(root, parents))})
+
+    return edges.coalesce(1).mapInPandas(merge, edges.toDF("node", "component").schema)
+
+
+def nearest_origins(
+    links: DataFrame, origins: DataFrame, links_per_shard: int = LINKS_PER_SHARD
+) -> DataFrame:
     """Search breadth first from all `origins(node)` at once.
 
     Nodes are neighbours if the distinct `links(node, hub)` join them to the same hub. Steps go
@@ -61,55 +92,38 @@ def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     sizes = links.groupBy("hub").agg(F.count("*").alias("size")).where("size > 1")
     shared = materialize(
         join_lookup(links, sizes, ["hub"], frequency="size")
-        .withColumn("n_shards", F.ceil(F.col("size") / _LINKS_PER_SHARD))
+        .withColumn("n_shards", F.ceil(F.col("size") / links_per_shard))
         .selectExpr("node", "hub", "n_shards", "pmod(xxhash64(node), n_shards) AS shard")
     )
     least_origin = F.min("origin").alias("origin")
     levels = [materialize(origins.selectExpr("node", "node AS origin", "0 AS n_hops"))]
-    for n_hops in count(1):
+    while not levels[-1].isEmpty():
         hubs = shared.join(levels[-1], "node").groupBy("hub", "n_shards").agg(least_origin)
         shards = hubs.selectExpr("hub", "origin", "explode(sequence(0, n_shards - 1)) AS shard")
         reached = shared.join(shards, ["hub", "shard"]).groupBy("node").agg(least_origin)
         # A neighbour of the last level is new unless it is in that level or the one before.
         new = reached.join(union_all(levels[-2:]), "node", "left_anti")
-        level, n_new = materialize_counted(new.withColumn("n_hops", F.lit(n_hops)))
-        if not n_new:
-            break
-        levels.append(level)
+        levels.append(materialize(new).withColumn("n_hops", F.lit(len(levels))))
     return union_all(levels)
 
 
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow `links(name, target)`, one per name, to the name that has none.
 
-    Adds `final_name` and `n_hops`, which are null where `is_loop`. Each pass doubles the length
+    Adds `final_name` and `n_hops`, which are null where `is_loop`. Each pass multiplies the length
     of the unfinished walks. Any long chain contains all shorter ones, so once a pass finishes no
     walk, those left never end.
     """
-    walks, n_open = materialize_counted(
+    walks = materialize(
         links.selectExpr("name", "target", "target AS reached", "1L AS n_hops", "false AS ended")
     )
-    while n_open:
-        onward = walks.selectExpr(
-            "name AS reached", "reached AS next", "n_hops AS more_hops", "ended AS next_ended"
-        )
-        doubled = (
-            walks.where("NOT ended")
-            .join(onward, "reached", "left")
-            .selectExpr(
-                "name",
-                "target",
-                "coalesce(next, reached) AS reached",
-                "n_hops + coalesce(more_hops, 0) AS n_hops",
-                "coalesce(next_ended, true) AS ended",
-            )
-        )
+    n_open_before = None
+    while (n_open := walks.where("NOT ended").count()) not in (0, n_open_before):
+        longer = walks.where("NOT ended")
+        for _ in range(_STEPS_PER_PASS):
+            longer = _continued(longer, walks)
+        walks = materialize(longer.unionByName(walks.where("ended")).hint("rebalance"))
         n_open_before = n_open
-        walks, n_open = materialize_counted(
-            doubled.unionByName(walks.where("ended")).hint("rebalance"), ~F.col("ended")
-        )
-        if n_open == n_open_before:
-            break
     return walks.selectExpr(
         "name",
         "target",
@@ -117,3 +131,17 @@ def follow_links(links: DataFrame) -> DataFrame:
         "int(if(ended, n_hops, NULL)) AS n_hops",
         "NOT ended AS is_loop",
     )
+
+
+def _continued(walks: DataFrame, known: DataFrame) -> DataFrame:
+    """Each walk followed by the `known` one that starts where it stops. Without one, it ends."""
+    onward = known.selectExpr(
+        "name AS reached", "reached AS next", "n_hops AS more_hops", "ended AS next_ended"
+    )
+    return walks.join(onward, "reached", "left").selectExpr(
+        "name",
+        "target",
+        "coalesce(next, reached) AS reached",
+        "n_hops + coalesce(more_hops, 0) AS n_hops",
+        "coalesce(next_ended, true) AS ended",
+    )

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +22,8 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner or left equi-join in which null equals null, as it does when grouping."""
     theirs = {name: f"right_{name}" for name in on}
-    same = reduce(and_, (F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()))
-    return left.join(right.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
+    same = " AND ".join(f"`{name}` <=> `{other}`" for name, other in theirs.items())
+    return left.join(right.withColumnsRenamed(theirs), F.expr(same), how).drop(*theirs.values())
 
 
 def join_lookup(
@@ -41,6 +40,9 @@ def join_lookup(
     lookup knows how frequent its keys are, name that column in `frequency` to save a pass.
     """
     on = list(on)
+    if not fits_broadcast(lookup):
+        # What is computed from a large input may still be small, and is used twice below if not.
+        lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     counted = lookup if frequency else rows.groupBy(*on).count()
@@ -53,7 +55,7 @@ def join_lookup(
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], **totals: Column) -> DataFrame:
-    """Add aggregates of each row's group, without moving a group into one task as a window would."""
+    """Add aggregates of each row's group, without moving it into one task as a window would."""
     rows = materialize(rows).withColumn("group", F.struct(*group))
     aggregates = (total.alias(name) for name, total in totals.items())
     lookup = rows.groupBy("group").agg(F.count("*").alias("group_rows"), *aggregates)

@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.functions.columns import hash_first
 from feedlake.functions.network import canonical_domain, response_code, zone
 from feedlake.functions.times import micros, micros_between, slot, utc_day
 from feedlake.operators.joins import join_null_safe
@@ -32,8 +33,10 @@ def _can_match() -> Column:
     return F.col("domain").isNotNull() & F.col("record_type").isNotNull()
 
 
-def _with_slots(messages: DataFrame, width: timedelta, timeout: timedelta) -> DataFrame:
+def _with_slots(messages: DataFrame, timeout: timedelta) -> DataFrame:
     """Put a query in the `slot` of its time, and a response in each slot it can answer."""
+    # Wider than the timeout, so that most responses fall in a single slot.
+    width = 3 * timeout
     own = slot("ts", width)
     earliest = F.when(F.col("is_response"), slot("ts", width, -timeout)).otherwise(own)
     return messages.withColumn("slot", F.explode(F.sequence(earliest, own)))
@@ -41,8 +44,9 @@ def _with_slots(messages: DataFrame, width: timedelta, timeout: timedelta) -> Da
 
 def all_pairs(messages: DataFrame, timeout: timedelta = TIMEOUT) -> DataFrame:
     """One row per query and response that answers it, with the `latency_us` between them."""
-    slotted = _with_slots(messages.where(_can_match()), timeout, timeout)
-    on = [*LOOKUP_KEY, "slot"]
+    key_hash, *key = hash_first(*LOOKUP_KEY, "slot")
+    slotted = _with_slots(messages.where(_can_match()), timeout).withColumn("key_hash", key_hash)
+    on = ["key_hash", *key]
     queries = slotted.where("NOT is_response").selectExpr(*on, "query_id", "ts AS asked_at")
     responses = slotted.where("is_response").selectExpr(*on, "query_id AS response_id", "ts")
     return (
@@ -60,7 +64,7 @@ def with_first_response(messages: DataFrame, timeout: timedelta = TIMEOUT) -> Da
     pairs, so a storm of retries costs as much as it has messages.
     """
     backwards = (
-        Window.partitionBy(*LOOKUP_KEY, "slot")
+        Window.partitionBy(*hash_first(*LOOKUP_KEY, "slot"))
         .orderBy(F.desc("ts"), F.desc("is_response"), F.desc("seq"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -68,7 +72,7 @@ def with_first_response(messages: DataFrame, timeout: timedelta = TIMEOUT) -> Da
     as_response = F.when(F.col("is_response"), F.struct(*details))
     timely = micros_between("ts", "response.ts") <= micros(timeout)
     return (
-        _with_slots(messages.where(~F.col("is_response") | _can_match()), 3 * timeout, timeout)
+        _with_slots(messages.where(~F.col("is_response") | _can_match()), timeout)
         .withColumn("response", F.last(as_response, ignorenulls=True).over(backwards))
         .where("NOT is_response")
         .withColumn("response", F.when(timely, F.col("response")))

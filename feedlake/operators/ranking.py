@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from feedlake.functions.columns import hash_first
 from feedlake.operators.joins import join_null_safe
 from feedlake.runtime.workspace import materialize
 
@@ -36,7 +37,7 @@ def top_per_group(
     Spark applies the limit in every map task before the shuffle (a partial `WindowGroupLimit`),
     for `k` up to `spark.sql.optimizer.windowGroupLimitThreshold`, so a large group is no burden.
     """
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*hash_first(*group)).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 

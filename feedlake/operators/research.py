@@ -33,9 +33,9 @@ def period_counts(rows: DataFrame, dimension: str, count_as: str = "n") -> DataF
 
 
 def year_over_year(rows: DataFrame, dimension: str, count_as: str = "n") -> DataFrame:
-    """Count and `share` per `dimension` and UTC year, with `change` and `growth` from the year before.
+    """Count and `share` per `dimension` and UTC year, with its `change` and `growth`.
 
-    Both are null if the dimension's value has no rows in exactly that year.
+    Both are null if the dimension's value has no rows in exactly the year before.
     """
     n = F.col(count_as)
     yearly = rows.groupBy(dimension, F.year(utc_day("ts")).alias("year")).agg(
@@ -87,7 +87,7 @@ def may_cite(text: Column) -> Column:
 
 
 def citing_commits(events: DataFrame) -> DataFrame:
-    """One row per commit and paper `id` it cites, with the commit's `position`, `sha`, `message`."""
+    """Each commit's `position`, `sha` and `message`, once per paper `id` that it cites."""
     return (
         with_commits(events)
         .select("*", F.posexplode("commits").alias("position", "commit"))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -24,25 +24,29 @@ class TooManyBuckets(ValueError):
     """A facet has more buckets than its caller is prepared to receive."""
 
 
-def index_entries(
-    documents: DataFrame, fields: Sequence[str], lexicon: DataFrame
-) -> DataFrame:
-    """The count `n` of each `term` in each `field`. The other columns must identify a document."""
-    terms = english_terms(stack_fields(documents, fields), "text", lexicon).drop("position")
-    return terms.groupBy(*terms.columns).agg(F.count("*").alias("n"))
+def term_occurrences(documents: DataFrame, fields: Sequence[str], lexicon: DataFrame) -> DataFrame:
+    """A row with `field`, `term` and the count `n` of 1 for each search term in the `fields`."""
+    terms = english_terms(stack_fields(documents, fields), "text", lexicon)
+    return terms.drop("position").withColumn("n", F.lit(1))
+
+
+def index_entries(documents: DataFrame, fields: Sequence[str], lexicon: DataFrame) -> DataFrame:
+    """`term_occurrences` added up for storing. The other columns must identify a document."""
+    occurrences = term_occurrences(documents, fields, lexicon)
+    return occurrences.groupBy(*occurrences.drop("n").columns).agg(F.sum("n").alias("n"))
 
 
-def bm25(index: DataFrame, key: str, questions: DataFrame) -> DataFrame:
-    """The `score` of each document for each of the `questions(question, term)` it shares a term with.
+def _bm25_parts(index: DataFrame, key: str, is_asked: Column) -> DataFrame:
+    """The `part` that each asked `term` adds to a document's score, for each field that has it.
 
-    `index` holds `index_entries`. Fields are scored separately and added, as in Robertson and
-    Zaragoza, "The Probabilistic Relevance Framework" (2009). The index is read once, and only
-    each text's length and its entries for the terms asked for are kept.
+    Fields are scored separately, as in Robertson and Zaragoza, "The Probabilistic Relevance
+    Framework" (2009). The index is read once. Terms that nobody asks for only add to the length
+    of their text, so they collapse into one row per text before the shuffle.
     """
-    asked = materialize(questions.groupBy("term").agg(F.collect_set("question").alias("questions")))
-    hit = F.when(F.col("is_asked"), F.struct("term", "n"))
+    hit = F.when(F.col("term").isNotNull(), F.struct("term", "n"))
     texts = materialize(
-        join_lookup(index, asked.selectExpr("term", "true AS is_asked"), ["term"], "left")
+        index.groupBy(key, "field", F.when(is_asked, F.col("term")).alias("term"))
+        .agg(F.sum("n").alias("n"))
         .groupBy(key, "field")
         .agg(F.sum("n").alias("length"), F.collect_list(hit).alias("hits"))
     )
@@ -54,40 +58,48 @@ def bm25(index: DataFrame, key: str, questions: DataFrame) -> DataFrame:
     )
     rarity = F.expr("ln(1 + (size - df + 0.5D) / (df + 0.5D))")
     damping = K1 * (1 - B + B * F.col("length") / F.col("mean_length"))
-    weighted = (
+    part = rarity * (K1 + 1) * F.col("n") / (F.col("n") + damping)
+    return (
         join_lookup(hits, spread_of_terms, ["field", "term"], frequency="df")
         .join(corpus, "field")
-        .select(key, "term", (rarity * (K1 + 1) * F.col("n") / (F.col("n") + damping)).alias("part"))
-    )
-    return (
-        join_lookup(weighted, asked, ["term"])
-        .select(F.explode("questions").alias("question"), key, "part")
-        .groupBy("question", key)
-        .agg(F.sum("part").alias("score"))
+        .select(key, "term", part.alias("part"))
     )
 
 
 def search(index: DataFrame, key: str, terms: Sequence[str], k: int) -> DataFrame:
-    """The `k` best documents for some already analysed `terms`, with `rank` and `score`."""
-    listed = F.explode(F.lit(list(terms)).cast("array<string>"))
-    question = index.sparkSession.range(1, numPartitions=1).select(
-        F.col("id").alias("question"), listed.alias("term")
-    )
-    return top_rows(bm25(index, key, question), [by_score(), key], k).select("rank", key, "score")
+    """The `k` best documents for some already analysed `terms`, with `rank` and BM25 `score`.
+
+    `index` holds `term_occurrences` or `index_entries`.
+    """
+    parts = _bm25_parts(index, key, F.col("term").isin(list(terms)))
+    scores = parts.groupBy(key).agg(F.sum("part").alias("score"))
+    return top_rows(scores, [by_score(), key], k).select("rank", key, "score")
 
 
 def search_many(
     index: DataFrame, key: str, questions: DataFrame, lexicon: DataFrame, k: int
 ) -> DataFrame:
-    """The `k` best documents for each of a batch of `questions(question, text)`, in one pass."""
-    scores = bm25(index, key, english_terms(questions, "text", lexicon))
+    """As `search`, for each of a batch of `questions(question, text)`, in one pass."""
+    asked = materialize(
+        english_terms(questions, "text", lexicon)
+        .groupBy("term")
+        .agg(F.collect_set("question").alias("questions"))
+    )
+    marked = join_lookup(index, asked.selectExpr("term", "true AS is_asked"), ["term"], "left")
+    scores = (
+        join_lookup(_bm25_parts(marked, key, F.col("is_asked")), asked, ["term"])
+        .select(F.explode("questions").alias("question"), key, "part")
+        .groupBy("question", key)
+        .agg(F.sum("part").alias("score"))
+    )
     best = top_per_group(scores, ["question"], [by_score(), key], k)
     return best.select("question", "rank", key, "score")
 
 
-def lookup(rows: DataFrame, field: str, value: str, start: datetime, end: datetime,
-           time_column: str = "ts") -> DataFrame:
-    """Rows from `start` until before `end` whose `field`, or an element of it, is exactly `value`."""
+def lookup(
+    rows: DataFrame, field: str, value: str, start: datetime, end: datetime, time_column: str = "ts"
+) -> DataFrame:
+    """Rows from `start` until before `end` whose `field`, or an element of it, equals `value`."""
     is_list = isinstance(rows.schema[field].dataType, ArrayType)
     matches = F.array_contains(field, value) if is_list else F.col(field) == value
     return rows.where(matches & (F.col(time_column) >= start) & (F.col(time_column) < end))

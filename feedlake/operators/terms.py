@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.functions.columns import hash_first, once
 from feedlake.functions.text import stem, words
 from feedlake.functions.times import utc_day, utc_week
 from feedlake.operators.joins import join_lookup, with_group_totals
@@ -17,7 +18,7 @@ from feedlake.runtime.workspace import materialize
 
 
 def stack_fields(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per document and field, with the columns `field` and `text` in place of the fields."""
+    """One row per document and field, with `field` and `text` in place of the fields."""
     others = [name for name in documents.columns if name not in fields]
     pairs = (F.struct(F.lit(name).alias("field"), F.col(name).alias("text")) for name in fields)
     return documents.select(*others, F.inline(F.array(*pairs)))
@@ -28,7 +29,7 @@ def all_words(documents: DataFrame, text: str, keep_wordless: bool = False) -> D
     explode = F.posexplode_outer if keep_wordless else F.posexplode
     others = [name for name in documents.columns if name != text]
     found = documents.select(*others, explode(words(text)).alias("position", "term"))
-    return found.withColumn("term", F.lower("term"))
+    return found.withColumn("term", once(F.lower("term")))
 
 
 def content_words(documents: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def term_positions(
     """A positional index: per document, field and term, the count `n` and the `positions`."""
     return (
         english_terms(stack_fields(documents.select(key, *fields), fields), "text", lexicon)
-        .groupBy(key, "field", "term")
+        .groupBy(*hash_first(key, "field", "term"))
         .agg(F.sort_array(F.collect_list("position")).alias("positions"))
         .select(key, "field", "term", F.array_size("positions").alias("n"), "positions")
     )
@@ -62,12 +63,13 @@ def top_tf_idf(documents: DataFrame, key: str, text: str, lexicon: DataFrame, k:
     """
     terms = english_terms(documents.select(key, text), text, lexicon)
     counts = materialize(terms.groupBy(key, "term").agg(F.count("*").alias("tf")))
-    n_documents = counts.select(key).distinct().count()
+    n_documents = counts.agg(F.count_distinct(key)).scalar()
     spread_of_terms = counts.groupBy("term").agg(F.count("*").alias("df"))
     scored = join_lookup(counts, spread_of_terms, ["term"], frequency="df").select(
-        key, "term", (F.col("tf") * F.ln(F.lit(n_documents) / F.col("df"))).alias("score")
+        key, "term", (F.col("tf") * F.ln(n_documents / F.col("df"))).alias("score")
     )
-    return top_per_group(scored, [key], [by_score(), "term"], k).select(key, "rank", "term", "score")
+    best = top_per_group(scored, [key], [by_score(), "term"], k)
+    return best.select(key, "rank", "term", "score")
 
 
 def keyword_lists(
@@ -105,7 +107,7 @@ def sentiment(documents: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
 
 
 def weekly_sentiment(scored: DataFrame, group: str) -> DataFrame:
-    """Each group's mean `sentiment` per UTC week of `ts`, beside the `overall` mean of that week."""
+    """Each group's mean `sentiment` per UTC week of `ts`, beside the week's `overall` mean."""
     weekly = scored.groupBy(group, utc_week("ts").alias("week")).agg(
         F.count("*").alias("n_articles"),
         F.count("sentiment").alias("n_scored"),

@@ -6,9 +6,10 @@ All functions take `named_queries`.
 import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.functions.columns import distinct_sketch, hash_first
 from feedlake.functions.network import canonical_domain, zone
 from feedlake.functions.times import HOUR, micros, micros_between, slot, slot_start, utc_day
 
@@ -16,8 +17,6 @@ SESSION_GAP = timedelta(seconds=60)
 FLOOD_DOMAINS = 10
 SESSION_KEY = ("client", "zone")
 
-#: 2**14 registers: a standard error of 0.8 percent in at most 16 KB.
-_SKETCH_PRECISION = 14
 _MERGE_GROUPS = 256
 
 
@@ -90,13 +89,12 @@ def client_sketches(queries: DataFrame) -> DataFrame:
     return (
         queries.where(F.col("client").isNotNull())
         .groupBy("zone", utc_day("ts").alias("day"))
-        # Hashed first, because the sketch ignores empty text.
-        .agg(F.hll_sketch_agg(F.xxhash64("client"), _SKETCH_PRECISION).alias("sketch"))
+        .agg(distinct_sketch("client").alias("sketch"))
     )
 
 
 def distinct_clients(sketches: DataFrame, days: int = 7) -> DataFrame:
-    """Estimated clients of each zone and day, and of the trailing `days`, from `client_sketches`."""
+    """Estimated clients of each zone, per day and trailing `days`, from `client_sketches`."""
     trailing = Window.partitionBy("zone").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
     return sketches.select(
         "zone",
@@ -115,31 +113,40 @@ def visits(queries: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     )
 
 
-def session_slots(visited: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+def session_slots(
+    visited: DataFrame, gap: timedelta = SESSION_GAP, having: Column | None = None
+) -> DataFrame:
     """Each slot of `visits` with its session's `started_at`, `ended_at` and `n_visits`.
 
     A session is a run of a client's queries in one zone, each at most `gap` after the one before.
-    The window sees one row per slot, however many queries a client sends.
+    With `having`, only sessions that have such a visit are returned. The windows see one row per
+    slot, however many queries a client sends.
     """
-    in_order = Window.partitionBy(*SESSION_KEY).orderBy("slot")
-    in_session = Window.partitionBy(*SESSION_KEY, "started_at")
+    key_hash, *key = hash_first(*SESSION_KEY)
+    in_order = Window.partitionBy("key_hash", *key).orderBy("slot")
+    in_session = Window.partitionBy("key_hash", *key, "started_at")
     pause = micros_between(F.lag("last_ts").over(in_order), "first_ts")
     return (
-        visited.groupBy(*SESSION_KEY, "slot")
+        visited.groupBy(*key, "slot")
         .agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
             F.count("*").alias("n_visits"),
+            F.bool_or(F.lit(True) if having is None else having).alias("is_wanted"),
         )
+        .withColumn("key_hash", key_hash)
         .withColumn("opening", F.when(pause <= micros(gap), None).otherwise(F.col("first_ts")))
         .withColumn("started_at", F.max("opening").over(in_order))
         .select(
-            *SESSION_KEY,
+            *key,
             "slot",
             "started_at",
             F.max("last_ts").over(in_session).alias("ended_at"),
             F.sum("n_visits").over(in_session).alias("n_visits"),
+            F.bool_or("is_wanted").over(in_session).alias("is_wanted"),
         )
+        .where("is_wanted")
+        .drop("is_wanted")
     )
 
 

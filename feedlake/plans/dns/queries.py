@@ -81,13 +81,14 @@ def dns_heavy_domains_approx(
     spark: SparkSession, data_dir: str, *, share: float = 0.002, error: float = 0.0005
 ) -> DataFrame:
     """The domains with at least `share` of all queries, counted to within `error` of the total."""
-    return traffic.heavy_domains(traffic.named_queries(read_log(spark, data_dir, DNS)), share, error)
+    queries = traffic.named_queries(read_log(spark, data_dir, DNS))
+    return traffic.heavy_domains(queries, share, error)
 
 
 def dns_distinct_clients_approx(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each zone's clients per day, and estimate days and weeks from those alone."""
+    """Store a sketch of each zone's clients per day, and estimate days and weeks from those."""
     sketches = traffic.client_sketches(traffic.named_queries(read_log(spark, data_dir, DNS)))
     path = root or new_folder(spark, "client-sketches")
     table = ParquetTable(spark, path, sketches.schema, {EVENT_DAY: F.col("day")})
@@ -97,7 +98,8 @@ def dns_distinct_clients_approx(
 
 def domain_reputation_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message with the category and score of its domain's longest rated suffix."""
-    domains = read_log(spark, data_dir, DNS).select("seq", canonical_domain("domain").alias("domain"))
+    messages = read_log(spark, data_dir, DNS)
+    domains = messages.select("seq", canonical_domain("domain").alias("domain"))
     return reputation.rate_domains(domains, read_table(spark, data_dir, "domain_ratings"))
 
 

@@ -84,7 +84,7 @@ def github_enrich_stream(
     groups: Mapping[str, str] = activity.EVENT_GROUPS,
     root: str | None = None,
 ) -> DataFrame:
-    """Append streaming events to a table with their group, normalized user and repository details."""
+    """Append streaming events to a table with a group, normalized user and repository details."""
     enriched = EnrichedEvents(spark, root or new_folder(spark, "enriched-events"))
     events = stream_table(spark, data_dir, LOG_TABLES[GITHUB])
     enriched.start(events, read_table(spark, data_dir, "repos"), groups).awaitTermination()
@@ -94,7 +94,7 @@ def github_enrich_stream(
 def daily_repo_activity_stream(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Keep events, commits and estimated users per day and repository current as events stream in."""
+    """Keep events, commits and estimated users per day and repository current from a stream."""
     summary = DailyActivity(spark, root or new_folder(spark, "daily-activity"))
     summary.start(stream_table(spark, data_dir, LOG_TABLES[GITHUB])).awaitTermination()
     return summary.read()

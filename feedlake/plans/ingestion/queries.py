@@ -13,10 +13,8 @@ from feedlake.operators.joins import join_null_safe, union_all
 from feedlake.operators.profiling import field_profile
 from feedlake.plans.inputs import AS_OF, read_log
 from feedlake.runtime.parallel import for_each
-from feedlake.runtime.sizes import spread
 from feedlake.runtime.workspace import new_folder
 from feedlake.sources import news
-from feedlake.sources.dns import parse_packets
 from feedlake.sources.messages import decode_trusted
 from feedlake.sources.tables import read_table, table_path
 from feedlake.sources.topics import Consumer, TopicLog
@@ -31,7 +29,7 @@ def _collect(
 ) -> DataFrame:
     """Run a collector over all landed input and read its records back from the topic."""
     deployment = Deployment(spark, root or new_folder(spark, f"{feed.name}-collector"))
-    landed = spread(read_table(spark, data_dir, collector.input_table))
+    landed = read_table(spark, data_dir, collector.input_table)
     topic = deployment.topic(feed)
     schema = collector.run(landed, topic, deployment.quarantine(feed, "collector"), version=1)
     return decode_trusted(topic.read(), schema)
@@ -72,7 +70,8 @@ def dns_collect(spark: SparkSession, data_dir: str, *, root: str | None = None)
 
 
 def _dns_section(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
-    messages = parse_packets(read_table(spark, data_dir, "dns_packets")).where("reason IS NULL")
+    packets = read_table(spark, data_dir, "dns_packets")
+    messages = COLLECTORS[DNS].judge(packets).where("reason IS NULL")
     items = F.posexplode(F.col("record")[section]).alias("position", "item")
     return messages.select("record.capture_id", items).select("capture_id", "position", "item.*")
 
@@ -96,11 +95,11 @@ def reject_invalid(
 ) -> DataFrame:
     """Quarantine the bodies and entries that collection cannot use, and list them for repair."""
     deployment = Deployment(spark, root or new_folder(spark, "rejects"))
-    responses = spread(read_table(spark, data_dir, "api_responses"))
+    responses = read_table(spark, data_dir, "api_responses")
 
     def set_aside(feed: Feed) -> DataFrame:
         quarantine = deployment.quarantine(feed, "collector")
-        quarantine.set_aside(COLLECTORS[feed].parse(responses), version=1)
+        quarantine.set_aside(COLLECTORS[feed].judge(responses), version=1)
         return quarantine.read().withColumn("feed", F.lit(feed.name))
 
     return union_all(for_each(spark, set_aside, feeds)).selectExpr(

@@ -24,7 +24,7 @@ def read_log(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def read_records(spark: SparkSession, data_dir: str, feed: Feed, *columns: str) -> DataFrame:
-    """The id and `columns` of each record's first copy. An article counts once, not per category."""
+    """The id and `columns` of each record's first copy. An article counts once in all."""
     record_id = feed.key[0]
     copies = read_log(spark, data_dir, feed).select(record_id, "seq", *columns)
     return first_copies(copies, [record_id]).drop("seq")

@@ -118,7 +118,7 @@ def jdbc_append(
     warehouse = WarehouseTable(spark, url or embedded_database(spark), table, user, password)
     warehouse.create(events.schema)
     warehouse.append(events)
-    return warehouse.read().drop(warehouse.key)
+    return warehouse.read().drop(warehouse.sequence)
 
 
 def dedupe_records(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
@@ -277,7 +277,7 @@ def zorder_rewrite(
     n_files: int = 64,
     root: str | None = None,
 ) -> DataFrame:
-    """Rewrite the events so that a filter on either column skips most files; say where rows went."""
+    """Rewrite the events so that a filter on either column skips files; say where rows went."""
     log, target = read_log(spark, data_dir, GITHUB), root or new_folder(spark, "zordered")
     table = layout.zorder(log, target, columns, n_files)
     return table.read().select("seq", *columns, F.col("_metadata.file_name").alias("file"))
@@ -338,7 +338,7 @@ def tiered_read(
     as_of: datetime = AS_OF,
     root: str | None = None,
 ) -> DataFrame:
-    """The articles from `start` until before `end`, each once, from the tier that serves its time."""
+    """The articles from `start` until before `end`, each once, from the tier that serves it."""
     log = read_log(spark, data_dir, NEWS)
     by_day_only = replace(NEWS, cold_partitions=DATE_PARTS)
     tiers = _restore_tiers(log, by_day_only, root or new_folder(spark, "tiers"))
@@ -346,7 +346,9 @@ def tiered_read(
     return served.select(*NEWS.key, "served_by", "seq", "title", "source", "ts")
 
 
-def tier_reconciliation(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def tier_reconciliation(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+) -> DataFrame:
     """Recent records that one tier lacks, so that the failed write can be repeated."""
 
     def gaps(feed: Feed) -> DataFrame:

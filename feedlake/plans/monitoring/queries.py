@@ -30,8 +30,9 @@ SELECTORS = {
 _METRIC_SERIES = ("metric", "labels")
 
 
-def _all_series(samples: DataFrame) -> DataFrame:
-    return samples.where(is_finite(F.col("value"))).withColumn("labels", series_text())
+def _all_series(samples: DataFrame, step: timedelta) -> DataFrame:
+    finite = series.spread_by_tick(samples, step).where(is_finite(F.col("value")))
+    return finite.withColumn("labels", series_text())
 
 
 def _group_value(name: str) -> Column:
@@ -49,7 +50,7 @@ def metric_select(
     end: datetime = AS_OF,
 ) -> DataFrame:
     """The samples that each named selector picks from `start` through `end`."""
-    samples = series.in_range(read_table(spark, data_dir, SAMPLES), start, end)
+    samples = spread(series.in_range(read_table(spark, data_dir, SAMPLES), start, end), "ts")
     return series.distinct_samples(series.select_series(samples, selectors), ["selector", "labels"])
 
 
@@ -60,10 +61,10 @@ def instance_relabel(
     jobs: Sequence[str] = (monitoring.QUEUE_JOB,),
     root: str | None = None,
 ) -> DataFrame:
-    """Write the samples with the port dropped from the instances of `jobs`, and list the mapping."""
+    """Write the samples with the port dropped from the instances of `jobs`; list the mapping."""
     samples = read_table(spark, data_dir, SAMPLES)
     relabelled = ParquetTable(spark, root or new_folder(spark, "relabelled"), samples.schema)
-    relabelled.create(series.drop_instance_ports(samples, jobs))
+    relabelled.create(series.drop_instance_ports(spread(samples, "ts"), jobs))
     return samples.groupBy(
         label("job").alias("job"),
         label("instance").alias("address"),
@@ -83,7 +84,7 @@ def label_values(spark: SparkSession, data_dir: str, *, jobs: str = "kafka|flink
 
 def metric_latest(spark: SparkSession, data_dir: str, *, step: timedelta = MINUTE) -> DataFrame:
     """Every series at regular ticks, its newest sample carried forward for at most five minutes."""
-    samples = _all_series(spread(read_table(spark, data_dir, SAMPLES)))
+    samples = _all_series(read_table(spark, data_dir, SAMPLES), step)
     latest = series.latest_values(samples, _METRIC_SERIES, step)
     return latest.select(*_METRIC_SERIES, "tick", "value", "sample_ts")
 
@@ -97,7 +98,7 @@ def counter_rate(
 ) -> DataFrame:
     """Each counter's growth per second over five minutes, at regular ticks, allowing for resets."""
     samples = read_table(spark, data_dir, SAMPLES).where(F.col("metric").isin(*counters))
-    return series.counter_rates(_all_series(samples), _METRIC_SERIES, step).drop("n_resets")
+    return series.counter_rates(_all_series(samples, step), _METRIC_SERIES, step).drop("n_resets")
 
 
 def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_message_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages per second into each topic. Rates come before the sum, so one reset spoils nothing."""
+    """Messages per second into each topic. Rates come before the sum, so a reset does no harm."""
     panel = Panel(monitoring.MESSAGES_BY_TOPIC, rate=True)
     rates = panels.evaluate_panels(read_table(spark, data_dir, SAMPLES), {"messages": panel})
     return rates.select(_group_value("topic"), "tick", F.col("value").alias("rate"), "n_series")
@@ -136,8 +137,8 @@ def dashboard_refresh(
     step: timedelta = MINUTE,
     root: str | None = None,
 ) -> DataFrame:
-    """Write the values of all fourteen panels over the `span` up to `end`, and return that table."""
-    samples = spread(read_table(spark, data_dir, SAMPLES))
+    """Write the values of all fourteen panels over the `span` up to `end`, and return them."""
+    samples = read_table(spark, data_dir, SAMPLES)
     values = panels.dashboard(samples, monitoring.PANELS, end, span, step)
     table = ParquetTable(spark, root or new_folder(spark, "dashboard"), values.schema)
     table.create(values)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.feeds import HOT_RETENTION, NEWS
 from feedlake.functions.text import clean_html, strip_tags
-from feedlake.models.categories import train_classifier
+from feedlake.models.categories import TextClassifier
 from feedlake.operators import terms
 from feedlake.operators.dedupe import first_copies, first_copies_where
 from feedlake.operators.polls import fresh_headlines
@@ -90,15 +90,14 @@ def trending_terms_stream(
 def news_category_model(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, root: str | None = None
 ) -> DataFrame:
-    """Learn the categories from articles that have left the hot tier, and predict the recent ones."""
-    log, fields = read_log(spark, data_dir, NEWS), ("title", "content")
-    is_history = F.col("ts") < as_of - HOT_RETENTION
-    history = first_copies_where(log, ["article_id"], is_history)
+    """Learn categories from articles that have left the hot tier, and predict the recent ones."""
+    log, is_history = read_log(spark, data_dir, NEWS), F.col("ts") < as_of - HOT_RETENTION
     path = root or new_folder(spark, "news-categories")
-    classifier = train_classifier(history, fields, "category", path)
+    classifier = TextClassifier(spark, path, fields=("title", "content"))
+    classifier.train(first_copies_where(log, ["article_id"], is_history), label="category")
     best = F.col("ranking")[0]
     return (
-        classifier.rank(first_copies_where(log, ["article_id"], ~is_history), fields)
+        classifier.rank(first_copies_where(log, ["article_id"], ~is_history))
         .where(F.array_size("ranking") > 0)
         .select(
             "article_id",

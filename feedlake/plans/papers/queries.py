@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.feeds import ARXIV, GITHUB, NEWS
 from feedlake.functions.text import person_names
 from feedlake.functions.times import utc
-from feedlake.models.categories import train_classifier
+from feedlake.models.categories import TextClassifier
 from feedlake.models.topics import TopicModel
 from feedlake.operators import research, terms
 from feedlake.operators.dedupe import first_copies_where
@@ -80,7 +80,7 @@ def paper_attention(spark: SparkSession, data_dir: str) -> DataFrame:
 def abstract_topic_model(
     spark: SparkSession, data_dir: str, *, n_topics: int = 8, root: str | None = None
 ) -> DataFrame:
-    """Learn topics from the abstracts alone, and give each paper its main one and that topic's terms."""
+    """Learn topics from the abstracts alone, and give each paper its main one with its terms."""
     abstracts = read_records(spark, data_dir, ARXIV, "abstract")
     words = terms.content_words(abstracts, "abstract", read_table(spark, data_dir, "lexicon"))
     occurrences = materialize(words.select("id", "term").distinct())
@@ -106,7 +106,8 @@ def arxiv_category_model_stream(
     root = root or new_folder(spark, "paper-categories")
     is_example = (F.col("ts") < train_before) & F.col("category").isNotNull()
     examples = first_copies_where(read_log(spark, data_dir, ARXIV), ARXIV.key, is_example)
-    classifier = train_classifier(examples, TEXT_FIELDS, "category", f"{root}/model")
+    classifier = TextClassifier(spark, f"{root}/model", TEXT_FIELDS)
+    classifier.train(examples, label="category")
     suggestions = CategorySuggestions(spark, root)
     papers = stream_table(spark, data_dir, LOG_TABLES[ARXIV])
     suggestions.start(papers, classifier, wanted=~is_example).awaitTermination()

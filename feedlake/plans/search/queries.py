@@ -14,6 +14,7 @@ from feedlake.operators.joins import union_all
 from feedlake.operators.terms import term_positions
 from feedlake.plans.inputs import AS_OF, LOG_TABLES, read_log, read_records
 from feedlake.runtime.parallel import for_each
+from feedlake.runtime.sizes import spread
 from feedlake.runtime.workspace import new_folder
 from feedlake.sources.tables import read_table, stream_table
 from feedlake.streaming.articles import SearchIndex
@@ -77,13 +78,14 @@ def english_tokens(
     return term_positions(papers, "id", fields, read_table(spark, data_dir, "lexicon"))
 
 
-def _recent_index(
+def _recent_terms(
     spark: SparkSession, data_dir: str, feed: Feed, fields: Sequence[str], as_of: datetime
 ) -> DataFrame:
     record_id, is_recent = feed.key[0], F.col("ts") >= as_of - HOT_RETENTION
     recent = first_copies_where(read_log(spark, data_dir, feed), [record_id], is_recent)
     lexicon = read_table(spark, data_dir, "lexicon")
-    return search.index_entries(recent.select(record_id, *fields), fields, lexicon)
+    documents = spread(recent.select(record_id, *fields), record_id)
+    return search.term_occurrences(documents, fields, lexicon)
 
 
 def text_search(
@@ -97,7 +99,7 @@ def text_search(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """The `k` recent records of a feed that match the search terms best, by BM25."""
-    return search.search(_recent_index(spark, data_dir, feed, fields, as_of), feed.key[0], terms, k)
+    return search.search(_recent_terms(spark, data_dir, feed, fields, as_of), feed.key[0], terms, k)
 
 
 def recent_context_retrieval(
@@ -115,7 +117,7 @@ def recent_context_retrieval(
         .limit(n_headlines)
         .selectExpr("article_id AS question", "title AS text")
     )
-    index = _recent_index(spark, data_dir, ARXIV, ["abstract"], as_of)
+    index = _recent_terms(spark, data_dir, ARXIV, ["abstract"], as_of)
     best = search.search_many(index, "id", headlines, read_table(spark, data_dir, "lexicon"), k)
     return best.withColumnRenamed("question", "article_id")
 

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -39,5 +39,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a pattern with `*` wildcards."""
+    return [status.getPath().toString() for status in _matches(spark, pattern)]
+
+
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a pattern. Unlike `glob`, it does not fetch them one by one."""
+    return len(_matches(spark, pattern))
+
+
+def _matches(spark: SparkSession, pattern: str):
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    return file_system.globStatus(location) or ()

@@ -28,14 +28,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= int(limit)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input with fewer splits than there are cores, ahead of costly per-row work.
+def spread(rows: DataFrame, by: Column | str) -> DataFrame:
+    """Hash an input with fewer splits than there are cores over all of them, ahead of costly work.
 
     A large input has plenty of splits and is returned as it is, without a shuffle.
     """
     if rows.isStreaming or input_bytes(rows) > cores(rows) * TASK_BYTES:
         return rows
-    return rows.repartition(cores(rows))
+    return rows.repartition(cores(rows), by)
 
 
 def gather_for_writing(rows: DataFrame, *partitions: Column | str) -> DataFrame:

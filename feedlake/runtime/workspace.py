@@ -3,16 +3,21 @@
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out: it gets a temporary folder, which the
-    executors of a cluster could not see.
+    Only a session on a single machine may leave the setting out: it gets a temporary folder,
+    which the executors of a cluster could not see.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -25,8 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/feedlake/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing has used before, among those of this application in the shared folder."""
+    application = spark.conf.get("spark.app.id")
+    return f"{shared_folder(spark)}/feedlake/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,9 +45,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "scratch/rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """`materialize`, and the number of rows, or of those that satisfy `condition`."""
-    table = materialize(rows)
-    return table, (table if condition is None else table.where(condition)).count()

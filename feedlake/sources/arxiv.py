@@ -24,7 +24,7 @@ _FEED_SCHEMA = """
 _OUTSIDE_ROOT = r"(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
 _STARTS_AS_FEED = rf"(?s)\A{_OUTSIDE_ROOT}<feed[\s/>]"
 _ENDS_AS_FEED = rf"(?s)(?:</feed\s*>|<feed\b[^>]*/>){_OUTSIDE_ROOT}\z"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def paper_id(address: Column) -> Column:

@@ -14,7 +14,7 @@ from feedlake.sources import dns_wire
 UDP_MESSAGE_BYTES = 4096
 
 _QUESTION = [("name", pa.string()), ("type", pa.int32()), ("class", pa.int32())]
-_RECORD = [*_QUESTION, ("ttl", pa.int64()), ("data", pa.string())]
+_RECORD = [("name", pa.string()), ("type", pa.int32()), ("ttl", pa.int64()), ("data", pa.string())]
 _SECTIONS = pa.struct(
     [
         ("error", pa.string()),
@@ -56,42 +56,12 @@ def _readable_question(question: Column) -> Column:
     )
 
 
-def _with_record_sets(messages: DataFrame) -> DataFrame:
-    """Turn `records` into `answers`, merged into record sets as in RFC 2181, section 5.
-
-    Records of one name, class and type stand together, share the first one's spelling of the
-    name and the smallest TTL, and list equal data once. Only TXT data is case-sensitive.
-    """
-
-    def set_key(record: Column) -> Column:
-        return F.concat_ws(" ", record["type"], record["class"], F.lower(record["name"]))
-
-    def data_key(record: Column, set_no: Column) -> Column:
-        is_text = network.record_type_name(record["type"]) == "TXT"
-        data = F.when(is_text, record["data"]).otherwise(F.lower(record["data"]))
-        return F.concat_ws(" ", set_no, data)
-
-    def first_places(keys: str) -> Column:
-        return F.transform(keys, lambda key: (F.array_position(keys, key) - 1).cast("int"))
-
-    def answer(kept: Column) -> Column:
-        first, record = F.get("records", kept["set_no"]), F.get("records", kept["place"])
-        ttls = F.zip_with("set_no", "records.ttl", lambda n, ttl: F.when(n == kept["set_no"], ttl))
-        return F.struct(
-            first["name"].alias("name"),
-            network.record_type_name(record["type"]).alias("type"),
-            F.array_min(ttls).alias("ttl"),
-            record["data"].alias("data"),
-        )
-
-    kept_in_order = F.sort_array(F.array_distinct(F.arrays_zip("set_no", "place")))
-    return (
-        messages.withColumn("keys", F.transform("records", set_key))
-        .withColumn("set_no", first_places("keys"))
-        .withColumn("keys", F.zip_with("records", "set_no", data_key))
-        .withColumn("place", first_places("keys"))
-        .withColumn("answers", F.transform(kept_in_order, answer))
-        .drop("records", "keys", "set_no", "place")
+def _readable_answer(record: Column) -> Column:
+    return F.struct(
+        record["name"].alias("name"),
+        network.record_type_name(record["type"]).alias("type"),
+        record["ttl"].alias("ttl"),
+        record["data"].alias("data"),
     )
 
 
@@ -109,7 +79,7 @@ def parse_packets(packets: DataFrame) -> DataFrame:
         .withColumn("message", deframe(F.col("transport"), F.col("payload")))
         .withColumns({"sections": _read_sections(message), "flags": uint16(message, 2)})
         .withColumn("sections", once(F.col("sections")))
-        .withColumn("records", F.when(is_response, F.col("sections.answers")).otherwise(F.array()))
+        .withColumn("answers", F.when(is_response, F.col("sections.answers")).otherwise(F.array()))
         .withColumns({"timestamp": iso_text("captured_at"), **date_parts("captured_at")})
     )
     record = F.struct(
@@ -123,10 +93,10 @@ def parse_packets(packets: DataFrame) -> DataFrame:
         uint16(message, 0).alias("message_id"),
         "flags",
         F.transform("sections.questions", _readable_question).alias("questions"),
-        "answers",
+        F.transform("answers", _readable_answer).alias("answers"),
     )
     reason = F.col("sections.error")
-    return _with_record_sets(decoded).select(
+    return decoded.select(
         F.array("capture_id").alias("origin"),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.lower(F.hex("payload"))).alias("raw"),

@@ -7,7 +7,6 @@ the only part of DNS collection that runs in Python.
 import ipaddress
 import struct
 
-HEADER_BYTES = 12
 MAX_NAME_BYTES = 255
 
 # Fields of the record data by type code: "name", or a format of the `struct` module.
@@ -107,8 +106,26 @@ class _Cursor:
         return " ".join(map(str, fields))
 
 
+def _in_record_sets(records: list[tuple]) -> list[tuple[str, int, int, str]]:
+    """`(name, type, ttl, data)` of the distinct records, set by set (RFC 2181, section 5).
+
+    Records of one name, class and type stand together and share the first one's spelling of the
+    name and the smallest TTL. Only TXT data is case-sensitive.
+    """
+    sets: dict[tuple, tuple[str, list[int], dict[str, str]]] = {}
+    for name, type_code, class_code, ttl, data in records:
+        _, ttls, members = sets.setdefault((type_code, class_code, name.lower()), (name, [], {}))
+        ttls.append(ttl)
+        members.setdefault(data if type_code == _TXT else data.lower(), data)
+    answers = []
+    for (type_code, _, _), (name, ttls, members) in sets.items():
+        ttl = min(ttls)
+        answers += [(name, type_code, ttl, data) for data in members.values()]
+    return answers
+
+
 def read_sections(message: bytes | None) -> tuple[str | None, list | None, list | None]:
-    """`(error, questions, answer records)` of a message. It is checked to its last byte."""
+    """`(error, questions, answers)` of a message. It is checked to its last byte."""
     if message is None:
         return "no_message", None, None
     cursor = _Cursor(message)
@@ -120,4 +137,4 @@ def read_sections(message: bytes | None) -> tuple[str | None, list | None, list
         return str(error), None, None
     if cursor.at != len(message):
         return "trailing_bytes", None, None
-    return None, questions, records[:n_answers]
+    return None, questions, _in_record_sets(records[:n_answers])

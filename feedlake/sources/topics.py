@@ -66,7 +66,8 @@ class FolderTopic:
         self._batch_bytes = batch_bytes
 
     def publish(self, messages: DataFrame, version: int) -> None:
-        self._table.append(messages.withColumn("appended_at", F.current_timestamp()), version)
+        stamped = messages.withColumn("appended_at", F.current_timestamp())
+        self._table.append(stamped, version, key=["origin"])
 
     def read(self) -> DataFrame:
         return self._with_arrival(self._table.read())

@@ -1,6 +1,7 @@
 """Partitioned Parquet tables whose writes can be repeated without harm.
 
 Each table is an ordinary folder that any Parquet reader can open, and has one writer at a time.
+Writes only ever add files: nothing here replaces or removes one.
 """
 
 import random
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from feedlake.functions.times import utc_day
 from feedlake.operators.dedupe import last_copies
+from feedlake.operators.joins import join_null_safe
 from feedlake.runtime import files
 from feedlake.runtime.sizes import gather_for_writing
 
@@ -29,7 +31,8 @@ def struct_of(schema: StructType | str, more: str = "") -> StructType:
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from unions and joins."""
-    return spark.sql("SELECT inline(from_json('[]', ?)) LIMIT 0", [f"array<struct<{schema.toDDL()}>>"])
+    row_list = f"array<struct<{schema.toDDL()}>>"
+    return spark.sql("SELECT inline(from_json('[]', ?)) LIMIT 0", [row_list])
 
 
 def by_day(time_column: str) -> dict[str, Column]:
@@ -69,10 +72,6 @@ class ParquetTable:
         """Write the table. Fails if something is at its path already."""
         self.writer(self._gathered(self.to_files(rows))).save(self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make `rows` the content of the partitions they fall in, and leave the others alone."""
-        self._replace(self._gathered(self.to_files(rows)))
-
     def read(
         self, folders: Column | None = None, top_level: Iterable[date | int] | None = None
     ) -> DataFrame:
@@ -80,14 +79,7 @@ class ParquetTable:
 
         With `top_level`, folders for other values of the first level are not even listed.
         """
-        paths = [self.path]
-        if top_level is not None:
-            paths = [f"{self.path}/{self.levels[0]}={value}" for value in sorted(set(top_level))]
-        paths = [path for path in paths if files.exists(self.spark, path)]
-        if not paths:
-            return self._from_files(empty_rows(self.spark, self.file_schema))
-        reader = self.spark.read.schema(self.file_schema).option("basePath", self.path)
-        stored = reader.parquet(*paths)
+        stored = self._stored(top_level)
         return self._from_files(stored if folders is None else stored.where(folders))
 
     def days(self) -> list[date]:
@@ -118,6 +110,16 @@ class ParquetTable:
         writer = stored.write.format("parquet").option("compression", "snappy")
         return writer.partitionBy(self.levels)
 
+    def _stored(self, top_level: Iterable[date | int] | None = None) -> DataFrame:
+        paths = [self.path]
+        if top_level is not None:
+            paths = [f"{self.path}/{self.levels[0]}={value}" for value in sorted(set(top_level))]
+        paths = [path for path in paths if files.exists(self.spark, path)]
+        if not paths:
+            return empty_rows(self.spark, self.file_schema)
+        reader = self.spark.read.schema(self.file_schema).option("basePath", self.path)
+        return reader.parquet(*paths)
+
     def _in_files(self, name: str) -> str:
         return f"row_{name}" if name in self.partitions else name
 
@@ -128,36 +130,41 @@ class ParquetTable:
     def _gathered(self, stored: DataFrame) -> DataFrame:
         return gather_for_writing(stored, *self.partitions) if self.partitions else stored
 
-    def _replace(self, stored: DataFrame) -> None:
-        writer = self.writer(stored).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
-
 
 class VersionedTable(ParquetTable):
     """An append-only table in which every write has a number, its `version`.
 
     The version is the last folder level. That makes a write repeatable, since a second attempt
-    replaces what the first one left, and it makes earlier states a partition filter.
+    can see what the first one left, and it makes earlier states a partition filter.
     """
 
-    def append(self, rows: DataFrame, version: int) -> None:
-        """Add `rows` as `version`. Does nothing if that version is complete already."""
+    def append(self, rows: DataFrame, version: int, key: Sequence[str] | None = None) -> None:
+        """Add `rows` as `version`, or those that an interrupted attempt has not added yet.
+
+        If the rows are unique by some `key`, name it; their other columns may then differ from
+        one attempt to the next. Does nothing if the version is complete already.
+        """
         if self.has_version(version):
             return
-        stored = self._gathered(self.to_files(rows)).withColumn(VERSION, F.lit(version))
-        if files.exists(self.spark, self._marker(version, "started")):
-            self._replace(stored)
-        else:
-            files.touch(self.spark, self._marker(version, "started"))
-            # An attempt number of its own keeps this job from committing a killed job's files.
-            attempt = {"mapreduce.job.application.attempt.id": random.randrange(2**31)}
-            self.writer(stored).options(**attempt).mode("append").save(self.path)
+        stored, started = self.to_files(rows), self._marker(version, "started")
+        if files.exists(self.spark, started):
+            stored = self._still_missing(stored, version, key)
+        files.touch(self.spark, started)
+        writer = self.writer(self._gathered(stored).withColumn(VERSION, F.lit(version)))
+        # An attempt number of its own keeps this job from committing a killed job's files.
+        writer.option("mapreduce.job.application.attempt.id", random.randrange(2**31))
+        writer.mode("append").save(self.path)
         files.touch(self.spark, self._marker(version, "done"))
 
     def has_version(self, version: int) -> bool:
         return files.exists(self.spark, self._marker(version, "done"))
 
+    def version_count(self) -> int:
+        """How many versions may have rows, complete or not."""
+        return files.count(self.spark, self._marker("*", "started"))
+
     def next_version(self) -> int:
+        """The number after that of the last complete version."""
         markers = files.list_names(self.spark, f"{self.path}/_versions")
         done = (int(name.removesuffix(".done")) for name in markers if name.endswith(".done"))
         return max(done, default=0) + 1
@@ -187,10 +194,19 @@ class VersionedTable(ParquetTable):
     def file_schema(self) -> StructType:
         return struct_of(ParquetTable.file_schema.func(self), f"{VERSION} bigint")
 
+    def _still_missing(
+        self, stored: DataFrame, version: int, key: Sequence[str] | None
+    ) -> DataFrame:
+        written = self.to_files(self.read(F.col(VERSION) == version).drop(VERSION))
+        if key is None:
+            return stored.exceptAll(written)
+        on = [self._in_files(name) for name in key]
+        return join_null_safe(stored, written.select(*on), on, "left_anti")
+
     def _from_files(self, stored: DataFrame, *more: str) -> DataFrame:
         return super()._from_files(stored, VERSION, *more)
 
-    def _marker(self, version: int, state: str) -> str:
+    def _marker(self, version: int | str, state: str) -> str:
         return f"{self.path}/_versions/{version}.{state}"
 
 
@@ -214,16 +230,16 @@ class KeyedTable:
         self.log = VersionedTable(spark, path, struct_of(schema, "withdrawn boolean"), partitions)
 
     def upsert(self, rows: DataFrame, version: int, withdrawn: DataFrame | None = None) -> None:
-        """Make `rows` current and remove the `withdrawn` ones. No key may occur twice."""
+        """Make `rows` current and take the `withdrawn` ones out. No key may occur twice."""
         changes = rows.withColumn("withdrawn", F.lit(False))
         if withdrawn is not None:
             changes = changes.unionByName(withdrawn.withColumn("withdrawn", F.lit(True)))
-        self.log.append(changes, version)
+        self.log.append(changes, version, self.key)
 
     def upsert_newer(self, rows: DataFrame, version: int, order: str = "seq") -> None:
         """Upsert each key's last row by `order`, unless the stored row is at least as new."""
         stored = self.read(before=version, columns=[order]).withColumnRenamed(order, "stored_order")
-        offered = last_copies(rows, self.key, order).join(stored, self.key, "left")
+        offered = join_null_safe(last_copies(rows, self.key, order), stored, self.key, "left")
         is_newer = F.col("stored_order").isNull() | (F.col(order) > F.col("stored_order"))
         self.upsert(offered.where(is_newer).drop("stored_order"), version)
 
@@ -234,8 +250,9 @@ class KeyedTable:
         columns: Sequence[str] | None = None,
     ) -> DataFrame:
         """The current rows, or those current `before` a version; all `columns` by default."""
-        log = self.log.read(None if before is None else F.col(VERSION) < before, days)
+        rows = self.log.read(None if before is None else F.col(VERSION) < before, days)
         if columns is not None:
-            log = log.select(*self.key, *columns, "withdrawn", VERSION)
-        newest = last_copies(log, self.key, VERSION)
-        return newest.where(~F.col("withdrawn")).drop("withdrawn", VERSION)
+            rows = rows.select(*self.key, *columns, "withdrawn", VERSION)
+        if self.log.version_count() > 1:
+            rows = last_copies(rows, self.key, VERSION)
+        return rows.where("NOT withdrawn").drop("withdrawn", VERSION)

@@ -15,6 +15,7 @@ from feedlake.functions.times import DAY, INSTANT, date_of, date_parts
 from feedlake.operators.dedupe import first_copies
 from feedlake.operators.joins import join_null_safe
 from feedlake.runtime import files
+from feedlake.runtime.parallel import together
 from feedlake.runtime.retry import RetryPolicy
 from feedlake.storage.tables import (
     EVENT_DAY,
@@ -62,7 +63,8 @@ class ColdTable(VersionedTable):
         """
         stored_keys = self.read(F.col(VERSION) != version).select(*self.feed.key)
         offered = first_copies(rows, self.feed.key, order).select(*self.schema.names)
-        self.append(join_null_safe(offered, stored_keys, self.feed.key, "left_anti"), version)
+        missing = join_null_safe(offered, stored_keys, self.feed.key, "left_anti")
+        self.append(missing, version, self.feed.key)
 
 
 def _partition_clause(day: date, version: int) -> str:
@@ -93,11 +95,9 @@ class HotTable:
         if not spark.catalog.tableExists(name):
             self._register()
 
-    def append(self, rows: DataFrame, version: int, as_of: datetime | None = None) -> None:
-        """Add `rows` as `version`, without those that have expired by `as_of`, if given."""
-        if as_of is not None:
-            rows = rows.where(F.col(self.time_column) >= self.cutoff(as_of))
-        self.files.append(rows, version)
+    def append(self, rows: DataFrame, version: int, key: Sequence[str] | None = None) -> None:
+        """Add `rows` as in `VersionedTable.append`, and then make them visible."""
+        self.files.append(rows, version, key)
         if days := self.files.days_written(version):
             clauses = " ".join(_partition_clause(day, version) for day in days)
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
@@ -190,14 +190,27 @@ class Tiers:
             ColdTable(spark, f"{root}/{feed.cold_table}", feed, cold_columns, time_column),
         )
 
-    def write(self, rows: DataFrame, version: int, as_of: datetime | None = None) -> None:
-        """Write a batch to both tiers.
+    def write(
+        self,
+        rows: DataFrame,
+        version: int,
+        as_of: datetime | None = None,
+        key: Sequence[str] | None = None,
+    ) -> None:
+        """Write a batch to both tiers; to the hot one without what has expired by `as_of`.
 
         No transaction spans the two tables. Instead each skips a version that it has, so after
-        a failure at any point the same call completes the batch and repeats nothing.
+        a failure at any point the same call completes the batch and repeats nothing. `key` is
+        that of `VersionedTable.append`.
         """
-        self.retry.run(lambda: self.cold.append(rows.select(*self.cold.schema.names), version))
-        self.retry.run(lambda: self.hot.append(rows, version, as_of))
+        historical, recent = rows.select(*self.cold.schema.names), rows
+        if as_of is not None:
+            recent = rows.where(F.col(self.hot.time_column) >= self.hot.cutoff(as_of))
+        together(
+            rows.sparkSession,
+            lambda: self.retry.run(lambda: self.cold.append(historical, version, key)),
+            lambda: self.retry.run(lambda: self.hot.append(recent, version, key)),
+        )
 
     def read(
         self,

@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.functions.times import date_of, micros
+from feedlake.functions.times import date_of, interval_text
 from feedlake.operators.ranking import top_per_group
 from feedlake.operators.search import index_entries, search
 from feedlake.operators.terms import content_words
-from feedlake.runtime.sizes import spread
-from feedlake.storage.tables import EVENT_DAY, VERSION, ParquetTable, VersionedTable, by_day
-from feedlake.streaming.incremental import refresh_days
-from feedlake.streaming.runner import run_first_copies
+from feedlake.storage.tables import EVENT_DAY, VERSION, KeyedTable, VersionedTable, by_day
+from feedlake.streaming.runner import UNTIL_DONE, StreamOptions, run_first_copies
 
 
 class SearchIndex:
@@ -22,7 +20,9 @@ class SearchIndex:
 
     _SCHEMA = "article_id string, ts timestamp, field string, term string, n bigint"
 
-    def __init__(self, spark: SparkSession, root: str, fields: Sequence[str] = ("title", "content")):
+    def __init__(
+        self, spark: SparkSession, root: str, fields: Sequence[str] = ("title", "content")
+    ):
         self._checkpoint = f"{root}/checkpoint"
         self._entries = VersionedTable(spark, f"{root}/entries", self._SCHEMA, by_day("ts"))
         self._fields = fields
@@ -32,17 +32,17 @@ class SearchIndex:
         articles: DataFrame,
         lexicon: DataFrame,
         since: datetime,
-        every: timedelta | None = None,
+        options: StreamOptions = UNTIL_DONE,
     ) -> StreamingQuery:
         """Index the first copy of each article, if it is dated from `since` on."""
 
         def append(fresh: DataFrame, version: int) -> None:
-            recent = spread(fresh.where(F.col("ts") >= since).drop("seq"))
+            recent = fresh.where(F.col("ts") >= since).drop("seq")
             self._entries.append(index_entries(recent, self._fields, lexicon), version)
 
         needed = articles.select("seq", "article_id", "ts", *self._fields)
         return run_first_copies(
-            needed, ["article_id"], append, self._checkpoint, self._entries, every
+            needed, ["article_id"], append, self._checkpoint, self._entries, options
         )
 
     def read(self, since: datetime) -> DataFrame:
@@ -81,32 +81,43 @@ class TrendingTerms:
         days = by_day("window_start")
         self._checkpoint = f"{root}/checkpoint"
         self._counts = VersionedTable(spark, f"{root}/counts", self._COUNTS, days)
-        self._ranking = ParquetTable(spark, f"{root}/ranking", f"{self._COUNTS}, rank int", days)
+        self._ranking = KeyedTable(
+            spark, f"{root}/ranking", f"{self._COUNTS}, rank int", ["window_start", "rank"], days
+        )
         self._k = k
-        self._window = F.window("ts", *(f"{micros(span)} microseconds" for span in (length, slide)))
+        self._window = F.window("ts", interval_text(length), interval_text(slide))
 
     def start(
-        self, articles: DataFrame, lexicon: DataFrame, every: timedelta | None = None
+        self, articles: DataFrame, lexicon: DataFrame, options: StreamOptions = UNTIL_DONE
     ) -> StreamingQuery:
         def update(fresh: DataFrame, version: int) -> None:
-            counts = (
-                content_words(fresh, "title", lexicon)
-                .select("seq", "ts", "term")
-                .distinct()
-                .select(self._window["start"].alias("window_start"), "term")
-                .groupBy("window_start", "term")
-                .agg(F.count("*").alias("n_articles"))
-            )
-            refresh_days(self._counts, self._ranking, self._rank, counts, version)
+            self._counts.append(self._count(fresh, lexicon), version)
+            self._rank_again(version)
 
         needed = articles.select("seq", "article_id", "ts", "title")
         return run_first_copies(
-            needed, ["article_id"], update, self._checkpoint, self._counts, every
+            needed, ["article_id"], update, self._checkpoint, self._counts, options
         )
 
     def read(self) -> DataFrame:
         return self._ranking.read().select("window_start", "rank", "term", "n_articles")
 
-    def _rank(self, counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy("window_start", "term").agg(F.sum("n_articles").alias("n_articles"))
-        return top_per_group(totals, ["window_start"], [F.desc("n_articles"), "term"], self._k)
+    def _count(self, articles: DataFrame, lexicon: DataFrame) -> DataFrame:
+        return (
+            content_words(articles, "title", lexicon)
+            .select("article_id", "ts", "term")
+            .distinct()
+            .select(self._window["start"].alias("window_start"), "term")
+            .groupBy("window_start", "term")
+            .agg(F.count("*").alias("n_articles"))
+        )
+
+    def _rank_again(self, version: int) -> None:
+        """Replace the rankings of the days that changed. Counts only grow, so no rank goes."""
+        totals = (
+            self._counts.read(top_level=self._counts.days_written(version))
+            .groupBy("window_start", "term")
+            .agg(F.sum("n_articles").alias("n_articles"))
+        )
+        best = top_per_group(totals, ["window_start"], [F.desc("n_articles"), "term"], self._k)
+        self._ranking.upsert(best, version)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from feedlake.feeds import ARXIV, DNS, GITHUB, NEWS
 from feedlake.runtime.parallel import together
+from feedlake.runtime.sizes import spread
 from feedlake.sources.arxiv import parse_papers
 from feedlake.sources.dns import parse_packets
 from feedlake.sources.github import parse_events
@@ -18,7 +18,7 @@ from feedlake.sources.messages import encode
 from feedlake.sources.news import parse_articles
 from feedlake.sources.topics import Writable
 from feedlake.storage.tables import VersionedTable
-from feedlake.streaming.runner import cached, run_batches
+from feedlake.streaming.runner import UNTIL_DONE, StreamOptions, cached, run_batches
 
 
 class Quarantine(VersionedTable):
@@ -40,11 +40,15 @@ class Collector:
     #: Turns landed rows into judged entries, as described in `sources.responses`.
     parse: Callable[[DataFrame], DataFrame]
 
+    def judge(self, landed: DataFrame) -> DataFrame:
+        """`parse` on all cores. The first column of landed input is its id."""
+        return self.parse(spread(landed, landed.columns[0]))
+
     def run(
         self, landed: DataFrame, topic: Writable, quarantine: Quarantine, version: int
     ) -> StructType:
         """Collect one batch, parsing it once for both outputs. Returns the messages' schema."""
-        judged = self.parse(landed)
+        judged = self.judge(landed)
         schema, accepted = judged.schema["record"].dataType, F.col("reason").isNull()
         message = F.when(accepted, encode(F.col("record"), schema))
         with cached(judged.withColumn("message", message).drop("record")) as entries:
@@ -61,14 +65,14 @@ class Collector:
         topic: Writable,
         quarantine: Quarantine,
         checkpoint: str,
-        every: timedelta | None = None,
+        options: StreamOptions = UNTIL_DONE,
     ) -> StreamingQuery:
         """Collect a stream of landed input, each file once."""
 
         def handle(batch: DataFrame, version: int) -> None:
             self.run(batch, topic, quarantine, version)
 
-        return run_batches(landed, handle, checkpoint, quarantine, every)
+        return run_batches(landed, handle, checkpoint, quarantine, options)
 
 
 COLLECTORS = {

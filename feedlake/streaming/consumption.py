@@ -1,7 +1,5 @@
 """Keeping account of what a consumer has read from the topics."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlake.operators.audits import message_bytes
 from feedlake.sources.topics import Consumer, KafkaTopic, TopicLog
 from feedlake.storage.tables import VersionedTable
-from feedlake.streaming.runner import run_batches
+from feedlake.streaming.runner import UNTIL_DONE, StreamOptions, run_batches
 
 _SCHEMA = (
     "topic string, partition_no int, n_messages bigint, first_offset bigint, last_offset bigint, "
@@ -33,7 +31,7 @@ class ConsumptionLog:
         self._stretches = VersionedTable(spark, path, _SCHEMA)
 
     def start(
-        self, topic: TopicLog | KafkaTopic, consumer: Consumer, every: timedelta | None = None
+        self, topic: TopicLog | KafkaTopic, consumer: Consumer, options: StreamOptions = UNTIL_DONE
     ) -> StreamingQuery:
         messages = topic.stream(consumer).select(
             "topic",
@@ -43,7 +41,7 @@ class ConsumptionLog:
             F.col("offset_no").alias("last_offset"),
             message_bytes().alias("n_bytes"),
         )
-        return run_batches(messages, self._record, consumer.checkpoint, self._stretches, every)
+        return run_batches(messages, self._record, consumer.checkpoint, self._stretches, options)
 
     def read(self) -> DataFrame:
         return _per_partition(self._stretches.read())

@@ -16,6 +16,7 @@ from feedlake.storage.tables import empty_rows, struct_of
 from feedlake.storage.tiers import Tiers
 from feedlake.streaming.collectors import COLLECTORS, Quarantine
 from feedlake.streaming.processors import start_processor
+from feedlake.streaming.runner import UNTIL_DONE, StreamOptions
 
 
 @dataclass(frozen=True)
@@ -33,8 +34,7 @@ class Deployment:
     retention: timedelta = HOT_RETENTION
     #: The time that retention is measured from; by default the wall clock.
     as_of: datetime | None = None
-    #: Pause between micro-batches. Without it, jobs stop once the present input is done.
-    every: timedelta | None = None
+    options: StreamOptions = UNTIL_DONE
     #: Upper bound on the files that one micro-batch reads.
     batch_bytes: int | None = None
     #: Enrichment by feed name. Columns that it adds are stored too.
@@ -63,7 +63,7 @@ class Deployment:
             self.topic(feed),
             self.quarantine(feed, "collector"),
             f"{self.root}/checkpoints/{feed.name}_collector",
-            self.every,
+            self.options,
         )
 
     def start_processor(
@@ -77,7 +77,7 @@ class Deployment:
             self.quarantine(feed, "processor"),
             transforms=self.transforms.get(feed.name, ()),
             as_of=self.as_of,
-            every=self.every,
+            options=self.options,
         )
 
     def run(self, data_dir: str, feeds: Iterable[Feed] = FEEDS.values()) -> None:
@@ -85,7 +85,7 @@ class Deployment:
 
         When running continuously, the first job to fail stops the others and raises its error.
         """
-        if self.every is None:
+        if self.options.every is None:
             for_each(self.spark, lambda feed: self._catch_up(feed, data_dir), feeds)
             return
         self.spark.streams.resetTerminated()

@@ -2,17 +2,24 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions.network import response_code
-from feedlake.functions.times import shifted, slot
+from feedlake.functions.times import DAY, shifted, slot, utc_day
 from feedlake.operators import lookups, traffic
 from feedlake.runtime.parallel import together
 from feedlake.storage.tables import VERSION, KeyedTable, VersionedTable, by_day
-from feedlake.streaming.incremental import Vicinity
-from feedlake.streaming.runner import VERSION_STRIDE, cached, run_first_copies
+from feedlake.streaming.incremental import Vicinity, days_to_open
+from feedlake.streaming.runner import (
+    FIRST_VERSION,
+    UNTIL_DONE,
+    VERSION_STRIDE,
+    StreamOptions,
+    cached,
+    run_first_copies,
+)
 
 
 class LookupTracker:
@@ -27,7 +34,9 @@ class LookupTracker:
         "seq bigint, query_id string, client string, message_id bigint, record_type string, "
         "domain string, is_response boolean, flags int, ts timestamp"
     )
-    _PAIRS = "query_id string, ts timestamp, response_id string, latency_us bigint, response_code int"
+    _PAIRS = (
+        "query_id string, ts timestamp, response_id string, latency_us bigint, response_code int"
+    )
     _QUERIES = "query_id string, client string, domain string, record_type string, ts timestamp"
 
     def __init__(self, spark: SparkSession, root: str, timeout: timedelta = lookups.TIMEOUT):
@@ -40,10 +49,10 @@ class LookupTracker:
         self._timeouts = KeyedTable(spark, f"{root}/timeouts", self._QUERIES, ["query_id"], days)
         self._timeout = timeout
 
-    def start(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    def start(self, messages: DataFrame, options: StreamOptions = UNTIL_DONE) -> StreamingQuery:
         needed = lookups.lookup_messages(messages)
         return run_first_copies(
-            needed, ["query_id"], self._update, self._checkpoint, self._messages, every
+            needed, ["query_id"], self._update, self._checkpoint, self._messages, options
         )
 
     def close(self) -> None:
@@ -60,40 +69,52 @@ class LookupTracker:
         return timeouts.withColumn("expired_at", shifted("asked_at", self._timeout))
 
     def _update(self, fresh: DataFrame, version: int) -> None:
-        vicinity = Vicinity(fresh, lookups.LOOKUP_KEY, self._timeout, self._timeout)
-        earlier = vicinity.recall(self._messages, version).withColumn("is_new", F.lit(False))
+        together(
+            fresh.sparkSession,
+            lambda: self._messages.append(fresh, version),
+            lambda: self._match(fresh, version),
+        )
+
+    def _match(self, fresh: DataFrame, version: int) -> None:
+        """Work out the outcome of each query that is new, or whose first response is."""
+        vicinity = Vicinity(fresh, version, lookups.LOOKUP_KEY, self._timeout, self._timeout)
+        earlier = vicinity.recall(self._messages).withColumn("is_new", F.lit(False))
         messages = fresh.withColumn("is_new", F.lit(True)).unionByName(earlier)
         outcomes = lookups.with_first_response(messages, self._timeout)
-        columns = self._waiting.schema.names
-        overdue = shifted("ts", self._timeout) < fresh.agg(F.max("ts")).scalar()
-
+        now = fresh.agg(F.max("ts")).scalar()
         with cached(outcomes.where("is_new OR response.is_new")) as changed:
-            answered = changed.where("response IS NOT NULL")
-            answered_late = answered.where("NOT is_new").select(*columns)
-            unanswered = (
-                self._waiting.read(top_level=[version - VERSION_STRIDE])
-                .join(answered_late, "query_id", "left_anti")
-                .select(*columns)
-                .unionByName(changed.where("response IS NULL").select(*columns))
-                .withColumn("overdue", F.coalesce(overdue, F.lit(False)))
-            )
-            timed_out = unanswered.where("overdue").drop("overdue")
-            waiting = unanswered.where("NOT overdue").drop("overdue")
-            pairs = answered.select(
-                "query_id",
-                "ts",
-                F.col("response.query_id").alias("response_id"),
-                "latency_us",
-                response_code(F.col("response.flags")).alias("response_code"),
-            )
             together(
                 fresh.sparkSession,
-                lambda: self._messages.append(fresh, version),
-                lambda: self._pairs.upsert(pairs, version),
-                lambda: self._timeouts.upsert(timed_out, version, withdrawn=answered_late),
-                lambda: self._waiting.append(waiting, version),
+                lambda: self._store_pairs(changed, version),
+                lambda: self._store_unanswered(changed, now, version),
             )
 
+    def _store_pairs(self, changed: DataFrame, version: int) -> None:
+        pairs = changed.where("response IS NOT NULL").select(
+            "query_id",
+            "ts",
+            F.col("response.query_id").alias("response_id"),
+            "latency_us",
+            response_code(F.col("response.flags")).alias("response_code"),
+        )
+        self._pairs.upsert(pairs, version)
+
+    def _store_unanswered(self, changed: DataFrame, now: Column, version: int) -> None:
+        columns = self._waiting.schema.names
+        answered_late = changed.where("latency_us IS NOT NULL AND NOT is_new").select(*columns)
+        waited = self._waiting.read(top_level=[version - VERSION_STRIDE]).drop(VERSION)
+        unanswered = (
+            changed.where("latency_us IS NULL")
+            .select(*columns)
+            .unionByName(waited.join(answered_late, "query_id", "left_anti"))
+        )
+        overdue = F.coalesce(shifted("ts", self._timeout) < now, F.lit(False))
+        together(
+            changed.sparkSession,
+            lambda: self._timeouts.upsert(unanswered.where(overdue), version, answered_late),
+            lambda: self._waiting.append(unanswered.where(~overdue), version),
+        )
+
 
 class FloodDetector:
     """Keeps a table of the sessions in which a client asks for many names under one zone.
@@ -110,8 +131,6 @@ class FloodDetector:
         "client string, zone string, started_at timestamp, ended_at timestamp, n_queries bigint, "
         "n_domains bigint"
     )
-    _SESSION_ID = [*traffic.SESSION_KEY, "started_at"]
-    _SLOT_ID = [*traffic.SESSION_KEY, "slot"]
 
     def __init__(
         self,
@@ -120,56 +139,61 @@ class FloodDetector:
         gap: timedelta = traffic.SESSION_GAP,
         min_domains: int = traffic.FLOOD_DOMAINS,
     ):
+        if DAY % gap:
+            raise ValueError(f"the gap must divide a day, so that no slot spans midnight: {gap}")
+        session_id = [*traffic.SESSION_KEY, "started_at"]
         self._checkpoint = f"{root}/checkpoint"
         self._visits = VersionedTable(spark, f"{root}/visits", self._VISITS, by_day("first_ts"))
         self._floods = KeyedTable(
-            spark, f"{root}/floods", self._SESSIONS, self._SESSION_ID, by_day("started_at")
+            spark, f"{root}/floods", self._SESSIONS, session_id, by_day("started_at")
         )
         self._gap = gap
         self._min_domains = min_domains
 
-    def start(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    def start(self, messages: DataFrame, options: StreamOptions = UNTIL_DONE) -> StreamingQuery:
         needed = messages.select("seq", "query_id", "client", "is_response", "domain", "ts")
         return run_first_copies(
-            needed, ["query_id"], self._update, self._checkpoint, self._visits, every
+            needed, ["query_id"], self._update, self._checkpoint, self._visits, options
         )
 
     def read(self) -> DataFrame:
         return self._floods.read()
 
     def _update(self, fresh: DataFrame, version: int) -> None:
+        """Rebuild the sessions that the batch adds to, opening more days while one runs on."""
         self._visits.append(traffic.visits(traffic.named_queries(fresh), self._gap), version)
-        days = set(self._visits.days_written(version))
-        # A session may run on past the days that were opened; then they are opened too.
+        stored, days = set(self._visits.days()), set(self._visits.days_written(version))
+        edges = shifted("started_at", -self._gap), shifted("ended_at", self._gap)
+        days_reached = F.array(*map(utc_day, edges))
         while days:
             visited = self._visits.read(top_level=days)
-            with cached(self._touched_slots(visited, version)) as slots:
-                further = self._days_reached(slots).intersection(self._visits.days()) - days
+            runs_on = F.arrays_overlap(days_reached, F.lit(list(stored - days)).cast("array<date>"))
+            of_interest = runs_on | (F.col("n_visits") >= self._min_domains)
+            with cached(self._touched_slots(visited, version).where(of_interest)) as slots:
+                reached = slots.select(F.explode(days_reached).alias("day"))
+                further = (stored - days).intersection(days_to_open(reached, F.col("day"), version))
                 if not further:
                     self._store(visited, slots, days, version)
                     return
-            days |= further
+            # The step grows with the days opened, so a session of months takes few attempts.
+            step = len(days) * DAY
+            days |= {day for day in stored if any(abs(day - edge) < step for edge in further)}
 
     def _touched_slots(self, visited: DataFrame, version: int) -> DataFrame:
         """All slots of the sessions that the batch has added to."""
-        new = visited.where(F.col(VERSION) == version).select(*self._SLOT_ID).distinct()
-        active = new.select(*traffic.SESSION_KEY).distinct()
-        slots = traffic.session_slots(visited.join(active, active.columns, "left_semi"), self._gap)
-        touched = slots.join(new, self._SLOT_ID, "left_semi").select(*self._SESSION_ID).distinct()
-        return slots.join(touched, self._SESSION_ID, "left_semi")
-
-    def _days_reached(self, slots: DataFrame) -> set[date]:
-        ends = slots.select(F.explode(F.array("started_at", "ended_at")).alias("ts"))
-        # Twice the gap, since a visit is filed under the first of its queries.
-        return set(Vicinity(ends, [], 2 * self._gap, self._gap).days)
+        is_new = F.col(VERSION) == version
+        if version != FIRST_VERSION:
+            active = visited.where(is_new).select(*traffic.SESSION_KEY).distinct()
+            visited = visited.join(active, active.columns, "left_semi")
+        return traffic.session_slots(visited, self._gap, having=is_new)
 
     def _store(self, visited: DataFrame, slots: DataFrame, days: set[date], version: int) -> None:
-        stored = self._floods.read(days, before=version)
-        new_starts = slots.select(*self._SLOT_ID, F.col("started_at").alias("new_start"))
+        reported = self._floods.read(days, before=version)
+        slot_id = [*traffic.SESSION_KEY, "slot"]
         absorbed = (
-            stored.withColumn("slot", slot("started_at", self._gap))
-            .join(new_starts, self._SLOT_ID)
+            reported.withColumn("slot", slot("started_at", self._gap))
+            .join(slots.select(*slot_id, F.col("started_at").alias("new_start")), slot_id)
             .where("new_start != started_at")
-            .select(*stored.columns)
+            .select(*reported.columns)
         )
         self._floods.upsert(traffic.floods(visited, slots, self._min_domains), version, absorbed)

@@ -1,20 +1,18 @@
 """Continuous jobs over repository events."""
 
 from collections.abc import Mapping
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlake.functions.columns import distinct_sketch, hash_first
 from feedlake.functions.times import utc_day
 from feedlake.operators import activity
-from feedlake.storage.tables import EVENT_DAY, VERSION, ParquetTable, VersionedTable
-from feedlake.streaming.incremental import refresh_days
-from feedlake.streaming.runner import run_batches, run_first_copies
-
-#: 2**14 registers: a standard error of 0.8 percent. Small sets are kept almost exactly.
-_SKETCH_PRECISION = 14
+from feedlake.operators.joins import join_null_safe
+from feedlake.storage.tables import EVENT_DAY, VERSION, KeyedTable, VersionedTable
+from feedlake.streaming.incremental import days_to_open
+from feedlake.streaming.runner import UNTIL_DONE, StreamOptions, run_batches, run_first_copies
 
 
 class EnrichedEvents:
@@ -34,14 +32,15 @@ class EnrichedEvents:
         events: DataFrame,
         repos: DataFrame,
         groups: Mapping[str, str] = activity.EVENT_GROUPS,
-        every: timedelta | None = None,
+        options: StreamOptions = UNTIL_DONE,
     ) -> StreamingQuery:
         def append(batch: DataFrame, version: int) -> None:
-            self._table.append(activity.with_repository_details(batch, repos), version)
+            self._table.append(activity.with_repository_details(batch, repos), version, ["seq"])
 
         needed = events.select("seq", "event_id", "repository", "event_type", "login")
         grouped = activity.categorize_events(activity.normalize_users(needed), groups)
-        return run_batches(grouped.drop("event_type"), append, self._checkpoint, self._table, every)
+        rows = grouped.drop("event_type")
+        return run_batches(rows, append, self._checkpoint, self._table, options)
 
     def read(self) -> DataFrame:
         return self._table.read().drop(VERSION)
@@ -50,45 +49,40 @@ class EnrichedEvents:
 class DailyActivity:
     """Keeps exact event and commit counts, and estimated users, per UTC day and repository."""
 
-    _COUNTS = "day date, repository string, n_events bigint, n_commits bigint"
+    _SCHEMA = "day date, repository string, n_events bigint, n_commits bigint, users binary"
+    _KEY = ("day", "repository")
 
     def __init__(self, spark: SparkSession, root: str):
-        by_day = {EVENT_DAY: F.col("day")}
         self._checkpoint = f"{root}/checkpoint"
-        self._partials = VersionedTable(
-            spark, f"{root}/partials", f"{self._COUNTS}, users binary", by_day
-        )
-        self._summary = ParquetTable(
-            spark, f"{root}/summary", f"{self._COUNTS}, n_users bigint", by_day
+        self._summary = KeyedTable(
+            spark, f"{root}/summary", self._SCHEMA, self._KEY, {EVENT_DAY: F.col("day")}
         )
 
-    def start(self, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        needed = events.select("seq", "event_id", "repository", "login", "payload", "ts")
+    def start(self, events: DataFrame, options: StreamOptions = UNTIL_DONE) -> StreamingQuery:
+        counted = activity.normalize_users(activity.with_commit_count(events)).select(
+            "seq", "event_id", utc_day("ts").alias("day"), "repository", "login", "n_commits"
+        )
         return run_first_copies(
-            needed, ["event_id"], self._update, self._checkpoint, self._partials, every
+            counted, ["event_id"], self._update, self._checkpoint, self._summary.log, options
         )
 
     def read(self) -> DataFrame:
-        return self._summary.read()
+        summary = self._summary.read()
+        return summary.withColumn("n_users", F.hll_sketch_estimate("users")).drop("users")
 
     def _update(self, events: DataFrame, version: int) -> None:
-        # Hashed, because the sketch ignores empty text.
-        user = F.when(F.col("login").isNotNull(), F.xxhash64("login"))
-        partials = (
-            activity.normalize_users(activity.with_commit_count(events))
-            .groupBy(utc_day("ts").alias("day"), "repository")
-            .agg(
-                F.count("*").alias("n_events"),
-                F.sum("n_commits").alias("n_commits"),
-                F.hll_sketch_agg(user, _SKETCH_PRECISION).alias("users"),
-            )
-        )
-        refresh_days(self._partials, self._summary, self._combine, partials, version)
-
-    @staticmethod
-    def _combine(partials: DataFrame) -> DataFrame:
-        return partials.groupBy("day", "repository").agg(
-            F.sum("n_events").alias("n_events"),
+        """Add the batch to the rows of the summary that it changes, and upsert only those."""
+        totals = events.groupBy(*hash_first(*self._KEY)).agg(
+            F.count("*").alias("n_events"),
             F.sum("n_commits").alias("n_commits"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("n_users"),
+            distinct_sketch("login").alias("users"),
+        )
+        stored = self._summary.read(days_to_open(events, F.col("day"), version), before=version)
+        so_far = stored.select(*self._KEY, F.struct("n_events", "n_commits", "users").alias("old"))
+        updated = join_null_safe(totals, so_far, self._KEY, "left").selectExpr(
+            *self._KEY,
+            "n_events + coalesce(old.n_events, 0) AS n_events",
+            "n_commits + coalesce(old.n_commits, 0) AS n_commits",
+            "coalesce(hll_union(old.users, users), users) AS users",
         )
+        self._summary.upsert(updated, version)

@@ -5,20 +5,26 @@ partitioned by day. A micro-batch opens only the days it has rows for, and recom
 results that those rows can change, with the operators that the batch jobs use.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.times import slot, slot_start, utc_day
 from feedlake.operators.joins import join_null_safe
-from feedlake.storage.tables import VERSION, ParquetTable, VersionedTable
+from feedlake.storage.tables import VERSION, VersionedTable
+from feedlake.streaming.runner import FIRST_VERSION
+
+
+def days_to_open(rows: DataFrame, day: Column, version: int) -> list[date]:
+    """The days of `rows` that batches before `version` may have written to."""
+    return [] if version == FIRST_VERSION else rows.agg(F.collect_set(day)).first()[0]
 
 
 class Vicinity:
-    """The keys and stretches of time around some rows: from `before` their `ts` to `after` it.
+    """The keys and stretches of time around a batch's rows: from `before` a `ts` to `after` it.
 
     Time is cut into cells, so that "near one of these rows" is an equi-join with distinct cells.
     That takes in a little more than was asked for, never less.
@@ -27,39 +33,25 @@ class Vicinity:
     #: Divides a day, so no cell spans midnight.
     CELL = timedelta(minutes=5)
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], before: timedelta, after: timedelta):
+    def __init__(
+        self, rows: DataFrame, version: int, key: Sequence[str], before: timedelta, after: timedelta
+    ):
+        self._version = version
         self._on = [*key, "cell"]
-        ends = {"first": slot("ts", self.CELL, -before), "last": slot("ts", self.CELL, after)}
-        self._cells = rows.withColumns(ends).selectExpr(
-            *key, "explode(sequence(first, last)) AS cell"
-        )
+        cells = F.sequence(slot("ts", self.CELL, -before), slot("ts", self.CELL, after))
+        self._cells = rows.select(*key, F.explode(cells).alias("cell"))
 
     @cached_property
     def days(self) -> list[date]:
+        """The days that may hold earlier rows in the vicinity."""
         day = utc_day(slot_start(F.col("cell"), self.CELL))
-        return self._cells.agg(F.collect_set(day)).first()[0]
+        return days_to_open(self._cells, day, self._version)
 
     def keep(self, rows: DataFrame, time_column: str = "ts") -> DataFrame:
         """Those of `rows` that lie in the vicinity."""
         placed = rows.withColumn("cell", slot(time_column, self.CELL))
         return join_null_safe(placed, self._cells.distinct(), self._on, "left_semi").drop("cell")
 
-    def recall(self, journal: VersionedTable, version: int) -> DataFrame:
-        """The rows in the vicinity that `journal` got before `version`."""
-        return self.keep(journal.read(F.col(VERSION) < version, self.days).drop(VERSION))
-
-
-def refresh_days(
-    partials: VersionedTable,
-    summary: ParquetTable,
-    combine: Callable[[DataFrame], DataFrame],
-    new_partials: DataFrame,
-    version: int,
-) -> None:
-    """Log a batch's partial aggregates, then rebuild the days of `summary` that they belong to.
-
-    The summary is a function of the log, so repeating this after a failure counts nothing twice.
-    """
-    partials.append(new_partials, version)
-    if days := partials.days_written(version):
-        summary.replace_partitions(combine(partials.read(top_level=days)))
+    def recall(self, journal: VersionedTable) -> DataFrame:
+        """The rows in the vicinity that earlier batches added to `journal`."""
+        return self.keep(journal.read(F.col(VERSION) < self._version, self.days).drop(VERSION))

@@ -11,17 +11,16 @@ from feedlake.functions.times import MINUTE, date_of, from_micros
 from feedlake.operators import alerts, series
 from feedlake.operators.series import LOOKBACK, SERIES_KEY, Selector
 from feedlake.runtime.parallel import together
-from feedlake.runtime.sizes import spread
 from feedlake.storage.tables import VERSION, KeyedTable, VersionedTable, by_day
 from feedlake.streaming.incremental import Vicinity
-from feedlake.streaming.runner import VERSION_STRIDE, cached, run_batches
+from feedlake.streaming.runner import UNTIL_DONE, VERSION_STRIDE, StreamOptions, cached, run_batches
 
 _SAMPLES = "selector string, labels string, series string, ts timestamp, value double"
 _NO_TIME = timedelta(0)
 
 
 class CounterRates:
-    """Keeps a table of `series.counter_rates` current. A late sample revises the ticks that see it."""
+    """Keeps a table of `series.counter_rates`. A late sample revises the ticks that see it."""
 
     _RATES = "selector string, series string, tick timestamp, rate double, n_resets int"
 
@@ -33,29 +32,33 @@ class CounterRates:
         self._step = step
 
     def start(
-        self, samples: DataFrame, counters: Mapping[str, Selector], every: timedelta | None = None
+        self,
+        samples: DataFrame,
+        counters: Mapping[str, Selector],
+        options: StreamOptions = UNTIL_DONE,
     ) -> StreamingQuery:
-        selected = series.select_series(samples, counters)
-        return run_batches(selected, self._update, self._checkpoint, self._samples, every)
+        def update(batch: DataFrame, version: int) -> None:
+            selected = series.select_series(series.spread_by_tick(batch, self._step), counters)
+            with cached(selected) as fresh:
+                together(
+                    fresh.sparkSession,
+                    lambda: self._samples.append(fresh, version),
+                    lambda: self._revise(fresh, version),
+                )
+
+        wanted = samples.where(F.col("metric").isin([c.metric for c in counters.values()]))
+        return run_batches(wanted, update, self._checkpoint, self._samples, options)
 
     def read(self) -> DataFrame:
         return self._rates.read()
 
-    def _update(self, batch: DataFrame, version: int) -> None:
-        with cached(batch) as fresh:
-            earlier = Vicinity(fresh, SERIES_KEY, LOOKBACK, LOOKBACK).recall(self._samples, version)
-            spans = fresh.withColumns(series.tick_span(self._step, LOOKBACK)).drop("ts", "value")
-            ticks = series.each_tick(spans.distinct(), self._step)
-            rates = (
-                series.counter_rates(fresh.unionByName(earlier), step=self._step)
-                .join(ticks, [*SERIES_KEY, "tick"], "left_semi")
-                .drop("labels", "n_samples")
-            )
-            together(
-                fresh.sparkSession,
-                lambda: self._samples.append(fresh, version),
-                lambda: self._rates.upsert(rates, version),
-            )
+    def _revise(self, fresh: DataFrame, version: int) -> None:
+        earlier = Vicinity(fresh, version, SERIES_KEY, LOOKBACK, LOOKBACK).recall(self._samples)
+        spans = fresh.withColumns(series.tick_span(self._step, LOOKBACK)).drop("ts", "value")
+        ticks = series.each_tick(spans.distinct(), self._step)
+        rates = series.counter_rates(fresh.unionByName(earlier), step=self._step)
+        changed = rates.join(ticks.distinct(), [*SERIES_KEY, "tick"])
+        self._rates.upsert(changed.drop("labels", "n_samples"), version)
 
 
 class AlertLog:
@@ -84,8 +87,8 @@ class AlertLog:
         #: A change of state depends on samples at most this much older, however long the alert.
         self._reach = LOOKBACK + max(rule.wait for rule in rules.values()) + 2 * step
 
-    def start(self, samples: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        return run_batches(samples, self._update, self._checkpoint, self._clock, every)
+    def start(self, samples: DataFrame, options: StreamOptions = UNTIL_DONE) -> StreamingQuery:
+        return run_batches(samples, self._update, self._checkpoint, self._clock, options)
 
     def read(self) -> DataFrame:
         return self._log.read()
@@ -94,7 +97,8 @@ class AlertLog:
         before, now = self._advance_clock(batch, version)
         if now is None:
             return
-        with cached(alerts.rule_samples(spread(batch), self._rules)) as fresh:
+        selected = alerts.rule_samples(series.spread_by_tick(batch, self._step), self._rules)
+        with cached(selected) as fresh:
             causes = fresh
             if before is not None:
                 # These samples still bear on ticks that the clock had not reached.
@@ -121,11 +125,10 @@ class AlertLog:
     def _revise(self, fresh: DataFrame, causes: DataFrame, now: Column, version: int) -> None:
         """Evaluate the ticks that `causes` bear on, and log how they differ from the log."""
         margin = self._reach + Vicinity.CELL
-        inputs = Vicinity(causes, ["selector", "labels"], margin, margin)
-        affected = Vicinity(
-            causes.withColumnRenamed("selector", "rule"), ["rule", "labels"], _NO_TIME, self._reach
-        )
-        samples = fresh.unionByName(inputs.recall(self._samples, version))
+        inputs = Vicinity(causes, version, ["selector", "labels"], margin, margin)
+        by_rule = causes.withColumnRenamed("selector", "rule")
+        affected = Vicinity(by_rule, version, ["rule", "labels"], _NO_TIME, self._reach)
+        samples = fresh.unionByName(inputs.recall(self._samples))
         runs = alerts.episodes(samples, self._rules, now, self._step)
         logged = affected.keep(self._log.read(inputs.days, before=version), "tick")
         with cached(affected.keep(alerts.state_changes(runs, now, self._step), "tick")) as changes:

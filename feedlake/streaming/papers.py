@@ -1,14 +1,12 @@
 """Continuous jobs over papers."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.models.categories import TextClassifier
 from feedlake.storage.tables import VERSION, VersionedTable
-from feedlake.streaming.runner import run_first_copies
+from feedlake.streaming.runner import UNTIL_DONE, StreamOptions, run_first_copies
 
 TEXT_FIELDS = ("title", "abstract")
 
@@ -28,17 +26,17 @@ class CategorySuggestions:
         papers: DataFrame,
         classifier: TextClassifier,
         wanted: Column,
-        every: timedelta | None = None,
+        options: StreamOptions = UNTIL_DONE,
     ) -> StreamingQuery:
         """Score the papers whose first copy is `wanted`."""
 
         def append(fresh: DataFrame, version: int) -> None:
-            ranked = classifier.rank(fresh.where(wanted), TEXT_FIELDS)
             best = F.slice("ranking.label", 1, self._k).alias("suggestions")
-            self._table.append(ranked.select("id", "category", best), version)
+            suggested = classifier.rank(fresh.where(wanted)).select("id", "category", best)
+            self._table.append(suggested, version, key=["id"])
 
         needed = papers.select("seq", "id", "category", "ts", *TEXT_FIELDS)
-        return run_first_copies(needed, ["id"], append, self._checkpoint, self._table, every)
+        return run_first_copies(needed, ["id"], append, self._checkpoint, self._table, options)
 
     def read(self) -> DataFrame:
         return self._table.read().drop(VERSION)

@@ -7,18 +7,22 @@ versioned tables under the batch's version, which turns "at least once" into "ex
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlake.functions.times import interval_text
+from feedlake.operators.dedupe import first_copies
 from feedlake.runtime import files
 from feedlake.runtime.session import temporary_settings
 from feedlake.storage.tables import VersionedTable
 
 #: Micro-batches write versions this far apart, which leaves room for maintenance in between.
 VERSION_STRIDE = 1_000_000
+FIRST_VERSION = VERSION_STRIDE
 
 #: Takes the rows of a micro-batch and its version.
 Handler = Callable[[DataFrame, int], None]
@@ -30,16 +34,32 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _starting = threading.Lock()
 
 
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a streaming job runs. By default it stops once the present input is done."""
+
+    #: Keep running, and start a micro-batch this often.
+    every: timedelta | None = None
+    #: Bound the state of deduplication: a key is remembered for at least this long after it last
+    #: arrived, and at most twice as long. By default it is never forgotten. The time is that of
+    #: arrival, so a late record is still accepted. Fixed for the life of a checkpoint.
+    remember: timedelta | None = None
+
+
+UNTIL_DONE = StreamOptions()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once for the length of a block. A lost executor's share is recomputed."""
     rows.persist()
     try:
-        rows.count()
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()
@@ -49,68 +69,77 @@ def run_batches(
     stream: DataFrame,
     handle: Handler,
     checkpoint: str,
-    target: VersionedTable | None,
-    every: timedelta | None = None,
-    output_mode: str = "append",
+    target: VersionedTable,
+    options: StreamOptions = UNTIL_DONE,
 ) -> StreamingQuery:
-    """Start calling `handle` `every` so often or, by default, until the present input is done.
+    """Start calling `handle` with each micro-batch of `stream`.
 
-    `target` is the first table that the handler writes. A new checkpoint numbers its batches
-    from the start, and a table that has those versions would skip them, so that is refused.
+    `target` is a table that the handler writes. A new checkpoint numbers its batches from the
+    start, and a table that has those versions would skip them, so that is refused.
     """
     spark = stream.sparkSession
-    is_new = not files.exists(spark, f"{checkpoint}/offsets")
-    if is_new and target is not None and target.has_version(VERSION_STRIDE):
+    if not files.exists(spark, f"{checkpoint}/offsets") and target.has_version(FIRST_VERSION):
         raise ValueError(f"{target.path} was written by a stream other than {checkpoint}")
     # Spark switches adaptive execution off for a stream. The handlers run batch jobs that need it.
     for_handler = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with temporary_settings(batch.sparkSession, for_handler):
-            handle(batch, (batch_id + 1) * VERSION_STRIDE)
+            handle(batch, FIRST_VERSION + batch_id * VERSION_STRIDE)
 
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
-    if every is None:
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode("update")
+    if options.every is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
+        writer = writer.trigger(processingTime=interval_text(options.every))
     with _starting:
         unset = {k: v for k, v in _STATE_STORE.items() if spark.conf.get(k, None) is None}
         with temporary_settings(spark, unset):
             return writer.option("checkpointLocation", checkpoint).start()
 
 
+def _returning_keys(rows: DataFrame, key: Sequence[str], remember: timedelta | None) -> DataFrame:
+    """The keys of each micro-batch that an earlier one had too."""
+    # In a stream, the current time is that of the micro-batch, and the same when it is replayed.
+    arrivals = rows.select(*key, F.current_timestamp().alias("batch_time"))
+    groups: list[Column | str] = list(key)
+    if remember is not None:
+        arrivals = arrivals.withWatermark("batch_time", "0 seconds")
+        groups.append(F.window("batch_time", interval_text(2 * remember), interval_text(remember)))
+    in_two_batches = F.min("batch_time") != F.max("batch_time")
+    seen = arrivals.groupBy(*groups).agg(in_two_batches.alias("is_returning"))
+    return seen.where("is_returning").select(*key)
+
+
 def run_first_copies(
     stream: DataFrame,
     key: Sequence[str],
     handle: Handler,
     checkpoint: str,
     target: VersionedTable,
-    every: timedelta | None = None,
+    options: StreamOptions = UNTIL_DONE,
     order: str = "seq",
     exempt: Column | None = None,
 ) -> StreamingQuery:
-    """As `run_batches`, but `handle` sees each key once: in its first batch, at its lowest `order`.
+    """As `run_batches`, but `handle` sees a key once: in its first batch, at its lowest `order`.
 
     `dropDuplicates` would keep an arbitrary copy, send all copies of a key to one task and, with
-    a watermark, lose late rows. Here an aggregation remembers each key's first arrival, which
-    takes a few bytes of state per key, and a row passes if it is that arrival. `order` must be
-    unique. Rows for which `exempt` holds always pass.
+    a watermark, lose late rows. Here the state store only tells which keys have come before, and
+    each batch is deduplicated as a table is. Both steps aggregate before they shuffle.
+
+    `order` must be unique and not null. Rows for which `exempt` holds always pass.
     """
-    # In a stream, the current time is that of the micro-batch, and the same when it is replayed.
-    rows = stream.withColumn("ticket", F.struct(F.current_timestamp().alias("batch"), order))
-    competing = rows if exempt is None else rows.where(~exempt)
-    winners = competing.groupBy(*key).agg(F.min("ticket").alias("winner")).select("winner")
-
-    def handle_winners(batch: DataFrame, version: int) -> None:
-        with cached(batch):
-            arrived = batch.where(F.col("ticket").isNotNull()).drop("winner")
-            winning = batch.where(F.col("winner").isNotNull()).selectExpr("winner AS ticket")
-            passed = arrived.join(winning, "ticket", "left_semi")
-            if exempt is not None:
-                passed = passed.unionByName(arrived.where(exempt))
-            with cached(passed.drop("ticket")) as fresh:
-                handle(fresh, version)
-
-    both = rows.unionByName(winners, allowMissingColumns=True)
-    return run_batches(both, handle_winners, checkpoint, target, every, "update")
+    competing, groups = stream, list(key)
+    if exempt is not None:
+        competing, groups = stream.where(~exempt), [*key, "own_group"]
+        stream = stream.withColumn("own_group", F.when(exempt, F.col(order)))
+    # A returning key joins its batch as a copy without an `order`, which comes before all others.
+    returning = _returning_keys(competing, key, options.remember)
+    copies = stream.unionByName(returning, allowMissingColumns=True)
+
+    def handle_firsts(batch: DataFrame, version: int) -> None:
+        firsts = first_copies(batch, groups, F.struct(order))
+        with cached(firsts.where(F.col(order).isNotNull()).drop("own_group")) as fresh:
+            handle(fresh, version)
+
+    return run_batches(copies, handle_firsts, checkpoint, target, options)
