@@ -7,6 +7,7 @@ HOT_RETENTION = timedelta(days=10)
 FEED_TOPIC_RETENTION = timedelta(days=7)
 OTHER_TOPIC_RETENTION = timedelta(days=3)
 METRIC_RETENTION = timedelta(days=30)
+METRIC_RETENTION_BYTES = 100 * 2**30
 
 DATE_PARTS = ("year", "month", "day")
 

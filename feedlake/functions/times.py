@@ -53,6 +53,11 @@ def slot_start(number: Column, width: timedelta) -> Column:
     return F.timestamp_micros(number * micros(width))
 
 
+def truncated(ts: Column | str, width: timedelta) -> Column:
+    """The start of the `slot` that holds `ts`."""
+    return slot_start(slot(ts, width), width)
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 

@@ -25,8 +25,8 @@ def answers_of_type(messages: DataFrame, record_type: str) -> DataFrame:
     )
 
 
-def _address_blocks(ranges: DataFrame) -> DataFrame:
-    """Cut each range into aligned blocks, and keep the best range of each block.
+def address_blocks(ranges: DataFrame) -> DataFrame:
+    """Prepare `ranges` for `geolocate`: cut them into aligned blocks and keep each block's best.
 
     A range of any width has at most 30 blocks of each size, and an address lies in one block of
     each size. So neither wide nor nested ranges make a lookup compare an address with many rows.
@@ -50,7 +50,7 @@ def _address_blocks(ranges: DataFrame) -> DataFrame:
     # Blocks are needed only where the 16 times larger block around them sticks out of the range.
     near_ends = "array_union(sequence(first, first + 15), sequence(last - 15, last))"
     uncovered = f"block & ~15 < first OR block | 15 > last OR bits = {_BLOCK_BITS[-1]}"
-    return (
+    return materialize(
         sized.selectExpr("*", f"explode({near_ends}) AS block")
         .where(f"block BETWEEN first AND last AND ({uncovered})")
         .groupBy(F.expr("block * 32 + bits").alias("key"))
@@ -58,14 +58,14 @@ def _address_blocks(ranges: DataFrame) -> DataFrame:
     )
 
 
-def geolocate(rows: DataFrame, address: str, ranges: DataFrame) -> DataFrame:
-    """Add `range_id` and `country` of the narrowest of the `ranges` that holds an IPv4 `address`.
+def geolocate(rows: DataFrame, address: str, blocks: DataFrame) -> DataFrame:
+    """Add `range_id` and `country` of the narrowest range that holds an IPv4 `address`.
 
     Equally narrow ranges are decided by the lowest id. Invalid and uncovered addresses get nulls.
     """
     numbered = rows.withColumn("number", once(ipv4_number(F.col(address))))
-    blocks = [F.expr(f"shiftright(number, {bits}) * 32 + {bits}") for bits in _BLOCK_BITS]
-    located = best_match(numbered, "number", blocks, materialize(_address_blocks(ranges)))
+    keys = [F.expr(f"shiftright(number, {bits}) * 32 + {bits}") for bits in _BLOCK_BITS]
+    located = best_match(numbered, "number", keys, blocks)
     return located.select(*rows.columns, "match.range_id", "match.country")
 
 

@@ -7,14 +7,19 @@ time `stored_at`, the order of arrival `seq`, and the `tier` that holds it: `hot
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.feeds import HOT_RETENTION
 from feedlake.functions.columns import translate
-from feedlake.functions.times import DAY, micros_between, utc_day
+from feedlake.functions.times import DAY, HOUR, from_micros, micros_between, truncated, utc_day
 from feedlake.operators.ranking import exact_percentiles
 
+#: Over their size limit, metric samples expire in blocks of this length.
+SAMPLE_BLOCK = 2 * HOUR
+#: What a sample counts towards that limit: its time and its value.
+SAMPLE_BYTES = 16
+
 _LATENCY_PERCENTS = (50, 95, 99)
 
 
@@ -78,9 +83,18 @@ def ingestion_stats(logs: DataFrame) -> DataFrame:
     )
 
 
-def is_retained(
-    as_of: datetime, retention: Mapping[str, timedelta], default: timedelta
-) -> Column:
+def sample_cutoff(samples: DataFrame, since: datetime, max_bytes: int) -> datetime:
+    """The time to keep samples from: `since`, or later if they would then exceed `max_bytes`."""
+    young = samples.where(F.col("ts") >= since)
+    blocks = young.groupBy(truncated("ts", SAMPLE_BLOCK).alias("start")).count()
+    # One row per block: a few hundred for a month.
+    from_newest = F.sum(F.col("count") * SAMPLE_BYTES).over(Window.orderBy(F.desc("start")))
+    excess = blocks.withColumn("total", from_newest).where(F.col("total") > max_bytes)
+    last_expired = excess.agg(F.unix_micros(F.max("start"))).first()[0]
+    return since if last_expired is None else from_micros(last_expired) + SAMPLE_BLOCK
+
+
+def is_retained(as_of: datetime, retention: Mapping[str, timedelta], default: timedelta) -> Column:
     """Whether a message was appended within the retention of its `topic`."""
     cutoffs = {topic: as_of - kept for topic, kept in retention.items()}
     appended_at = F.col("appended_at")

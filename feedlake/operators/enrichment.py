@@ -1,13 +1,16 @@
-"""The hook through which callers add their own per-record logic to a feed."""
+"""The hook through which callers add per-record logic to a feed, and transforms to put in it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.text import word_count
+from feedlake.functions.network import canonical_domain
+from feedlake.functions.text import clean_html, person_names, word_count
+from feedlake.operators import activity, answers, reputation, terms
+from feedlake.operators.joins import join_null_safe
 
 #: Returns one row for each row it is given. It may use any column expression, join or UDF.
 Transform = Callable[[DataFrame], DataFrame]
@@ -29,3 +32,53 @@ def add_ingestion_time(moment: datetime) -> Transform:
 
 def add_word_count(text_column: str) -> Transform:
     return lambda records: records.withColumn("word_count", word_count(text_column))
+
+
+def for_papers() -> list[Transform]:
+    """Bring the `authors` into one form and add the abstract's `word_count`."""
+    return [
+        lambda papers: papers.withColumn("authors", person_names("authors")),
+        add_word_count("abstract"),
+    ]
+
+
+def for_events(
+    repos: DataFrame, user_column: str, groups: Mapping[str, str] = activity.EVENT_GROUPS
+) -> list[Transform]:
+    """Normalize the user and add `is_bot`, `event_group`, and the repository's `lang`, `stars`."""
+    return [
+        partial(activity.normalize_users, column=user_column),
+        partial(activity.categorize_events, groups=groups),
+        partial(activity.with_repository_details, repos=repos),
+    ]
+
+
+def for_articles(lexicon: DataFrame, key: Sequence[str]) -> list[Transform]:
+    """Strip HTML from `content` and add its `word_count`, `sentiment` and `keyword_category`.
+
+    `key` must identify a row.
+    """
+
+    def add_lexicon_scores(articles: DataFrame) -> DataFrame:
+        scores = terms.lexicon_scores(articles.select(*key, "content"), "content", lexicon)
+        wanted = scores.select(*key, "sentiment", "keyword_category")
+        return join_null_safe(articles, wanted, key, "left")
+
+    return [
+        lambda articles: articles.withColumn("content", clean_html("content")),
+        add_word_count("content"),
+        add_lexicon_scores,
+    ]
+
+
+def for_dns(ratings: DataFrame, ranges: DataFrame) -> list[Transform]:
+    """Add the rating of the `domain`, and the first IPv4 `address` answered with its `country`."""
+    blocks = answers.address_blocks(ranges)
+    first_address = F.get(F.filter("answers", lambda answer: answer["type"] == "A"), 0)["data"]
+    return [
+        lambda messages: messages.withColumns(
+            {"domain": canonical_domain("domain"), "address": first_address}
+        ),
+        partial(reputation.rate_domains, ratings=ratings),
+        lambda messages: answers.geolocate(messages, "address", blocks).drop("range_id"),
+    ]

@@ -1,4 +1,4 @@
-"""The selections that polling asks of a provider, applied to stored records."""
+"""Polling: the selections that it asks of a provider, and what the polls brought in."""
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.times import DAY, micros, micros_between
+from feedlake.functions.times import DAY, micros, micros_between, utc_day
 
 FOLLOWED_CATEGORIES = ("technology", "science", "business", "health", "general")
 POLL_INTERVAL = timedelta(minutes=15)
@@ -31,3 +31,38 @@ def fresh_headlines(
         & F.col("category").isin(*categories)
         & (micros_between("ts", polled_at) <= micros(max_age))
     )
+
+
+def poll_yield(responses: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per `feed`, `request` and UTC `day`: how the polls went, and how much new they found.
+
+    `entries` has each entry's `feed`, `response_id`, `record_id` and the `reason` if it was
+    rejected. Polls are meant to overlap. One that brings nothing but new records may have missed
+    others since the poll before it, and is counted in `n_without_overlap`.
+    """
+    accepted, is_body = F.col("reason").isNull(), F.col("reason") == "bad_body"
+    contents = entries.groupBy("response_id").agg(
+        F.count_if(is_body).alias("n_bad_bodies"),
+        F.count_if(~is_body).alias("n_rejected"),
+        F.count_if(accepted).alias("n_accepted"),
+        F.count_distinct(F.when(accepted, F.col("record_id"))).alias("n_records"),
+    )
+    discoveries = (
+        entries.where(accepted & F.col("record_id").isNotNull())
+        .groupBy("feed", "record_id")
+        .agg(F.min("response_id").alias("response_id"))
+        .groupBy("response_id")
+        .agg(F.count("*").alias("n_new"))
+    )
+    totals = ("n_bad_bodies", "n_rejected", "n_accepted", "n_new")
+    return (
+        responses.join(contents, "response_id", "left")
+        .join(discoveries, "response_id", "left")
+        .groupBy("feed", "request", utc_day("fetched_at").alias("day"))
+        .agg(
+            F.count("*").alias("n_polls"),
+            F.count_if(F.col("status").isNull() | (F.col("status") >= 400)).alias("n_failed"),
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals),
+            F.count_if(F.col("n_new") == F.col("n_records")).alias("n_without_overlap"),
+        )
+    )

@@ -7,7 +7,7 @@ from feedlake.functions.network import canonical_domain, is_ipv4, label_count, l
 from feedlake.functions.times import utc_day
 from feedlake.operators.answers import answers_of_type
 from feedlake.operators.graphs import nearest_origins
-from feedlake.operators.joins import best_match
+from feedlake.operators.joins import best_match, with_group_totals
 from feedlake.runtime.workspace import materialize
 
 #: Scores below this one mark a domain as harmful.
@@ -57,6 +57,25 @@ def client_risk(queries: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def category_traffic(queries: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per UTC day and `category` of the domains asked for: queries, their `share`, and clients.
+
+    Domains without a rated category form one group, with a null category.
+    """
+    asked = queries.select("client", utc_day("ts").alias("day"), "domain")
+    counts = (
+        rate_domains(asked, ratings)
+        .groupBy("day", "category")
+        .agg(
+            F.count("*").alias("n_queries"),
+            F.count_if(F.col("score") < HARMFUL_BELOW).alias("n_risky"),
+            F.count_distinct("client").alias("n_clients"),
+        )
+    )
+    with_totals = with_group_totals(counts, ["day"], total=F.sum("n_queries"))
+    return with_totals.withColumn("share", F.col("n_queries") / F.col("total")).drop("total")
+
+
 def spread_reputation(messages: DataFrame, ratings: DataFrame) -> DataFrame:
     """The domains that are harmful, or tied to a harmful one by a chain of shared IPv4 addresses.
 

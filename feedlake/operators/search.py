@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from feedlake.functions.times import HOUR, slot, slot_start
+from feedlake.functions.times import HOUR, truncated
 from feedlake.operators.joins import join_lookup
 from feedlake.operators.ranking import by_score, top_per_group, top_rows
 from feedlake.operators.terms import english_terms, stack_fields
@@ -116,7 +116,7 @@ def facet_counts(
 
     Raises `TooManyBuckets` rather than cutting the result short.
     """
-    start = slot_start(slot(time_column, interval), interval).alias("interval_start")
+    start = truncated(time_column, interval).alias("interval_start")
     buckets = materialize(
         stack_fields(rows.select(start, *fields), fields)
         .where(F.col("text").isNotNull())

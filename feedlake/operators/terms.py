@@ -85,25 +85,39 @@ def keyword_lists(
     )
 
 
-def sentiment(documents: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
-    """Replace `text` with `n_terms`, `n_scored` and `sentiment`, the mean weight of its words.
+def lexicon_scores(documents: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
+    """Replace `text` with what the lexicon says of its words. The other columns must identify it.
 
-    The other columns must identify a document. A term with several weights takes the greatest.
+    - `n_terms` words, of which `n_scored` have a weight, and their mean weight as `sentiment`.
+      A term with several weights takes the greatest.
+    - The `keyword_category` whose keywords it uses most, and its `n_hits`. Ties go to the
+      category that sorts first.
     """
-    weights = (
-        lexicon.where(F.col("weight").isNotNull())
-        .groupBy(F.lower("term").alias("term"))
-        .agg(F.max("weight").alias("weight"))
+    identity = [name for name in documents.columns if name != text]
+    entries = lexicon.groupBy(F.lower("term").alias("term")).agg(
+        F.max("weight").alias("weight"), F.collect_set("category").alias("categories")
     )
-    return (
-        join_lookup(all_words(documents, text, keep_wordless=True), weights, ["term"], "left")
-        .groupBy(*(name for name in documents.columns if name != text))
+    # A word is listed once for each of its categories, but counts as a word only once.
+    is_first = F.coalesce("place", F.lit(0)) == 0
+    per_category = (
+        join_lookup(all_words(documents, text, keep_wordless=True), entries, ["term"], "left")
+        .select("*", F.posexplode_outer("categories").alias("place", "keyword_category"))
+        .groupBy(*identity, "keyword_category")
         .agg(
-            F.count("term").alias("n_terms"),
-            F.count("weight").alias("n_scored"),
-            F.avg("weight").alias("sentiment"),
+            F.count_if(is_first & F.isnotnull("term")).alias("n_terms"),
+            F.count_if(is_first & F.isnotnull("weight")).alias("n_scored"),
+            F.sum(F.when(is_first, F.col("weight"))).alias("weight"),
+            F.count("keyword_category").alias("n_hits"),
         )
     )
+    best = F.min_by("keyword_category", F.struct(-F.col("n_hits"), "keyword_category"))
+    return per_category.groupBy(*identity).agg(
+        F.sum("n_terms").alias("n_terms"),
+        F.sum("n_scored").alias("n_scored"),
+        F.try_divide(F.sum("weight"), F.sum("n_scored")).alias("sentiment"),
+        best.alias("keyword_category"),
+        F.max("n_hits").alias("n_hits"),
+    )
 
 
 def weekly_sentiment(scored: DataFrame, group: str) -> DataFrame:

@@ -10,13 +10,15 @@ from feedlake.functions.network import canonical_domain
 from feedlake.functions.times import DAY, date_of
 from feedlake.models import domain_risk
 from feedlake.models.client_outliers import ClientModel, client_days
-from feedlake.operators import answers, lookups, reputation, traffic
+from feedlake.operators import answers, enrichment, lookups, reputation, traffic
 from feedlake.operators.dedupe import first_copies
-from feedlake.plans.inputs import AS_OF, LOG_TABLES, read_log, read_records
+from feedlake.plans.inputs import AS_OF, read_log, read_records, stream_log
 from feedlake.runtime.workspace import materialize, new_folder
-from feedlake.sources.tables import read_table, stream_table
+from feedlake.sources.tables import read_table
 from feedlake.storage.tables import EVENT_DAY, ParquetTable
 from feedlake.streaming.dns import FloodDetector, LookupTracker
+from feedlake.streaming.enriched import EnrichedTable
+from feedlake.streaming.runner import UNTIL_DONE, StreamOptions
 
 
 def _lookup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,20 +42,34 @@ def dns_latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
     return lookups.latency_quantiles(lookups.with_first_response(_lookup_messages(spark, data_dir)))
 
 
-def _track_lookups(spark: SparkSession, data_dir: str, root: str | None) -> LookupTracker:
+def _track_lookups(
+    spark: SparkSession, data_dir: str, options: StreamOptions, root: str | None
+) -> LookupTracker:
     tracker = LookupTracker(spark, root or new_folder(spark, "lookups"))
-    tracker.start(stream_table(spark, data_dir, LOG_TABLES[DNS])).awaitTermination()
+    tracker.start(stream_log(spark, data_dir, DNS, options), options).awaitTermination()
     return tracker
 
 
-def dns_pair_stream(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def dns_pair_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    options: StreamOptions = UNTIL_DONE,
+    root: str | None = None,
+) -> DataFrame:
     """Pair streaming queries with their first response, in whichever order the two arrive."""
-    return _track_lookups(spark, data_dir, root).pairs()
+    return _track_lookups(spark, data_dir, options, root).pairs()
 
 
-def dns_unanswered(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def dns_unanswered(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    options: StreamOptions = UNTIL_DONE,
+    root: str | None = None,
+) -> DataFrame:
     """The streaming queries that got no response in time, including those waiting at the end."""
-    tracker = _track_lookups(spark, data_dir, root)
+    tracker = _track_lookups(spark, data_dir, options, root)
     tracker.close()
     return tracker.timeouts()
 
@@ -63,11 +79,12 @@ def dns_flood_sessions_stream(
     data_dir: str,
     *,
     min_domains: int = traffic.FLOOD_DOMAINS,
+    options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
     """Bursts in which a client asks for many names under one zone, as DNS tunnels do."""
     detector = FloodDetector(spark, root or new_folder(spark, "floods"), min_domains=min_domains)
-    detector.start(stream_table(spark, data_dir, LOG_TABLES[DNS])).awaitTermination()
+    detector.start(stream_log(spark, data_dir, DNS, options), options).awaitTermination()
     return detector.read()
 
 
@@ -110,6 +127,13 @@ def dns_client_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reputation.client_risk(messages.where("NOT is_response"), ratings)
 
 
+def domain_category_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's queries were for: their number, share and clients per category of domain."""
+    messages = read_records(spark, data_dir, DNS, "client", "is_response", "domain", "ts")
+    ratings = read_table(spark, data_dir, "domain_ratings")
+    return reputation.category_traffic(traffic.named_queries(messages), ratings)
+
+
 def domain_reputation_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The domains that shared addresses tie to a harmful one, with the nearest such origin."""
     ratings = read_table(spark, data_dir, "domain_ratings")
@@ -120,7 +144,25 @@ def ip_geolocation_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each IPv4 answer with the country of the narrowest address range that holds it."""
     found = answers.answers_of_type(read_log(spark, data_dir, DNS).select("seq", "answers"), "A")
     addresses = found.selectExpr("seq", "position", "data AS address")
-    return answers.geolocate(addresses, "address", read_table(spark, data_dir, "ip_ranges"))
+    blocks = answers.address_blocks(read_table(spark, data_dir, "ip_ranges"))
+    return answers.geolocate(addresses, "address", blocks)
+
+
+def dns_enrich_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    options: StreamOptions = UNTIL_DONE,
+    root: str | None = None,
+) -> DataFrame:
+    """Append streaming messages to a table with their domain's rating and answer's country."""
+    ratings = read_table(spark, data_dir, "domain_ratings")
+    transforms = enrichment.for_dns(ratings, read_table(spark, data_dir, "ip_ranges"))
+    messages = stream_log(spark, data_dir, DNS, options)
+    enriched = EnrichedTable(messages, root or new_folder(spark, "enriched-dns"), transforms)
+    enriched.start(options).awaitTermination()
+    added = ("suffix", "category", "score", "address", "country")
+    return enriched.read().select("seq", "query_id", "domain", *added)
 
 
 def dns_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:

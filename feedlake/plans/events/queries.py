@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.feeds import GITHUB
-from feedlake.operators import activity
+from feedlake.operators import activity, enrichment
 from feedlake.operators.activity import PayloadField
 from feedlake.operators.dedupe import first_copies, first_copies_where
 from feedlake.operators.profiling import path_profile
 from feedlake.operators.ranking import top_rows
 from feedlake.operators.research import citing_commits
-from feedlake.plans.inputs import LOG_TABLES, read_log, read_records
+from feedlake.plans.inputs import read_log, read_records, stream_log
 from feedlake.runtime.workspace import new_folder
-from feedlake.sources.tables import read_table, stream_table
-from feedlake.streaming.events import DailyActivity, EnrichedEvents
+from feedlake.sources.tables import read_table
+from feedlake.streaming.enriched import EnrichedTable
+from feedlake.streaming.events import DailyActivity
+from feedlake.streaming.runner import UNTIL_DONE, StreamOptions
 
 PAYLOAD_FIELDS = {
     "action": PayloadField("text", ["action"]),
@@ -82,19 +84,26 @@ def github_enrich_stream(
     data_dir: str,
     *,
     groups: Mapping[str, str] = activity.EVENT_GROUPS,
+    options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
     """Append streaming events to a table with a group, normalized user and repository details."""
-    enriched = EnrichedEvents(spark, root or new_folder(spark, "enriched-events"))
-    events = stream_table(spark, data_dir, LOG_TABLES[GITHUB])
-    enriched.start(events, read_table(spark, data_dir, "repos"), groups).awaitTermination()
-    return enriched.read()
+    transforms = enrichment.for_events(read_table(spark, data_dir, "repos"), "login", groups)
+    events = stream_log(spark, data_dir, GITHUB, options)
+    enriched = EnrichedTable(events, root or new_folder(spark, "enriched-events"), transforms)
+    enriched.start(options).awaitTermination()
+    added = ("event_group", "login", "is_bot", "lang", "stars")
+    return enriched.read().select("seq", "event_id", "repository", *added)
 
 
 def daily_repo_activity_stream(
-    spark: SparkSession, data_dir: str, *, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    options: StreamOptions = UNTIL_DONE,
+    root: str | None = None,
 ) -> DataFrame:
     """Keep events, commits and estimated users per day and repository current from a stream."""
     summary = DailyActivity(spark, root or new_folder(spark, "daily-activity"))
-    summary.start(stream_table(spark, data_dir, LOG_TABLES[GITHUB])).awaitTermination()
+    summary.start(stream_log(spark, data_dir, GITHUB, options), options).awaitTermination()
     return summary.read()

@@ -7,47 +7,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.feeds import ARXIV, DNS, FEEDS, GITHUB, NEWS, Feed
-from feedlake.functions.times import utc, utc_day
-from feedlake.operators import enrichment
+from feedlake.functions.times import utc_day
+from feedlake.operators import enrichment, polls
 from feedlake.operators.joins import join_null_safe, union_all
 from feedlake.operators.profiling import field_profile
 from feedlake.plans.inputs import AS_OF, read_log
 from feedlake.runtime.parallel import for_each
-from feedlake.runtime.workspace import new_folder
+from feedlake.runtime.sizes import spread
+from feedlake.runtime.workspace import materialize, new_folder
 from feedlake.sources import news
-from feedlake.sources.messages import decode_trusted
+from feedlake.sources.messages import decode, decode_trusted
 from feedlake.sources.tables import read_table, table_path
 from feedlake.sources.topics import Consumer, TopicLog
 from feedlake.storage.tables import VERSION
 from feedlake.streaming.collectors import COLLECTORS, Collector
 from feedlake.streaming.consumption import ConsumptionLog
 from feedlake.streaming.deployment import Deployment
+from feedlake.streaming.runner import UNTIL_DONE, StreamOptions
+
+
+def _deployment(spark: SparkSession, root: str | None, **settings: object) -> Deployment:
+    return Deployment(spark, root or new_folder(spark, "deployment"), **settings)
 
 
 def _collect(
-    spark: SparkSession, data_dir: str, feed: Feed, root: str | None, collector: Collector
+    spark: SparkSession,
+    data_dir: str,
+    feed: Feed,
+    collector: Collector,
+    topic_name: str,
+    root: str | None,
 ) -> DataFrame:
     """Run a collector over all landed input and read its records back from the topic."""
-    deployment = Deployment(spark, root or new_folder(spark, f"{feed.name}-collector"))
+    deployment = _deployment(spark, root, topic_names={feed.name: topic_name})
+    topic, quarantine = deployment.topic(feed), deployment.quarantine(feed, "collector")
     landed = read_table(spark, data_dir, collector.input_table)
-    topic = deployment.topic(feed)
-    schema = collector.run(landed, topic, deployment.quarantine(feed, "collector"), version=1)
+    schema = collector.run(landed, topic, quarantine, quarantine.next_version())
     return decode_trusted(topic.read(), schema)
 
 
-def arxiv_collect(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def arxiv_collect(
+    spark: SparkSession, data_dir: str, *, topic: str = ARXIV.topic, root: str | None = None
+) -> DataFrame:
     """Publish the papers in landed Atom responses, and return them as the topic holds them."""
-    return _collect(spark, data_dir, ARXIV, root, COLLECTORS[ARXIV])
+    return _collect(spark, data_dir, ARXIV, COLLECTORS[ARXIV], topic, root)
 
 
-def github_collect(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def github_collect(
+    spark: SparkSession, data_dir: str, *, topic: str = GITHUB.topic, root: str | None = None
+) -> DataFrame:
     """Publish the events of all polled repositories, and return them as the topic holds them."""
-    return _collect(spark, data_dir, GITHUB, root, COLLECTORS[GITHUB])
+    return _collect(spark, data_dir, GITHUB, COLLECTORS[GITHUB], topic, root)
 
 
-def news_collect(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def news_collect(
+    spark: SparkSession, data_dir: str, *, topic: str = NEWS.topic, root: str | None = None
+) -> DataFrame:
     """Publish the articles of all polled categories, and return them as the topic holds them."""
-    return _collect(spark, data_dir, NEWS, root, COLLECTORS[NEWS])
+    return _collect(spark, data_dir, NEWS, COLLECTORS[NEWS], topic, root)
 
 
 def news_source_adapter(
@@ -55,23 +72,59 @@ def news_source_adapter(
     data_dir: str,
     *,
     provider: news.NewsProvider = news.WIRE,
+    topic: str = NEWS.topic,
     root: str | None = None,
 ) -> DataFrame:
     """Publish another provider's stories to the news topic as standard articles."""
-    collector = Collector("api_responses", lambda landed: news.adapt_articles(landed, provider))
-    return _collect(spark, data_dir, NEWS, root, collector)
+    return _collect(spark, data_dir, NEWS, _adapter(provider), topic, root)
+
+
+def _adapter(provider: news.NewsProvider) -> Collector:
+    return Collector("api_responses", lambda landed: news.adapt_articles(landed, provider))
+
+
+def news_feed_union(
+    spark: SparkSession, data_dir: str, *, others: Sequence[news.NewsProvider] = (news.WIRE,)
+) -> DataFrame:
+    """The articles of all news providers as one feed, each once, with the providers that had it."""
+    responses = read_table(spark, data_dir, "api_responses")
+    collectors = {news.HEADLINES.name: COLLECTORS[NEWS]} | {p.name: _adapter(p) for p in others}
+    return news.merge_providers({name: c.judge(responses) for name, c in collectors.items()})
+
 
+def poll_yield(
+    spark: SparkSession, data_dir: str, *, feeds: Sequence[Feed] = (ARXIV, GITHUB, NEWS)
+) -> DataFrame:
+    """Failures, rejects and new records of each day's polls, to set the polling intervals by."""
+    responses = read_table(spark, data_dir, "api_responses")
+
+    def entries(feed: Feed) -> DataFrame:
+        return COLLECTORS[feed].judge(responses).select(
+            F.lit(feed.name).alias("feed"),
+            F.col("origin")[0].alias("response_id"),
+            F.col("record")[feed.key[0]].alias("record_id"),
+            "reason",
+        )
 
-def dns_collect(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    polled = responses.where(F.col("feed").isin([feed.name for feed in feeds]))
+    return polls.poll_yield(polled, materialize(union_all(map(entries, feeds))))
+
+
+def dns_collect(
+    spark: SparkSession, data_dir: str, *, topic: str = DNS.topic, root: str | None = None
+) -> DataFrame:
     """Publish the valid captured DNS messages, and return their headers and section sizes."""
     sizes = {"n_questions": F.array_size("questions"), "n_answers": F.array_size("answers")}
-    records = _collect(spark, data_dir, DNS, root, COLLECTORS[DNS])
+    records = _collect(spark, data_dir, DNS, COLLECTORS[DNS], topic, root)
     return records.withColumns(sizes).drop("questions", "answers")
 
 
+def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return COLLECTORS[DNS].judge(read_table(spark, data_dir, "dns_packets"))
+
+
 def _dns_section(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
-    packets = read_table(spark, data_dir, "dns_packets")
-    messages = COLLECTORS[DNS].judge(packets).where("reason IS NULL")
+    messages = _captures(spark, data_dir).where("reason IS NULL")
     items = F.posexplode(F.col("record")[section]).alias("position", "item")
     return messages.select("record.capture_id", items).select("capture_id", "position", "item.*")
 
@@ -86,6 +139,12 @@ def dns_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dns_section(spark, data_dir, "answers")
 
 
+def dns_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captures that hold no valid DNS message, with the reason and the payload in hex."""
+    rejects = _captures(spark, data_dir).where("reason IS NOT NULL")
+    return rejects.selectExpr("origin[0] AS capture_id", "reason", "raw")
+
+
 def reject_invalid(
     spark: SparkSession,
     data_dir: str,
@@ -94,7 +153,7 @@ def reject_invalid(
     root: str | None = None,
 ) -> DataFrame:
     """Quarantine the bodies and entries that collection cannot use, and list them for repair."""
-    deployment = Deployment(spark, root or new_folder(spark, "rejects"))
+    deployment = _deployment(spark, root)
     responses = read_table(spark, data_dir, "api_responses")
 
     def set_aside(feed: Feed) -> DataFrame:
@@ -107,53 +166,102 @@ def reject_invalid(
     )
 
 
+def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages on the feeds' topics that their processors cannot store, with the reason."""
+    log = read_table(spark, data_dir, "topic_messages").withColumn("arrival", F.array("seq"))
+
+    def rejects(feed: Feed) -> DataFrame:
+        judged = decode(log.where(F.col("topic") == feed.topic), feed).where("reason IS NOT NULL")
+        seq = F.col("arrival")[0].alias("seq")
+        return judged.select(seq, F.lit(feed.topic).alias("topic"), "reason", "raw")
+
+    return union_all(map(rejects, FEEDS.values()))
+
+
 def _process(
-    spark: SparkSession, data_dir: str, feed: Feed, as_of: datetime, root: str | None, *of_hot: str
+    deployment: Deployment, data_dir: str, feed: Feed, topic_name: str, *of_hot: str
 ) -> DataFrame:
     """Stream a feed's topic into both tiers. Returns the cold rows with what the hot tier shows."""
-    deployment = Deployment(spark, root or new_folder(spark, f"{feed.name}-processor"), as_of=as_of)
-    topic = TopicLog(spark, table_path(data_dir, "topic_messages"), feed.topic)
-    deployment.start_processor(feed, "earliest", topic).awaitTermination()
+    path = table_path(data_dir, "topic_messages")
+    topic = TopicLog(deployment.spark, path, topic_name, deployment.options.batch_bytes)
+    deployment.start_processor(feed, topic).awaitTermination()
     tiers = deployment.tiers(feed)
-    hot = tiers.hot.read(as_of).selectExpr(*feed.key, "true AS in_hot", *of_hot)
+    hot = tiers.hot.read(deployment.as_of).selectExpr(*feed.key, "true AS in_hot", *of_hot)
     both = join_null_safe(tiers.cold.read().drop(VERSION), hot, feed.key, "left")
     return both.fillna({"in_hot": False})
 
 
 def arxiv_process_stream(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic: str = ARXIV.topic,
+    start: str = "earliest",
+    as_of: datetime = AS_OF,
+    options: StreamOptions = UNTIL_DONE,
+    root: str | None = None,
 ) -> DataFrame:
     """Store each paper of the topic once in both tiers. Returns the cold rows with `in_hot`."""
-    return _process(spark, data_dir, ARXIV, as_of, root)
+    deployment = _deployment(spark, root, start=start, as_of=as_of, options=options)
+    return _process(deployment, data_dir, ARXIV, topic)
 
 
 def github_process_stream(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic: str = GITHUB.topic,
+    start: str = "earliest",
+    as_of: datetime = AS_OF,
+    options: StreamOptions = UNTIL_DONE,
+    root: str | None = None,
 ) -> DataFrame:
     """Store each event of the topic once in both tiers. Returns the cold rows with `in_hot`."""
-    return _process(spark, data_dir, GITHUB, as_of, root)
+    deployment = _deployment(spark, root, start=start, as_of=as_of, options=options)
+    return _process(deployment, data_dir, GITHUB, topic)
 
 
 def news_process_stream(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic: str = NEWS.topic,
+    start: str = "earliest",
+    as_of: datetime = AS_OF,
+    options: StreamOptions = UNTIL_DONE,
+    root: str | None = None,
 ) -> DataFrame:
     """Store each article once per category in both tiers. Returns the cold rows with `in_hot`."""
-    return _process(spark, data_dir, NEWS, as_of, root)
+    deployment = _deployment(spark, root, start=start, as_of=as_of, options=options)
+    return _process(deployment, data_dir, NEWS, topic)
 
 
 def dns_process_stream(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic: str = DNS.topic,
+    start: str = "earliest",
+    as_of: datetime = AS_OF,
+    options: StreamOptions = UNTIL_DONE,
+    root: str | None = None,
 ) -> DataFrame:
     """Store each DNS message once: flat in the cold tier, with its lists in the hot one."""
-    return _process(spark, data_dir, DNS, as_of, root, "array_size(answers) AS n_hot_answers")
+    deployment = _deployment(spark, root, start=start, as_of=as_of, options=options)
+    return _process(deployment, data_dir, DNS, topic, "array_size(answers) AS n_hot_answers")
 
 
 def all_feeds_end_to_end(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    options: StreamOptions = UNTIL_DONE,
+    root: str | None = None,
 ) -> DataFrame:
     """Take all feeds from landed input to both tiers, and count each day's records in each."""
-    deployment = Deployment(spark, root or new_folder(spark, "all-feeds"), as_of=as_of)
-    deployment.run(data_dir)
+    deployment = _deployment(spark, root, as_of=as_of, options=options)
+    deployment.ingest(data_dir)
 
     def stored(feed: Feed) -> DataFrame:
         tiers = deployment.tiers(feed)
@@ -168,40 +276,27 @@ def all_feeds_end_to_end(
     )
 
 
-def topic_replay(
+def topic_consumption(
     spark: SparkSession,
     data_dir: str,
     *,
-    live_from: datetime = utc(2024, 1, 28),
-    stop_at: datetime = utc(2024, 1, 29, 12),
+    start: str = "earliest",
+    started_at: datetime | None = None,
+    options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """What a replaying and a live consumer read, per topic and partition, across a stop.
-
-    The log is delivered up to `stop_at` and both consumers run and stop. Then the rest is
-    delivered and they resume. The live consumer is first started at `live_from`.
-    """
-    root = root or new_folder(spark, "replay")
-    log = TopicLog(spark, f"{root}/log")
-    consumption = {start: ConsumptionLog(spark, f"{root}/{start}") for start in ("earliest", "latest")}
-
-    def catch_up(start: str) -> None:
-        consumer = Consumer(f"{root}/checkpoints/{start}", start, live_from)
-        consumption[start].start(log, consumer).awaitTermination()
-
-    messages, early = read_table(spark, data_dir, "topic_messages"), F.col("appended_at") < stop_at
-    for delivery in (early, ~early):
-        messages.where(delivery).write.mode("append").parquet(log.path)
-        for_each(spark, catch_up, consumption)
-    return union_all(
-        consumed.read().select(F.lit(start).alias("start_position"), "*")
-        for start, consumed in consumption.items()
-    )
+    """Read all topics on from a consumer's progress, and total what it has read per partition."""
+    root = root or new_folder(spark, "consumer")
+    topics = TopicLog(spark, table_path(data_dir, "topic_messages"), None, options.batch_bytes)
+    consumer = Consumer(f"{root}/checkpoint", start, started_at)
+    consumed = ConsumptionLog(spark, f"{root}/consumed")
+    consumed.start(topics, consumer, options).awaitTermination()
+    return consumed.read()
 
 
 def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types on each topic, to notice new, missing and retyped fields."""
-    messages = read_table(spark, data_dir, "topic_messages")
+    messages = spread(read_table(spark, data_dir, "topic_messages"), "seq")
     return field_profile(messages, "message", "topic", "appended_at")
 
 

@@ -1,11 +1,17 @@
 """How the ready-made jobs read the stored feeds."""
 
+from collections.abc import Iterator, Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake.feeds import ARXIV, DNS, GITHUB, NEWS, Feed
 from feedlake.functions.times import utc
+from feedlake.operators import enrichment
 from feedlake.operators.dedupe import first_copies
-from feedlake.sources.tables import read_table
+from feedlake.sources.tables import read_table, stream_table
+from feedlake.streaming.runner import StreamOptions
 
 #: The default "now" of every job. A fixed time makes results repeatable; pass `as_of` to move it.
 AS_OF = utc(2024, 1, 31)
@@ -23,8 +29,37 @@ def read_log(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_table(spark, data_dir, LOG_TABLES[feed])
 
 
+def stream_log(spark: SparkSession, data_dir: str, feed: Feed, options: StreamOptions) -> DataFrame:
+    return stream_table(spark, data_dir, LOG_TABLES[feed], options.batch_bytes)
+
+
 def read_records(spark: SparkSession, data_dir: str, feed: Feed, *columns: str) -> DataFrame:
     """The id and `columns` of each record's first copy. An article counts once in all."""
     record_id = feed.key[0]
     copies = read_log(spark, data_dir, feed).select(record_id, "seq", *columns)
     return first_copies(copies, [record_id]).drop("seq")
+
+
+def loads(log: DataFrame, boundaries: Sequence[datetime]) -> Iterator[tuple[int, DataFrame]]:
+    """The rows of a write log in numbered loads, cut at the given commit times."""
+    stored_at, rest = F.col("stored_at"), log
+    for number, boundary in enumerate(boundaries, start=1):
+        yield number, rest.where(stored_at < boundary)
+        rest = log.where(stored_at >= boundary)
+    yield len(boundaries) + 1, rest
+
+
+def standard_transforms(
+    spark: SparkSession, data_dir: str
+) -> dict[str, list[enrichment.Transform]]:
+    """The built-in enrichment of each feed's records, with the lookup tables in `data_dir`."""
+    repos, lexicon, ratings, ranges = (
+        read_table(spark, data_dir, name)
+        for name in ("repos", "lexicon", "domain_ratings", "ip_ranges")
+    )
+    return {
+        ARXIV.name: enrichment.for_papers(),
+        GITHUB.name: enrichment.for_events(repos, user_column="user"),
+        NEWS.name: enrichment.for_articles(lexicon, NEWS.key),
+        DNS.name: enrichment.for_dns(ratings, ranges),
+    }

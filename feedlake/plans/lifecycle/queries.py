@@ -1,6 +1,6 @@
 """Writing, merging, expiring, rewriting and auditing the stored tables."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -15,15 +15,17 @@ from feedlake.feeds import (
     FEEDS,
     GITHUB,
     HOT_RETENTION,
+    METRIC_RETENTION,
+    METRIC_RETENTION_BYTES,
     NEWS,
     OTHER_TOPIC_RETENTION,
     Feed,
 )
-from feedlake.functions.times import HOUR, date_parts, utc, utc_day
+from feedlake.functions.times import HOUR, date_parts, truncated, utc, utc_day
 from feedlake.operators import audits
 from feedlake.operators.dedupe import counted_first_copies
 from feedlake.operators.joins import union_all
-from feedlake.plans.inputs import AS_OF, LOG_TABLES, read_log
+from feedlake.plans.inputs import AS_OF, LOG_TABLES, loads, read_log
 from feedlake.runtime.parallel import for_each, together
 from feedlake.runtime.workspace import new_folder
 from feedlake.sources.tables import read_table, table_path
@@ -33,15 +35,6 @@ from feedlake.storage.tiers import ColdTable, Tiers
 from feedlake.storage.warehouse import WarehouseTable, embedded_database
 
 
-def _loads(log: DataFrame, boundaries: Sequence[datetime]) -> Iterator[tuple[int, DataFrame]]:
-    """The rows of a write log in numbered loads, cut at the given commit times."""
-    stored_at, rest = F.col("stored_at"), log
-    for number, boundary in enumerate(boundaries, start=1):
-        yield number, rest.where(stored_at < boundary)
-        rest = log.where(stored_at >= boundary)
-    yield len(boundaries) + 1, rest
-
-
 def _tiers_for(log: DataFrame, feed: Feed, root: str, **options: timedelta) -> Tiers:
     return Tiers.under(log.sparkSession, root, feed, schema=log.schema, time_column="ts", **options)
 
@@ -49,10 +42,11 @@ def _tiers_for(log: DataFrame, feed: Feed, root: str, **options: timedelta) -> T
 def _restore_tiers(log: DataFrame, feed: Feed, root: str) -> Tiers:
     """Build the two tables that a write log describes."""
     tiers = _tiers_for(log, feed, root)
+    hot, cold = (log.where(audits.in_tier(tier)) for tier in ("hot", "cold"))
     together(
         log.sparkSession,
-        lambda: tiers.hot.append(log.where(audits.in_tier("hot")), version=1),
-        lambda: tiers.cold.append(log.where(audits.in_tier("cold")), version=1),
+        lambda: tiers.hot.append(hot, version=1),
+        lambda: tiers.cold.append(cold.select(*tiers.cold.schema.names), version=1),
     )
     return tiers
 
@@ -65,37 +59,6 @@ def _version(name: str = VERSION) -> Column:
     return F.col(VERSION).cast("int").alias(name)
 
 
-def replay_safe_write(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    boundaries: tuple[datetime, datetime] = (utc(2024, 1, 11), utc(2024, 1, 21)),
-    root: str | None = None,
-) -> DataFrame:
-    """Write three batches of events to both tiers despite a stop and a repeated delivery.
-
-    The second batch stops after its cold write and is run again, and the first is delivered once
-    more at the end. Returns what each tier holds per batch and day.
-    """
-    log = read_log(spark, data_dir, GITHUB)
-    tiers = _tiers_for(log, GITHUB, root or new_folder(spark, "replay-safe"))
-    batches = dict(_loads(log, boundaries))
-    tiers.write(batches[1], 1)
-    tiers.cold.append(batches[2], 2)
-    for number in (2, 3, 1):
-        tiers.write(batches[number], number)
-    stored = {"hot": tiers.hot.between(None, None), "cold": tiers.cold.read()}
-    return (
-        union_all(rows.withColumn("target", F.lit(tier)) for tier, rows in stored.items())
-        .groupBy("target", _version("batch_no"), utc_day("ts").alias("day"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("seq").alias("min_seq"),
-            F.max("seq").alias("max_seq"),
-        )
-    )
-
-
 def jdbc_append(
     spark: SparkSession,
     data_dir: str,
@@ -145,7 +108,7 @@ def cold_incremental_merge(
     """Merge loads of articles into the cold table one by one, inserting only what it lacks."""
     log = read_log(spark, data_dir, NEWS)
     cold = ColdTable(spark, root or new_folder(spark, NEWS.cold_table), NEWS, log.schema, "ts")
-    for number, load in _loads(log, boundaries):
+    for number, load in loads(log, boundaries):
         cold.insert_missing(load, number)
     day = utc_day("ts").alias("day")
     return cold.read().select(*NEWS.key, _version("load_no"), "seq", "title", "ts", day)
@@ -167,7 +130,7 @@ def arxiv_revision_upsert(
     columns = ["id", "seq", *content, "ts"]
     path = root or new_folder(spark, "current-papers")
     table = KeyedTable(spark, path, log.select(*columns).schema, ARXIV.key)
-    for number, load in _loads(log, [revised_from]):
+    for number, load in loads(log, [revised_from]):
         table.upsert_newer(load.select(*columns), number)
     earlier = table.read(before=2, columns=content).select("id", F.struct(*content).alias("was"))
     action = (
@@ -224,6 +187,25 @@ def topic_retention(
     return audits.expiry_report(messages, retained)
 
 
+def metric_retention(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    retention: timedelta = METRIC_RETENTION,
+    max_bytes: int = METRIC_RETENTION_BYTES,
+    root: str | None = None,
+) -> DataFrame:
+    """Write the metric samples that the limits on age and size keep, and count them per block."""
+    samples = read_table(spark, data_dir, "metric_samples")
+    retained = F.col("ts") >= audits.sample_cutoff(samples, as_of - retention, max_bytes)
+    kept = ParquetTable(spark, root or new_folder(spark, "retained-samples"), samples.schema)
+    kept.create(samples.where(retained))
+    return samples.groupBy(truncated("ts", audits.SAMPLE_BLOCK).alias("block_start")).agg(
+        F.count_if(retained).alias("n_kept"), F.count_if(~retained).alias("n_expired")
+    )
+
+
 def rollover_segments(
     spark: SparkSession, data_dir: str, *, limit: int | None = None, root: str | None = None
 ) -> DataFrame:
@@ -286,7 +268,7 @@ def zorder_rewrite(
 def _versioned(log: DataFrame, boundaries: Sequence[datetime], root: str | None) -> VersionedTable:
     spark = log.sparkSession
     table = VersionedTable(spark, root or new_folder(spark, "versions"), log.schema)
-    for number, load in _loads(log, boundaries):
+    for number, load in loads(log, boundaries):
         table.append(load, number)
     return table
 
@@ -359,6 +341,20 @@ def tier_reconciliation(
     return union_all(map(gaps, FEEDS.values()))
 
 
+def tier_repair(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed: Feed = DNS,
+    as_of: datetime = AS_OF,
+    root: str | None = None,
+) -> DataFrame:
+    """Repeat the failed writes of a feed's recent records from the tier that has them."""
+    log = read_log(spark, data_dir, feed)
+    copies = _restore_tiers(log, feed, root or new_folder(spark, "tiers")).repair(as_of, "seq")
+    return copies.select(*_feed_and_key(feed), "written_to", "seq", "ts")
+
+
 def hot_document_count(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The size and freshness of each hot table."""
 

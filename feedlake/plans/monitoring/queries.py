@@ -18,6 +18,7 @@ from feedlake.runtime.workspace import new_folder
 from feedlake.sources.tables import read_table, stream_table
 from feedlake.storage.tables import ParquetTable
 from feedlake.streaming.metrics import AlertLog, CounterRates
+from feedlake.streaming.runner import UNTIL_DONE, StreamOptions
 
 SAMPLES = "metric_samples"
 
@@ -113,6 +114,16 @@ def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scrape_gaps(
+    spark: SparkSession, data_dir: str, *, longer_than: timedelta = 2 * MINUTE
+) -> DataFrame:
+    """When a target was not scraped at all. Health ignores such a target, so it shows no outage."""
+    samples = read_table(spark, data_dir, SAMPLES)
+    targets = series.select_series(samples, {"targets": Selector("up")})
+    gaps = series.silences(targets, samples.agg(F.max("ts")).scalar(), longer_than, ["labels"])
+    return gaps.select("labels", "last_seen", "back_at", "seconds")
+
+
 def topic_message_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per second into each topic. Rates come before the sum, so a reset does no harm."""
     panel = Panel(monitoring.MESSAGES_BY_TOPIC, rate=True)
@@ -160,11 +171,13 @@ def stream_alerts(
     data_dir: str,
     *,
     rules: Mapping[str, alerts.AlertRule] = monitoring.ALERT_RULES,
+    options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
     """Evaluate the rules as samples stream in, and return the log of their changes of state."""
     log = AlertLog(spark, root or new_folder(spark, "alerts"), rules)
-    log.start(stream_table(spark, data_dir, SAMPLES)).awaitTermination()
+    samples = stream_table(spark, data_dir, SAMPLES, options.batch_bytes)
+    log.start(samples, options).awaitTermination()
     return log.read()
 
 
@@ -173,10 +186,11 @@ def counter_rate_stream(
     data_dir: str,
     *,
     metric: str = monitoring.RECORDS_OUT,
+    options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
     """Keep the records per second of each processing job current as samples stream in."""
     rates = CounterRates(spark, root or new_folder(spark, "rates"))
-    samples = stream_table(spark, data_dir, SAMPLES)
-    rates.start(samples, {metric: Selector(metric)}).awaitTermination()
+    samples = stream_table(spark, data_dir, SAMPLES, options.batch_bytes)
+    rates.start(samples, {metric: Selector(metric)}, options).awaitTermination()
     return rates.read().selectExpr("series AS labels", "tick", "rate", "n_resets")

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from feedlake.feeds import HOT_RETENTION, NEWS
 from feedlake.functions.text import clean_html, strip_tags
 from feedlake.models.categories import TextClassifier
-from feedlake.operators import terms
+from feedlake.operators import enrichment, terms
 from feedlake.operators.dedupe import first_copies, first_copies_where
 from feedlake.operators.polls import fresh_headlines
 from feedlake.operators.ranking import top_per_group
-from feedlake.plans.inputs import AS_OF, LOG_TABLES, read_log, read_records
+from feedlake.plans.inputs import AS_OF, read_log, read_records, stream_log
+from feedlake.runtime.sizes import spread
 from feedlake.runtime.workspace import new_folder
-from feedlake.sources.tables import read_table, stream_table
+from feedlake.sources.tables import read_table
 from feedlake.streaming.articles import TrendingTerms
+from feedlake.streaming.enriched import EnrichedTable
+from feedlake.streaming.runner import UNTIL_DONE, StreamOptions
 
 
 def news_feed_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +38,7 @@ def news_latest_per_category(spark: SparkSession, data_dir: str, *, k: int = 100
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's content without HTML and with its white space normalized."""
-    articles = read_log(spark, data_dir, NEWS)
+    articles = spread(read_log(spark, data_dir, NEWS), "seq")
     return articles.select("seq", "article_id", clean_html("content").alias("clean_content"))
 
 
@@ -50,13 +53,14 @@ def article_keywords(spark: SparkSession, data_dir: str, *, k: int = 10) -> Data
 def article_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's sentiment: the mean lexicon weight of the words in its content."""
     articles = read_records(spark, data_dir, NEWS, "content")
-    return terms.sentiment(articles, "content", read_table(spark, data_dir, "lexicon"))
+    scores = terms.lexicon_scores(articles, "content", read_table(spark, data_dir, "lexicon"))
+    return scores.select("article_id", "n_terms", "n_scored", "sentiment")
 
 
 def source_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's mean sentiment per week, beside that of all sources."""
     articles = read_records(spark, data_dir, NEWS, "source", "ts", "content")
-    scored = terms.sentiment(articles, "content", read_table(spark, data_dir, "lexicon"))
+    scored = terms.lexicon_scores(articles, "content", read_table(spark, data_dir, "lexicon"))
     weekly = terms.weekly_sentiment(scored, "source")
     return weekly.withColumnRenamed("overall", "all_sources_sentiment")
 
@@ -68,7 +72,24 @@ def categorize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("category").alias("listed_category"),
         F.concat_ws(" ", "title", "content").alias("text"),
     )
-    return terms.keyword_category(articles, "text", read_table(spark, data_dir, "lexicon"))
+    scores = terms.lexicon_scores(articles, "text", read_table(spark, data_dir, "lexicon"))
+    return scores.select("article_id", "listed_category", "keyword_category", "n_hits")
+
+
+def news_enrich_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    options: StreamOptions = UNTIL_DONE,
+    root: str | None = None,
+) -> DataFrame:
+    """Append streaming articles to a table as plain text, with length, tone and likely category."""
+    transforms = enrichment.for_articles(read_table(spark, data_dir, "lexicon"), key=["seq"])
+    articles = stream_log(spark, data_dir, NEWS, options)
+    enriched = EnrichedTable(articles, root or new_folder(spark, "enriched-news"), transforms)
+    enriched.start(options).awaitTermination()
+    added = ("word_count", "sentiment", "keyword_category")
+    return enriched.read().select("seq", "article_id", "content", *added)
 
 
 def trending_topics(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
@@ -78,12 +99,17 @@ def trending_topics(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataF
 
 
 def trending_terms_stream(
-    spark: SparkSession, data_dir: str, *, k: int = 10, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 10,
+    options: StreamOptions = UNTIL_DONE,
+    root: str | None = None,
 ) -> DataFrame:
     """Keep the top `k` headline terms of sliding 24-hour windows current as articles stream in."""
     trending = TrendingTerms(spark, root or new_folder(spark, "trending"), k)
-    articles = stream_table(spark, data_dir, LOG_TABLES[NEWS])
-    trending.start(articles, read_table(spark, data_dir, "lexicon")).awaitTermination()
+    articles = stream_log(spark, data_dir, NEWS, options)
+    trending.start(articles, read_table(spark, data_dir, "lexicon"), options).awaitTermination()
     return trending.read()
 
 
@@ -95,7 +121,7 @@ def news_category_model(
     path = root or new_folder(spark, "news-categories")
     classifier = TextClassifier(spark, path, fields=("title", "content"))
     classifier.train(first_copies_where(log, ["article_id"], is_history), label="category")
-    best = F.col("ranking")[0]
+    best = F.get("ranking", 0)
     return (
         classifier.rank(first_copies_where(log, ["article_id"], ~is_history))
         .where(F.array_size("ranking") > 0)

@@ -14,10 +14,11 @@ from feedlake.operators import research, terms
 from feedlake.operators.dedupe import first_copies_where
 from feedlake.operators.polls import submitted_lately
 from feedlake.operators.ranking import top_rows
-from feedlake.plans.inputs import LOG_TABLES, read_log, read_records
+from feedlake.plans.inputs import read_log, read_records, stream_log
 from feedlake.runtime.workspace import materialize, new_folder
-from feedlake.sources.tables import read_table, stream_table
+from feedlake.sources.tables import read_table
 from feedlake.streaming.papers import TEXT_FIELDS, CategorySuggestions
+from feedlake.streaming.runner import UNTIL_DONE, StreamOptions
 
 
 def arxiv_latest(
@@ -100,6 +101,7 @@ def arxiv_category_model_stream(
     data_dir: str,
     *,
     train_before: datetime = utc(2024, 1, 1),
+    options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
     """Train on the categorized papers before a date, then suggest categories for all others."""
@@ -109,6 +111,6 @@ def arxiv_category_model_stream(
     classifier = TextClassifier(spark, f"{root}/model", TEXT_FIELDS)
     classifier.train(examples, label="category")
     suggestions = CategorySuggestions(spark, root)
-    papers = stream_table(spark, data_dir, LOG_TABLES[ARXIV])
-    suggestions.start(papers, classifier, wanted=~is_example).awaitTermination()
+    papers = stream_log(spark, data_dir, ARXIV, options)
+    suggestions.start(papers, classifier, ~is_example, options).awaitTermination()
     return suggestions.read()

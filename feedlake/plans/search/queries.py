@@ -12,12 +12,13 @@ from feedlake.operators import audits, search
 from feedlake.operators.dedupe import first_copies_where
 from feedlake.operators.joins import union_all
 from feedlake.operators.terms import term_positions
-from feedlake.plans.inputs import AS_OF, LOG_TABLES, read_log, read_records
+from feedlake.plans.inputs import AS_OF, read_log, read_records, stream_log
 from feedlake.runtime.parallel import for_each
 from feedlake.runtime.sizes import spread
 from feedlake.runtime.workspace import new_folder
-from feedlake.sources.tables import read_table, stream_table
+from feedlake.sources.tables import read_table
 from feedlake.streaming.articles import SearchIndex
+from feedlake.streaming.runner import UNTIL_DONE, StreamOptions
 
 #: The field and value to look up in each feed.
 LOOKUPS = {
@@ -123,10 +124,15 @@ def recent_context_retrieval(
 
 
 def search_index_stream(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    options: StreamOptions = UNTIL_DONE,
+    root: str | None = None,
 ) -> DataFrame:
     """Index recent articles as they stream in, and return the index's statistics per term."""
     index, since = SearchIndex(spark, root or new_folder(spark, "index")), as_of - HOT_RETENTION
-    articles = stream_table(spark, data_dir, LOG_TABLES[NEWS])
-    index.start(articles, read_table(spark, data_dir, "lexicon"), since).awaitTermination()
+    articles = stream_log(spark, data_dir, NEWS, options)
+    index.start(articles, read_table(spark, data_dir, "lexicon"), since, options).awaitTermination()
     return index.term_statistics(since)

@@ -20,6 +20,7 @@ TRANSIENT_ERRORS = (
     "SafeModeException",
     "ThrottledException",
     "SQLTransient",
+    "WriteRefused",
 )
 
 

@@ -15,16 +15,26 @@ _FEED_SCHEMA = """
         title: string,
         summary: string,
         author: array<struct<name: string>>,
-        `arxiv:primary_category`: struct<_term: string>
+        primary_category: struct<_term: string>
     >>,
     _corrupt_record string
 """
 
+_PREFIX = r"[\w.-]+"
+_CDATA = r"<!\[CDATA\[.*?\]\]>"
+_BYTE_ORDER_MARK = "﻿"
+
 # Spark's XML reader neither checks the name of the root element nor reads past its end.
 _OUTSIDE_ROOT = r"(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
-_STARTS_AS_FEED = rf"(?s)\A{_OUTSIDE_ROOT}<feed[\s/>]"
+_STARTS_AS_FEED = rf"(?s)\A{_OUTSIDE_ROOT}<(?:({_PREFIX}):)?feed[\s/>]"
 _ENDS_AS_FEED = rf"(?s)(?:</feed\s*>|<feed\b[^>]*/>){_OUTSIDE_ROOT}\z"
-_BYTE_ORDER_MARK = "\ufeff"
+
+
+def _without_prefixes(xml: Column) -> Column:
+    """Drop the namespace prefixes of the elements that are read, since Spark matches on them."""
+    atom = F.regexp_extract(xml, _STARTS_AS_FEED, 1)
+    prefixed = rf"(?s)({_CDATA})|(</?)(?:\Q%s\E:|{_PREFIX}:(?=primary_category))"
+    return F.regexp_replace(xml, F.format_string(prefixed, atom), F.lit("$1$2"))
 
 
 def paper_id(address: Column) -> Column:
@@ -34,8 +44,12 @@ def paper_id(address: Column) -> Column:
 
 def parse_papers(responses: DataFrame) -> DataFrame:
     """One judged entry per paper. Text is unescaped and trimmed, and empty text is null."""
-    xml = F.ltrim("body", F.lit(_BYTE_ORDER_MARK))
-    feeds = successful(responses, "arxiv").withColumn("atom", once(F.from_xml(xml, _FEED_SCHEMA)))
+    xml = F.col("xml")
+    feeds = (
+        successful(responses, "arxiv")
+        .withColumn("xml", once(_without_prefixes(F.ltrim("body", F.lit(_BYTE_ORDER_MARK)))))
+        .withColumn("atom", once(F.from_xml(xml, _FEED_SCHEMA)))
+    )
     well_formed = (
         F.col("atom._corrupt_record").isNull()
         & xml.rlike(_STARTS_AS_FEED)
@@ -57,7 +71,7 @@ def parse_papers(responses: DataFrame) -> DataFrame:
         "title": null_if_empty(entry["title"]),
         "abstract": null_if_empty(entry["summary"]),
         "authors": F.coalesce(names, F.array()),
-        "category": null_if_empty(entry["arxiv:primary_category"]["_term"]),
+        "category": null_if_empty(entry["primary_category"]["_term"]),
         "timestamp": F.col("timestamp"),
         **date_parts("timestamp"),
     }

@@ -1,14 +1,16 @@
 """News articles from landed responses: the main provider, and others through an adapter."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.feeds import NEWS
 from feedlake.functions import json_values as J
 from feedlake.functions.text import null_if_empty
 from feedlake.functions.times import date_parts, iso_text, parse_provider_time
+from feedlake.operators.joins import union_all
 from feedlake.sources.responses import json_entries, judge_entries, successful
 
 REQUIRED_KEYS = ("title", "content", "source.name", "author", "url", "publishedAt")
@@ -86,6 +88,28 @@ def adapt_articles(responses: DataFrame, provider: NewsProvider = WIRE) -> DataF
     return _parse(responses, provider, published_text, is_complete=F.lit(True))
 
 
+def merge_providers(judged: Mapping[str, DataFrame]) -> DataFrame:
+    """The accepted articles of several providers, by name, as one feed.
+
+    An article is kept once per category, as it was first delivered. `providers` lists all that
+    carry it, and `n_copies` counts its deliveries.
+    """
+    deliveries = union_all(
+        entries.where("reason IS NULL").select("origin", "record", F.lit(name).alias("provider"))
+        for name, entries in judged.items()
+    )
+    carriers = (F.when(F.bool_or(F.col("provider") == name), name) for name in sorted(judged))
+    return (
+        deliveries.groupBy(*(F.col("record")[name] for name in NEWS.key))
+        .agg(
+            F.min_by("record", "origin").alias("first"),
+            F.array_compact(F.array(*carriers)).alias("providers"),
+            F.count("*").alias("n_copies"),
+        )
+        .select("first.*", "providers", "n_copies")
+    )
+
+
 def _parse(
     responses: DataFrame, provider: NewsProvider, published_text: Column, is_complete: Column
 ) -> DataFrame:

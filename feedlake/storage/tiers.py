@@ -1,19 +1,19 @@
 """The two tiers of a feed: a hot table of recent days and a cold table of all history."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlake.feeds import DATE_PARTS, HOT_RETENTION, Feed
-from feedlake.functions.times import DAY, INSTANT, date_of, date_parts
+from feedlake.functions.times import DAY, INSTANT, date_of, date_parts, utc_day
 from feedlake.operators.dedupe import first_copies
-from feedlake.operators.joins import join_null_safe
+from feedlake.operators.joins import join_null_safe, union_all
 from feedlake.runtime import files
 from feedlake.runtime.parallel import together
 from feedlake.runtime.retry import RetryPolicy
@@ -27,6 +27,17 @@ from feedlake.storage.tables import (
 )
 
 
+def _in_range(time_column: str, start: datetime, end: datetime | None) -> Column:
+    time = F.col(time_column)
+    return time >= start if end is None else (time >= start) & (time < end)
+
+
+def _on_days(day: Column, start: datetime, end: datetime | None) -> Column:
+    """The condition on a partition's day that lets a read `_in_range` skip the other folders."""
+    first = date_of(start)
+    return day >= first if end is None else day.between(first, date_of(end - INSTANT))
+
+
 class ColdTable(VersionedTable):
     """All history of a feed, partitioned by the record's own date, however late it arrives.
 
@@ -48,20 +59,18 @@ class ColdTable(VersionedTable):
         self.feed = feed
         self.time_column = time_column
 
-    def between(self, start: datetime, end: datetime) -> DataFrame:
-        """Rows from `start` until before `end`. Only those days' files are opened."""
-        first, last = date_of(start), date_of(end - INSTANT)
-        days = F.make_date(*DATE_PARTS).between(first, last)
-        time = F.col(self.time_column)
-        rows = self.read(days, top_level=range(first.year, last.year + 1))
-        return rows.where((time >= start) & (time < end))
+    def between(self, start: datetime, end: datetime | None) -> DataFrame:
+        """Rows from `start` until before `end`, if given. Only those days' files are opened."""
+        years = None if end is None else range(date_of(start).year, date_of(end).year + 1)
+        rows = self.read(_on_days(F.make_date(*DATE_PARTS), start, end), top_level=years)
+        return rows.where(_in_range(self.time_column, start, end))
 
     def insert_missing(self, rows: DataFrame, version: int, order: str = "seq") -> None:
         """Append the first copy of each record that the table lacks under any date.
 
         Only the key columns of the table are read, and no existing file is touched.
         """
-        stored_keys = self.read(F.col(VERSION) != version).select(*self.feed.key)
+        stored_keys = self.read(F.col(VERSION) != version).select(*self.feed.key).distinct()
         offered = first_copies(rows, self.feed.key, order).select(*self.schema.names)
         missing = join_null_safe(offered, stored_keys, self.feed.key, "left_anti")
         self.append(missing, version, self.feed.key)
@@ -74,8 +83,8 @@ def _partition_clause(day: date, version: int) -> str:
 class HotTable:
     """The recent rows of a feed, as an external catalog table partitioned by day.
 
-    Retention is exact when reading. Whole days leave the table through `drop_expired`, which
-    changes the catalog only: the files are left to the lifecycle rule of the storage.
+    Retention is exact when reading. Whole days leave the table for good through `drop_expired`.
+    Their files are left for the storage's lifecycle rule or an operator to remove.
     """
 
     def __init__(
@@ -98,7 +107,8 @@ class HotTable:
     def append(self, rows: DataFrame, version: int, key: Sequence[str] | None = None) -> None:
         """Add `rows` as in `VersionedTable.append`, and then make them visible."""
         self.files.append(rows, version, key)
-        if days := self.files.days_written(version):
+        first_kept = self._first_kept()
+        if days := [day for day in self.files.days_written(version) if day >= first_kept]:
             clauses = " ".join(_partition_clause(day, version) for day in days)
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
 
@@ -110,14 +120,16 @@ class HotTable:
         """The rows that have not expired, including any dated in the future."""
         return self.between(self.cutoff(as_of), None)
 
-    def between(self, start: datetime | None, end: datetime | None) -> DataFrame:
-        """Stored rows from `start` until before `end`, expired or not. Either may be open."""
-        rows, time, day = self.spark.table(self.name), F.col(self.time_column), F.col(EVENT_DAY)
-        if start is not None:
-            rows = rows.where((day >= date_of(start)) & (time >= start))
-        if end is not None:
-            rows = rows.where((day <= date_of(end - INSTANT)) & (time < end))
-        return rows.drop(EVENT_DAY)
+    def between(self, start: datetime, end: datetime | None) -> DataFrame:
+        """Stored rows from `start` until before `end`, if given, whether expired or not."""
+        days = self.spark.table(self.name).where(_on_days(F.col(EVENT_DAY), start, end))
+        return days.where(_in_range(self.time_column, start, end)).drop(EVENT_DAY)
+
+    def expired(self, as_of: datetime) -> DataFrame:
+        """The rows that a read no longer shows, but whose day has not been dropped yet."""
+        cutoff = self.cutoff(as_of)
+        days = self.spark.table(self.name).where(F.col(EVENT_DAY) <= date_of(cutoff))
+        return days.where(F.col(self.time_column) < cutoff).drop(EVENT_DAY)
 
     def days(self) -> list[date]:
         """The days that are part of the table, according to the catalog."""
@@ -130,6 +142,21 @@ class HotTable:
         visible = (F.col(EVENT_DAY) == first_kept) & (F.col(self.time_column) >= cutoff)
         if self.spark.table(self.name).where(visible).isEmpty():
             first_kept += DAY
+        files.touch(self.spark, f"{self.files.path}/_kept_from/{date_of(cutoff)}")
+        return self._drop_before(first_kept)
+
+    def dropped_folders(self) -> list[str]:
+        """The folders of days that will never be part of the table again."""
+        first_kept = self._first_kept()
+        days = (day for day in self.files.days() if day < first_kept)
+        return [f"{self.files.path}/{EVENT_DAY}={day}" for day in days]
+
+    def _first_kept(self) -> date:
+        """Noted beside the files, so that no replay or new catalog brings a dropped day back."""
+        noted = files.list_names(self.spark, f"{self.files.path}/_kept_from")
+        return max(map(date.fromisoformat, noted), default=date.min)
+
+    def _drop_before(self, first_kept: date) -> list[date]:
         expired = [(day, version) for day, version in self._partitions() if day < first_kept]
         if expired:
             clauses = ", ".join(starmap(_partition_clause, expired))
@@ -150,6 +177,7 @@ class HotTable:
         )
         if had_files:
             self.spark.catalog.recoverPartitions(self.name)
+            self._drop_before(self._first_kept())
 
 
 @dataclass(frozen=True)
@@ -232,14 +260,54 @@ class Tiers:
             "hot": self.hot.between(max(start, cutoff), end),
             "cold": self.cold.between(start, min(end, cutoff)),
         }
-        hot, cold = (
-            rows.select(*wanted, F.lit(tier).alias("served_by")) for tier, rows in parts.items()
-        )
-        served = hot.unionByName(cold)
+        served = _stacked(parts, wanted, "served_by")
         return first_copies(served, self.cold.feed.key, order) if order else served
 
     def archive(self, as_of: datetime, order: str = VERSION) -> DataFrame:
         """Copy expired hot records that the cold table lacks into it, and return the copies."""
         version = self.cold.next_version()
-        self.cold.insert_missing(self.hot.between(None, self.hot.cutoff(as_of)), version, order)
+        self.cold.insert_missing(self.hot.expired(as_of), version, order)
         return self.cold.read(F.col(VERSION) == version)
+
+    def repair(self, as_of: datetime, order: str = VERSION) -> DataFrame:
+        """Copy each recent record that one tier lacks from the other.
+
+        Returns the copies with the tier they were `written_to`. What only the hot tier keeps
+        cannot be restored from the cold one, and is null.
+        """
+        key = self.cold.feed.key
+        version = max(self.cold.next_version(), self.hot.files.next_version())
+        hot, cold = self.hot.read(as_of), self.cold.between(self.hot.cutoff(as_of), None)
+
+        def only_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+            firsts = first_copies(rows, key, order)
+            return join_null_safe(firsts, others.select(*key).distinct(), key, "left_anti")
+
+        together(
+            self.cold.spark,
+            lambda: self.cold.append(only_in(hot, cold).to(self.cold.schema), version, key),
+            lambda: self.hot.append(only_in(cold, hot).to(self.hot.files.schema), version, key),
+        )
+        copies = self._all_rows().where(F.col(VERSION) == version)
+        return copies.withColumnRenamed("stored_in", "written_to").drop(VERSION)
+
+    def inventory(self, column: str) -> DataFrame:
+        """`n_rows` and the range of `column` per tier (`stored_in`), `version` and `day`."""
+        return (
+            self._all_rows()
+            .groupBy("stored_in", VERSION, utc_day(self.cold.time_column).alias("day"))
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.min(column).alias(f"min_{column}"),
+                F.max(column).alias(f"max_{column}"),
+            )
+        )
+
+    def _all_rows(self) -> DataFrame:
+        stored = {"hot": self.cold.spark.table(self.hot.name), "cold": self.cold.read()}
+        return _stacked(stored, [*self.cold.schema.names, VERSION], "stored_in")
+
+
+def _stacked(by_tier: Mapping[str, DataFrame], columns: Sequence[str], name: str) -> DataFrame:
+    parts = (rows.select(*columns, F.lit(tier).alias(name)) for tier, rows in by_tier.items())
+    return union_all(parts)

@@ -1,8 +1,10 @@
 """All feeds, from landed input to both tiers, under one set of parameters."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,13 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlake.feeds import FEEDS, HOT_RETENTION, Feed
 from feedlake.operators.enrichment import Transform, enrich
 from feedlake.runtime.parallel import for_each
+from feedlake.runtime.retry import RetryPolicy
 from feedlake.sources.tables import stream_table
 from feedlake.sources.topics import Consumer, FolderTopic, KafkaTopic, Readable
 from feedlake.storage.tables import empty_rows, struct_of
 from feedlake.storage.tiers import Tiers
 from feedlake.streaming.collectors import COLLECTORS, Quarantine
 from feedlake.streaming.processors import start_processor
-from feedlake.streaming.runner import UNTIL_DONE, StreamOptions
+from feedlake.streaming.runner import UNTIL_DONE, Handler, StreamOptions
+
+_Starter = Callable[[], StreamingQuery]
 
 
 @dataclass(frozen=True)
@@ -29,28 +34,32 @@ class Deployment:
     kafka_servers: str | None = None
     #: Topic names by feed name, where they differ from the feed's own.
     topic_names: Mapping[str, str] = field(default_factory=dict)
+    #: Where a processor without a checkpoint starts reading: `earliest` or `latest`.
+    start: str = "earliest"
     #: Catalog database for the hot tables.
     database: str | None = None
     retention: timedelta = HOT_RETENTION
     #: The time that retention is measured from; by default the wall clock.
     as_of: datetime | None = None
     options: StreamOptions = UNTIL_DONE
-    #: Upper bound on the files that one micro-batch reads.
-    batch_bytes: int | None = None
     #: Enrichment by feed name. Columns that it adds are stored too.
     transforms: Mapping[str, Sequence[Transform]] = field(default_factory=dict)
+    #: Where else the records of a feed go, such as a SQL warehouse or a search engine.
+    sinks: Mapping[str, Sequence[Handler]] = field(default_factory=dict)
+    #: When to restart the jobs from their checkpoints instead of giving up.
+    restarts: RetryPolicy = RetryPolicy(retries=3, first_pause_seconds=10)
 
     def topic(self, feed: Feed) -> FolderTopic | KafkaTopic:
         name = self.topic_names.get(feed.name, feed.topic)
         if self.kafka_servers:
             return KafkaTopic(self.spark, self.kafka_servers, name)
-        return FolderTopic(self.spark, f"{self.root}/topics/{name}", self.batch_bytes)
+        return FolderTopic(self.spark, f"{self.root}/topics/{name}", self.options.batch_bytes)
 
     def tiers(self, feed: Feed) -> Tiers:
         records = empty_rows(self.spark, struct_of(feed.schema, feed.hot_details))
         schema = enrich(records, self.transforms.get(feed.name, ())).schema
-        options = {"schema": schema, "retention": self.retention, "database": self.database}
-        return Tiers.under(self.spark, self.root, feed, **options)
+        settings = {"schema": schema, "retention": self.retention, "database": self.database}
+        return Tiers.under(self.spark, self.root, feed, **settings)
 
     def quarantine(self, feed: Feed, stage: str) -> Quarantine:
         """What the feed's `collector` or `processor` has rejected."""
@@ -59,46 +68,59 @@ class Deployment:
     def start_collector(self, feed: Feed, data_dir: str) -> StreamingQuery:
         collector = COLLECTORS[feed]
         return collector.start(
-            stream_table(self.spark, data_dir, collector.input_table, self.batch_bytes),
+            stream_table(self.spark, data_dir, collector.input_table, self.options.batch_bytes),
             self.topic(feed),
             self.quarantine(feed, "collector"),
             f"{self.root}/checkpoints/{feed.name}_collector",
             self.options,
         )
 
-    def start_processor(
-        self, feed: Feed, start: str = "earliest", topic: Readable | None = None
-    ) -> StreamingQuery:
+    def start_processor(self, feed: Feed, topic: Readable | None = None) -> StreamingQuery:
         return start_processor(
             feed,
             topic or self.topic(feed),
-            Consumer(f"{self.root}/checkpoints/{feed.name}_processor", start),
+            Consumer(f"{self.root}/checkpoints/{feed.name}_processor", self.start),
             self.tiers(feed),
             self.quarantine(feed, "processor"),
             transforms=self.transforms.get(feed.name, ()),
+            sinks=self.sinks.get(feed.name, ()),
             as_of=self.as_of,
             options=self.options,
         )
 
-    def run(self, data_dir: str, feeds: Iterable[Feed] = FEEDS.values()) -> None:
-        """Ingest what has landed in `data_dir` since the last run, or keep at it `every` so often.
+    def collect(self, data_dir: str, feeds: Iterable[Feed] = FEEDS.values()) -> None:
+        """Publish what has landed in `data_dir` since the last run."""
+        self._run([[partial(self.start_collector, feed, data_dir)] for feed in feeds])
+
+    def process(self, feeds: Iterable[Feed] = FEEDS.values()) -> None:
+        """Store what the topics have gained since the last run."""
+        self._run([[partial(self.start_processor, feed)] for feed in feeds])
 
-        When running continuously, the first job to fail stops the others and raises its error.
-        """
+    def ingest(self, data_dir: str, feeds: Iterable[Feed] = FEEDS.values()) -> None:
+        """`collect` and `process`."""
+        stages = (partial(self.start_collector, data_dir=data_dir), self.start_processor)
+        self._run([[partial(stage, feed) for stage in stages] for feed in feeds])
+
+    def _run(self, lanes: list[list[_Starter]]) -> None:
+        """Run each feed's lane of jobs until its input is done or, with `every`, without end."""
         if self.options.every is None:
-            for_each(self.spark, lambda feed: self._catch_up(feed, data_dir), feeds)
-            return
-        self.spark.streams.resetTerminated()
-        running: list[StreamingQuery] = []
-        try:
-            for feed in feeds:
-                running.append(self.start_collector(feed, data_dir))
-                running.append(self.start_processor(feed))
-            self.spark.streams.awaitAnyTermination()
-        finally:
-            for query in running:
-                query.stop()
-
-    def _catch_up(self, feed: Feed, data_dir: str) -> None:
-        self.start_collector(feed, data_dir).awaitTermination()
-        self.start_processor(feed).awaitTermination()
+            self.restarts.run(lambda: for_each(self.spark, _run_in_turn, lanes))
+        else:
+            self.restarts.run(lambda: _run_side_by_side(chain.from_iterable(lanes)))
+
+
+def _run_in_turn(jobs: Iterable[_Starter]) -> None:
+    for start in jobs:
+        start().awaitTermination()
+
+
+def _run_side_by_side(jobs: Iterable[_Starter]) -> None:
+    """The first job to end stops the others. If it failed, its error is raised."""
+    running: list[StreamingQuery] = []
+    try:
+        running.extend(start() for start in jobs)
+        while running and not any(query.awaitTermination(timeout=1) for query in running):
+            pass
+    finally:
+        for query in running:
+            query.stop()

@@ -1,7 +1,5 @@
 """Continuous jobs over repository events."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,40 +8,9 @@ from feedlake.functions.columns import distinct_sketch, hash_first
 from feedlake.functions.times import utc_day
 from feedlake.operators import activity
 from feedlake.operators.joins import join_null_safe
-from feedlake.storage.tables import EVENT_DAY, VERSION, KeyedTable, VersionedTable
+from feedlake.storage.tables import EVENT_DAY, KeyedTable
 from feedlake.streaming.incremental import days_to_open
-from feedlake.streaming.runner import UNTIL_DONE, StreamOptions, run_batches, run_first_copies
-
-
-class EnrichedEvents:
-    """Appends each event, with its group, normalized user and repository details, to a table."""
-
-    _SCHEMA = (
-        "seq bigint, event_id string, repository string, event_group string, login string, "
-        "is_bot boolean, lang string, stars bigint"
-    )
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._checkpoint = f"{root}/checkpoint"
-        self._table = VersionedTable(spark, f"{root}/events", self._SCHEMA)
-
-    def start(
-        self,
-        events: DataFrame,
-        repos: DataFrame,
-        groups: Mapping[str, str] = activity.EVENT_GROUPS,
-        options: StreamOptions = UNTIL_DONE,
-    ) -> StreamingQuery:
-        def append(batch: DataFrame, version: int) -> None:
-            self._table.append(activity.with_repository_details(batch, repos), version, ["seq"])
-
-        needed = events.select("seq", "event_id", "repository", "event_type", "login")
-        grouped = activity.categorize_events(activity.normalize_users(needed), groups)
-        rows = grouped.drop("event_type")
-        return run_batches(rows, append, self._checkpoint, self._table, options)
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop(VERSION)
+from feedlake.streaming.runner import UNTIL_DONE, StreamOptions, run_first_copies
 
 
 class DailyActivity:

@@ -49,6 +49,8 @@ class StreamOptions:
     #: arrived, and at most twice as long. By default it is never forgotten. The time is that of
     #: arrival, so a late record is still accepted. Fixed for the life of a checkpoint.
     remember: timedelta | None = None
+    #: A backlog of files is taken in micro-batches of about this size.
+    batch_bytes: int = 256 * 2**30
 
 
 UNTIL_DONE = StreamOptions()
