@@ -2,13 +2,15 @@
 
 import math
 import os
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +24,10 @@ def sample_data(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def sample_table(scale: str, name: str) -> pa.Table:
+    return pq.read_table(table_path(sample_data(scale), name))
+
+
 def at(seconds: float = 0, **more: float) -> datetime:
     """A time relative to `START`."""
     return START + timedelta(seconds=seconds, **more)
@@ -42,6 +48,29 @@ def logged(rows: list[dict], first_seq: int = 1) -> list[dict]:
     return [{"seq": seq, **defaults, **row} for seq, row in enumerate(rows, first_seq)]
 
 
+def table_of(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """A small DataFrame that needs no Python worker to be read."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def evaluate(spark: SparkSession, expression: Column, kind: str, values: list) -> list:
+    """The results of an expression over a column named `value`, in the order of the values."""
+    numbered = table_of(spark, f"place int, value {kind}", list(enumerate(values)))
+    return [result for _, result in tuples_of(numbered.select("place", expression))]
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("*.parquet"))
+
+
 def sql_result(data_dir: str | Path, sql: str) -> pa.Table:
     """Run `sql` in DuckDB, with the tables in `data_dir` as views."""
     connection = duckdb.connect()
