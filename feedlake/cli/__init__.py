@@ -3,13 +3,13 @@
 import argparse
 from collections.abc import Sequence
 
-from feedlake.cli import deployments, jobs
+from feedlake.cli import ingestion, jobs, tiers
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="feedlake", description=__doc__)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    deployments.add_commands(commands)
-    jobs.add_commands(commands)
+    for group in (ingestion, tiers, jobs):
+        group.add_commands(commands)
     given = parser.parse_args(arguments)
     given.command(given)

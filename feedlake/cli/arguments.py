@@ -32,6 +32,12 @@ def feed(name: str) -> Feed:
     return FEEDS[name]
 
 
+def assignment(text: str) -> tuple[str, str]:
+    """A `NAME=VALUE` pair."""
+    name, value = text.split("=", maxsplit=1)
+    return name, value
+
+
 def add_stream_options(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("streaming")
     group.add_argument("--every", type=duration, help="keep running, with a micro-batch this often")

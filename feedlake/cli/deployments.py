@@ -1,129 +1,42 @@
-"""Running and maintaining a deployment."""
+"""What all commands on a deployment have in common."""
 
 import argparse
 from collections.abc import Callable
-from datetime import UTC, datetime
+from functools import partial
 
 from feedlake.cli import arguments
-from feedlake.feeds import FEEDS, HOT_RETENTION
+from feedlake.feeds import HOT_RETENTION
 from feedlake.plans.inputs import standard_transforms
 from feedlake.runtime.session import build_session
-from feedlake.storage import layout
 from feedlake.streaming.deployment import Deployment
 
+Command = Callable[[Deployment, argparse.Namespace], None]
 
-def add_commands(commands) -> None:
-    def add(command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
-        name, purpose = command.__name__.lstrip("_"), command.__doc__
-        parser = commands.add_parser(name, help=purpose, description=purpose)
-        parser.set_defaults(command=command)
-        _add_table_options(parser)
-        return parser
 
-    ingest, collect, process = add(_ingest), add(_collect), add(_process)
-    expire, read, compact = add(_expire), add(_read), add(_compact)
-    for parser in (ingest, collect):
-        parser.add_argument("--data-dir", required=True, help="the folder of the landed input")
-    for parser in (ingest, collect, process, expire):
-        parser.add_argument("--feeds", type=arguments.feed, nargs="+", default=list(FEEDS.values()))
-    for parser in (ingest, collect, process):
-        _add_topic_options(parser)
-        arguments.add_stream_options(parser)
-    process.set_defaults(start="latest")
-    for parser in (read, compact):
-        parser.add_argument("--feed", type=arguments.feed, required=True)
-        parser.add_argument("--since", type=arguments.moment, required=True)
-        parser.add_argument("--before", type=arguments.moment, required=True)
-    arguments.add_output_options(read)
-    compact.add_argument("--target", required=True, help="a new folder for the rewritten rows")
-    compact.add_argument("--zorder", type=int, metavar="FILES", help="Z-order into so many files")
-
-
-def _add_table_options(parser: argparse.ArgumentParser) -> None:
+def add_command(commands, command: Command) -> argparse.ArgumentParser:
+    """Register a function under its name, with the options that say where the tables are."""
+    purpose = command.__doc__
+    parser = commands.add_parser(command.__name__, help=purpose, description=purpose)
+    parser.set_defaults(command=partial(_run, command))
     group = parser.add_argument_group("tables")
     group.add_argument("--root", required=True, help="shared folder of tables and checkpoints")
+    group.add_argument("--hot-root", help="another folder for the hot tables")
     group.add_argument("--database", help="catalog database of the hot tables")
     group.add_argument("--retention", type=arguments.duration, default=HOT_RETENTION)
     group.add_argument("--as-of", type=arguments.moment, help="a fixed now, for replays")
     group.add_argument("--enrich-from", metavar="FOLDER", help="enrich with these lookup tables")
+    return parser
 
 
-def _add_topic_options(parser: argparse.ArgumentParser) -> None:
-    def renaming(text: str) -> tuple[str, str]:
-        feed_name, topic = text.split("=")
-        return arguments.feed(feed_name).name, topic
-
-    group = parser.add_argument_group("topics")
-    group.add_argument("--kafka-servers", help="by default, topics are folders under the root")
-    group.add_argument("--topic", type=renaming, action="append", default=[], metavar="FEED=NAME")
-    group.add_argument(
-        "--start",
-        choices=["earliest", "latest"],
-        default="earliest",
-        help="where a new processor starts (default: %(default)s)",
-    )
-
-
-def _deployment(given: argparse.Namespace, **more: object) -> Deployment:
-    spark = build_session("feedlake")
-    return Deployment(
+def _run(command: Command, given: argparse.Namespace) -> None:
+    spark = build_session(f"feedlake {command.__name__}")
+    deployment = Deployment(
         spark,
         given.root,
+        hot_root=given.hot_root,
         database=given.database,
         retention=given.retention,
         as_of=given.as_of,
         transforms=standard_transforms(spark, given.enrich_from) if given.enrich_from else {},
-        **more,
     )
-
-
-def _streaming_deployment(given: argparse.Namespace) -> Deployment:
-    return _deployment(
-        given,
-        kafka_servers=given.kafka_servers,
-        topic_names=dict(given.topic),
-        start=given.start,
-        options=arguments.stream_options(given),
-    )
-
-
-def _ingest(given: argparse.Namespace) -> None:
-    """take landed input through the topics into both tiers"""
-    _streaming_deployment(given).ingest(given.data_dir, given.feeds)
-
-
-def _collect(given: argparse.Namespace) -> None:
-    """publish landed input to the topics"""
-    _streaming_deployment(given).collect(given.data_dir, given.feeds)
-
-
-def _process(given: argparse.Namespace) -> None:
-    """store the messages of the topics in both tiers"""
-    _streaming_deployment(given).process(given.feeds)
-
-
-def _expire(given: argparse.Namespace) -> None:
-    """drop expired days from the hot tables and list the folders that are no longer needed"""
-    deployment = _deployment(given)
-    for feed in given.feeds:
-        hot = deployment.tiers(feed).hot
-        hot.drop_expired(given.as_of or datetime.now(UTC))
-        for folder in hot.dropped_folders():
-            print(folder)
-
-
-def _read(given: argparse.Namespace) -> None:
-    """read a time range of a feed from the tiers that hold it"""
-    tiers = _deployment(given).tiers(given.feed)
-    rows = tiers.read(given.since, given.before, given.as_of or datetime.now(UTC))
-    arguments.deliver(rows, given)
-
-
-def _compact(given: argparse.Namespace) -> None:
-    """rewrite a time range of a cold table into few sorted files"""
-    cold = _deployment(given).tiers(given.feed).cold
-    rows = cold.between(given.since, given.before)
-    if given.zorder:
-        layout.zorder(rows, given.target, given.feed.zorder_by, given.zorder)
-    else:
-        layout.compact(rows, given.target, cold.partitions, given.feed.cluster_by)
+    command(deployment, given)

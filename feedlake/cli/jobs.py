@@ -26,8 +26,8 @@ _READERS = {
 
 
 def add_commands(commands) -> None:
-    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list)
-    runner = commands.add_parser("run", help="run a ready-made job")
+    commands.add_parser("jobs", help="List the ready-made jobs.").set_defaults(command=_list)
+    runner = commands.add_parser("run", help="Run a ready-made job.")
     by_name = runner.add_subparsers(metavar="JOB", required=True)
     for name, job in catalog.all_jobs().items():
         _add_job(by_name.add_parser(name, description=inspect.getdoc(job)), job)

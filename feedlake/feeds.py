@@ -26,6 +26,8 @@ class Feed:
     #: SQL expressions that compaction sorts each cold partition on.
     cluster_by: tuple[str, ...]
     zorder_by: tuple[str, str]
+    #: Columns that full-text search looks in.
+    text_fields: tuple[str, ...] = ()
     #: Columns that only the hot tier keeps, as DDL.
     hot_details: str = ""
 
@@ -49,6 +51,7 @@ ARXIV = Feed(
     cold_partitions=DATE_PARTS,
     cluster_by=("category", "get(authors, 0)"),
     zorder_by=("category", "timestamp"),
+    text_fields=("title", "abstract"),
 )
 
 GITHUB = Feed(
@@ -75,6 +78,7 @@ NEWS = Feed(
     cold_partitions=(*DATE_PARTS, "source"),
     cluster_by=("category", "author"),
     zorder_by=("source", "timestamp"),
+    text_fields=("title", "content"),
 )
 
 DNS = Feed(

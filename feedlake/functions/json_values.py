@@ -15,6 +15,18 @@ from feedlake.functions.columns import once
 
 _END = "end of text"
 
+# JSON's name for each Spark type that a parsed value can have, by the type's first four letters.
+_JSON_TYPES = {
+    "OBJE": "object",
+    "ARRA": "array",
+    "STRI": "string",
+    "BOOL": "boolean",
+    "VOID": "null",
+    "BIGI": "number",
+    "DECI": "number",
+    "DOUB": "number",
+}
+
 
 def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
     """Add column `name` with `text` parsed, or null unless it is one well-formed JSON value.
@@ -55,12 +67,8 @@ def is_object(value: Column | str) -> Column:
 
 def json_type(value: Column) -> Column:
     """One of `object`, `array`, `string`, `boolean`, `null` and `number`."""
-    opening = F.substring(F.to_json(value), 1, 1)
-    names = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean"}
-    by_opening = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))
-    return F.when(F.is_variant_null(value), "null").otherwise(
-        F.coalesce(F.try_element_at(by_opening, opening), F.lit("number"))
-    )
+    names = F.create_map(*(F.lit(part) for pair in _JSON_TYPES.items() for part in pair))
+    return F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 4))
 
 
 def as_text(value: Column) -> Column:

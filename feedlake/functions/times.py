@@ -62,6 +62,12 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def from_until(time_column: str, start: datetime, end: datetime | None) -> Column:
+    """Whether a time lies from `start` until before `end`, if there is an end."""
+    time = F.col(time_column)
+    return time >= start if end is None else (time >= start) & (time < end)
+
+
 def shifted(ts: Column | str, by: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + micros(by))
 

@@ -34,7 +34,7 @@ def address_blocks(ranges: DataFrame) -> DataFrame:
     sized = (
         spread(ranges, "range_id")
         .selectExpr(
-            "struct(ip_to - ip_from AS width, range_id, country) AS match",
+            "struct(CAST(ip_to AS decimal(19)) - ip_from AS width, range_id, country) AS match",
             "greatest(ip_from, 0) AS start",
             f"least(ip_to, {_LAST_ADDRESS}) + 1 AS stop",
             f"explode(array{_BLOCK_BITS}) AS bits",

@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.times import DAY, micros, micros_between, utc_day
+from feedlake.functions.times import DAY, from_until, micros, micros_between, utc_day
 
 FOLLOWED_CATEGORIES = ("technology", "science", "business", "health", "general")
 POLL_INTERVAL = timedelta(minutes=15)
@@ -15,7 +15,7 @@ POLL_INTERVAL = timedelta(minutes=15)
 def submitted_lately(today: date, lookback_days: int = 1) -> Column:
     """Whether `ts` falls on the UTC day `today` or on one of the `lookback_days` before it."""
     midnight = datetime.combine(today, time(), UTC)
-    return (F.col("ts") >= midnight - lookback_days * DAY) & (F.col("ts") < midnight + DAY)
+    return from_until("ts", midnight - lookback_days * DAY, midnight + DAY)
 
 
 def fresh_headlines(

@@ -16,7 +16,7 @@ _HISTOGRAM_BITS = 20
 
 def by_score(score: str = "score") -> Column:
     """Best first. Six decimals count, so that the order of a floating-point sum breaks no tie."""
-    return F.round(score, 6).desc()
+    return F.floor(F.col(score) * 1e6 + 0.5).desc()
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int, offset: int = 0) -> DataFrame:

@@ -1,7 +1,7 @@
 """Finding records: ranked full-text search, exact lookups and facet counts."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,13 +96,20 @@ def search_many(
     return best.select("question", "rank", key, "score")
 
 
-def lookup(
-    rows: DataFrame, field: str, value: str, start: datetime, end: datetime, time_column: str = "ts"
+def search_text(
+    documents: DataFrame, key: str, fields: Sequence[str], text: str, lexicon: DataFrame, k: int
 ) -> DataFrame:
-    """Rows from `start` until before `end` whose `field`, or an element of it, equals `value`."""
+    """As `search`, for documents without an index and a text that is analysed as they are."""
+    one_row = documents.sparkSession.range(1, numPartitions=1)
+    question = one_row.select(F.col("id").alias("question"), F.lit(text).alias("text"))
+    index = term_occurrences(documents.select(key, *fields), fields, lexicon)
+    return search_many(index, key, question, lexicon, k).drop("question")
+
+
+def lookup(rows: DataFrame, field: str, value: str) -> DataFrame:
+    """The rows whose `field`, or an element of it, equals `value`."""
     is_list = isinstance(rows.schema[field].dataType, ArrayType)
-    matches = F.array_contains(field, value) if is_list else F.col(field) == value
-    return rows.where(matches & (F.col(time_column) >= start) & (F.col(time_column) < end))
+    return rows.where(F.array_contains(field, value) if is_list else F.col(field) == value)
 
 
 def facet_counts(

@@ -50,7 +50,7 @@ def term_positions(
     """A positional index: per document, field and term, the count `n` and the `positions`."""
     return (
         english_terms(stack_fields(documents.select(key, *fields), fields), "text", lexicon)
-        .groupBy(*hash_first(key, "field", "term"))
+        .groupBy(*hash_first(key), "field", "term")
         .agg(F.sort_array(F.collect_list("position")).alias("positions"))
         .select(key, "field", "term", F.array_size("positions").alias("n"), "positions")
     )

@@ -6,7 +6,7 @@ All functions take `named_queries`.
 import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.columns import distinct_sketch, hash_first
@@ -113,15 +113,14 @@ def visits(queries: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     )
 
 
-def session_slots(
-    visited: DataFrame, gap: timedelta = SESSION_GAP, having: Column | None = None
-) -> DataFrame:
+def session_slots(visited: DataFrame, gap: timedelta = SESSION_GAP, **flags: str) -> DataFrame:
     """Each slot of `visits` with its session's `started_at`, `ended_at` and `n_visits`.
 
     A session is a run of a client's queries in one zone, each at most `gap` after the one before.
-    With `having`, only sessions that have such a visit are returned. The windows see one row per
-    slot, however many queries a client sends.
+    `flags` name further counts of its visits, and the boolean columns to count. The windows see
+    one row per slot, however many queries a client sends.
     """
+    counts = {"n_visits": F.count("*")} | {name: F.count_if(flag) for name, flag in flags.items()}
     key_hash, *key = hash_first(*SESSION_KEY)
     in_order = Window.partitionBy("key_hash", *key).orderBy("slot")
     in_session = Window.partitionBy("key_hash", *key, "started_at")
@@ -131,8 +130,7 @@ def session_slots(
         .agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
-            F.count("*").alias("n_visits"),
-            F.bool_or(F.lit(True) if having is None else having).alias("is_wanted"),
+            *(count.alias(name) for name, count in counts.items()),
         )
         .withColumn("key_hash", key_hash)
         .withColumn("opening", F.when(pause <= micros(gap), None).otherwise(F.col("first_ts")))
@@ -142,11 +140,8 @@ def session_slots(
             "slot",
             "started_at",
             F.max("last_ts").over(in_session).alias("ended_at"),
-            F.sum("n_visits").over(in_session).alias("n_visits"),
-            F.bool_or("is_wanted").over(in_session).alias("is_wanted"),
+            *(F.sum(name).over(in_session).alias(name) for name in counts),
         )
-        .where("is_wanted")
-        .drop("is_wanted")
     )
 
 

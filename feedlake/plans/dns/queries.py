@@ -28,17 +28,28 @@ def _lookup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def dns_pair(
     spark: SparkSession, data_dir: str, *, timeout: timedelta = lookups.TIMEOUT
 ) -> DataFrame:
-    """Each query with every response that answers it in time, and the latency between them."""
+    """Each query with every response that answers it in time, and the latency between them.
+
+    The two must agree in client, message id, record type and domain. A repeated query or a doubled
+    response therefore gives several pairs.
+    """
     return lookups.all_pairs(_lookup_messages(spark, data_dir), timeout)
 
 
 def dns_resolution_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per zone and day: how many lookups timed out or failed, and how long the others took."""
+    """Per zone and day: how many lookups timed out or failed, and how long the others took.
+
+    A zone is a domain's last two labels. Each query is judged by its first response, and has failed
+    if that carries an error code.
+    """
     return lookups.resolution_report(lookups.with_first_response(_lookup_messages(spark, data_dir)))
 
 
 def dns_latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail latency of lookups per record type and day."""
+    """The estimated median and tail latency of lookups per record type and day.
+
+    Each estimate is a latency that occurred, within 0.05 percent of the wanted rank.
+    """
     return lookups.latency_quantiles(lookups.with_first_response(_lookup_messages(spark, data_dir)))
 
 
@@ -57,7 +68,10 @@ def dns_pair_stream(
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """Pair streaming queries with their first response, in whichever order the two arrive."""
+    """Pair streaming queries with their first response, in whichever order the two arrive.
+
+    Returns each answered query with its response, the latency and the response code.
+    """
     return _track_lookups(spark, data_dir, options, root).pairs()
 
 
@@ -68,7 +82,11 @@ def dns_unanswered(
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """The streaming queries that got no response in time, including those waiting at the end."""
+    """The streaming queries that got no response in time, including those waiting at the end.
+
+    Time is that of the messages, not of their arrival: a response that was timely but arrives late
+    withdraws the timeout.
+    """
     tracker = _track_lookups(spark, data_dir, options, root)
     tracker.close()
     return tracker.timeouts()
@@ -82,14 +100,22 @@ def dns_flood_sessions_stream(
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """Bursts in which a client asks for many names under one zone, as DNS tunnels do."""
+    """Bursts in which a client asks for many names under one zone, as DNS tunnels do.
+
+    A burst ends after a minute without a query, and is reported if it has at least `min_domains`
+    different names.
+    """
     detector = FloodDetector(spark, root or new_folder(spark, "floods"), min_domains=min_domains)
     detector.start(stream_log(spark, data_dir, DNS, options), options).awaitTermination()
     return detector.read()
 
 
 def dns_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a domain was queried far more often than during the day before."""
+    """The hours in which a domain was queried far more often than during the day before.
+
+    An hour is flagged if it has at least five queries and lies more than three standard deviations
+    above the mean of the 24 before it.
+    """
     messages = read_records(spark, data_dir, DNS, "is_response", "domain", "ts")
     return traffic.surges(traffic.named_queries(messages))
 
@@ -97,7 +123,10 @@ def dns_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def dns_heavy_domains_approx(
     spark: SparkSession, data_dir: str, *, share: float = 0.002, error: float = 0.0005
 ) -> DataFrame:
-    """The domains with at least `share` of all queries, counted to within `error` of the total."""
+    """The domains with at least `share` of all queries, counted to within `error` of the total.
+
+    A sketch of fixed size does the counting, so the many names that occur once are never shuffled.
+    """
     queries = traffic.named_queries(read_log(spark, data_dir, DNS))
     return traffic.heavy_domains(queries, share, error)
 
@@ -105,7 +134,11 @@ def dns_heavy_domains_approx(
 def dns_distinct_clients_approx(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each zone's clients per day, and estimate days and weeks from those."""
+    """Store a sketch of each zone's clients per day, and estimate days and weeks from those.
+
+    Distinct counts cannot be added over days, but sketches can be merged, so the weekly figure
+    needs no second look at the messages.
+    """
     sketches = traffic.client_sketches(traffic.named_queries(read_log(spark, data_dir, DNS)))
     path = root or new_folder(spark, "client-sketches")
     table = ParquetTable(spark, path, sketches.schema, {EVENT_DAY: F.col("day")})
@@ -114,14 +147,20 @@ def dns_distinct_clients_approx(
 
 
 def domain_reputation_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message with the category and score of its domain's longest rated suffix."""
+    """Each message with the category and score of its domain's longest rated suffix.
+
+    Scores run from 0 (harmful) to 100 (trusted). Where lists disagree, the lower one wins.
+    """
     messages = read_log(spark, data_dir, DNS)
     domains = messages.select("seq", canonical_domain("domain").alias("domain"))
     return reputation.rate_domains(domains, read_table(spark, data_dir, "domain_ratings"))
 
 
 def dns_client_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the clients that looked up harmful domains, each with the worst of them."""
+    """Per day, the clients that looked up harmful domains, each with the worst of them.
+
+    A domain that scores below 30 is harmful. Such lookups often come from an infected machine.
+    """
     messages = read_records(spark, data_dir, DNS, "client", "is_response", "domain", "ts")
     ratings = read_table(spark, data_dir, "domain_ratings")
     return reputation.client_risk(messages.where("NOT is_response"), ratings)
@@ -135,13 +174,19 @@ def domain_category_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_reputation_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The domains that shared addresses tie to a harmful one, with the nearest such origin."""
+    """The domains that shared addresses tie to a harmful one, with the nearest such origin.
+
+    Harmful sites tend to share servers, so few hops from a known one are a reason to look closer.
+    """
     ratings = read_table(spark, data_dir, "domain_ratings")
     return reputation.spread_reputation(read_log(spark, data_dir, DNS), ratings)
 
 
 def ip_geolocation_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each IPv4 answer with the country of the narrowest address range that holds it."""
+    """Each IPv4 answer with the country of the narrowest address range that holds it.
+
+    Answers with an invalid or unlisted address stay, without a country.
+    """
     found = answers.answers_of_type(read_log(spark, data_dir, DNS).select("seq", "answers"), "A")
     addresses = found.selectExpr("seq", "position", "data AS address")
     blocks = answers.address_blocks(read_table(spark, data_dir, "ip_ranges"))
@@ -155,7 +200,10 @@ def dns_enrich_stream(
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """Append streaming messages to a table with their domain's rating and answer's country."""
+    """Append streaming messages to a table with their domain's rating and answer's country.
+
+    Every row is stored once, copies included. The country is that of the first IPv4 answer.
+    """
     ratings = read_table(spark, data_dir, "domain_ratings")
     transforms = enrichment.for_dns(ratings, read_table(spark, data_dir, "ip_ranges"))
     messages = stream_log(spark, data_dir, DNS, options)
@@ -166,7 +214,11 @@ def dns_enrich_stream(
 
 
 def dns_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each CNAME alias finally leads and in how many steps, or that it loops."""
+    """Where each CNAME alias finally leads and in how many steps, or that it loops.
+
+    One response shows only part of a chain, so the newest link of each name is taken from all of
+    them.
+    """
     return answers.alias_chains(read_log(spark, data_dir, DNS))
 
 
@@ -194,7 +246,11 @@ def dns_client_outlier_model(
     as_of: datetime = AS_OF,
     root: str | None = None,
 ) -> DataFrame:
-    """Learn each client's usual day from history, and rank the `k` that lately departed most."""
+    """Learn each client's usual day from history, and rank the `k` that lately departed most.
+
+    A day is described by its queries, distinct names, uncommon record types and failures. Each
+    client is listed with its most unusual day of the `recent` ones and the signal that stands out.
+    """
     columns = ("client", "is_response", "flags", "domain", "record_type", "ts")
     days = materialize(client_days(read_records(spark, data_dir, DNS, *columns)))
     is_recent = F.col("day") >= date_of(as_of - recent)

@@ -13,6 +13,7 @@ from feedlake.operators.profiling import path_profile
 from feedlake.operators.ranking import top_rows
 from feedlake.operators.research import citing_commits
 from feedlake.plans.inputs import read_log, read_records, stream_log
+from feedlake.runtime.sizes import spread
 from feedlake.runtime.workspace import new_folder
 from feedlake.sources.tables import read_table
 from feedlake.streaming.enriched import EnrichedTable
@@ -31,23 +32,32 @@ PAYLOAD_FIELDS = {
 
 def _counted_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event once, with `n_commits` in place of its payload."""
-    copies = read_log(spark, data_dir, GITHUB).drop("stored_at", "tier")
+    copies = spread(read_log(spark, data_dir, GITHUB).drop("stored_at", "tier"), "seq")
     return first_copies(activity.with_commit_count(copies), GITHUB.key)
 
 
 def daily_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events, distinct users and commits per day, repository and event type."""
+    """Events, distinct users and commits per day, repository and event type.
+
+    An event that was stored twice counts once, and logins are compared without case or padding.
+    """
     return activity.daily_activity(_counted_events(spark, data_dir))
 
 
 def rolling_commit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commits and committers per programming language, daily and over seven days, without bots."""
+    """Commits and committers per programming language, daily and over seven days, without bots.
+
+    A repository without a known language counts under null. Only days with a commit are listed.
+    """
     repos = read_table(spark, data_dir, "repos")
     return activity.rolling_commits(_counted_events(spark, data_dir), repos)
 
 
 def repo_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events of watched repositories."""
+    """The events of watched repositories.
+
+    The watch list is the `watched` flag of the `repos` table.
+    """
     columns = ("seq", "event_id", "event_type", "repository", "login", "ts")
     events = read_log(spark, data_dir, GITHUB).select(*columns)
     return activity.watched_only(events, read_table(spark, data_dir, "repos"))
@@ -56,13 +66,21 @@ def repo_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_json(
     spark: SparkSession, data_dir: str, *, fields: Mapping[str, PayloadField] = PAYLOAD_FIELDS
 ) -> DataFrame:
-    """Typed values from the open JSON payload of each event."""
-    copies = read_log(spark, data_dir, GITHUB).select("event_id", "seq", "payload")
+    """Typed values from the open JSON payload of each event.
+
+    `fields` names the paths and their kinds. A value that is missing or of another type is null, so
+    no payload fails the job.
+    """
+    copies = spread(read_log(spark, data_dir, GITHUB).select("event_id", "seq", "payload"), "seq")
     return first_copies(activity.with_payload_fields(copies, fields), GITHUB.key).drop("seq")
 
 
 def payload_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The paths and types inside the payloads of each event type, and where types conflict."""
+    """The paths and types inside the payloads of each event type, and where types conflict.
+
+    Run it before mapping payloads to fixed columns: a path with a `conflict` needs the widest type,
+    or text.
+    """
     events = read_records(spark, data_dir, GITHUB, "event_type", "payload", "ts")
     profile = path_profile(events, "payload", "event_type", "ts")
     return profile.withColumnRenamed("n_documents", "n_events")
@@ -71,7 +89,10 @@ def payload_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def commits_citing_paper(
     spark: SparkSession, data_dir: str, *, paper_id: str = "2101.00000", k: int = 1000
 ) -> DataFrame:
-    """The `k` newest commits whose message cites a paper."""
+    """The `k` newest commits whose message cites a paper.
+
+    A citation is `arXiv:ID` or a link to `/abs/ID`, with or without a version.
+    """
     mentions = activity.may_contain(F.col("payload"), paper_id)
     events = first_copies_where(read_log(spark, data_dir, GITHUB), GITHUB.key, mentions)
     commits = citing_commits(events).where(F.col("id") == paper_id)
@@ -87,7 +108,11 @@ def github_enrich_stream(
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """Append streaming events to a table with a group, normalized user and repository details."""
+    """Append streaming events to a table with a group, normalized user and repository details.
+
+    Every row is stored once, copies included. `groups` maps event types to groups; any other type
+    is `other`.
+    """
     transforms = enrichment.for_events(read_table(spark, data_dir, "repos"), "login", groups)
     events = stream_log(spark, data_dir, GITHUB, options)
     enriched = EnrichedTable(events, root or new_folder(spark, "enriched-events"), transforms)
@@ -103,7 +128,11 @@ def daily_repo_activity_stream(
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """Keep events, commits and estimated users per day and repository current from a stream."""
+    """Keep events, commits and estimated users per day and repository current from a stream.
+
+    Each batch upserts only the rows it changes. The counts are exact, and users come from a sketch
+    that is kept with each row.
+    """
     summary = DailyActivity(spark, root or new_folder(spark, "daily-activity"))
     summary.start(stream_log(spark, data_dir, GITHUB, options), options).awaitTermination()
     return summary.read()

@@ -49,21 +49,33 @@ def _collect(
 def arxiv_collect(
     spark: SparkSession, data_dir: str, *, topic: str = ARXIV.topic, root: str | None = None
 ) -> DataFrame:
-    """Publish the papers in landed Atom responses, and return them as the topic holds them."""
+    """Publish the papers in landed Atom responses, and return them as the topic holds them.
+
+    A paper's id loses its address and version, so that all revisions share it. Entries without an
+    id or a valid time go to the quarantine; repeats stay for the processor to drop.
+    """
     return _collect(spark, data_dir, ARXIV, COLLECTORS[ARXIV], topic, root)
 
 
 def github_collect(
     spark: SparkSession, data_dir: str, *, topic: str = GITHUB.topic, root: str | None = None
 ) -> DataFrame:
-    """Publish the events of all polled repositories, and return them as the topic holds them."""
+    """Publish the events of all polled repositories, and return them as the topic holds them.
+
+    Each event is flattened to its id, type, repository, user and time, and keeps its payload as
+    JSON. An event that lacks a key or a valid time goes to the quarantine.
+    """
     return _collect(spark, data_dir, GITHUB, COLLECTORS[GITHUB], topic, root)
 
 
 def news_collect(
     spark: SparkSession, data_dir: str, *, topic: str = NEWS.topic, root: str | None = None
 ) -> DataFrame:
-    """Publish the articles of all polled categories, and return them as the topic holds them."""
+    """Publish the articles of all polled categories, and return them as the topic holds them.
+
+    The provider gives no id, so one is hashed from the address and the publication time. The
+    category is the one that was asked for, and a missing author becomes `Unknown`.
+    """
     return _collect(spark, data_dir, NEWS, COLLECTORS[NEWS], topic, root)
 
 
@@ -75,7 +87,11 @@ def news_source_adapter(
     topic: str = NEWS.topic,
     root: str | None = None,
 ) -> DataFrame:
-    """Publish another provider's stories to the news topic as standard articles."""
+    """Publish another provider's stories to the news topic as standard articles.
+
+    `provider` says where its responses keep each field. Stories without an address or a valid time
+    go to the quarantine.
+    """
     return _collect(spark, data_dir, NEWS, _adapter(provider), topic, root)
 
 
@@ -86,20 +102,27 @@ def _adapter(provider: news.NewsProvider) -> Collector:
 def news_feed_union(
     spark: SparkSession, data_dir: str, *, others: Sequence[news.NewsProvider] = (news.WIRE,)
 ) -> DataFrame:
-    """The articles of all news providers as one feed, each once, with the providers that had it."""
+    """The articles of all news providers as one feed, each once, with the providers that had it.
+
+    It shows how much a further provider adds and how much it only repeats.
+    """
     responses = read_table(spark, data_dir, "api_responses")
     collectors = {news.HEADLINES.name: COLLECTORS[NEWS]} | {p.name: _adapter(p) for p in others}
-    return news.merge_providers({name: c.judge(responses) for name, c in collectors.items()})
+    return news.merge_providers({name: c.parse(responses) for name, c in collectors.items()})
 
 
 def poll_yield(
     spark: SparkSession, data_dir: str, *, feeds: Sequence[Feed] = (ARXIV, GITHUB, NEWS)
 ) -> DataFrame:
-    """Failures, rejects and new records of each day's polls, to set the polling intervals by."""
+    """Failures, rejects and new records of each day's polls, to set the polling intervals by.
+
+    Few new records mean that polls could be rarer; polls without overlap mean that they may be
+    missing some.
+    """
     responses = read_table(spark, data_dir, "api_responses")
 
     def entries(feed: Feed) -> DataFrame:
-        return COLLECTORS[feed].judge(responses).select(
+        return COLLECTORS[feed].parse(responses).select(
             F.lit(feed.name).alias("feed"),
             F.col("origin")[0].alias("response_id"),
             F.col("record")[feed.key[0]].alias("record_id"),
@@ -113,14 +136,18 @@ def poll_yield(
 def dns_collect(
     spark: SparkSession, data_dir: str, *, topic: str = DNS.topic, root: str | None = None
 ) -> DataFrame:
-    """Publish the valid captured DNS messages, and return their headers and section sizes."""
+    """Publish the valid captured DNS messages, and return their headers and section sizes.
+
+    The published records also list the questions and answers. A capture that landed twice is
+    published once, and a malformed one goes to the quarantine.
+    """
     sizes = {"n_questions": F.array_size("questions"), "n_answers": F.array_size("answers")}
     records = _collect(spark, data_dir, DNS, COLLECTORS[DNS], topic, root)
     return records.withColumns(sizes).drop("questions", "answers")
 
 
 def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return COLLECTORS[DNS].judge(read_table(spark, data_dir, "dns_packets"))
+    return COLLECTORS[DNS].parse(read_table(spark, data_dir, "dns_packets"))
 
 
 def _dns_section(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
@@ -130,12 +157,18 @@ def _dns_section(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
 
 
 def dns_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The questions of all valid captures, with readable names, types and classes."""
+    """The questions of all valid captures, with readable names, types and classes.
+
+    Names are as they were sent, with their case and final dot, and odd bytes are escaped.
+    """
     return _dns_section(spark, data_dir, "questions")
 
 
 def dns_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers of all valid captured responses as text, each with its record set's TTL."""
+    """The answers of all valid captured responses as text, each with its record set's TTL.
+
+    Data is written as in a zone file. A record that a response repeats is listed once.
+    """
     return _dns_section(spark, data_dir, "answers")
 
 
@@ -152,13 +185,16 @@ def reject_invalid(
     feeds: Sequence[Feed] = (GITHUB, NEWS),
     root: str | None = None,
 ) -> DataFrame:
-    """Quarantine the bodies and entries that collection cannot use, and list them for repair."""
+    """Quarantine the bodies and entries that collection cannot use, and list them for repair.
+
+    Each has its response, its position there (-1 for a whole body), its first fault and its text.
+    """
     deployment = _deployment(spark, root)
     responses = read_table(spark, data_dir, "api_responses")
 
     def set_aside(feed: Feed) -> DataFrame:
         quarantine = deployment.quarantine(feed, "collector")
-        quarantine.set_aside(COLLECTORS[feed].judge(responses), version=1)
+        quarantine.set_aside(COLLECTORS[feed].parse(responses), version=1)
         return quarantine.read().withColumn("feed", F.lit(feed.name))
 
     return union_all(for_each(spark, set_aside, feeds)).selectExpr(
@@ -167,8 +203,12 @@ def reject_invalid(
 
 
 def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages on the feeds' topics that their processors cannot store, with the reason."""
-    log = read_table(spark, data_dir, "topic_messages").withColumn("arrival", F.array("seq"))
+    """The messages on the feeds' topics that their processors cannot store, with the reason.
+
+    Nothing is written, so a new producer's messages can be checked before a processor reads them.
+    """
+    messages = spread(read_table(spark, data_dir, "topic_messages"), "seq")
+    log = messages.withColumn("arrival", F.array("seq"))
 
     def rejects(feed: Feed) -> DataFrame:
         judged = decode(log.where(F.col("topic") == feed.topic), feed).where("reason IS NOT NULL")
@@ -201,7 +241,11 @@ def arxiv_process_stream(
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """Store each paper of the topic once in both tiers. Returns the cold rows with `in_hot`."""
+    """Store each paper of the topic once in both tiers. Returns the cold rows with `in_hot`.
+
+    The first valid message of an id wins, however old the paper. A single author given as text
+    becomes a list.
+    """
     deployment = _deployment(spark, root, start=start, as_of=as_of, options=options)
     return _process(deployment, data_dir, ARXIV, topic)
 
@@ -216,7 +260,10 @@ def github_process_stream(
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """Store each event of the topic once in both tiers. Returns the cold rows with `in_hot`."""
+    """Store each event of the topic once in both tiers. Returns the cold rows with `in_hot`.
+
+    The first valid message of an id wins. The cold table is partitioned by date and event type.
+    """
     deployment = _deployment(spark, root, start=start, as_of=as_of, options=options)
     return _process(deployment, data_dir, GITHUB, topic)
 
@@ -231,7 +278,10 @@ def news_process_stream(
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """Store each article once per category in both tiers. Returns the cold rows with `in_hot`."""
+    """Store each article once per category in both tiers. Returns the cold rows with `in_hot`.
+
+    The first valid message wins. The cold table is partitioned by date and source.
+    """
     deployment = _deployment(spark, root, start=start, as_of=as_of, options=options)
     return _process(deployment, data_dir, NEWS, topic)
 
@@ -246,7 +296,11 @@ def dns_process_stream(
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """Store each DNS message once: flat in the cold tier, with its lists in the hot one."""
+    """Store each DNS message once: flat in the cold tier, with its lists in the hot one.
+
+    The flat row has the first question's domain and type and the answers' data. Returns the cold
+    rows with `in_hot` and the number of answers that the hot tier shows.
+    """
     deployment = _deployment(spark, root, start=start, as_of=as_of, options=options)
     return _process(deployment, data_dir, DNS, topic, "array_size(answers) AS n_hot_answers")
 
@@ -259,7 +313,11 @@ def all_feeds_end_to_end(
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """Take all feeds from landed input to both tiers, and count each day's records in each."""
+    """Take all feeds from landed input to both tiers, and count each day's records in each.
+
+    This is `Deployment.ingest` with a report. Run again with the same `root`, it takes only what
+    has landed since.
+    """
     deployment = _deployment(spark, root, as_of=as_of, options=options)
     deployment.ingest(data_dir)
 
@@ -285,7 +343,11 @@ def topic_consumption(
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """Read all topics on from a consumer's progress, and total what it has read per partition."""
+    """Read all topics on from a consumer's progress, and total what it has read per partition.
+
+    `start` applies to a new consumer only: `earliest` replays the log, and `latest` reads what is
+    appended from `started_at` on, which is by default the moment of that first run.
+    """
     root = root or new_folder(spark, "consumer")
     topics = TopicLog(spark, table_path(data_dir, "topic_messages"), None, options.batch_bytes)
     consumer = Consumer(f"{root}/checkpoint", start, started_at)
@@ -295,7 +357,11 @@ def topic_consumption(
 
 
 def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types on each topic, to notice new, missing and retyped fields."""
+    """The fields and JSON types on each topic, to notice new, missing and retyped fields.
+
+    Each comes with the share of the topic's objects that have it, and when it was first and last
+    seen.
+    """
     messages = spread(read_table(spark, data_dir, "topic_messages"), "seq")
     return field_profile(messages, "message", "topic", "appended_at")
 
@@ -307,7 +373,10 @@ def enrich_hook_metadata(
     as_of: datetime = AS_OF,
     text_columns: Mapping[Feed, str] = {ARXIV: "abstract", NEWS: "content"},
 ) -> DataFrame:
-    """Pass papers and articles through transforms that add feed, ingestion time and word count."""
+    """Pass papers and articles through transforms that add feed, ingestion time and word count.
+
+    It uses the hook that processors offer, `enrichment.enrich`, so every row comes out once.
+    """
 
     def enriched(feed: Feed, text: str) -> DataFrame:
         transforms = [

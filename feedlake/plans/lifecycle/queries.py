@@ -31,7 +31,7 @@ from feedlake.runtime.workspace import new_folder
 from feedlake.sources.tables import read_table, table_path
 from feedlake.storage import layout
 from feedlake.storage.tables import VERSION, KeyedTable, ParquetTable, VersionedTable
-from feedlake.storage.tiers import ColdTable, Tiers
+from feedlake.storage.tiers import ColdTable, Tiers, cold_partitions
 from feedlake.storage.warehouse import WarehouseTable, embedded_database
 
 
@@ -70,7 +70,9 @@ def jdbc_append(
 ) -> DataFrame:
     """Insert all events into a new warehouse table, and return that table.
 
-    Without a `url`, a local session uses a database inside its own process.
+    Rows go in batches of 1,000 over several connections. A failed insert is retried three times,
+    with only the rows that are still missing. Without a `url`, a local session uses a database
+    inside its own process.
     """
     events = (
         read_log(spark, data_dir, GITHUB)
@@ -85,7 +87,11 @@ def jdbc_append(
 
 
 def dedupe_records(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Write each feed's first copies to a table, and report how many copies each record had."""
+    """Write each feed's first copies to a table, and report how many copies each record had.
+
+    Overlapping polls and retried writes store a record more than once. The copy that arrived first
+    is kept whole, even if later ones differ. An article in two categories is two records.
+    """
     root = root or new_folder(spark, "deduplicated")
 
     def dedupe(feed: Feed) -> DataFrame:
@@ -105,7 +111,11 @@ def cold_incremental_merge(
     boundaries: Sequence[datetime] = (utc(2024, 1, 21), utc(2024, 1, 26)),
     root: str | None = None,
 ) -> DataFrame:
-    """Merge loads of articles into the cold table one by one, inserting only what it lacks."""
+    """Merge loads of articles into the cold table one by one, inserting only what it lacks.
+
+    The write log is cut into loads at the `boundaries`. A late article goes under its own date and
+    no stored file changes. Returns the stored records with the load that brought each.
+    """
     log = read_log(spark, data_dir, NEWS)
     cold = ColdTable(spark, root or new_folder(spark, NEWS.cold_table), NEWS, log.schema, "ts")
     for number, load in loads(log, boundaries):
@@ -149,7 +159,11 @@ def apply_retention(
     retention: timedelta = HOT_RETENTION,
     root: str | None = None,
 ) -> DataFrame:
-    """Expire the four hot tables. Reports each day's rows before and after, and if it is gone."""
+    """Expire the four hot tables. Reports each day's rows before and after, and if it is gone.
+
+    A day is dropped once none of its rows is visible. On the day of the cutoff the expired rows
+    stay in their files and reads hide them, so nothing is rewritten.
+    """
     root = root or new_folder(spark, "retention")
 
     def expire(feed: Feed) -> DataFrame:
@@ -178,7 +192,11 @@ def apply_retention(
 def topic_retention(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, root: str | None = None
 ) -> DataFrame:
-    """Write the messages that their topic still retains, and report each partition's new start."""
+    """Write the messages that their topic still retains, and report each partition's new start.
+
+    The feeds' topics keep seven days and any other keeps three. Offsets do not change, so consumers
+    can go on from where they were.
+    """
     messages = read_table(spark, data_dir, "topic_messages")
     by_topic = {feed.topic: FEED_TOPIC_RETENTION for feed in FEEDS.values()}
     retained = audits.is_retained(as_of, by_topic, OTHER_TOPIC_RETENTION)
@@ -196,7 +214,10 @@ def metric_retention(
     max_bytes: int = METRIC_RETENTION_BYTES,
     root: str | None = None,
 ) -> DataFrame:
-    """Write the metric samples that the limits on age and size keep, and count them per block."""
+    """Write the metric samples that the limits on age and size keep, and count them per block.
+
+    If the samples of the retention period are too many, the oldest two-hour blocks go as well.
+    """
     samples = read_table(spark, data_dir, "metric_samples")
     retained = F.col("ts") >= audits.sample_cutoff(samples, as_of - retention, max_bytes)
     kept = ParquetTable(spark, root or new_folder(spark, "retained-samples"), samples.schema)
@@ -236,16 +257,22 @@ def compact_and_cluster(
     spark: SparkSession,
     data_dir: str,
     *,
+    feed: Feed = DNS,
+    cluster_by: Sequence[str] = DNS.cluster_by,
     rows_per_file: int = layout.ROWS_PER_FILE,
     root: str | None = None,
 ) -> DataFrame:
-    """Rewrite the DNS messages into few sorted files per day, and say where each row went."""
-    log, target = read_log(spark, data_dir, DNS), root or new_folder(spark, "compacted")
-    table = layout.compact(log, target, date_parts("ts"), DNS.cluster_by, rows_per_file)
+    """Rewrite a feed into few sorted files per cold partition, and say where each row went.
+
+    Frequent appends leave many small files in no order. Afterwards the files of a partition cover
+    separate ranges of `cluster_by`, so a filter on those columns opens few of them.
+    """
+    log, target = read_log(spark, data_dir, feed), root or new_folder(spark, "compacted")
+    table = layout.compact(log, target, cold_partitions(feed, "ts"), cluster_by, rows_per_file)
     return table.read().select(
         "seq",
         utc_day("ts").alias("day"),
-        *DNS.cluster_by,
+        *map(F.expr, cluster_by),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.row_index").alias("position"),
     )
@@ -259,7 +286,11 @@ def zorder_rewrite(
     n_files: int = 64,
     root: str | None = None,
 ) -> DataFrame:
-    """Rewrite the events so that a filter on either column skips files; say where rows went."""
+    """Rewrite the events so that a filter on either column skips files; say where rows went.
+
+    Sorting helps one column only. Z-order interleaves the two, which gives each file a small range
+    of both.
+    """
     log, target = read_log(spark, data_dir, GITHUB), root or new_folder(spark, "zordered")
     table = layout.zorder(log, target, columns, n_files)
     return table.read().select("seq", *columns, F.col("_metadata.file_name").alias("file"))
@@ -282,7 +313,11 @@ def changes_between(
     boundaries: Sequence[datetime] = (utc(2024, 1, 8), utc(2024, 1, 15), utc(2024, 1, 22)),
     root: str | None = None,
 ) -> DataFrame:
-    """Append the events to a table in versions, and return what was added between two of them."""
+    """Append the events to a table in versions, and return what was added between two of them.
+
+    A reader that has seen version `after` catches up to `through` without opening other files.
+    Versions are cut from the write log at the `boundaries`.
+    """
     table = _versioned(read_log(spark, data_dir, GITHUB), boundaries, root)
     changes = table.changes(after, through)
     return changes.select("seq", _version(), "change_type", "event_id", "repository", "ts")
@@ -296,7 +331,11 @@ def table_as_of(
     boundaries: Sequence[datetime] = (utc(2024, 1, 11), utc(2024, 1, 21)),
     root: str | None = None,
 ) -> DataFrame:
-    """Append the articles to a table in versions, and return it as it stood after `version`."""
+    """Append the articles to a table in versions, and return it as it stood after `version`.
+
+    Rows that arrived later are absent even if they are dated earlier, so a report can be
+    reproduced. Versions are cut from the write log at the `boundaries`.
+    """
     table = _versioned(read_log(spark, data_dir, NEWS), boundaries, root)
     return table.as_of(version).select("seq", _version(), *NEWS.key, "title", "ts")
 
@@ -304,7 +343,11 @@ def table_as_of(
 def archive_aged_rows(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, root: str | None = None
 ) -> DataFrame:
-    """Save the events that are about to expire from the hot tier and never reached the cold one."""
+    """Save the events that are about to expire from the hot tier and never reached the cold one.
+
+    The two tiers are built from the write log. Returns the rows added to the cold table: the first
+    hot copy of each such event.
+    """
     log = read_log(spark, data_dir, GITHUB)
     tiers = _restore_tiers(log, GITHUB, root or new_folder(spark, "archive"))
     archived = tiers.archive(as_of, order="seq")
@@ -320,7 +363,11 @@ def tiered_read(
     as_of: datetime = AS_OF,
     root: str | None = None,
 ) -> DataFrame:
-    """The articles from `start` until before `end`, each once, from the tier that serves it."""
+    """The articles from `start` until before `end`, each once, from the tier that serves it.
+
+    The two tiers are built from the write log. The hot one serves its ten days and the cold one the
+    time before, and each opens only the days that it serves.
+    """
     log = read_log(spark, data_dir, NEWS)
     by_day_only = replace(NEWS, cold_partitions=DATE_PARTS)
     tiers = _restore_tiers(log, by_day_only, root or new_folder(spark, "tiers"))
@@ -331,7 +378,11 @@ def tiered_read(
 def tier_reconciliation(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Recent records that one tier lacks, so that the failed write can be repeated."""
+    """Recent records that one tier lacks, so that the failed write can be repeated.
+
+    Only the ten days that both tiers should hold are compared, and any copy of a record counts.
+    Returns the tier that each is `missing_from`, with its first copy's `seq` and `ts`.
+    """
 
     def gaps(feed: Feed) -> DataFrame:
         log = read_log(spark, data_dir, feed)
@@ -349,14 +400,22 @@ def tier_repair(
     as_of: datetime = AS_OF,
     root: str | None = None,
 ) -> DataFrame:
-    """Repeat the failed writes of a feed's recent records from the tier that has them."""
+    """Repeat the failed writes of a feed's recent records from the tier that has them.
+
+    The two tiers are built from the write log. Returns the records that were copied, which are
+    those that `tier_reconciliation` finds.
+    """
     log = read_log(spark, data_dir, feed)
     copies = _restore_tiers(log, feed, root or new_folder(spark, "tiers")).repair(as_of, "seq")
     return copies.select(*_feed_and_key(feed), "written_to", "seq", "ts")
 
 
 def hot_document_count(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """The size and freshness of each hot table."""
+    """The size and freshness of each hot table.
+
+    More documents than records mean that copies have piled up; an old `newest_ts` means that the
+    feed has stalled.
+    """
 
     def counted(feed: Feed) -> DataFrame:
         rows = audits.hot_rows(read_log(spark, data_dir, feed), as_of)
@@ -367,7 +426,10 @@ def hot_document_count(spark: SparkSession, data_dir: str, *, as_of: datetime =
 
 
 def ingest_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily throughput, delay from record to commit, and failed cold writes of each feed."""
+    """Daily throughput, delay from record to commit, and failed cold writes of each feed.
+
+    Days are those of the commits, and the percentiles of the delay are exact.
+    """
 
     def writes(feed: Feed) -> DataFrame:
         name = F.lit(feed.name).alias("feed")

@@ -50,7 +50,11 @@ def metric_select(
     start: datetime = AS_OF - 6 * HOUR,
     end: datetime = AS_OF,
 ) -> DataFrame:
-    """The samples that each named selector picks from `start` through `end`."""
+    """The samples that each named selector picks from `start` through `end`.
+
+    Here and in the other jobs a series is named by its sorted labels, values that are not finite
+    are ignored, and of two samples at one time the larger counts.
+    """
     samples = spread(series.in_range(read_table(spark, data_dir, SAMPLES), start, end), "ts")
     return series.distinct_samples(series.select_series(samples, selectors), ["selector", "labels"])
 
@@ -62,7 +66,10 @@ def instance_relabel(
     jobs: Sequence[str] = (monitoring.QUEUE_JOB,),
     root: str | None = None,
 ) -> DataFrame:
-    """Write the samples with the port dropped from the instances of `jobs`; list the mapping."""
+    """Write the samples with the port dropped from the instances of `jobs`; list the mapping.
+
+    A queue node then has one name, whichever of its ports was scraped.
+    """
     samples = read_table(spark, data_dir, SAMPLES)
     relabelled = ParquetTable(spark, root or new_folder(spark, "relabelled"), samples.schema)
     relabelled.create(series.drop_instance_ports(spread(samples, "ts"), jobs))
@@ -84,7 +91,11 @@ def label_values(spark: SparkSession, data_dir: str, *, jobs: str = "kafka|flink
 
 
 def metric_latest(spark: SparkSession, data_dir: str, *, step: timedelta = MINUTE) -> DataFrame:
-    """Every series at regular ticks, its newest sample carried forward for at most five minutes."""
+    """Every series at regular ticks, its newest sample carried forward for at most five minutes.
+
+    Series are scraped at their own times; on common ticks they can be compared and combined. A
+    longer silence gives no rows.
+    """
     samples = _all_series(read_table(spark, data_dir, SAMPLES), step)
     latest = series.latest_values(samples, _METRIC_SERIES, step)
     return latest.select(*_METRIC_SERIES, "tick", "value", "sample_ts")
@@ -97,13 +108,21 @@ def counter_rate(
     counters: Sequence[str] = monitoring.COUNTERS,
     step: timedelta = MINUTE,
 ) -> DataFrame:
-    """Each counter's growth per second over five minutes, at regular ticks, allowing for resets."""
+    """Each counter's growth per second over five minutes, at regular ticks, allowing for resets.
+
+    A drop means that the counter restarted from zero. Growth is divided by the time between the
+    first and the last sample, so a tick needs two.
+    """
     samples = read_table(spark, data_dir, SAMPLES).where(F.col("metric").isin(*counters))
     return series.counter_rates(_all_series(samples, step), _METRIC_SERIES, step).drop("n_resets")
 
 
 def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The percentage of each site's queue, processor and store targets that are up, per minute."""
+    """The percentage of each site's queue, processor and store targets that are up, per minute.
+
+    A target without a sample in the last five minutes counts neither as up nor as down;
+    `scrape_gaps` lists those.
+    """
     panel = Panel(monitoring.SERVICES_BY_SITE, percentage=True)
     health = panels.evaluate_panels(read_table(spark, data_dir, SAMPLES), {"health": panel})
     return health.select(
@@ -117,7 +136,10 @@ def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def scrape_gaps(
     spark: SparkSession, data_dir: str, *, longer_than: timedelta = 2 * MINUTE
 ) -> DataFrame:
-    """When a target was not scraped at all. Health ignores such a target, so it shows no outage."""
+    """When a target was not scraped at all. Health ignores such a target, so it shows no outage.
+
+    A target that has not come back by the newest sample has no `back_at`.
+    """
     samples = read_table(spark, data_dir, SAMPLES)
     targets = series.select_series(samples, {"targets": Selector("up")})
     gaps = series.silences(targets, samples.agg(F.max("ts")).scalar(), longer_than, ["labels"])
@@ -132,7 +154,11 @@ def topic_message_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many messages each consumer group has still to read from each partition."""
+    """How many messages each consumer group has still to read from each partition.
+
+    It is the newest end offset minus the newest committed one. The two are scraped apart, so the
+    result can be negative; it is null if the end is unknown.
+    """
     samples = read_table(spark, data_dir, SAMPLES)
     return series.offset_lag(samples, monitoring.COMMITTED_OFFSET, monitoring.END_OFFSET).select(
         "site", "consumergroup", "topic", "partition_label", "committed_offset", "end_offset", "lag"
@@ -148,7 +174,11 @@ def dashboard_refresh(
     step: timedelta = MINUTE,
     root: str | None = None,
 ) -> DataFrame:
-    """Write the values of all fourteen panels over the `span` up to `end`, and return them."""
+    """Write the values of all fourteen panels over the `span` up to `end`, and return them.
+
+    The panels are listed in `monitoring.PANELS`. A chart then reads its rows instead of going
+    through the samples.
+    """
     samples = read_table(spark, data_dir, SAMPLES)
     values = panels.dashboard(samples, monitoring.PANELS, end, span, step)
     table = ParquetTable(spark, root or new_folder(spark, "dashboard"), values.schema)
@@ -162,7 +192,11 @@ def sustained_alerts(
     *,
     rules: Mapping[str, alerts.AlertRule] = monitoring.ALERT_RULES,
 ) -> DataFrame:
-    """Every episode in which a rule held, with the time it fired if it lasted long enough."""
+    """Every episode in which a rule held, with the time it fired if it lasted long enough.
+
+    Rules are evaluated every 15 seconds up to the newest sample. Short episodes are listed too,
+    which helps to tune a rule's wait.
+    """
     return alerts.alert_history(read_table(spark, data_dir, SAMPLES), rules)
 
 
@@ -174,7 +208,11 @@ def stream_alerts(
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """Evaluate the rules as samples stream in, and return the log of their changes of state."""
+    """Evaluate the rules as samples stream in, and return the log of their changes of state.
+
+    An alert is `pending` when its condition starts to hold, `firing` once it has held for the
+    rule's wait, and `resolved` when it ends after firing.
+    """
     log = AlertLog(spark, root or new_folder(spark, "alerts"), rules)
     samples = stream_table(spark, data_dir, SAMPLES, options.batch_bytes)
     log.start(samples, options).awaitTermination()
@@ -189,7 +227,11 @@ def counter_rate_stream(
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """Keep the records per second of each processing job current as samples stream in."""
+    """Keep the records per second of each processing job current as samples stream in.
+
+    The rates are those of `counter_rate`, with the number of resets, which hint at restarts. A late
+    sample revises the ticks that see it.
+    """
     rates = CounterRates(spark, root or new_folder(spark, "rates"))
     samples = stream_table(spark, data_dir, SAMPLES, options.batch_bytes)
     rates.start(samples, {metric: Selector(metric)}, options).awaitTermination()

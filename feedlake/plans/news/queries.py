@@ -22,13 +22,19 @@ from feedlake.streaming.runner import UNTIL_DONE, StreamOptions
 
 
 def news_feed_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a poll asks for: English, in a followed category, at most 15 minutes old."""
+    """The rows that a poll asks for: English, in a followed category, at most 15 minutes old.
+
+    A row's age is taken at the time it was stored, which stands for the time of the poll.
+    """
     fresh = fresh_headlines(read_log(spark, data_dir, NEWS))
     return fresh.select("seq", "article_id", "category", "title", "ts", "stored_at")
 
 
 def news_latest_per_category(spark: SparkSession, data_dir: str, *, k: int = 100) -> DataFrame:
-    """The `k` newest articles of each category."""
+    """The `k` newest articles of each category.
+
+    An article that is listed in several categories can appear in each.
+    """
     copies = read_log(spark, data_dir, NEWS).select(*NEWS.key, "seq", "title", "source", "ts")
     newest = top_per_group(
         first_copies(copies, NEWS.key), ["category"], [F.desc("ts"), "article_id"], k
@@ -37,13 +43,19 @@ def news_latest_per_category(spark: SparkSession, data_dir: str, *, k: int = 100
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row's content without HTML and with its white space normalized."""
+    """Each row's content without HTML and with its white space normalized.
+
+    Comments, scripts and styles go with all they contain, and the common entities are decoded.
+    """
     articles = spread(read_log(spark, data_dir, NEWS), "seq")
     return articles.select("seq", "article_id", clean_html("content").alias("clean_content"))
 
 
 def article_keywords(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """Each article with its `k` best keywords, by TF-IDF over the content without tags."""
+    """Each article with its `k` best keywords, by TF-IDF over the content without tags.
+
+    The keywords come best first. An article without text has none.
+    """
     articles = read_records(spark, data_dir, NEWS, "content")
     plain = articles.withColumn("content", strip_tags("content"))
     lexicon = read_table(spark, data_dir, "lexicon")
@@ -51,14 +63,21 @@ def article_keywords(spark: SparkSession, data_dir: str, *, k: int = 10) -> Data
 
 
 def article_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's sentiment: the mean lexicon weight of the words in its content."""
+    """Each article's sentiment: the mean lexicon weight of the words in its content.
+
+    It runs from -5 to 5, and is null if no word has a weight. `n_scored` of `n_terms` says how much
+    of the text it rests on.
+    """
     articles = read_records(spark, data_dir, NEWS, "content")
     scores = terms.lexicon_scores(articles, "content", read_table(spark, data_dir, "lexicon"))
     return scores.select("article_id", "n_terms", "n_scored", "sentiment")
 
 
 def source_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's mean sentiment per week, beside that of all sources."""
+    """Each source's mean sentiment per week, beside that of all sources.
+
+    Every scored article counts equally. The comparison tells a gloomy source from a gloomy week.
+    """
     articles = read_records(spark, data_dir, NEWS, "source", "ts", "content")
     scored = terms.lexicon_scores(articles, "content", read_table(spark, data_dir, "lexicon"))
     weekly = terms.weekly_sentiment(scored, "source")
@@ -66,7 +85,10 @@ def source_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def categorize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's listed category beside the one whose keywords it uses most."""
+    """Each article's listed category beside the one whose keywords it uses most.
+
+    The listed category is only the one that a poll asked for, so the text may disagree with it.
+    """
     articles = read_records(spark, data_dir, NEWS, "category", "title", "content").select(
         "article_id",
         F.col("category").alias("listed_category"),
@@ -83,7 +105,10 @@ def news_enrich_stream(
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """Append streaming articles to a table as plain text, with length, tone and likely category."""
+    """Append streaming articles to a table as plain text, with length, tone and likely category.
+
+    Every row is stored once, copies included. The scores are taken after HTML has been removed.
+    """
     transforms = enrichment.for_articles(read_table(spark, data_dir, "lexicon"), key=["seq"])
     articles = stream_log(spark, data_dir, NEWS, options)
     enriched = EnrichedTable(articles, root or new_folder(spark, "enriched-news"), transforms)
@@ -93,7 +118,10 @@ def news_enrich_stream(
 
 
 def trending_topics(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """Each day's `k` headline terms that have risen most against the week before."""
+    """Each day's `k` headline terms that have risen most against the week before.
+
+    A term's count is divided by one more than its daily mean over the seven days before.
+    """
     headlines = read_records(spark, data_dir, NEWS, "title", "ts")
     return terms.trending_terms(headlines, "title", read_table(spark, data_dir, "lexicon"), k)
 
@@ -106,7 +134,10 @@ def trending_terms_stream(
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """Keep the top `k` headline terms of sliding 24-hour windows current as articles stream in."""
+    """Keep the top `k` headline terms of sliding 24-hour windows current as articles stream in.
+
+    A window starts every six hours, and a term counts once per article.
+    """
     trending = TrendingTerms(spark, root or new_folder(spark, "trending"), k)
     articles = stream_log(spark, data_dir, NEWS, options)
     trending.start(articles, read_table(spark, data_dir, "lexicon"), options).awaitTermination()
@@ -116,10 +147,14 @@ def trending_terms_stream(
 def news_category_model(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, root: str | None = None
 ) -> DataFrame:
-    """Learn categories from articles that have left the hot tier, and predict the recent ones."""
+    """Learn categories from articles that have left the hot tier, and predict the recent ones.
+
+    The model is saved under `root` and sees title and content only. Returns each recent article's
+    listed category, the predicted one and its probability.
+    """
     log, is_history = read_log(spark, data_dir, NEWS), F.col("ts") < as_of - HOT_RETENTION
     path = root or new_folder(spark, "news-categories")
-    classifier = TextClassifier(spark, path, fields=("title", "content"))
+    classifier = TextClassifier(spark, path, NEWS.text_fields)
     classifier.train(first_copies_where(log, ["article_id"], is_history), label="category")
     best = F.get("ranking", 0)
     return (

@@ -17,7 +17,7 @@ from feedlake.operators.ranking import top_rows
 from feedlake.plans.inputs import read_log, read_records, stream_log
 from feedlake.runtime.workspace import materialize, new_folder
 from feedlake.sources.tables import read_table
-from feedlake.streaming.papers import TEXT_FIELDS, CategorySuggestions
+from feedlake.streaming.papers import CategorySuggestions
 from feedlake.streaming.runner import UNTIL_DONE, StreamOptions
 
 
@@ -30,7 +30,10 @@ def arxiv_latest(
     offset: int = 0,
     page_size: int = 100,
 ) -> DataFrame:
-    """One page of the papers submitted in the last days, newest first."""
+    """One page of the papers submitted in the last days, newest first.
+
+    The days are `today` and the `lookback_days` before it, and `rank` runs on from page to page.
+    """
     lately = submitted_lately(today, lookback_days)
     papers = first_copies_where(read_log(spark, data_dir, ARXIV), ARXIV.key, lately)
     page = top_rows(papers, [F.desc("ts"), "id"], page_size, offset)
@@ -38,36 +41,58 @@ def arxiv_latest(
 
 
 def normalize_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row's authors as `First Last`, without blanks and repeats."""
+    """Each row's authors as `First Last`, without blanks and repeats.
+
+    Sources spell one person as `Last, First` or with stray spaces; this lets them be counted
+    together. The order of the authors is kept.
+    """
     papers = read_log(spark, data_dir, ARXIV)
     return papers.select("seq", "id", person_names("authors").alias("authors"))
 
 
 def coauthor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author with the group of everyone that chains of shared papers connect them to."""
+    """Each author with the group of everyone that chains of shared papers connect them to.
+
+    A group is named after the member who sorts first, and comes with its numbers of authors and
+    papers.
+    """
     return research.coauthor_groups(read_records(spark, data_dir, ARXIV, "authors"))
 
 
 def period_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Papers per category by month, quarter and year, with totals."""
+    """Papers per category by month, quarter and year, with totals.
+
+    `level` says which of these a row is. Papers without a category form a category of their own.
+    """
     papers = read_records(spark, data_dir, ARXIV, "category", "ts")
     return research.period_counts(papers, "category", count_as="n_papers")
 
 
 def topic_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's papers and share per year, and the change from the year before."""
+    """Each category's papers and share per year, and the change from the year before.
+
+    The current year is not scaled up, and a category that had no papers the year before has no
+    change.
+    """
     papers = read_records(spark, data_dir, ARXIV, "category", "ts")
     return research.year_over_year(papers, "category", count_as="n_papers")
 
 
 def abstract_topics(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
-    """The `k` most telling terms of each abstract, by TF-IDF."""
+    """The `k` most telling terms of each abstract, by TF-IDF.
+
+    A term scores high if it is frequent in the abstract and rare in all others.
+    """
     papers = read_records(spark, data_dir, ARXIV, "abstract")
     return terms.top_tf_idf(papers, "id", "abstract", read_table(spark, data_dir, "lexicon"), k)
 
 
 def paper_attention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each cited paper, the commits, repositories and news articles that cite it."""
+    """For each cited paper, the commits, repositories and news articles that cite it.
+
+    A citation is `arXiv:ID` or a link to `/abs/ID`. Ids that match no stored paper are listed too,
+    with `known` false.
+    """
     events = first_copies_where(
         read_log(spark, data_dir, GITHUB), GITHUB.key, research.may_cite(F.col("payload"))
     )
@@ -81,7 +106,11 @@ def paper_attention(spark: SparkSession, data_dir: str) -> DataFrame:
 def abstract_topic_model(
     spark: SparkSession, data_dir: str, *, n_topics: int = 8, root: str | None = None
 ) -> DataFrame:
-    """Learn topics from the abstracts alone, and give each paper its main one with its terms."""
+    """Learn topics from the abstracts alone, and give each paper its main one with its terms.
+
+    The model is saved under `root` as a table of term weights. A paper's own `category` is returned
+    only to compare the topics with.
+    """
     abstracts = read_records(spark, data_dir, ARXIV, "abstract")
     words = terms.content_words(abstracts, "abstract", read_table(spark, data_dir, "lexicon"))
     occurrences = materialize(words.select("id", "term").distinct())
@@ -104,11 +133,15 @@ def arxiv_category_model_stream(
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """Train on the categorized papers before a date, then suggest categories for all others."""
+    """Train on the categorized papers before a date, then suggest categories for all others.
+
+    The model is saved under `root` and scores each streaming paper once, from its title and
+    abstract. Returns the three likeliest categories beside the paper's own.
+    """
     root = root or new_folder(spark, "paper-categories")
     is_example = (F.col("ts") < train_before) & F.col("category").isNotNull()
     examples = first_copies_where(read_log(spark, data_dir, ARXIV), ARXIV.key, is_example)
-    classifier = TextClassifier(spark, f"{root}/model", TEXT_FIELDS)
+    classifier = TextClassifier(spark, f"{root}/model", ARXIV.text_fields)
     classifier.train(examples, label="category")
     suggestions = CategorySuggestions(spark, root)
     papers = stream_log(spark, data_dir, ARXIV, options)

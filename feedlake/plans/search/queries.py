@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.feeds import ARXIV, DNS, GITHUB, HOT_RETENTION, NEWS, Feed
-from feedlake.functions.times import utc
+from feedlake.functions.times import from_until, utc
 from feedlake.operators import audits, search
 from feedlake.operators.dedupe import first_copies_where
 from feedlake.operators.joins import union_all
@@ -44,11 +44,15 @@ def keyword_lookup(
     start: datetime = utc(2024, 1, 22),
     end: datetime = AS_OF,
 ) -> DataFrame:
-    """The hot rows in a time range whose field has exactly the value looked up."""
+    """The hot rows in a time range whose field has exactly the value looked up.
+
+    A list matches if one of its elements does. The range runs from `start` until before `end`, and
+    every stored copy is returned.
+    """
 
     def found(feed: Feed) -> DataFrame:
         hot = read_log(spark, data_dir, feed).where(audits.in_tier("hot"))
-        return search.lookup(hot, *lookups[feed], start, end).select(
+        return search.lookup(hot.where(from_until("ts", start, end)), *lookups[feed]).select(
             F.lit(feed.name).alias("feed"), "seq", F.col(feed.key[0]).alias("record_id"), "ts"
         )
 
@@ -62,7 +66,11 @@ def facet_counts(
     facets: Mapping[Feed, Sequence[str]] = FACETS,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Hot rows per feed, keyword value and hour. Too many buckets are an error, not a cut."""
+    """Hot rows per feed, keyword value and hour. Too many buckets are an error, not a cut.
+
+    These are the counts that a dashboard plots or a search page shows beside its filters. Rows
+    without a value are left out.
+    """
 
     def counted(feed: Feed) -> DataFrame:
         hot = audits.hot_rows(read_log(spark, data_dir, feed), as_of)
@@ -72,9 +80,13 @@ def facet_counts(
 
 
 def english_tokens(
-    spark: SparkSession, data_dir: str, *, fields: Sequence[str] = ("title", "abstract")
+    spark: SparkSession, data_dir: str, *, fields: Sequence[str] = ARXIV.text_fields
 ) -> DataFrame:
-    """The search terms of each paper's fields, with their counts and word positions."""
+    """The search terms of each paper's fields, with their counts and word positions.
+
+    Words are lower-cased and lose their plural; stop words and the `s` of possessives are dropped,
+    and leave gaps in the positions.
+    """
     papers = read_records(spark, data_dir, ARXIV, *fields)
     return term_positions(papers, "id", fields, read_table(spark, data_dir, "lexicon"))
 
@@ -95,11 +107,15 @@ def text_search(
     *,
     terms: Sequence[str] = ("velmor", "tasory", "brenik"),
     feed: Feed = NEWS,
-    fields: Sequence[str] = ("title", "content"),
+    fields: Sequence[str] = NEWS.text_fields,
     k: int = 100,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """The `k` recent records of a feed that match the search terms best, by BM25."""
+    """The `k` recent records of a feed that match the search terms best, by BM25.
+
+    `terms` must be analysed already, as `english_tokens` shows them. Each field is scored against
+    its own statistics and the scores are added.
+    """
     return search.search(_recent_terms(spark, data_dir, feed, fields, as_of), feed.key[0], terms, k)
 
 
@@ -111,7 +127,10 @@ def recent_context_retrieval(
     k: int = 5,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """For each of the newest headlines, the `k` recent papers whose abstracts match it best."""
+    """For each of the newest headlines, the `k` recent papers whose abstracts match it best.
+
+    All headlines are answered in one pass over the abstracts of the last ten days, by BM25.
+    """
     headlines = (
         read_records(spark, data_dir, NEWS, "title", "ts")
         .orderBy(F.desc("ts"), "article_id")
@@ -131,7 +150,11 @@ def search_index_stream(
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
-    """Index recent articles as they stream in, and return the index's statistics per term."""
+    """Index recent articles as they stream in, and return the index's statistics per term.
+
+    The index has an entry per article, field and term, which `SearchIndex.search` can query as soon
+    as a batch is written.
+    """
     index, since = SearchIndex(spark, root or new_folder(spark, "index")), as_of - HOT_RETENTION
     articles = stream_log(spark, data_dir, NEWS, options)
     index.start(articles, read_table(spark, data_dir, "lexicon"), since, options).awaitTermination()

@@ -1,7 +1,16 @@
 """File system calls that work on every storage Spark can reach (local, HDFS, object stores)."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
+#: Parquet checksums its own pages, so files on a local or mounted disk need no checksum files.
+#: Other storage is not affected by these writer options.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -18,6 +27,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, with its folders, unless it is there already."""
     file_system, location = _locate(spark, path)
@@ -29,6 +43,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def new_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name in `parent`. It alone is removed when the application ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside `folder`; none if it does not exist."""
     file_system, location = _locate(spark, folder)

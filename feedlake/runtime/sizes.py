@@ -7,6 +7,7 @@ TASK_BYTES = 128 * 2**20
 
 BROADCAST_SETTING = "spark.feedlake.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 10 * 2**20
+_SPREAD_BYTES = 2 * TASK_BYTES
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -28,14 +29,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= int(limit)
 
 
-def spread(rows: DataFrame, by: Column | str) -> DataFrame:
-    """Hash an input with fewer splits than there are cores over all of them, ahead of costly work.
+def spread(rows: DataFrame, by: Column | str, size: int | None = None) -> DataFrame:
+    """Hash a small input, which may be a single split, over all cores ahead of costly work.
 
-    A large input has plenty of splits and is returned as it is, without a shuffle.
+    A larger one has splits of its own and is returned without a shuffle, so a frequent value of
+    `by` cannot overload a task. The `size` of a stream is unknown unless it is given.
     """
-    if rows.isStreaming or input_bytes(rows) > cores(rows) * TASK_BYTES:
-        return rows
-    return rows.repartition(cores(rows), by)
+    if size is None and not rows.isStreaming:
+        size = input_bytes(rows)
+    return rows if size is None or size > _SPREAD_BYTES else rows.repartition(cores(rows), by)
 
 
 def gather_for_writing(rows: DataFrame, *partitions: Column | str) -> DataFrame:

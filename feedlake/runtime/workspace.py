@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlake.runtime import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,19 +31,22 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/feedlake/{spark.conf.get('spark.app.id')}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used before, among those of this application in the shared folder."""
-    application = spark.conf.get("spark.app.id")
-    return f"{shared_folder(spark)}/feedlake/{application}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used before, for output that is to stay."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and return that table.
+    """Compute `rows` once into a scratch table, which lasts until the application ends.
 
     Unlike a cache, the table outlives a lost executor, cuts the lineage of iterative jobs and
     gives the optimizer a true size to choose joins by.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "scratch/rows")
-    rows.write.parquet(path)
+    path = files.new_scratch_folder(spark, _application_folder(spark))
+    rows.write.options(**files.WITHOUT_CHECKSUM_FILES).mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

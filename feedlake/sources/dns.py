@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from feedlake.functions import network
 from feedlake.functions.columns import once
 from feedlake.functions.times import date_parts, iso_text
+from feedlake.runtime.sizes import spread
 from feedlake.sources import dns_wire
 
 UDP_MESSAGE_BYTES = 4096
@@ -73,9 +74,9 @@ def parse_packets(packets: DataFrame) -> DataFrame:
     """
     message = F.col("message")
     is_response = network.is_response(F.col("flags"))
+    captures = packets.select("capture_id", "captured_at", "transport", "payload").distinct()
     decoded = (
-        packets.select("capture_id", "captured_at", "transport", "payload")
-        .distinct()
+        spread(captures, "capture_id")
         .withColumn("message", deframe(F.col("transport"), F.col("payload")))
         .withColumns({"sections": _read_sections(message), "flags": uint16(message, 2)})
         .withColumn("sections", once(F.col("sections")))

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from feedlake.functions import json_values as J
 from feedlake.functions.columns import once
+from feedlake.runtime.sizes import spread
 
 WHOLE_BODY = -1
 
 
 def successful(responses: DataFrame, provider: str) -> DataFrame:
-    """The responses of one provider whose request did not fail."""
-    return responses.where((F.col("feed") == provider) & (F.col("status") < 400))
+    """The responses of one provider whose request did not fail, ready to be parsed on all cores."""
+    usable = responses.where((F.col("feed") == provider) & (F.col("status") < 400))
+    return spread(usable, "response_id")
 
 
 def explode_entries(responses: DataFrame, entries: Column) -> DataFrame:

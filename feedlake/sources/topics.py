@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.times import EPOCH, from_micros, micros
 from feedlake.runtime import files
+from feedlake.runtime.sizes import spread
 from feedlake.sources.tables import SCHEMAS, stream_files
 from feedlake.storage.tables import VERSION, VersionedTable
 
@@ -97,7 +98,8 @@ class TopicLog:
     def stream(self, consumer: Consumer) -> DataFrame:
         rows = stream_files(self.spark, self.path, SCHEMAS["topic_messages"], self.batch_bytes)
         if self.name is not None:
-            rows = rows.where(F.col("topic") == self.name)
+            size = files.total_bytes(self.spark, self.path)
+            rows = spread(rows.where(F.col("topic") == self.name), "seq", size)
         return _from_start(rows.withColumn("arrival", F.array("seq")).drop("seq"), consumer)
 
 
@@ -123,6 +125,8 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": consumer.start,
+            # Otherwise no more tasks decode than the topic has partitions.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
         if self.batch_messages:
             options["maxOffsetsPerTrigger"] = str(self.batch_messages)

@@ -55,7 +55,8 @@ def compact(
     def having(how: str) -> DataFrame:
         return join_null_safe(stored, large, table.levels, how)
 
-    arranged = having("left_anti").repartition(_task_count(rows), *table.levels)
+    # More tasks than needed, so that few partitions hash to the same one.
+    arranged = having("left_anti").repartition(4 * _task_count(rows), *table.levels)
     if rows_in_large:
         # Ranges of just under two files leave room for the error of the sampled boundaries.
         ranges = math.ceil(rows_in_large / (1.8 * rows_per_file))

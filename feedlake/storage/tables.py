@@ -31,7 +31,7 @@ def struct_of(schema: StructType | str, more: str = "") -> StructType:
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from unions and joins."""
-    row_list = f"array<struct<{schema.toDDL()}>>"
+    row_list = f"array<struct<{schema.toNullable().toDDL()}>>"
     return spark.sql("SELECT inline(from_json('[]', ?)) LIMIT 0", [row_list])
 
 
@@ -108,7 +108,7 @@ class ParquetTable:
     def writer(self, stored: DataFrame) -> DataFrameWriter:
         """A writer for the result of `to_files`, for callers that arrange the rows themselves."""
         writer = stored.write.format("parquet").option("compression", "snappy")
-        return writer.partitionBy(self.levels)
+        return writer.options(**files.WITHOUT_CHECKSUM_FILES).partitionBy(self.levels)
 
     def _stored(self, top_level: Iterable[date | int] | None = None) -> DataFrame:
         paths = [self.path]

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlake.feeds import DATE_PARTS, HOT_RETENTION, Feed
-from feedlake.functions.times import DAY, INSTANT, date_of, date_parts, utc_day
+from feedlake.functions.times import DAY, INSTANT, date_of, date_parts, from_until, utc_day
 from feedlake.operators.dedupe import first_copies
 from feedlake.operators.joins import join_null_safe, union_all
 from feedlake.runtime import files
 from feedlake.runtime.parallel import together
 from feedlake.runtime.retry import RetryPolicy
+from feedlake.runtime.workspace import materialize
 from feedlake.storage.tables import (
     EVENT_DAY,
     VERSION,
@@ -27,23 +28,24 @@ from feedlake.storage.tables import (
 )
 
 
-def _in_range(time_column: str, start: datetime, end: datetime | None) -> Column:
-    time = F.col(time_column)
-    return time >= start if end is None else (time >= start) & (time < end)
-
-
 def _on_days(day: Column, start: datetime, end: datetime | None) -> Column:
-    """The condition on a partition's day that lets a read `_in_range` skip the other folders."""
+    """The condition on a partition's day that lets a read of a time range skip other folders."""
     first = date_of(start)
     return day >= first if end is None else day.between(first, date_of(end - INSTANT))
 
 
-class ColdTable(VersionedTable):
-    """All history of a feed, partitioned by the record's own date, however late it arrives.
+def cold_partitions(feed: Feed, time_column: str) -> dict[str, Column]:
+    """The folder levels of a feed's history.
 
-    Folders follow the time column rather than the date parts a message claims, so a read by
-    time range can skip folders without missing a row.
+    They follow the time column rather than the date parts a message claims, so a read by time
+    range can skip folders without missing a row.
     """
+    further = (name for name in feed.cold_partitions if name not in DATE_PARTS)
+    return date_parts(time_column) | {name: folder_name(F.col(name)) for name in further}
+
+
+class ColdTable(VersionedTable):
+    """All history of a feed, partitioned by the record's own date, however late it arrives."""
 
     def __init__(
         self,
@@ -53,9 +55,7 @@ class ColdTable(VersionedTable):
         schema: StructType | str | None = None,
         time_column: str = "timestamp",
     ):
-        further = (name for name in feed.cold_partitions if name not in DATE_PARTS)
-        partitions = date_parts(time_column) | {name: folder_name(F.col(name)) for name in further}
-        super().__init__(spark, path, schema or feed.schema, partitions)
+        super().__init__(spark, path, schema or feed.schema, cold_partitions(feed, time_column))
         self.feed = feed
         self.time_column = time_column
 
@@ -63,7 +63,7 @@ class ColdTable(VersionedTable):
         """Rows from `start` until before `end`, if given. Only those days' files are opened."""
         years = None if end is None else range(date_of(start).year, date_of(end).year + 1)
         rows = self.read(_on_days(F.make_date(*DATE_PARTS), start, end), top_level=years)
-        return rows.where(_in_range(self.time_column, start, end))
+        return rows.where(from_until(self.time_column, start, end))
 
     def insert_missing(self, rows: DataFrame, version: int, order: str = "seq") -> None:
         """Append the first copy of each record that the table lacks under any date.
@@ -123,7 +123,7 @@ class HotTable:
     def between(self, start: datetime, end: datetime | None) -> DataFrame:
         """Stored rows from `start` until before `end`, if given, whether expired or not."""
         days = self.spark.table(self.name).where(_on_days(F.col(EVENT_DAY), start, end))
-        return days.where(_in_range(self.time_column, start, end)).drop(EVENT_DAY)
+        return days.where(from_until(self.time_column, start, end)).drop(EVENT_DAY)
 
     def expired(self, as_of: datetime) -> DataFrame:
         """The rows that a read no longer shows, but whose day has not been dropped yet."""
@@ -198,23 +198,25 @@ class Tiers:
         schema: StructType | str | None = None,
         time_column: str = "timestamp",
         retention: timedelta = HOT_RETENTION,
+        hot_root: str | None = None,
         database: str | None = None,
     ) -> "Tiers":
-        """Open the feed's tables in the folder `root`.
+        """Open the feed's tables in the folder `root`, or the hot one in `hot_root`.
 
         `schema` is that of the rows to store, if it is not the feed's own, for instance because
         an enrichment adds columns. The hot table is registered in `database`; without one, its
-        name gets a suffix derived from `root` so that several roots can share a catalog.
+        name gets a suffix derived from its path, so that several roots can share a catalog.
         """
         columns = struct_of(schema) if schema else struct_of(feed.schema, feed.hot_details)
         hot_only = struct_of(StructType(), feed.hot_details).names
         cold_columns = StructType([field for field in columns if field.name not in hot_only])
+        hot_path = f"{hot_root or root}/{feed.hot_table}"
         if database:
             name = f"{database}.{feed.hot_table}"
         else:
-            name = f"{feed.hot_table}_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+            name = f"{feed.hot_table}_{hashlib.sha256(hot_path.encode()).hexdigest()[:12]}"
         return cls(
-            HotTable(spark, name, f"{root}/{feed.hot_table}", columns, time_column, retention),
+            HotTable(spark, name, hot_path, columns, time_column, retention),
             ColdTable(spark, f"{root}/{feed.cold_table}", feed, cold_columns, time_column),
         )
 
@@ -278,15 +280,21 @@ class Tiers:
         key = self.cold.feed.key
         version = max(self.cold.next_version(), self.hot.files.next_version())
         hot, cold = self.hot.read(as_of), self.cold.between(self.hot.cutoff(as_of), None)
+        tier = F.col("stored_in")
+        lonely = materialize(
+            _stacked({"hot": hot, "cold": cold}, key, "stored_in")
+            .groupBy(*key)
+            .agg((F.bool_or(tier == "hot") & F.bool_or(tier == "cold")).alias("in_both"))
+            .where("NOT in_both")
+        )
 
-        def only_in(rows: DataFrame, others: DataFrame) -> DataFrame:
-            firsts = first_copies(rows, key, order)
-            return join_null_safe(firsts, others.select(*key).distinct(), key, "left_anti")
+        def lonely_in(rows: DataFrame) -> DataFrame:
+            return first_copies(join_null_safe(rows, lonely, key, "left_semi"), key, order)
 
         together(
             self.cold.spark,
-            lambda: self.cold.append(only_in(hot, cold).to(self.cold.schema), version, key),
-            lambda: self.hot.append(only_in(cold, hot).to(self.hot.files.schema), version, key),
+            lambda: self.cold.append(lonely_in(hot).to(self.cold.schema), version, key),
+            lambda: self.hot.append(lonely_in(cold).to(self.hot.files.schema), version, key),
         )
         copies = self._all_rows().where(F.col(VERSION) == version)
         return copies.withColumnRenamed("stored_in", "written_to").drop(VERSION)

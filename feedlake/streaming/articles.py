@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlake.feeds import NEWS
 from feedlake.functions.times import date_of, interval_text
 from feedlake.operators.ranking import top_per_group
 from feedlake.operators.search import index_entries, search
@@ -20,9 +21,7 @@ class SearchIndex:
 
     _SCHEMA = "article_id string, ts timestamp, field string, term string, n bigint"
 
-    def __init__(
-        self, spark: SparkSession, root: str, fields: Sequence[str] = ("title", "content")
-    ):
+    def __init__(self, spark: SparkSession, root: str, fields: Sequence[str] = NEWS.text_fields):
         self._checkpoint = f"{root}/checkpoint"
         self._entries = VersionedTable(spark, f"{root}/entries", self._SCHEMA, by_day("ts"))
         self._fields = fields

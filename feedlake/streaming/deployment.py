@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from itertools import chain
 
@@ -36,6 +36,8 @@ class Deployment:
     topic_names: Mapping[str, str] = field(default_factory=dict)
     #: Where a processor without a checkpoint starts reading: `earliest` or `latest`.
     start: str = "earliest"
+    #: Where the hot tables go if not under `root`, such as on faster storage.
+    hot_root: str | None = None
     #: Catalog database for the hot tables.
     database: str | None = None
     retention: timedelta = HOT_RETENTION
@@ -49,6 +51,9 @@ class Deployment:
     #: When to restart the jobs from their checkpoints instead of giving up.
     restarts: RetryPolicy = RetryPolicy(retries=3, first_pause_seconds=10)
 
+    def now(self) -> datetime:
+        return self.as_of or datetime.now(UTC)
+
     def topic(self, feed: Feed) -> FolderTopic | KafkaTopic:
         name = self.topic_names.get(feed.name, feed.topic)
         if self.kafka_servers:
@@ -58,8 +63,8 @@ class Deployment:
     def tiers(self, feed: Feed) -> Tiers:
         records = empty_rows(self.spark, struct_of(feed.schema, feed.hot_details))
         schema = enrich(records, self.transforms.get(feed.name, ())).schema
-        settings = {"schema": schema, "retention": self.retention, "database": self.database}
-        return Tiers.under(self.spark, self.root, feed, **settings)
+        hot = {"hot_root": self.hot_root, "database": self.database, "retention": self.retention}
+        return Tiers.under(self.spark, self.root, feed, schema=schema, **hot)
 
     def quarantine(self, feed: Feed, stage: str) -> Quarantine:
         """What the feed's `collector` or `processor` has rejected."""

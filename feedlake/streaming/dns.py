@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions.network import response_code
-from feedlake.functions.times import DAY, shifted, slot, utc_day
+from feedlake.functions.times import HOUR, shifted, slot
 from feedlake.operators import lookups, traffic
 from feedlake.runtime.parallel import together
 from feedlake.storage.tables import VERSION, KeyedTable, VersionedTable, by_day
-from feedlake.streaming.incremental import Vicinity, days_to_open
+from feedlake.streaming.incremental import Journal, Vicinity, days_of, periods_to_open
 from feedlake.streaming.runner import (
-    FIRST_VERSION,
     UNTIL_DONE,
     VERSION_STRIDE,
     StreamOptions,
@@ -22,6 +21,11 @@ from feedlake.streaming.runner import (
 )
 
 
+def _with_earlier(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    marked = new.withColumn("is_new", F.lit(True))
+    return marked.unionByName(earlier.withColumn("is_new", F.lit(False)))
+
+
 class LookupTracker:
     """Pairs each query with its first response, and reports the queries that get none.
 
@@ -42,7 +46,7 @@ class LookupTracker:
     def __init__(self, spark: SparkSession, root: str, timeout: timedelta = lookups.TIMEOUT):
         days = by_day("ts")
         self._checkpoint = f"{root}/checkpoint"
-        self._messages = VersionedTable(spark, f"{root}/messages", self._MESSAGES, days)
+        self._messages = Journal(spark, f"{root}/messages", self._MESSAGES)
         #: Each version is the whole set of queries that were waiting after that batch.
         self._waiting = VersionedTable(spark, f"{root}/waiting", self._QUERIES)
         self._pairs = KeyedTable(spark, f"{root}/pairs", self._PAIRS, ["query_id"], days)
@@ -52,7 +56,7 @@ class LookupTracker:
     def start(self, messages: DataFrame, options: StreamOptions = UNTIL_DONE) -> StreamingQuery:
         needed = lookups.lookup_messages(messages)
         return run_first_copies(
-            needed, ["query_id"], self._update, self._checkpoint, self._messages, options
+            needed, ["query_id"], self._update, self._checkpoint, self._messages.table, options
         )
 
     def close(self) -> None:
@@ -78,8 +82,7 @@ class LookupTracker:
     def _match(self, fresh: DataFrame, version: int) -> None:
         """Work out the outcome of each query that is new, or whose first response is."""
         vicinity = Vicinity(fresh, version, lookups.LOOKUP_KEY, self._timeout, self._timeout)
-        earlier = vicinity.recall(self._messages).withColumn("is_new", F.lit(False))
-        messages = fresh.withColumn("is_new", F.lit(True)).unionByName(earlier)
+        messages = _with_earlier(fresh, vicinity.recall(self._messages))
         outcomes = lookups.with_first_response(messages, self._timeout)
         now = fresh.agg(F.max("ts")).scalar()
         with cached(outcomes.where("is_new OR response.is_new")) as changed:
@@ -139,11 +142,9 @@ class FloodDetector:
         gap: timedelta = traffic.SESSION_GAP,
         min_domains: int = traffic.FLOOD_DOMAINS,
     ):
-        if DAY % gap:
-            raise ValueError(f"the gap must divide a day, so that no slot spans midnight: {gap}")
         session_id = [*traffic.SESSION_KEY, "started_at"]
         self._checkpoint = f"{root}/checkpoint"
-        self._visits = VersionedTable(spark, f"{root}/visits", self._VISITS, by_day("first_ts"))
+        self._visits = Journal(spark, f"{root}/visits", self._VISITS, "first_ts")
         self._floods = KeyedTable(
             spark, f"{root}/floods", self._SESSIONS, session_id, by_day("started_at")
         )
@@ -153,39 +154,44 @@ class FloodDetector:
     def start(self, messages: DataFrame, options: StreamOptions = UNTIL_DONE) -> StreamingQuery:
         needed = messages.select("seq", "query_id", "client", "is_response", "domain", "ts")
         return run_first_copies(
-            needed, ["query_id"], self._update, self._checkpoint, self._visits, options
+            needed, ["query_id"], self._update, self._checkpoint, self._visits.table, options
         )
 
     def read(self) -> DataFrame:
         return self._floods.read()
 
     def _update(self, fresh: DataFrame, version: int) -> None:
-        """Rebuild the sessions that the batch adds to, opening more days while one runs on."""
-        self._visits.append(traffic.visits(traffic.named_queries(fresh), self._gap), version)
-        stored, days = set(self._visits.days()), set(self._visits.days_written(version))
-        edges = shifted("started_at", -self._gap), shifted("ended_at", self._gap)
-        days_reached = F.array(*map(utc_day, edges))
-        while days:
-            visited = self._visits.read(top_level=days)
-            runs_on = F.arrays_overlap(days_reached, F.lit(list(stored - days)).cast("array<date>"))
-            of_interest = runs_on | (F.col("n_visits") >= self._min_domains)
-            with cached(self._touched_slots(visited, version).where(of_interest)) as slots:
-                reached = slots.select(F.explode(days_reached).alias("day"))
-                further = (stored - days).intersection(days_to_open(reached, F.col("day"), version))
-                if not further:
-                    self._store(visited, slots, days, version)
+        with cached(traffic.visits(traffic.named_queries(fresh), self._gap)) as new:
+            together(
+                fresh.sparkSession,
+                lambda: self._visits.append(new, version),
+                lambda: self._rebuild_sessions(new, version),
+            )
+
+    def _rebuild_sessions(self, new: DataFrame, version: int) -> None:
+        """Rebuild the sessions that `new` visits add to, reading further while one runs on."""
+        active = new.select(*traffic.SESSION_KEY).distinct()
+        hours: set[int] = set()
+        wanted, margin = self._hours_around(new, "first_ts", "last_ts", version), 1
+        while True:
+            hours |= {hour + step for hour in wanted for step in range(-margin, margin + 1)}
+            earlier = self._visits.read(hours, version).join(active, active.columns, "left_semi")
+            visited = _with_earlier(new, earlier)
+            touched = traffic.session_slots(visited, self._gap, n_new="is_new").where("n_new > 0")
+            # A small session of new visits only is not reported and cannot reach any further.
+            of_interest = f"n_visits >= {self._min_domains} OR n_visits > n_new"
+            with cached(touched.where(of_interest)) as slots:
+                wanted = self._hours_around(slots, "started_at", "ended_at", version) - hours
+                if not wanted:
+                    self._store(visited, slots, days_of(hours), version)
                     return
-            # The step grows with the days opened, so a session of months takes few attempts.
-            step = len(days) * DAY
-            days |= {day for day in stored if any(abs(day - edge) < step for edge in further)}
-
-    def _touched_slots(self, visited: DataFrame, version: int) -> DataFrame:
-        """All slots of the sessions that the batch has added to."""
-        is_new = F.col(VERSION) == version
-        if version != FIRST_VERSION:
-            active = visited.where(is_new).select(*traffic.SESSION_KEY).distinct()
-            visited = visited.join(active, active.columns, "left_semi")
-        return traffic.session_slots(visited, self._gap, having=is_new)
+            margin *= 8
+
+    def _hours_around(self, rows: DataFrame, start: str, end: str, version: int) -> set[int]:
+        """The hours under which a visit may be filed that continues one of these spans of time."""
+        hours = F.sequence(slot(start, HOUR, -2 * self._gap), slot(end, HOUR, self._gap))
+        spanned = rows.select(start, end).distinct().select(F.explode(hours).alias("hour"))
+        return set(periods_to_open(spanned, F.col("hour"), version))
 
     def _store(self, visited: DataFrame, slots: DataFrame, days: set[date], version: int) -> None:
         reported = self._floods.read(days, before=version)

@@ -9,7 +9,7 @@ from feedlake.functions.times import utc_day
 from feedlake.operators import activity
 from feedlake.operators.joins import join_null_safe
 from feedlake.storage.tables import EVENT_DAY, KeyedTable
-from feedlake.streaming.incremental import days_to_open
+from feedlake.streaming.incremental import periods_to_open
 from feedlake.streaming.runner import UNTIL_DONE, StreamOptions, run_first_copies
 
 
@@ -44,7 +44,7 @@ class DailyActivity:
             F.sum("n_commits").alias("n_commits"),
             distinct_sketch("login").alias("users"),
         )
-        stored = self._summary.read(days_to_open(events, F.col("day"), version), before=version)
+        stored = self._summary.read(periods_to_open(events, F.col("day"), version), before=version)
         so_far = stored.select(*self._KEY, F.struct("n_events", "n_commits", "users").alias("old"))
         updated = join_null_safe(totals, so_far, self._KEY, "left").selectExpr(
             *self._KEY,

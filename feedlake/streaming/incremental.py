@@ -1,26 +1,52 @@
 """Keeping results exact under unlimited lateness.
 
-A watermark bounds state by dropping late rows. These jobs instead keep what they need in a table
-partitioned by day. A micro-batch opens only the days it has rows for, and recomputes only the
-results that those rows can change, with the operators that the batch jobs use.
+A watermark bounds state by dropping late rows. These jobs instead keep what they need in a table.
+A micro-batch reads only the hours around its own rows, and recomputes only the results that those
+rows can change, with the operators that the batch jobs use.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.times import slot, slot_start, utc_day
+from feedlake.functions.times import EPOCH, HOUR, floor_div, slot
 from feedlake.operators.joins import join_null_safe
-from feedlake.storage.tables import VERSION, VersionedTable
+from feedlake.storage.tables import VERSION, VersionedTable, by_day, struct_of
 from feedlake.streaming.runner import FIRST_VERSION
 
 
-def days_to_open(rows: DataFrame, day: Column, version: int) -> list[date]:
-    """The days of `rows` that batches before `version` may have written to."""
-    return [] if version == FIRST_VERSION else rows.agg(F.collect_set(day)).first()[0]
+def periods_to_open(rows: DataFrame, period: Column, version: int) -> list:
+    """The distinct hours or days of a batch's rows; none if no batch came before it."""
+    return [] if version == FIRST_VERSION else rows.agg(F.collect_set(period)).first()[0]
+
+
+def days_of(hours: Collection[int]) -> set[date]:
+    """The UTC days of some hours, which are numbered from the epoch."""
+    return {(EPOCH + hour * HOUR).date() for hour in hours}
+
+
+class Journal:
+    """The rows that a stream has seen, for later batches to look back on.
+
+    Folders are per day. A batch's files mostly hold one hour, so their statistics on the `hour`
+    column let a read skip the rest of that day.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str = "ts"):
+        with_hour = struct_of(schema, "hour bigint")
+        self.table = VersionedTable(spark, path, with_hour, by_day(time_column))
+        self._hour = slot(time_column, HOUR)
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        self.table.append(rows.withColumn("hour", self._hour), version)
+
+    def read(self, hours: Collection[int], before: int) -> DataFrame:
+        """The rows in `hours` that were added before a version."""
+        rows = self.table.read(F.col(VERSION) < before, days_of(hours))
+        return rows.where(F.col("hour").isin(list(hours))).drop("hour", VERSION)
 
 
 class Vicinity:
@@ -30,7 +56,6 @@ class Vicinity:
     That takes in a little more than was asked for, never less.
     """
 
-    #: Divides a day, so no cell spans midnight.
     CELL = timedelta(minutes=5)
 
     def __init__(
@@ -42,16 +67,16 @@ class Vicinity:
         self._cells = rows.select(*key, F.explode(cells).alias("cell"))
 
     @cached_property
-    def days(self) -> list[date]:
-        """The days that may hold earlier rows in the vicinity."""
-        day = utc_day(slot_start(F.col("cell"), self.CELL))
-        return days_to_open(self._cells, day, self._version)
+    def hours(self) -> list[int]:
+        """The hours in which earlier batches may have left rows in the vicinity."""
+        hour = floor_div(F.col("cell"), HOUR // self.CELL)
+        return periods_to_open(self._cells, hour, self._version)
 
     def keep(self, rows: DataFrame, time_column: str = "ts") -> DataFrame:
         """Those of `rows` that lie in the vicinity."""
         placed = rows.withColumn("cell", slot(time_column, self.CELL))
         return join_null_safe(placed, self._cells.distinct(), self._on, "left_semi").drop("cell")
 
-    def recall(self, journal: VersionedTable) -> DataFrame:
+    def recall(self, journal: Journal) -> DataFrame:
         """The rows in the vicinity that earlier batches added to `journal`."""
-        return self.keep(journal.read(F.col(VERSION) < self._version, self.days).drop(VERSION))
+        return self.keep(journal.read(self.hours, before=self._version))

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.functions.times import MINUTE, date_of, from_micros
+from feedlake.functions.times import EPOCH, HOUR, MINUTE, from_micros, micros
 from feedlake.operators import alerts, series
 from feedlake.operators.series import LOOKBACK, SERIES_KEY, Selector
 from feedlake.runtime.parallel import together
 from feedlake.storage.tables import VERSION, KeyedTable, VersionedTable, by_day
-from feedlake.streaming.incremental import Vicinity
+from feedlake.streaming.incremental import Journal, Vicinity, days_of
 from feedlake.streaming.runner import UNTIL_DONE, VERSION_STRIDE, StreamOptions, cached, run_batches
 
 _SAMPLES = "selector string, labels string, series string, ts timestamp, value double"
@@ -27,7 +27,7 @@ class CounterRates:
     def __init__(self, spark: SparkSession, root: str, step: timedelta = MINUTE):
         key = ["selector", "series", "tick"]
         self._checkpoint = f"{root}/checkpoint"
-        self._samples = VersionedTable(spark, f"{root}/samples", _SAMPLES, by_day("ts"))
+        self._samples = Journal(spark, f"{root}/samples", _SAMPLES)
         self._rates = KeyedTable(spark, f"{root}/rates", self._RATES, key, by_day("tick"))
         self._step = step
 
@@ -47,7 +47,7 @@ class CounterRates:
                 )
 
         wanted = samples.where(F.col("metric").isin([c.metric for c in counters.values()]))
-        return run_batches(wanted, update, self._checkpoint, self._samples, options)
+        return run_batches(wanted, update, self._checkpoint, self._samples.table, options)
 
     def read(self) -> DataFrame:
         return self._rates.read()
@@ -80,7 +80,7 @@ class AlertLog:
     ):
         self._checkpoint = f"{root}/checkpoint"
         self._clock = VersionedTable(spark, f"{root}/clock", "ts timestamp")
-        self._samples = VersionedTable(spark, f"{root}/samples", _SAMPLES, by_day("ts"))
+        self._samples = Journal(spark, f"{root}/samples", _SAMPLES)
         self._log = KeyedTable(spark, f"{root}/log", self._CHANGES, self._CHANGE_ID, by_day("tick"))
         self._rules = rules
         self._step = step
@@ -103,8 +103,8 @@ class AlertLog:
             if before is not None:
                 # These samples still bear on ticks that the clock had not reached.
                 since = from_micros(before) - self._reach
-                days = [date_of(since) + timedelta(days=n) for n in range(self._reach.days + 2)]
-                recent = self._samples.read(F.col(VERSION) < version, days).drop(VERSION)
+                hours = range((since - EPOCH) // HOUR, before // micros(HOUR) + 1)
+                recent = self._samples.read(hours, before=version)
                 causes = fresh.unionByName(recent.where(F.col("ts") >= since))
             together(
                 fresh.sparkSession,
@@ -130,7 +130,7 @@ class AlertLog:
         affected = Vicinity(by_rule, version, ["rule", "labels"], _NO_TIME, self._reach)
         samples = fresh.unionByName(inputs.recall(self._samples))
         runs = alerts.episodes(samples, self._rules, now, self._step)
-        logged = affected.keep(self._log.read(inputs.days, before=version), "tick")
+        logged = affected.keep(self._log.read(days_of(inputs.hours), before=version), "tick")
         with cached(affected.keep(alerts.state_changes(runs, now, self._step), "tick")) as changes:
             self._log.upsert(
                 changes.join(logged, changes.columns, "left_anti"),

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlake.feeds import ARXIV
 from feedlake.models.categories import TextClassifier
 from feedlake.storage.tables import VERSION, VersionedTable
 from feedlake.streaming.runner import UNTIL_DONE, StreamOptions, run_first_copies
 
-TEXT_FIELDS = ("title", "abstract")
-
 
 class CategorySuggestions:
     """Appends the `k` likeliest categories of each new paper to a table."""
@@ -35,7 +34,7 @@ class CategorySuggestions:
             suggested = classifier.rank(fresh.where(wanted)).select("id", "category", best)
             self._table.append(suggested, version, key=["id"])
 
-        needed = papers.select("seq", "id", "category", "ts", *TEXT_FIELDS)
+        needed = papers.select("seq", "id", "category", "ts", *ARXIV.text_fields)
         return run_first_copies(needed, ["id"], append, self._checkpoint, self._table, options)
 
     def read(self) -> DataFrame:

@@ -4,13 +4,14 @@ Spark hands a micro-batch over again if the job stopped before finishing it. Han
 versioned tables under the batch's version, which turns "at least once" into "exactly once".
 """
 
+import re
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +19,7 @@ from feedlake.functions.times import interval_text
 from feedlake.operators.dedupe import first_copies
 from feedlake.runtime import files
 from feedlake.runtime.session import temporary_settings
+from feedlake.runtime.workspace import is_local
 from feedlake.storage.tables import VersionedTable
 
 #: Micro-batches write versions this far apart, which leaves room for maintenance in between.
@@ -28,7 +30,7 @@ FIRST_VERSION = VERSION_STRIDE
 Handler = Callable[[DataFrame, int], None]
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
-# State on disk, checkpointed as a change log, unless the session chooses otherwise.
+# State on disk rather than in the executors' memory, checkpointed as a change log.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -94,10 +96,18 @@ def run_batches(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(options.every))
-    with _starting:
-        unset = {k: v for k, v in _STATE_STORE.items() if spark.conf.get(k, None) is None}
-        with temporary_settings(spark, unset):
-            return writer.option("checkpointLocation", checkpoint).start()
+    # Spark reports a stream's rates and latencies to its metrics sinks under this name.
+    writer = writer.queryName(re.sub(r"\W+", "_", checkpoint).strip("_"))
+    with _starting, temporary_settings(spark, _state_settings(spark)):
+        return writer.option("checkpointLocation", checkpoint).start()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for the state store, where the session has not chosen for itself."""
+    defaults = dict(_STATE_STORE)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 def _returning_keys(rows: DataFrame, key: Sequence[str], remember: timedelta | None) -> DataFrame:

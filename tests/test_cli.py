@@ -1,11 +1,15 @@
-from datetime import timedelta
+from datetime import date, timedelta
+from types import SimpleNamespace
 
 import pytest
 
 from feedlake.cli import arguments, main
 from feedlake.functions.times import utc
 from feedlake.plans.catalog import all_jobs
-from tests.support import assert_same_rows, sample_data, tuples_of
+from feedlake.storage.warehouse import embedded_database
+from tests.support import assert_same_rows, sample_data, sample_table, tuples_of
+
+DNS_IN_JANUARY = "--feed dns --since 2024-01-01 --before 2024-02-01"
 
 
 def run(command: str) -> None:
@@ -38,26 +42,65 @@ def test_a_jobs_keywords_are_its_options(spark, tmp_path):
     assert tuples_of(spark.read.parquet(f"{tmp_path}/page"), "rank") == [(3,), (4,), (5,)]
 
 
-def test_a_deployment_is_filled_read_compacted_and_expired(spark, tmp_path, capsys):
-    data_dir = sample_data("sf0.001")
-    deployment = f"--root {tmp_path} --enrich-from {data_dir}"
-    run(f"ingest {deployment} --data-dir {data_dir} --as-of 2024-01-31 --topic dns=packets")
-    assert (tmp_path / "topics" / "packets").is_dir()
+@pytest.fixture(scope="module")
+def lake(session, tmp_path_factory):
+    """A deployment that has ingested and enriched the sample input."""
+    root, data_dir = tmp_path_factory.mktemp("lake"), sample_data("sf0.001")
+    options = f"--root {root} --hot-root {root}/fast --enrich-from {data_dir}"
+    url = embedded_database(session)
+    targets = f"--topic dns=packets --warehouse-url {url}"
+    run(f"ingest {options} {targets} --data-dir {data_dir} --as-of 2024-01-31")
+
+    def query(command: str, as_of: str = "2024-01-31"):
+        output = tmp_path_factory.mktemp("result") / "rows"
+        run(f"{command} {options} --as-of {as_of} --output {output}")
+        return session.read.parquet(str(output))
+
+    def cold(feed: str):
+        return session.read.parquet(f"{root}/{feed}_historical")
+
+    return SimpleNamespace(root=root, options=options, url=url, query=query, cold=cold)
+
+
+def test_ingestion_enriches_all_feeds_and_fills_the_warehouse(spark, lake):
+    assert (lake.root / "topics" / "packets").is_dir()
     added = {"arxiv": "word_count", "github": "is_bot", "news": "sentiment", "dns": "country"}
     for feed, column in added.items():
-        stored = spark.read.parquet(f"{tmp_path}/{feed}_historical")
-        assert not stored.dropna(subset=column).isEmpty()
-
-    january = f"{deployment} --feed dns --since 2024-01-01 --before 2024-02-01"
-    run(f"read {january} --as-of 2024-02-02 --output {tmp_path}/read")
-    run(f"compact {january} --target {tmp_path}/compact")
-    run(f"compact {january} --target {tmp_path}/zorder --zorder 4")
-    read = spark.read.parquet(f"{tmp_path}/read")
-    assert tuples_of(read.select("served_by").distinct()) == [("cold",), ("hot",)]
-    for rewritten in ("compact", "zorder"):
-        ids = spark.read.parquet(f"{tmp_path}/{rewritten}").select("query_id")
-        assert_same_rows(ids, read.select("query_id"))
+        assert not lake.cold(feed).dropna(subset=column).isEmpty()
+        assert spark.read.jdbc(lake.url, f"{feed}_historical").count() == lake.cold(feed).count()
 
-    run(f"expire {deployment} --feeds dns --as-of 2024-02-02")
+
+def test_a_range_is_read_from_both_tiers(lake):
+    read = lake.query(f"read {DNS_IN_JANUARY} --match record_type=A", as_of="2024-02-02")
+    assert tuples_of(read.select("served_by").distinct()) == [("cold",), ("hot",)]
+    expected = lake.cold("dns").where("record_type = 'A'")
+    assert_same_rows(read.select("query_id"), expected.select("query_id"))
+
+
+def test_the_hot_tier_is_searched_and_counted(lake):
+    paper, title = tuples_of(lake.cold("arxiv").dropna(), "timestamp", "id", "title")[-1][1:]
+    lexicon = f"--lexicon-from {sample_data('sf0.001')}"
+    found = lake.query(f"search --feed arxiv {lexicon} --k 1 --text {title.upper()}")
+    assert tuples_of(found, "rank", "id") == [(1, paper)]
+    facets = lake.query("facets --feed dns --fields record_type --interval 1d")
+    typed = lake.cold("dns").dropna(subset="record_type")
+    assert sum(n for (n,) in tuples_of(facets, "n")) == typed.count()
+
+
+@pytest.mark.parametrize("order", ["", "--zorder 4"])
+def test_compaction_keeps_the_rows(spark, lake, tmp_path, order):
+    run(f"compact {lake.options} {DNS_IN_JANUARY} --target {tmp_path}/new {order}")
+    rewritten = spark.read.parquet(f"{tmp_path}/new")
+    assert_same_rows(rewritten.select("query_id"), lake.cold("dns").select("query_id"))
+
+
+def test_expiry_lists_the_folders_that_can_go(spark, tmp_path, capsys):
+    dns = f"--root {tmp_path} --feeds dns"
+    run(f"collect {dns} --data-dir {sample_data('sf0.001')}")
+    run(f"process {dns} --start earliest --as-of 2024-01-31")
+    run(f"expire {dns} --as-of 2024-02-05")
+    packets = sample_table("sf0.001", "dns_packets").to_pylist()
+    captured = {packet["captured_at"].date() for packet in packets}
+    expired = sorted(day for day in captured if date(2024, 1, 21) <= day < date(2024, 1, 26))
     folders = capsys.readouterr().out.split()
-    assert folders == [f"{tmp_path}/dns_recent/event_day=2024-01-{day}" for day in (21, 22)]
+    assert folders == [f"{tmp_path}/dns_recent/event_day={day}" for day in expired] != []

@@ -16,12 +16,11 @@ from feedlake.plans.inputs import AS_OF
 from feedlake.runtime.retry import RetryPolicy, WriteRefused
 from feedlake.sources.tables import read_table
 from feedlake.sources.topics import from_kafka_rows
-from feedlake.storage.tables import struct_of
 from feedlake.storage.warehouse import WarehouseTable, embedded_database
 from feedlake.streaming.collectors import COLLECTORS
 from feedlake.streaming.deployment import Deployment
-from feedlake.streaming.processors import connector_sink
 from feedlake.streaming.runner import StreamOptions
+from feedlake.streaming.sinks import connector_sink, warehouse_sink
 from tests.failures import lose_one_commit
 from tests.support import START, at, data_files, land, rows_of, sample_table, table_of, tuples_of
 
@@ -107,13 +106,8 @@ def test_any_source_survives_being_a_partition_and_old_records_go_cold_only(depl
 
 def test_enriched_records_reach_the_tiers_and_further_sinks(spark, deployment, tmp_path):
     url = embedded_database(spark)
-    warehouse = WarehouseTable(spark, url, "papers", sequence="version", key=ARXIV.key)
-    warehouse.create(struct_of("id string, word_count int, version bigint"))
-
-    def to_warehouse(papers, version):
-        warehouse.append_version(papers.select("id", "word_count"), version)
-
-    sinks = [to_warehouse, connector_sink("json", path=str(tmp_path / "export"))]
+    warehouse = WarehouseTable(spark, url, ARXIV.cold_table, sequence="version")
+    sinks = [warehouse_sink(ARXIV, url), connector_sink("json", path=str(tmp_path / "export"))]
     transforms = [add_word_count("abstract")]
     deployment = replace(deployment, transforms={"arxiv": transforms}, sinks={"arxiv": sinks})
     publish(deployment, ARXIV, 1, PAPER)
@@ -123,6 +117,7 @@ def test_enriched_records_reach_the_tiers_and_further_sinks(spark, deployment, t
     tiers, exported = deployment.tiers(ARXIV), spark.read.json(str(tmp_path / "export")).distinct()
     for rows in (tiers.cold.read(), tiers.hot.read(AS_OF), warehouse.read(), exported):
         assert tuples_of(rows, "id", "word_count") == [("p", 2)]
+    assert tuples_of(warehouse.read(), "authors") == [('["Li"]',)]
 
 
 def test_an_error_in_a_transform_fails_the_job(deployment):
