@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.columns import once
 from feedlake.functions.text import words
+from feedlake.runtime.sizes import cores
+from feedlake.runtime.workspace import materialize
 from feedlake.storage.tables import VersionedTable
 
 #: Words are hashed into so many features. With the labels, that fixes the size of the model.
@@ -42,7 +44,7 @@ class TextClassifier:
         """
         if self._manifest.has_version(1):
             return
-        labelled = examples.where(F.col(label).isNotNull())
+        labelled = materialize(examples.select(label, *self._fields).dropna(subset=label))
         labels = sorted(row[0] for row in labelled.select(label).distinct().head(MAX_LABELS + 1))
         if len(labels) > MAX_LABELS:
             raise ValueError(f"{label} has more than {MAX_LABELS} values")
@@ -50,9 +52,11 @@ class TextClassifier:
             return
         number = F.array_position(F.lit(labels), F.col(label)) - 1
         numbered = self._with_features(labelled).select("features", number.alias("label"))
+        # Every task hands on a full set of counts, so there should be no more tasks than cores.
+        model = NaiveBayes(smoothing=0.3).fit(numbered.coalesce(cores(numbered)))
         # The manifest is written last, so a model that was only half saved is never loaded.
         folder = f"model-{uuid.uuid4().hex}"
-        NaiveBayes(smoothing=0.3).fit(numbered).save(f"{self._path}/{folder}")
+        model.save(f"{self._path}/{folder}")
         entry = {"labels": F.lit(labels), "folder": F.lit(folder)}
         one_row = examples.sparkSession.range(1, numPartitions=1)
         self._manifest.append(one_row.withColumns(entry).drop("id"), version=1)

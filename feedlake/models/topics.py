@@ -40,30 +40,25 @@ class TopicModel:
 
     def train(self, occurrences: DataFrame) -> None:
         """Learn the topics and save them."""
-        spark = occurrences.sparkSession
-        n_texts = occurrences.select("id").distinct().count()
-        if not n_texts:
-            self._table.create(empty_rows(spark, self._table.schema))
+        seeds = _seed_terms(occurrences)
+        if not len(seeds):
+            self._table.create(empty_rows(occurrences.sparkSession, self._table.schema))
             return
-        seed_scores = _seed_scores(occurrences, n_texts, len(self._topics))
-        groups = self._best_topic(occurrences, seed_scores)
-        per_topic = F.array(*(F.count_if(F.col("topic") == topic) for topic in self._topics))
+        groups = self._best_topic(occurrences, _seed_scores(occurrences, seeds, len(self._topics)))
+        per_topic = self._for_each_topic("count_if(topic = {topic})")
         counts = materialize(
             occurrences.join(groups, "id")
             .groupBy("term")
             .agg(F.count("*").alias("n"), per_topic.alias("counts"))
         )
-        sizes = counts.agg(*(F.sum(F.col("counts")[topic]) for topic in self._topics)).first()
+        sizes = counts.agg(self._for_each_topic("sum(counts[{topic}])")).first()[0]
         share = F.col("n") / sum(sizes)
-        weights = (
-            (F.col("counts")[topic] + _PRIOR_TERMS * share) / (size + _PRIOR_TERMS)
-            if size
-            else F.lit(None)
-            for topic, size in enumerate(sizes)
-        )
-        self._table.create(
-            counts.select("term", share.alias("share"), F.array(*weights).alias("weights"))
-        )
+
+        def weight(count: Column, size: Column) -> Column:
+            return F.when(size > 0, (count + _PRIOR_TERMS * share) / (size + _PRIOR_TERMS))
+
+        weights = F.zip_with("counts", F.lit(sizes), weight)
+        self._table.create(counts.select("term", share.alias("share"), weights.alias("weights")))
 
     def assign(self, occurrences: DataFrame) -> DataFrame:
         """Each text's `id` and the `topic` under which its terms are likeliest."""
@@ -84,8 +79,8 @@ class TopicModel:
 
     def _best_topic(self, occurrences: DataFrame, term_scores: DataFrame) -> DataFrame:
         """The topic for which the `scores` of a text's terms have the greatest sum."""
-        sums = F.array(*(F.round(F.sum(F.get("scores", topic)), 9) for topic in self._topics))
-        best: Column = F.array_position("sums", F.array_max("sums")) - 1
+        sums = self._for_each_topic("floor(sum(get(scores, {topic})) * 1e6 + 0.5)")
+        best = F.array_position("sums", F.array_max("sums")) - 1
         return (
             join_lookup(occurrences, term_scores, ["term"], "left", frequency="share")
             .groupBy("id")
@@ -93,16 +88,25 @@ class TopicModel:
             .select("id", F.coalesce(best.cast("int"), F.lit(0)).alias("topic"))
         )
 
+    def _for_each_topic(self, template: str) -> Column:
+        return F.array(*(F.expr(template.format(topic=topic)) for topic in self._topics))
 
-def _seed_scores(occurrences: DataFrame, n_texts: int, n_topics: int) -> DataFrame:
-    """The most frequent terms, with `scores` that say how strongly they point to each topic."""
+
+def _seed_terms(occurrences: DataFrame) -> pa.Table:
+    """The `SEED_TERMS` most frequent terms, in the order of their `place` in the matrix."""
+    n_texts = occurrences.agg(F.count_distinct("id")).scalar()
     frequent = top_rows(occurrences.groupBy("term").count(), [F.desc("count"), "term"], SEED_TERMS)
     seeds = frequent.select(
         "term",
         (F.col("rank") - 1).alias("place"),
         (F.col("count") / n_texts).alias("share"),
         F.ln((n_texts + 1) / F.col("count")).alias("idf"),
-    ).toArrow().sort_by("place")
+    )
+    return seeds.toArrow().sort_by("place")
+
+
+def _seed_scores(occurrences: DataFrame, seeds: pa.Table, n_topics: int) -> DataFrame:
+    """The `seeds` with `scores` that say how strongly they point to each topic."""
     spark = occurrences.sparkSession
     seen = occurrences.join(F.broadcast(spark.createDataFrame(seeds)), "term")
     loadings = _sparse_factors(_cooccurrence(seen, len(seeds)), n_topics)
@@ -126,10 +130,10 @@ def _cooccurrence(seen: DataFrame, size: int) -> np.ndarray:
         yield pa.record_batch({"place": np.arange(size), "sums": pa.array(list(total))})
 
     rows = (
-        seen.repartition(cores(seen), "id")
-        .groupBy("id")
+        seen.groupBy("id")
         .agg(F.collect_list(F.struct("place", "idf")).alias("terms"))
         .select("terms")
+        .coalesce(cores(seen))
         .mapInArrow(sum_partition, "place bigint, sums array<double>")
         .groupBy("place")
         .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))

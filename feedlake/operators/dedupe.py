@@ -47,8 +47,11 @@ def first_copies_where(
     """`first_copies(...).where(condition)` for a selective condition and a unique `order`.
 
     A later copy must not stand in for a first one that fails the condition, so all keys have to
-    be seen. But only keys are shuffled for the whole table; the wide columns are read and joined
-    for the matching rows alone.
+    be seen. But only keys are shuffled for the whole table, and the other columns for the
+    matching rows alone. Keys must not be null.
     """
-    firsts = rows.groupBy(*key).agg(F.min(order).alias(order)).select(order)
-    return rows.where(condition).join(firsts, order)
+    firsts = rows.groupBy(*key).agg(F.min(order).alias("first_order"))
+    matches = first_copies(rows.where(condition), key, order)
+    # Both sides are partitioned by the key. An equality would join on more and shuffle them again.
+    is_first = F.col(order) <= F.col("first_order")
+    return matches.join(firsts, list(key)).where(is_first).drop("first_order")

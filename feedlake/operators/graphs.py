@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     members = materialize(_merge_remainder(edges))
     for earlier in reversed(merges):
         later = members.selectExpr("node AS component", "component AS final")
-        members = earlier.join(later, "component", "left").select(
+        members = join_lookup(earlier, later, ["component"], "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return members
@@ -48,14 +48,15 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Each `node` with whichever of itself and its neighbours hashes lowest, as `component`."""
     hashed = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("end")) for end in "ab")
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*hashed).alias("least"))
-    return ends.groupBy("node").agg(F.min("least")["end"].alias("component"))
+    least = F.min("least")["end"].alias("component")
+    return ends.groupBy("node").agg(least, F.count("*").alias("degree"))
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    """The edges between merged nodes. Adaptive execution splits a hub's share of these joins."""
+    """The edges between merged nodes."""
     for end in "ab":
-        renamed = merges.selectExpr(f"node AS {end}", f"component AS new_{end}")
-        edges = edges.join(renamed, end)
+        renamed = merges.selectExpr(f"node AS {end}", f"component AS new_{end}", "degree")
+        edges = join_lookup(edges, renamed, [end], frequency="degree").drop("degree")
     crossing = edges.where("new_a != new_b")
     return crossing.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
@@ -134,7 +135,10 @@ def follow_links(links: DataFrame) -> DataFrame:
 
 
 def _continued(walks: DataFrame, known: DataFrame) -> DataFrame:
-    """Each walk followed by the `known` one that starts where it stops. Without one, it ends."""
+    """Each walk followed by the `known` one that starts where it stops. Without one, it ends.
+
+    Both sides of the join are plain shuffles, so adaptive execution splits a popular stop.
+    """
     onward = known.selectExpr(
         "name AS reached", "reached AS next", "n_hops AS more_hops", "ended AS next_ended"
     )

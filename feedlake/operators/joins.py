@@ -79,12 +79,12 @@ def best_match(
             probe = F.broadcast(table.selectExpr("key AS probed_key", f"match AS {name}"))
             rows = rows.join(probe, key == F.col("probed_key"), "left").drop("probed_key")
         return rows.withColumn("match", F.array_min(F.array(*found))).drop(*found)
-    values = rows.groupBy(column).agg(F.count("*").alias("value_rows"))
+    values = materialize(rows.groupBy(column).agg(F.count("*").alias("value_rows")))
+    keys = values.withColumn("key", F.explode(F.array_distinct(F.array(*candidates))))
     resolved = (
-        values.withColumn("key", F.explode(F.array_distinct(F.array(*candidates))))
-        .join(materialize(table), "key", "left")
+        join_lookup(keys, table, ["key"], "left")
         .groupBy(column, "value_rows")
         .agg(F.min("match").alias("match"))
     )
-    matched = join_lookup(rows, materialize(resolved), [column], "left", frequency="value_rows")
+    matched = join_lookup(rows, resolved, [column], "left", frequency="value_rows")
     return matched.drop("value_rows")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.feeds import GITHUB
 from feedlake.operators import activity, enrichment
 from feedlake.operators.activity import PayloadField
-from feedlake.operators.dedupe import first_copies, first_copies_where
+from feedlake.operators.dedupe import first_copies
 from feedlake.operators.profiling import path_profile
 from feedlake.operators.ranking import top_rows
 from feedlake.operators.research import citing_commits
@@ -94,7 +94,7 @@ def commits_citing_paper(
     A citation is `arXiv:ID` or a link to `/abs/ID`, with or without a version.
     """
     mentions = activity.may_contain(F.col("payload"), paper_id)
-    events = first_copies_where(read_log(spark, data_dir, GITHUB), GITHUB.key, mentions)
+    events = read_records(spark, data_dir, GITHUB, "repository", "payload", "ts", where=mentions)
     commits = citing_commits(events).where(F.col("id") == paper_id)
     newest = top_rows(commits, [F.desc("ts"), "event_id", "position"], k)
     return newest.select("rank", "event_id", "position", "sha", "message", "repository", "ts")

@@ -20,7 +20,7 @@ from feedlake.sources.messages import decode, decode_trusted
 from feedlake.sources.tables import read_table, table_path
 from feedlake.sources.topics import Consumer, TopicLog
 from feedlake.storage.tables import VERSION
-from feedlake.streaming.collectors import COLLECTORS, Collector
+from feedlake.streaming.collectors import COLLECTORS, Collector, Quarantine
 from feedlake.streaming.consumption import ConsumptionLog
 from feedlake.streaming.deployment import Deployment
 from feedlake.streaming.runner import UNTIL_DONE, StreamOptions
@@ -189,11 +189,11 @@ def reject_invalid(
 
     Each has its response, its position there (-1 for a whole body), its first fault and its text.
     """
-    deployment = _deployment(spark, root)
+    root = root or new_folder(spark, "rejects")
     responses = read_table(spark, data_dir, "api_responses")
 
     def set_aside(feed: Feed) -> DataFrame:
-        quarantine = deployment.quarantine(feed, "collector")
+        quarantine = Quarantine(spark, f"{root}/{feed.name}")
         quarantine.set_aside(COLLECTORS[feed].parse(responses), version=1)
         return quarantine.read().withColumn("feed", F.lit(feed.name))
 

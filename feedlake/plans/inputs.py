@@ -3,13 +3,13 @@
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.feeds import ARXIV, DNS, GITHUB, NEWS, Feed
 from feedlake.functions.times import utc
 from feedlake.operators import enrichment
-from feedlake.operators.dedupe import first_copies
+from feedlake.operators.dedupe import first_copies, first_copies_where
 from feedlake.sources.tables import read_table, stream_table
 from feedlake.streaming.runner import StreamOptions
 
@@ -33,11 +33,17 @@ def stream_log(spark: SparkSession, data_dir: str, feed: Feed, options: StreamOp
     return stream_table(spark, data_dir, LOG_TABLES[feed], options.batch_bytes)
 
 
-def read_records(spark: SparkSession, data_dir: str, feed: Feed, *columns: str) -> DataFrame:
-    """The id and `columns` of each record's first copy. An article counts once in all."""
-    record_id = feed.key[0]
-    copies = read_log(spark, data_dir, feed).select(record_id, "seq", *columns)
-    return first_copies(copies, [record_id]).drop("seq")
+def read_records(
+    spark: SparkSession, data_dir: str, feed: Feed, *columns: str, where: Column | None = None
+) -> DataFrame:
+    """The id and `columns` of each record's first copy, if that satisfies the condition `where`.
+
+    An article counts once here, not once per category.
+    """
+    key = feed.key[:1]
+    copies = read_log(spark, data_dir, feed).select(*key, "seq", *columns)
+    firsts = first_copies(copies, key) if where is None else first_copies_where(copies, key, where)
+    return firsts.drop("seq")
 
 
 def loads(log: DataFrame, boundaries: Sequence[datetime]) -> Iterator[tuple[int, DataFrame]]:

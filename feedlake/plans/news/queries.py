@@ -9,7 +9,7 @@ from feedlake.feeds import HOT_RETENTION, NEWS
 from feedlake.functions.text import clean_html, strip_tags
 from feedlake.models.categories import TextClassifier
 from feedlake.operators import enrichment, terms
-from feedlake.operators.dedupe import first_copies, first_copies_where
+from feedlake.operators.dedupe import first_copies
 from feedlake.operators.polls import fresh_headlines
 from feedlake.operators.ranking import top_per_group
 from feedlake.plans.inputs import AS_OF, read_log, read_records, stream_log
@@ -152,13 +152,15 @@ def news_category_model(
     The model is saved under `root` and sees title and content only. Returns each recent article's
     listed category, the predicted one and its probability.
     """
-    log, is_history = read_log(spark, data_dir, NEWS), F.col("ts") < as_of - HOT_RETENTION
+    is_history, columns = F.col("ts") < as_of - HOT_RETENTION, ("ts", "category", *NEWS.text_fields)
+    history = read_records(spark, data_dir, NEWS, *columns, where=is_history)
+    recent = read_records(spark, data_dir, NEWS, *columns, where=~is_history)
     path = root or new_folder(spark, "news-categories")
     classifier = TextClassifier(spark, path, NEWS.text_fields)
-    classifier.train(first_copies_where(log, ["article_id"], is_history), label="category")
+    classifier.train(history, label="category")
     best = F.get("ranking", 0)
     return (
-        classifier.rank(first_copies_where(log, ["article_id"], ~is_history))
+        classifier.rank(recent)
         .where(F.array_size("ranking") > 0)
         .select(
             "article_id",

@@ -5,13 +5,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.feeds import ARXIV, GITHUB, NEWS
+from feedlake.feeds import ARXIV, GITHUB, NEWS, Feed
 from feedlake.functions.text import person_names
 from feedlake.functions.times import utc
 from feedlake.models.categories import TextClassifier
 from feedlake.models.topics import TopicModel
 from feedlake.operators import research, terms
-from feedlake.operators.dedupe import first_copies_where
 from feedlake.operators.polls import submitted_lately
 from feedlake.operators.ranking import top_rows
 from feedlake.plans.inputs import read_log, read_records, stream_log
@@ -35,7 +34,7 @@ def arxiv_latest(
     The days are `today` and the `lookback_days` before it, and `rank` runs on from page to page.
     """
     lately = submitted_lately(today, lookback_days)
-    papers = first_copies_where(read_log(spark, data_dir, ARXIV), ARXIV.key, lately)
+    papers = read_records(spark, data_dir, ARXIV, "title", "category", "ts", where=lately)
     page = top_rows(papers, [F.desc("ts"), "id"], page_size, offset)
     return page.select("rank", "id", "title", "category", "ts")
 
@@ -93,12 +92,12 @@ def paper_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     A citation is `arXiv:ID` or a link to `/abs/ID`. Ids that match no stored paper are listed too,
     with `known` false.
     """
-    events = first_copies_where(
-        read_log(spark, data_dir, GITHUB), GITHUB.key, research.may_cite(F.col("payload"))
-    )
-    articles = first_copies_where(
-        read_log(spark, data_dir, NEWS), ["article_id"], research.may_cite(F.col("content"))
-    )
+
+    def citing(feed: Feed, text: str, *more: str) -> DataFrame:
+        may_cite = research.may_cite(F.col(text))
+        return read_records(spark, data_dir, feed, "ts", text, *more, where=may_cite)
+
+    events, articles = citing(GITHUB, "payload", "repository"), citing(NEWS, "content")
     papers = read_records(spark, data_dir, ARXIV, "category")
     return research.paper_attention(papers, events, articles)
 
@@ -140,7 +139,8 @@ def arxiv_category_model_stream(
     """
     root = root or new_folder(spark, "paper-categories")
     is_example = (F.col("ts") < train_before) & F.col("category").isNotNull()
-    examples = first_copies_where(read_log(spark, data_dir, ARXIV), ARXIV.key, is_example)
+    columns = ("ts", "category", *ARXIV.text_fields)
+    examples = read_records(spark, data_dir, ARXIV, *columns, where=is_example)
     classifier = TextClassifier(spark, f"{root}/model", ARXIV.text_fields)
     classifier.train(examples, label="category")
     suggestions = CategorySuggestions(spark, root)

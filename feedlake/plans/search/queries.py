@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from feedlake.feeds import ARXIV, DNS, GITHUB, HOT_RETENTION, NEWS, Feed
 from feedlake.functions.times import from_until, utc
 from feedlake.operators import audits, search
-from feedlake.operators.dedupe import first_copies_where
 from feedlake.operators.joins import union_all
 from feedlake.operators.terms import term_positions
 from feedlake.plans.inputs import AS_OF, read_log, read_records, stream_log
 from feedlake.runtime.parallel import for_each
-from feedlake.runtime.sizes import spread
 from feedlake.runtime.workspace import new_folder
 from feedlake.sources.tables import read_table
 from feedlake.streaming.articles import SearchIndex
@@ -94,11 +92,9 @@ def english_tokens(
 def _recent_terms(
     spark: SparkSession, data_dir: str, feed: Feed, fields: Sequence[str], as_of: datetime
 ) -> DataFrame:
-    record_id, is_recent = feed.key[0], F.col("ts") >= as_of - HOT_RETENTION
-    recent = first_copies_where(read_log(spark, data_dir, feed), [record_id], is_recent)
-    lexicon = read_table(spark, data_dir, "lexicon")
-    documents = spread(recent.select(record_id, *fields), record_id)
-    return search.term_occurrences(documents, fields, lexicon)
+    is_recent = F.col("ts") >= as_of - HOT_RETENTION
+    recent = read_records(spark, data_dir, feed, "ts", *fields, where=is_recent).drop("ts")
+    return search.term_occurrences(recent, fields, read_table(spark, data_dir, "lexicon"))
 
 
 def text_search(

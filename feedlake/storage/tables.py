@@ -72,14 +72,13 @@ class ParquetTable:
         """Write the table. Fails if something is at its path already."""
         self.writer(self._gathered(self.to_files(rows))).save(self.path)
 
-    def read(
-        self, folders: Column | None = None, top_level: Iterable[date | int] | None = None
-    ) -> DataFrame:
+    def read(self, folders: Column | None = None, under: Iterable | None = None) -> DataFrame:
         """The rows, or those in the partitions that satisfy the condition `folders`.
 
-        With `top_level`, folders for other values of the first level are not even listed.
+        `under` lists values of the first folder level, or tuples for the first few levels. Other
+        folders are then not even listed.
         """
-        stored = self._stored(top_level)
+        stored = self._stored([self.path] if under is None else map(self._folder, set(under)))
         return self._from_files(stored if folders is None else stored.where(folders))
 
     def days(self) -> list[date]:
@@ -110,10 +109,11 @@ class ParquetTable:
         writer = stored.write.format("parquet").option("compression", "snappy")
         return writer.options(**files.WITHOUT_CHECKSUM_FILES).partitionBy(self.levels)
 
-    def _stored(self, top_level: Iterable[date | int] | None = None) -> DataFrame:
-        paths = [self.path]
-        if top_level is not None:
-            paths = [f"{self.path}/{self.levels[0]}={value}" for value in sorted(set(top_level))]
+    def _folder(self, values: object) -> str:
+        named = zip(self.levels, values if isinstance(values, tuple) else [values])
+        return "/".join([self.path, *(f"{level}={value}" for level, value in named)])
+
+    def _stored(self, paths: Iterable[str]) -> DataFrame:
         paths = [path for path in paths if files.exists(self.spark, path)]
         if not paths:
             return empty_rows(self.spark, self.file_schema)
@@ -149,6 +149,8 @@ class VersionedTable(ParquetTable):
         stored, started = self.to_files(rows), self._marker(version, "started")
         if files.exists(self.spark, started):
             stored = self._still_missing(stored, version, key)
+        elif files.exists(self.spark, self._markers):
+            files.touch(self.spark, f"{self._markers}/several")
         files.touch(self.spark, started)
         writer = self.writer(self._gathered(stored).withColumn(VERSION, F.lit(version)))
         # An attempt number of its own keeps this job from committing a killed job's files.
@@ -159,13 +161,13 @@ class VersionedTable(ParquetTable):
     def has_version(self, version: int) -> bool:
         return files.exists(self.spark, self._marker(version, "done"))
 
-    def version_count(self) -> int:
-        """How many versions may have rows, complete or not."""
-        return files.count(self.spark, self._marker("*", "started"))
+    def has_several_versions(self) -> bool:
+        """Whether more than one version may have rows. Lists nothing, however many there are."""
+        return files.exists(self.spark, f"{self._markers}/several")
 
     def next_version(self) -> int:
         """The number after that of the last complete version."""
-        markers = files.list_names(self.spark, f"{self.path}/_versions")
+        markers = files.list_names(self.spark, self._markers)
         done = (int(name.removesuffix(".done")) for name in markers if name.endswith(".done"))
         return max(done, default=0) + 1
 
@@ -206,8 +208,12 @@ class VersionedTable(ParquetTable):
     def _from_files(self, stored: DataFrame, *more: str) -> DataFrame:
         return super()._from_files(stored, VERSION, *more)
 
-    def _marker(self, version: int | str, state: str) -> str:
-        return f"{self.path}/_versions/{version}.{state}"
+    @property
+    def _markers(self) -> str:
+        return f"{self.path}/_versions"
+
+    def _marker(self, version: int, state: str) -> str:
+        return f"{self._markers}/{version}.{state}"
 
 
 class KeyedTable:
@@ -253,6 +259,6 @@ class KeyedTable:
         rows = self.log.read(None if before is None else F.col(VERSION) < before, days)
         if columns is not None:
             rows = rows.select(*self.key, *columns, "withdrawn", VERSION)
-        if self.log.version_count() > 1:
+        if self.log.has_several_versions():
             rows = last_copies(rows, self.key, VERSION)
         return rows.where("NOT withdrawn").drop("withdrawn", VERSION)

@@ -1,6 +1,7 @@
 """The two tiers of a feed: a hot table of recent days and a cold table of all history."""
 
 import hashlib
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -28,10 +29,9 @@ from feedlake.storage.tables import (
 )
 
 
-def _on_days(day: Column, start: datetime, end: datetime | None) -> Column:
-    """The condition on a partition's day that lets a read of a time range skip other folders."""
-    first = date_of(start)
-    return day >= first if end is None else day.between(first, date_of(end - INSTANT))
+def _day_range(start: datetime, end: datetime | None) -> tuple[date, date]:
+    """The first and the last day with a time from `start` until before `end`."""
+    return date_of(start), date.max if end is None else date_of(end - INSTANT)
 
 
 def cold_partitions(feed: Feed, time_column: str) -> dict[str, Column]:
@@ -60,10 +60,15 @@ class ColdTable(VersionedTable):
         self.time_column = time_column
 
     def between(self, start: datetime, end: datetime | None) -> DataFrame:
-        """Rows from `start` until before `end`, if given. Only those days' files are opened."""
-        years = None if end is None else range(date_of(start).year, date_of(end).year + 1)
-        rows = self.read(_on_days(F.make_date(*DATE_PARTS), start, end), top_level=years)
-        return rows.where(from_until(self.time_column, start, end))
+        """Rows from `start` until before `end`, if given. Only those days' folders are listed."""
+        first, last = _day_range(start, end)
+        days = [(day.year, day.month, day.day) for day in self.days() if first <= day <= last]
+        return self.read(under=days).where(from_until(self.time_column, start, end))
+
+    def days(self) -> list[date]:
+        folders = files.glob(self.spark, f"{self.path}/year=*/month=*/day=*")
+        numbers = (re.findall(r"=(\d+)", folder)[-3:] for folder in folders)
+        return sorted(date(*map(int, parts)) for parts in numbers)
 
     def insert_missing(self, rows: DataFrame, version: int, order: str = "seq") -> None:
         """Append the first copy of each record that the table lacks under any date.
@@ -122,7 +127,7 @@ class HotTable:
 
     def between(self, start: datetime, end: datetime | None) -> DataFrame:
         """Stored rows from `start` until before `end`, if given, whether expired or not."""
-        days = self.spark.table(self.name).where(_on_days(F.col(EVENT_DAY), start, end))
+        days = self.spark.table(self.name).where(F.col(EVENT_DAY).between(*_day_range(start, end)))
         return days.where(from_until(self.time_column, start, end)).drop(EVENT_DAY)
 
     def expired(self, as_of: datetime) -> DataFrame:

@@ -114,7 +114,7 @@ class TrendingTerms:
     def _rank_again(self, version: int) -> None:
         """Replace the rankings of the days that changed. Counts only grow, so no rank goes."""
         totals = (
-            self._counts.read(top_level=self._counts.days_written(version))
+            self._counts.read(under=self._counts.days_written(version))
             .groupBy("window_start", "term")
             .agg(F.sum("n_articles").alias("n_articles"))
         )

@@ -1,6 +1,7 @@
 """From landed responses and captured packets to topics."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from feedlake.feeds import ARXIV, DNS, GITHUB, NEWS
 from feedlake.runtime.parallel import together
+from feedlake.runtime.sizes import input_bytes
 from feedlake.sources.arxiv import parse_papers
 from feedlake.sources.dns import parse_packets
 from feedlake.sources.github import parse_events
@@ -17,7 +19,7 @@ from feedlake.sources.messages import encode
 from feedlake.sources.news import parse_articles
 from feedlake.sources.topics import Writable
 from feedlake.storage.tables import VersionedTable
-from feedlake.streaming.runner import UNTIL_DONE, StreamOptions, cached, run_batches
+from feedlake.streaming.runner import BATCH_BYTES, UNTIL_DONE, StreamOptions, cached, run_batches
 
 
 class Quarantine(VersionedTable):
@@ -38,15 +40,21 @@ class Collector:
     input_table: str
     #: Turns landed rows into judged entries, as described in `sources.responses`.
     parse: Callable[[DataFrame], DataFrame]
+    #: A SQL condition for its share of a table that several collectors read.
+    share: str = "true"
 
     def run(
         self, landed: DataFrame, topic: Writable, quarantine: Quarantine, version: int
     ) -> StructType:
-        """Collect one batch, parsing it once for both outputs. Returns the messages' schema."""
+        """Collect one batch and return the messages' schema.
+
+        The batch is parsed once for both outputs, unless it is too large to hold on to.
+        """
         judged = self.parse(landed)
         schema, accepted = judged.schema["record"].dataType, F.col("reason").isNull()
         message = F.when(accepted, encode(F.col("record"), schema))
-        with cached(judged.withColumn("message", message).drop("record")) as entries:
+        held = cached if input_bytes(landed) <= BATCH_BYTES else nullcontext
+        with held(judged.withColumn("message", message).drop("record")) as entries:
             together(
                 landed.sparkSession,
                 lambda: topic.publish(entries.where(accepted).select("origin", "message"), version),
@@ -67,12 +75,12 @@ class Collector:
         def handle(batch: DataFrame, version: int) -> None:
             self.run(batch, topic, quarantine, version)
 
-        return run_batches(landed, handle, checkpoint, quarantine, options)
+        return run_batches(landed.where(self.share), handle, checkpoint, quarantine, options)
 
 
 COLLECTORS = {
-    ARXIV: Collector("api_responses", parse_papers),
-    GITHUB: Collector("api_responses", parse_events),
-    NEWS: Collector("api_responses", parse_articles),
+    ARXIV: Collector("api_responses", parse_papers, "feed = 'arxiv'"),
+    GITHUB: Collector("api_responses", parse_events, "feed = 'github'"),
+    NEWS: Collector("api_responses", parse_articles, "feed = 'news'"),
     DNS: Collector("dns_packets", parse_packets),
 }

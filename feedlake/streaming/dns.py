@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions.network import response_code
-from feedlake.functions.times import HOUR, shifted, slot
+from feedlake.functions.times import shifted, slot
 from feedlake.operators import lookups, traffic
+from feedlake.operators.joins import join_lookup
 from feedlake.runtime.parallel import together
 from feedlake.storage.tables import VERSION, KeyedTable, VersionedTable, by_day
-from feedlake.streaming.incremental import Journal, Vicinity, days_of, periods_to_open
+from feedlake.streaming.incremental import Journal, Vicinity, days_of, hours_to_open
 from feedlake.streaming.runner import (
     UNTIL_DONE,
     VERSION_STRIDE,
@@ -62,7 +63,7 @@ class LookupTracker:
     def close(self) -> None:
         """Time out the queries that are still waiting. Call it when the stream has ended."""
         version = self._waiting.next_version()
-        waiting = self._waiting.read(top_level=[version - 1]).drop(VERSION)
+        waiting = self._waiting.read(under=[version - 1]).drop(VERSION)
         self._timeouts.upsert(waiting, version)
 
     def pairs(self) -> DataFrame:
@@ -105,7 +106,7 @@ class LookupTracker:
     def _store_unanswered(self, changed: DataFrame, now: Column, version: int) -> None:
         columns = self._waiting.schema.names
         answered_late = changed.where("latency_us IS NOT NULL AND NOT is_new").select(*columns)
-        waited = self._waiting.read(top_level=[version - VERSION_STRIDE]).drop(VERSION)
+        waited = self._waiting.read(under=[version - VERSION_STRIDE]).drop(VERSION)
         unanswered = (
             changed.where("latency_us IS NULL")
             .select(*columns)
@@ -175,7 +176,9 @@ class FloodDetector:
         wanted, margin = self._hours_around(new, "first_ts", "last_ts", version), 1
         while True:
             hours |= {hour + step for hour in wanted for step in range(-margin, margin + 1)}
-            earlier = self._visits.read(hours, version).join(active, active.columns, "left_semi")
+            earlier = self._visits.read(hours, before=version)
+            if hours:
+                earlier = join_lookup(earlier, active, traffic.SESSION_KEY, "left_semi")
             visited = _with_earlier(new, earlier)
             touched = traffic.session_slots(visited, self._gap, n_new="is_new").where("n_new > 0")
             # A small session of new visits only is not reported and cannot reach any further.
@@ -189,9 +192,7 @@ class FloodDetector:
 
     def _hours_around(self, rows: DataFrame, start: str, end: str, version: int) -> set[int]:
         """The hours under which a visit may be filed that continues one of these spans of time."""
-        hours = F.sequence(slot(start, HOUR, -2 * self._gap), slot(end, HOUR, self._gap))
-        spanned = rows.select(start, end).distinct().select(F.explode(hours).alias("hour"))
-        return set(periods_to_open(spanned, F.col("hour"), version))
+        return hours_to_open(rows, shifted(start, -2 * self._gap), shifted(end, self._gap), version)
 
     def _store(self, visited: DataFrame, slots: DataFrame, days: set[date], version: int) -> None:
         reported = self._floods.read(days, before=version)

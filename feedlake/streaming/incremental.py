@@ -12,15 +12,23 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.times import EPOCH, HOUR, floor_div, slot
+from feedlake.functions.times import EPOCH, HOUR, shifted, slot
 from feedlake.operators.joins import join_null_safe
 from feedlake.storage.tables import VERSION, VersionedTable, by_day, struct_of
 from feedlake.streaming.runner import FIRST_VERSION
 
 
-def periods_to_open(rows: DataFrame, period: Column, version: int) -> list:
+def periods_to_open(rows: DataFrame, period: Column, version: int) -> set:
     """The distinct hours or days of a batch's rows; none if no batch came before it."""
-    return [] if version == FIRST_VERSION else rows.agg(F.collect_set(period)).first()[0]
+    if version == FIRST_VERSION:
+        return set()
+    return {row[0] for row in rows.select(period).distinct().collect()}
+
+
+def hours_to_open(rows: DataFrame, start: Column, end: Column, version: int) -> set[int]:
+    """`periods_to_open` for the hours that the rows' spans from `start` to `end` touch."""
+    hours = F.sequence(slot(start, HOUR), slot(end, HOUR))
+    return periods_to_open(rows, F.explode(hours), version)
 
 
 def days_of(hours: Collection[int]) -> set[date]:
@@ -61,21 +69,22 @@ class Vicinity:
     def __init__(
         self, rows: DataFrame, version: int, key: Sequence[str], before: timedelta, after: timedelta
     ):
+        self._rows = rows
         self._version = version
-        self._on = [*key, "cell"]
-        cells = F.sequence(slot("ts", self.CELL, -before), slot("ts", self.CELL, after))
-        self._cells = rows.select(*key, F.explode(cells).alias("cell"))
+        self._key = key
+        self._span = shifted("ts", -before), shifted("ts", after)
 
     @cached_property
-    def hours(self) -> list[int]:
+    def hours(self) -> set[int]:
         """The hours in which earlier batches may have left rows in the vicinity."""
-        hour = floor_div(F.col("cell"), HOUR // self.CELL)
-        return periods_to_open(self._cells, hour, self._version)
+        return hours_to_open(self._rows, *self._span, self._version)
 
     def keep(self, rows: DataFrame, time_column: str = "ts") -> DataFrame:
         """Those of `rows` that lie in the vicinity."""
+        covered = F.sequence(*(slot(end, self.CELL) for end in self._span))
+        cells = self._rows.select(*self._key, F.explode(covered).alias("cell")).distinct()
         placed = rows.withColumn("cell", slot(time_column, self.CELL))
-        return join_null_safe(placed, self._cells.distinct(), self._on, "left_semi").drop("cell")
+        return join_null_safe(placed, cells, cells.columns, "left_semi").drop("cell")
 
     def recall(self, journal: Journal) -> DataFrame:
         """The rows in the vicinity that earlier batches added to `journal`."""

@@ -114,7 +114,7 @@ class AlertLog:
 
     def _advance_clock(self, batch: DataFrame, version: int) -> tuple[int | None, int | None]:
         """The clock before and after this batch, in microseconds."""
-        previous = self._clock.read(top_level=[version - VERSION_STRIDE])
+        previous = self._clock.read(under=[version - VERSION_STRIDE])
         times = previous.unionByName(batch.select("ts"), allowMissingColumns=True)
         time = F.unix_micros("ts")
         before, now = times.agg(F.max(F.when(F.isnotnull(VERSION), time)), F.max(time)).first()

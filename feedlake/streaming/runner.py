@@ -26,6 +26,9 @@ from feedlake.storage.tables import VersionedTable
 VERSION_STRIDE = 1_000_000
 FIRST_VERSION = VERSION_STRIDE
 
+#: A batch of this much input still fits the memory and disks of a modest cluster.
+BATCH_BYTES = 256 * 2**30
+
 #: Takes the rows of a micro-batch and its version.
 Handler = Callable[[DataFrame, int], None]
 
@@ -52,7 +55,7 @@ class StreamOptions:
     #: arrival, so a late record is still accepted. Fixed for the life of a checkpoint.
     remember: timedelta | None = None
     #: A backlog of files is taken in micro-batches of about this size.
-    batch_bytes: int = 256 * 2**30
+    batch_bytes: int = BATCH_BYTES
 
 
 UNTIL_DONE = StreamOptions()

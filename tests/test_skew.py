@@ -56,7 +56,7 @@ def test_copies_are_reduced_before_the_shuffle(skewed):
 
 
 def test_a_later_copy_never_stands_in_for_a_first_one_that_fails_a_filter(skewed):
-    wanted = F.col("seq") > 1000
+    skewed, wanted = skewed.fillna({"key": -1}), F.col("seq") > 1000
     expected = dedupe.first_copies(skewed, ["key"]).where(wanted)
     filtered = dedupe.first_copies_where(skewed, ["key"], wanted)
     assert_same_rows(filtered.select("key", "seq"), expected)
