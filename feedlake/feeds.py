@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
+# How much the hot tables, the topics and the metric store keep.
 HOT_RETENTION = timedelta(days=10)
 FEED_TOPIC_RETENTION = timedelta(days=7)
 OTHER_TOPIC_RETENTION = timedelta(days=3)

@@ -25,6 +25,11 @@ def date_of(moment: datetime) -> date:
     return moment.astimezone(UTC).date()
 
 
+def day_range(start: datetime, end: datetime | None) -> tuple[date, date]:
+    """The first and the last day with a time from `start` until before `end`."""
+    return date_of(start), date.max if end is None else date_of(end - INSTANT)
+
+
 def micros(length: timedelta) -> int:
     return length // INSTANT
 

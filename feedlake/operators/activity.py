@@ -11,6 +11,7 @@ from feedlake.functions.columns import translate
 from feedlake.functions.times import utc_day
 from feedlake.operators.joins import join_lookup
 
+#: The kind of activity that each event type stands for.
 EVENT_GROUPS = {
     "PushEvent": "code",
     "CreateEvent": "code",

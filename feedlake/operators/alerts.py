@@ -12,6 +12,7 @@ from feedlake.functions.times import micros, shifted
 from feedlake.operators import series
 from feedlake.operators.series import Selector
 
+#: How often rules are evaluated.
 EVALUATION_STEP = timedelta(seconds=15)
 
 

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from feedlake.feeds import HOT_RETENTION
 from feedlake.functions.columns import translate
-from feedlake.functions.times import DAY, HOUR, from_micros, micros_between, truncated, utc_day
+from feedlake.functions.times import (
+    DAY,
+    HOUR,
+    floor_div,
+    from_micros,
+    micros,
+    micros_between,
+    truncated,
+    utc_day,
+)
 from feedlake.operators.ranking import exact_percentiles
 
 #: Over their size limit, metric samples expire in blocks of this length.
@@ -61,6 +70,18 @@ def single_tier_records(log: DataFrame, key: Sequence[str], since: datetime) ->
     )
 
 
+def resend_delays(log: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The records that were stored again, by the whole `hours` from their first to last copy."""
+    delay = micros_between(F.min("stored_at"), F.max("stored_at"))
+    return (
+        log.groupBy(*key)
+        .agg(floor_div(delay, micros(HOUR)).alias("hours"), (F.count("*") - 1).alias("n_extra"))
+        .where("n_extra > 0")
+        .groupBy("hours")
+        .agg(F.count("*").alias("n_records"), F.sum("n_extra").alias("n_extra_copies"))
+    )
+
+
 def ingestion_stats(logs: DataFrame) -> DataFrame:
     """Throughput, exact latency percentiles and failed cold writes per `feed` and commit day."""
     group = ["feed", "day"]

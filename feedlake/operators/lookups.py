@@ -16,6 +16,7 @@ from feedlake.functions.network import canonical_domain, response_code, zone
 from feedlake.functions.times import micros, micros_between, slot, utc_day
 from feedlake.operators.joins import join_null_safe
 
+#: How long a query waits for its response.
 TIMEOUT = timedelta(seconds=300)
 LOOKUP_KEY = ("client", "message_id", "record_type", "domain")
 

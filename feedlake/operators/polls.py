@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.times import DAY, from_until, micros, micros_between, utc_day
 
+# The news categories that are polled, and how often.
 FOLLOWED_CATEGORIES = ("technology", "science", "business", "health", "general")
 POLL_INTERVAL = timedelta(minutes=15)
 

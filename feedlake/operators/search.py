@@ -1,9 +1,9 @@
-"""Finding records: ranked full-text search, exact lookups and facet counts."""
+"""Finding records: ranked full-text search, phrases, exact lookups and facet counts."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -13,6 +13,7 @@ from feedlake.operators.ranking import by_score, top_per_group, top_rows
 from feedlake.operators.terms import english_terms, stack_fields
 from feedlake.runtime.workspace import materialize
 
+#: The most buckets that one facet may have.
 MAX_FACET_BUCKETS = 100_000
 
 # The customary BM25 constants: saturation of the term count, and weight of the text's length.
@@ -106,6 +107,46 @@ def search_text(
     return search_many(index, key, question, lexicon, k).drop("question")
 
 
+def find_phrases(
+    documents: DataFrame,
+    key: str,
+    fields: Sequence[str],
+    phrases: Sequence[str],
+    lexicon: DataFrame,
+) -> DataFrame:
+    """Per `phrase`, document and `field` that has it: `n_matches` and the `first_position`.
+
+    Each occurrence of one of a phrase's terms votes for the position at which the phrase would
+    start, and a position with a vote from every term is a match. So a phrase of any length takes
+    one aggregation and no join of the occurrences with themselves.
+    """
+    listed = F.explode(F.lit(sorted(set(phrases))).cast("array<string>"))
+    texts = documents.sparkSession.range(1, numPartitions=1).select(listed.alias("phrase"))
+    in_phrase = Window.partitionBy("phrase")
+    role = F.struct(
+        "phrase",
+        (F.col("position") - F.min("position").over(in_phrase)).alias("offset"),
+        F.count("*").over(in_phrase).alias("n_terms"),
+    )
+    roles = (
+        english_terms(texts.withColumn("text", F.col("phrase")), "text", lexicon)
+        .select("term", role.alias("role"))
+        .groupBy("term")
+        .agg(F.collect_list("role").alias("roles"))
+    )
+    terms = english_terms(stack_fields(documents.select(key, *fields), fields), "text", lexicon)
+    start = (F.col("position") - F.col("offset")).alias("start")
+    return (
+        join_lookup(terms, roles, ["term"])
+        .select(key, "field", "position", F.inline("roles"))
+        .groupBy("phrase", key, "field", start, "n_terms")
+        .count()
+        .where("count = n_terms")
+        .groupBy("phrase", key, "field")
+        .agg(F.count("*").alias("n_matches"), F.min("start").alias("first_position"))
+    )
+
+
 def lookup(rows: DataFrame, field: str, value: str) -> DataFrame:
     """The rows whose `field`, or an element of it, equals `value`."""
     is_list = isinstance(rows.schema[field].dataType, ArrayType)

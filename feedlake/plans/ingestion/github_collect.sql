@@ -27,6 +27,7 @@ WITH entries AS (
 SELECT * REPLACE (array_to_string(list_transform(
     string_split(payload, ''),
     lambda c: CASE WHEN unicode(c) < 65536 THEN c
-                   ELSE printf('\u%X\u%X', 55232 + unicode(c) // 1024, 56320 + unicode(c) % 1024) END
+                   ELSE printf('\u%X\u%X', 55232 + unicode(c) // 1024, 56320 + unicode(c) % 1024)
+               END
 ), '') AS payload)
 FROM result

@@ -25,7 +25,8 @@ WITH bodies AS (
     FROM entries
     WHERE feed = 'wire' AND json_type(entry, '$.posted') IN ('BIGINT', 'UBIGINT')
 ), articles AS (
-    SELECT *, sha256(url || stamp) AS article_id, try_strptime(stamp, '%Y-%m-%dT%H:%M:%SZ') AS moment
+    SELECT *, sha256(url || stamp) AS article_id,
+           try_strptime(stamp, '%Y-%m-%dT%H:%M:%SZ') AS moment
     FROM mapped
     WHERE url IS NOT NULL AND regexp_full_match(stamp, '\d{4}(-\d\d?){2}T\d\d?(:\d\d?){2}Z')
 )

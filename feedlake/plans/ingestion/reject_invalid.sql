@@ -10,7 +10,8 @@ WITH bodies AS (
     FROM (SELECT *, json_extract(listed, '$[*]') AS items FROM bodies)
 ), timed AS (
     SELECT *,
-           entry ->> (CASE feed WHEN 'github' THEN '$.created_at' ELSE '$.publishedAt' END) AS stamp,
+           entry ->> (CASE feed WHEN 'github' THEN '$.created_at' ELSE '$.publishedAt' END)
+               AS stamp,
            CASE WHEN regexp_full_match(stamp, '\d{4}(-\d\d?){2}T\d\d?(:\d\d?){2}Z')
                 THEN try_strptime(stamp, '%Y-%m-%dT%H:%M:%SZ')
            END AS moment,
@@ -41,6 +42,7 @@ WITH bodies AS (
 SELECT * REPLACE (CASE WHEN position < 0 THEN raw ELSE array_to_string(list_transform(
     string_split(raw, ''),
     lambda c: CASE WHEN unicode(c) < 65536 THEN c
-                   ELSE printf('\u%X\u%X', 55232 + unicode(c) // 1024, 56320 + unicode(c) % 1024) END
+                   ELSE printf('\u%X\u%X', 55232 + unicode(c) // 1024, 56320 + unicode(c) % 1024)
+               END
 ), '') END AS raw)
 FROM result

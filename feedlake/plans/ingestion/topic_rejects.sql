@@ -12,7 +12,8 @@ WITH required (topic, names) AS (
     SELECT seq, topic,
            CASE WHEN doc IS NULL THEN 'bad_json'
                 WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
-                WHEN NOT list_has_all(json_keys(doc), names || ['timestamp', 'year', 'month', 'day'])
+                WHEN NOT list_has_all(json_keys(doc),
+                                      names || ['timestamp', 'year', 'month', 'day'])
                     THEN 'missing_key'
                 WHEN (doc ->> names[1]) IS NULL THEN 'null_id'
                 WHEN regexp_full_match(stamp, '\d{4}(-\d\d?){2}T\d\d?(:\d\d?){2}(\.\d+)?Z?')

@@ -1,7 +1,8 @@
 -- The top-level fields of the object messages of each topic, by JSON type.
 WITH objects AS (
     SELECT *, count(*) OVER (PARTITION BY topic) AS n_objects
-    FROM (SELECT *, CASE WHEN json_valid(message) THEN CAST(message AS JSON) END AS doc FROM topic_messages)
+    FROM (SELECT *, CASE WHEN json_valid(message) THEN CAST(message AS JSON) END AS doc
+        FROM topic_messages)
     WHERE json_type(doc) = 'OBJECT'
 ), members AS (
     SELECT topic, appended_at, n_objects, m.key AS field,

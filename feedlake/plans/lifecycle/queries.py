@@ -30,8 +30,9 @@ from feedlake.runtime.parallel import for_each, together
 from feedlake.runtime.workspace import new_folder
 from feedlake.sources.tables import read_table, table_path
 from feedlake.storage import layout
+from feedlake.storage.cold import ColdTable, cold_partitions
 from feedlake.storage.tables import VERSION, KeyedTable, ParquetTable, VersionedTable
-from feedlake.storage.tiers import ColdTable, Tiers, cold_partitions
+from feedlake.storage.tiers import Tiers
 from feedlake.storage.warehouse import WarehouseTable, embedded_database
 
 
@@ -104,6 +105,20 @@ def dedupe_records(spark: SparkSession, data_dir: str, *, root: str | None = Non
     return union_all(for_each(spark, dedupe, FEEDS.values()))
 
 
+def resend_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its first copy a record of each feed is still sent again.
+
+    A stream must remember ids for longer than these delays, so this is the report to choose
+    `StreamOptions.remember` by.
+    """
+
+    def delays(feed: Feed) -> DataFrame:
+        counts = audits.resend_delays(read_log(spark, data_dir, feed), feed.key)
+        return counts.select(F.lit(feed.name).alias("feed"), "*")
+
+    return union_all(map(delays, FEEDS.values()))
+
+
 def cold_incremental_merge(
     spark: SparkSession,
     data_dir: str,

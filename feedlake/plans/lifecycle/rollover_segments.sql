@@ -1,6 +1,7 @@
 -- Segments that end with the day or at a hundredth of all bytes.
 WITH sized AS (
-    SELECT seq, CAST(timezone('UTC', stored_at) AS DATE) AS day, coalesce(strlen(payload), 0) AS size
+    SELECT seq, CAST(timezone('UTC', stored_at) AS DATE) AS day,
+           coalesce(strlen(payload), 0) AS size
     FROM github_events
 ), placed AS (
     SELECT *, (sum(size) OVER (PARTITION BY day ORDER BY seq) - size)

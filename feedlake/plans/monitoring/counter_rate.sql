@@ -16,8 +16,9 @@ WITH samples AS (
       )
     GROUP BY ALL
 ), seen AS (
-    SELECT *, 60000000 * unnest(range((us + 59999999) // 60000000, (us + 300000000) // 60000000 + 1))
-        AS tick_us
+    SELECT *,
+           60000000 * unnest(range((us + 59999999) // 60000000, (us + 300000000) // 60000000 + 1))
+               AS tick_us
     FROM samples
 ), steps AS (
     SELECT *, lag(value) OVER (PARTITION BY metric, series, tick_us ORDER BY us) AS previous

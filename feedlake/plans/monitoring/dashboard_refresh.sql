@@ -9,8 +9,9 @@ WITH samples AS (
     WHERE isfinite(value)
     GROUP BY ALL
 ), seen AS (
-    SELECT *, 60000000 * unnest(range((us + 59999999) // 60000000, (us + 300000000) // 60000000 + 1))
-        AS tick_us
+    SELECT *,
+           60000000 * unnest(range((us + 59999999) // 60000000, (us + 300000000) // 60000000 + 1))
+               AS tick_us
     FROM samples
 ), latest AS (
     SELECT * FROM seen

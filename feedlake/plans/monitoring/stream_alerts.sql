@@ -9,8 +9,9 @@ WITH samples AS (
     WHERE isfinite(value)
     GROUP BY ALL
 ), seen AS (
-    SELECT *, 15000000 * unnest(range((us + 14999999) // 15000000, (us + 300000000) // 15000000 + 1))
-        AS tick_us
+    SELECT *,
+           15000000 * unnest(range((us + 14999999) // 15000000, (us + 300000000) // 15000000 + 1))
+               AS tick_us
     FROM samples
 ), latest AS (
     SELECT * FROM seen

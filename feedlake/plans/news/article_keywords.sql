@@ -4,7 +4,8 @@ WITH articles AS (
 ), texts AS (
     SELECT article_id, regexp_replace(content, '<[A-Za-z/!][^>]*>', ' ', 'g') AS text FROM articles
 ), words AS (
-    SELECT article_id, lower(unnest(found)) AS word, generate_subscripts(found, 1) - 1 AS place
+    SELECT article_id, lower(unnest(found)) AS word,
+           generate_subscripts(found, 1) - 1 AS place
     FROM (SELECT *, regexp_extract_all(text, '[\p{L}\p{N}]+') AS found FROM texts)
 ), terms AS (
     SELECT article_id, place,
@@ -17,11 +18,13 @@ WITH articles AS (
     SELECT article_id, term, count(*) AS tf FROM terms GROUP BY ALL
 ), scored AS (
     SELECT article_id, term,
-           tf * ln((SELECT count(DISTINCT article_id) FROM counts) / count(*) OVER (PARTITION BY term))
+           tf * ln((SELECT count(DISTINCT article_id) FROM counts)
+                   / count(*) OVER (PARTITION BY term))
                AS score
     FROM counts
 ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY round(score, 6) DESC, term) AS rank
+    SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY round(score, 6) DESC, term)
+           AS rank
     FROM scored
 )
 SELECT article_id, coalesce(list(term ORDER BY rank) FILTER (rank <= 10), []) AS keywords

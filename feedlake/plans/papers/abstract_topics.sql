@@ -2,7 +2,8 @@
 WITH papers AS (
     SELECT * FROM arxiv_papers QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1
 ), words AS (
-    SELECT id, lower(unnest(found)) AS word, generate_subscripts(found, 1) - 1 AS place
+    SELECT id, lower(unnest(found)) AS word,
+           generate_subscripts(found, 1) - 1 AS place
     FROM (SELECT *, regexp_extract_all(abstract, '[\p{L}\p{N}]+') AS found FROM papers)
 ), terms AS (
     SELECT id, place,

@@ -7,7 +7,8 @@ WITH RECURSIVE papers AS (
     FROM papers
 ), names AS (
     SELECT seq, min(place) AS place,
-           CASE WHEN len(sides) = 2 THEN trim(trim(sides[2], ' ') || ' ' || trim(sides[1], ' '), ' ')
+           CASE WHEN len(sides) = 2
+                THEN trim(trim(sides[2], ' ') || ' ' || trim(sides[1], ' '), ' ')
                 ELSE written END AS author
     FROM (SELECT *, string_split(written, ',') AS sides FROM spaced)
     WHERE author <> ''

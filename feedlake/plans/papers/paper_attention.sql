@@ -17,7 +17,8 @@ WITH papers AS (
     SELECT 'article', content, NULL, ts FROM articles
 ), citations AS (
     SELECT kind, repository, ts,
-           unnest(list_distinct(regexp_extract_all(text, '(?i)(?:arxiv:|/abs/)(\d{4}\.\d+)', 1))) AS id
+           unnest(list_distinct(regexp_extract_all(text, '(?i)(?:arxiv:|/abs/)(\d{4}\.\d+)', 1)))
+               AS id
     FROM texts
 )
 SELECT c.id, papers.id IS NOT NULL AS known, category,

@@ -6,7 +6,8 @@ WITH papers AS (
     UNION ALL
     SELECT id, 'abstract', abstract FROM papers
 ), words AS (
-    SELECT id, field, lower(unnest(found)) AS word, generate_subscripts(found, 1) - 1 AS place
+    SELECT id, field, lower(unnest(found)) AS word,
+           generate_subscripts(found, 1) - 1 AS place
     FROM (SELECT *, regexp_extract_all(text, '[\p{L}\p{N}]+') AS found FROM texts)
 ), terms AS (
     SELECT id, field, place,

@@ -89,12 +89,18 @@ def english_tokens(
     return term_positions(papers, "id", fields, read_table(spark, data_dir, "lexicon"))
 
 
-def _recent_terms(
+def _recent(
     spark: SparkSession, data_dir: str, feed: Feed, fields: Sequence[str], as_of: datetime
 ) -> DataFrame:
     is_recent = F.col("ts") >= as_of - HOT_RETENTION
-    recent = read_records(spark, data_dir, feed, "ts", *fields, where=is_recent).drop("ts")
-    return search.term_occurrences(recent, fields, read_table(spark, data_dir, "lexicon"))
+    return read_records(spark, data_dir, feed, "ts", *fields, where=is_recent).drop("ts")
+
+
+def _recent_terms(
+    spark: SparkSession, data_dir: str, feed: Feed, fields: Sequence[str], as_of: datetime
+) -> DataFrame:
+    documents = _recent(spark, data_dir, feed, fields, as_of)
+    return search.term_occurrences(documents, fields, read_table(spark, data_dir, "lexicon"))
 
 
 def text_search(
@@ -115,6 +121,23 @@ def text_search(
     return search.search(_recent_terms(spark, data_dir, feed, fields, as_of), feed.key[0], terms, k)
 
 
+def phrase_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    phrases: Sequence[str] = ("velmor tasories", "velmor munudak", "velmor of brenik"),
+    feed: Feed = NEWS,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """All recent records that contain one of the watched phrases, such as a product's name.
+
+    Case and plurals do not matter, and a stop word inside a phrase stands for any one word.
+    """
+    documents = _recent(spark, data_dir, feed, feed.text_fields, as_of)
+    lexicon = read_table(spark, data_dir, "lexicon")
+    return search.find_phrases(documents, feed.key[0], feed.text_fields, phrases, lexicon)
+
+
 def recent_context_retrieval(
     spark: SparkSession,
     data_dir: str,

@@ -9,7 +9,8 @@ WITH articles AS (
     UNION ALL
     (SELECT article_id, 'headline', title FROM articles ORDER BY ts DESC, article_id LIMIT 100)
 ), words AS (
-    SELECT id, field, lower(unnest(found)) AS word, generate_subscripts(found, 1) - 1 AS place
+    SELECT id, field, lower(unnest(found)) AS word,
+           generate_subscripts(found, 1) - 1 AS place
     FROM (SELECT *, regexp_extract_all(text, '[\p{L}\p{N}]+') AS found FROM texts)
 ), terms AS (
     SELECT id, field, place,
@@ -39,7 +40,8 @@ WITH articles AS (
     GROUP BY ALL
 )
 SELECT article_id,
-       CAST(row_number() OVER (PARTITION BY article_id ORDER BY round(score, 6) DESC, id) AS INTEGER)
+       CAST(row_number() OVER (PARTITION BY article_id ORDER BY round(score, 6) DESC, id)
+           AS INTEGER)
            AS rank,
        id, score
 FROM scored

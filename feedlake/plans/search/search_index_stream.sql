@@ -8,7 +8,8 @@ WITH articles AS (
     UNION ALL
     SELECT article_id, ts, 'content', content FROM recent
 ), words AS (
-    SELECT article_id, ts, field, lower(unnest(found)) AS word, generate_subscripts(found, 1) - 1 AS place
+    SELECT article_id, ts, field, lower(unnest(found)) AS word,
+           generate_subscripts(found, 1) - 1 AS place
     FROM (SELECT *, regexp_extract_all(text, '[\p{L}\p{N}]+') AS found FROM texts)
 ), terms AS (
     SELECT article_id, ts, field, place,

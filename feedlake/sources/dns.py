@@ -12,6 +12,7 @@ from feedlake.functions.times import date_parts, iso_text
 from feedlake.runtime.sizes import spread
 from feedlake.sources import dns_wire
 
+#: The size of the buffer that a datagram is received into.
 UDP_MESSAGE_BYTES = 4096
 
 _QUESTION = [("name", pa.string()), ("type", pa.int32()), ("class", pa.int32())]

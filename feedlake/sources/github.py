@@ -7,6 +7,7 @@ from feedlake.functions import json_values as J
 from feedlake.functions.times import date_parts, parse_provider_time
 from feedlake.sources.responses import json_entries, judge_entries, successful
 
+#: The keys that the provider sends with every event.
 REQUIRED_KEYS = ("id", "type", "repo.name", "actor.login", "payload", "created_at")
 
 

@@ -13,6 +13,7 @@ from feedlake.functions.times import date_parts, iso_text, parse_provider_time
 from feedlake.operators.joins import union_all
 from feedlake.sources.responses import json_entries, judge_entries, successful
 
+#: The keys that the main provider sends with every article.
 REQUIRED_KEYS = ("title", "content", "source.name", "author", "url", "publishedAt")
 UNKNOWN_AUTHOR = "Unknown"
 

@@ -17,6 +17,7 @@ from feedlake.runtime.sizes import TASK_BYTES, cores, input_bytes
 from feedlake.runtime.workspace import materialize
 from feedlake.storage.tables import ParquetTable
 
+# The size that compaction aims at, and the size at which a segment rolls over.
 ROWS_PER_FILE = 1_000_000
 SEGMENT_BYTES = 50 * 2**30
 

@@ -120,6 +120,17 @@ def test_enriched_records_reach_the_tiers_and_further_sinks(spark, deployment, t
     assert tuples_of(warehouse.read(), "authors") == [('["Li"]',)]
 
 
+def test_an_enrichment_can_be_added_to_a_running_deployment(deployment):
+    publish(deployment, ARXIV, 1, {**PAPER, "id": "before"})
+    deployment.process([ARXIV])
+    enriched = replace(deployment, transforms={"arxiv": [add_word_count("abstract")]})
+    publish(enriched, ARXIV, 2, {**PAPER, "id": "since"})
+    enriched.process([ARXIV])
+    tiers = enriched.tiers(ARXIV)
+    for rows in (tiers.cold.read(), tiers.hot.read(AS_OF)):
+        assert tuples_of(rows, "id", "word_count") == [("before", None), ("since", 2)]
+
+
 def test_an_error_in_a_transform_fails_the_job(deployment):
     def broken(papers):
         return papers.withColumn("title", F.raise_error("no titles today").cast("string"))

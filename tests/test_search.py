@@ -44,6 +44,16 @@ def test_bm25_counts_only_documents_with_terms(spark, data_dir):
     assert tuples_of(found) == [(1, "a", pytest.approx(score))]
 
 
+def test_a_phrase_matches_in_order_and_a_stop_word_stands_for_any_word(spark, data_dir):
+    phrases = ["Story cat", "cat story", "the cat the story", "cat", "cat cat", "the", ""]
+    found = queries.phrase_search(spark, data_dir, phrases=phrases, feed=ARXIV)
+    assert tuples_of(found, "phrase", "n_matches", "first_position") == [
+        ("Story cat", 1, 3),
+        ("cat", 2, 1),
+        ("the cat the story", 1, 1),
+    ]
+
+
 def test_the_streamed_index_answers_as_a_search_of_the_articles_does(spark, tmp_path):
     data_dir, since, terms = sample_data("sf0.01"), AS_OF - HOT_RETENTION, ["velmor", "brenik"]
     index, lexicon = SearchIndex(spark, str(tmp_path)), read_table(spark, data_dir, "lexicon")
