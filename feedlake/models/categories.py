@@ -1,7 +1,9 @@
-"""Suggesting a category for a text, with multinomial naive Bayes.
+"""Suggesting a category for a text, with complement naive Bayes.
 
 Training is a single aggregation over the history and has no random element, so it scales with the
-cluster and gives the same model every time.
+cluster and gives the same model every time. The complement form keeps a large category from
+crowding out the small ones (Rennie et al., "Tackling the poor assumptions of naive Bayes text
+classifiers", 2003).
 """
 
 import uuid
@@ -53,7 +55,7 @@ class TextClassifier:
         number = F.array_position(F.lit(labels), F.col(label)) - 1
         numbered = self._with_features(labelled).select("features", number.alias("label"))
         # Every task hands on a full set of counts, so there should be no more tasks than cores.
-        model = NaiveBayes(smoothing=0.3).fit(numbered.coalesce(cores(numbered)))
+        model = NaiveBayes(modelType="complement").fit(numbered.coalesce(cores(numbered)))
         # The manifest is written last, so a model that was only half saved is never loaded.
         folder = f"model-{uuid.uuid4().hex}"
         model.save(f"{self._path}/{folder}")

@@ -1,12 +1,13 @@
 """Judging a domain by its spelling: machine-made names look unlike those that people choose."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.network import canonical_domain, label_count, zone
 from feedlake.operators.reputation import HARMFUL_BELOW
+from feedlake.runtime.workspace import materialize
 
 # Patterns whose number of matches, per character of a name's first label, is a feature.
 _PATTERNS = {
@@ -56,10 +57,12 @@ def train_risk_model(examples: DataFrame, path: str) -> None:
     neutral = examples.sparkSession.sql("VALUES ('', true), ('', false) AS neutral(name, harmful)")
     rows = _with_features(examples.select("name", "harmful").unionByName(neutral))
     labelled = rows.select("features", F.col("harmful").cast("int").alias("label"))
-    LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled).save(path)
+    # With so few features, Newton steps need a handful of passes where gradient steps need dozens.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=0.01)
+    regression.setPredictionCol("risk").fit(materialize(labelled)).save(path)
 
 
 def score_risk(names: DataFrame, path: str) -> DataFrame:
     """Add the `risk`, from 0 to 1, that the model saved at `path` sees in each `name`."""
-    scored = LogisticRegressionModel.load(path).transform(_with_features(names))
-    return scored.select(*names.columns, vector_to_array("probability")[1].alias("risk"))
+    scored = GeneralizedLinearRegressionModel.load(path).transform(_with_features(names))
+    return scored.drop("features")

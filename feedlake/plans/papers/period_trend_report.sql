@@ -9,8 +9,8 @@ WITH papers AS (
 SELECT 'month' AS level, category, year, quarter, month, count(*) AS n_papers
 FROM dated GROUP BY category, year, quarter, month
 UNION ALL
-SELECT 'quarter', category, year, quarter, NULL, count(*) FROM dated GROUP BY category, year,
-       quarter
+SELECT 'quarter', category, year, quarter, NULL, count(*)
+FROM dated GROUP BY category, year, quarter
 UNION ALL
 SELECT 'year', category, year, NULL, NULL, count(*) FROM dated GROUP BY category, year
 UNION ALL

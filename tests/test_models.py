@@ -16,7 +16,7 @@ LONG_AGO = utc(2023, 6, 1)
 def test_news_categories_are_predicted_without_looking_at_them(spark, tmp_path):
     predictions = news_category_model(spark, sample_data("sf0.1")).toArrow()
     rows = rows_of(predictions)
-    assert mean(row["predicted"] == row["category"] for row in rows) >= 0.7
+    assert mean(row["predicted"] == row["category"] for row in rows) >= 0.85
     assert all(0 <= row["confidence"] <= 1 for row in rows)
 
     articles = sample_table("sf0.1", "news_articles").to_pylist()
@@ -36,12 +36,16 @@ def test_without_history_nothing_is_predicted_and_one_category_is_enough(spark,
     assert tuples_of(news_category_model(spark, str(tmp_path))) == [("new", "x", "", 1.0)]
 
 
-def test_paper_categories_are_among_the_suggestions(spark):
-    rows = rows_of(arxiv_category_model_stream(spark, sample_data("sf0.1")))
+def test_a_thousand_papers_are_enough_to_suggest_categories(spark, tmp_path):
+    papers = sample_table("sf0.1", "arxiv_papers").to_pylist()
+    history = sorted({paper["id"] for paper in papers if paper["ts"] < utc(2024, 1, 1)})
+    left_out = set(random.Random(6).sample(history, len(history) - 1000))
+    land(tmp_path, "arxiv_papers", [paper for paper in papers if paper["id"] not in left_out])
+    rows = rows_of(arxiv_category_model_stream(spark, str(tmp_path)))
     assert all(len(set(row["suggestions"])) == 3 for row in rows)
     labelled = [row for row in rows if row["category"] is not None]
-    assert mean(row["category"] == row["suggestions"][0] for row in labelled) >= 0.7
-    assert mean(row["category"] in row["suggestions"] for row in labelled) >= 0.8
+    assert mean(row["category"] == row["suggestions"][0] for row in labelled) >= 0.8
+    assert mean(row["category"] in row["suggestions"] for row in labelled) >= 0.85
 
 
 def test_a_resumed_stream_keeps_its_model_and_scores_each_paper_once(spark, tmp_path):
