@@ -7,6 +7,7 @@ from dataclasses import replace
 from feedlake.cli import arguments
 from feedlake.cli.deployments import add_command
 from feedlake.feeds import FEEDS
+from feedlake.sources.news import WIRE
 from feedlake.streaming.deployment import Deployment
 from feedlake.streaming.sinks import warehouse_sink
 
@@ -15,12 +16,12 @@ _PASSWORD = "FEEDLAKE_WAREHOUSE_PASSWORD"
 
 def ingest(deployment: Deployment, given: argparse.Namespace) -> None:
     """Take landed input through the topics into both tiers."""
-    _with_processors(deployment, given).ingest(given.data_dir, given.feeds)
+    _with_processors(_with_providers(deployment, given), given).ingest(given.data_dir, given.feeds)
 
 
 def collect(deployment: Deployment, given: argparse.Namespace) -> None:
     """Publish landed input to the topics."""
-    _on_topics(deployment, given).collect(given.data_dir, given.feeds)
+    _on_topics(_with_providers(deployment, given), given).collect(given.data_dir, given.feeds)
 
 
 def process(deployment: Deployment, given: argparse.Namespace) -> None:
@@ -35,7 +36,7 @@ def add_commands(commands) -> None:
         _add_topic_options(parser)
         arguments.add_stream_options(parser)
         if command is not process:
-            parser.add_argument("--data-dir", required=True, help="the folder of the landed input")
+            _add_collector_options(parser)
         if command is not collect:
             _add_processor_options(parser, start="latest" if command is process else "earliest")
 
@@ -59,6 +60,16 @@ def _on_topics(deployment: Deployment, given: argparse.Namespace) -> Deployment:
     )
 
 
+def _add_collector_options(parser: argparse.ArgumentParser) -> None:
+    group = parser.add_argument_group("collectors")
+    group.add_argument("--data-dir", required=True, help="the folder of the landed input")
+    group.add_argument("--with-wire", action="store_true", help="also the second news provider")
+
+
+def _with_providers(deployment: Deployment, given: argparse.Namespace) -> Deployment:
+    return replace(deployment, news_providers=[WIRE] if given.with_wire else [])
+
+
 def _add_processor_options(parser: argparse.ArgumentParser, start: str) -> None:
     group = parser.add_argument_group("processors")
     group.add_argument(

@@ -36,8 +36,10 @@ def join_lookup(
     """Join `rows` to a `lookup` that has one row per key.
 
     A lookup of a checked, small size is broadcast. Of a larger one only the rows for the
-    `HOT_KEYS` most frequent keys are, and the rare keys meet in an evenly spread shuffle. If the
-    lookup knows how frequent its keys are, name that column in `frequency` to save a pass.
+    `HOT_KEYS` most frequent keys are, and the rare keys meet in an evenly spread shuffle.
+
+    To find those keys, `rows` is stored and counted. If it is a stored table already and the
+    lookup has its counts, name that column in `frequency`.
     """
     on = list(on)
     if not fits_broadcast(lookup):
@@ -45,6 +47,8 @@ def join_lookup(
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
+    if frequency is None:
+        rows = materialize(rows)
     counted = lookup if frequency else rows.groupBy(*on).count()
     hot = counted.orderBy(F.desc(frequency or "count"), *on).limit(HOT_KEYS).select(*on)
     hot = F.broadcast(materialize(hot))
@@ -79,7 +83,8 @@ def best_match(
             probe = F.broadcast(table.selectExpr("key AS probed_key", f"match AS {name}"))
             rows = rows.join(probe, key == F.col("probed_key"), "left").drop("probed_key")
         return rows.withColumn("match", F.array_min(F.array(*found))).drop(*found)
-    values = materialize(rows.groupBy(column).agg(F.count("*").alias("value_rows")))
+    rows = materialize(rows)
+    values = rows.groupBy(column).agg(F.count("*").alias("value_rows"))
     keys = values.withColumn("key", F.explode(F.array_distinct(F.array(*candidates))))
     resolved = (
         join_lookup(keys, table, ["key"], "left")

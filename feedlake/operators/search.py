@@ -26,32 +26,22 @@ class TooManyBuckets(ValueError):
 
 
 def term_occurrences(documents: DataFrame, fields: Sequence[str], lexicon: DataFrame) -> DataFrame:
-    """A row with `field`, `term` and the count `n` of 1 for each search term in the `fields`."""
-    terms = english_terms(stack_fields(documents, fields), "text", lexicon)
-    return terms.drop("position").withColumn("n", F.lit(1))
+    """A row with `field`, `position` and `term` for each search term in the `fields`."""
+    return english_terms(stack_fields(documents, fields), "text", lexicon)
 
 
-def index_entries(documents: DataFrame, fields: Sequence[str], lexicon: DataFrame) -> DataFrame:
-    """`term_occurrences` added up for storing. The other columns must identify a document."""
-    occurrences = term_occurrences(documents, fields, lexicon)
-    return occurrences.groupBy(*occurrences.drop("n").columns).agg(F.sum("n").alias("n"))
+def postings(occurrences: DataFrame) -> DataFrame:
+    """The count `n` of each term in each text. The other columns must identify a document."""
+    return occurrences.groupBy(*occurrences.drop("position").columns).agg(F.count("*").alias("n"))
 
 
-def _bm25_parts(index: DataFrame, key: str, is_asked: Column) -> DataFrame:
-    """The `part` that each asked `term` adds to a document's score, for each field that has it.
+def _bm25_parts(hits: DataFrame, texts: DataFrame, key: str) -> DataFrame:
+    """The `part` that each of the `hits` adds to its document's score.
 
-    Fields are scored separately, as in Robertson and Zaragoza, "The Probabilistic Relevance
-    Framework" (2009). The index is read once. Terms that nobody asks for only add to the length
-    of their text, so they collapse into one row per text before the shuffle.
+    `hits` are the `postings` of the terms asked for, and both they and all `texts` have the text's
+    `length`. Fields are scored separately, as in Robertson and Zaragoza, "The Probabilistic
+    Relevance Framework" (2009).
     """
-    hit = F.when(F.col("term").isNotNull(), F.struct("term", "n"))
-    texts = materialize(
-        index.groupBy(key, "field", F.when(is_asked, F.col("term")).alias("term"))
-        .agg(F.sum("n").alias("n"))
-        .groupBy(key, "field")
-        .agg(F.sum("n").alias("length"), F.collect_list(hit).alias("hits"))
-    )
-    hits = texts.select(key, "field", "length", F.inline("hits"))
     spread_of_terms = hits.groupBy("field", "term").agg(F.count("*").alias("df"))
     # One row per field.
     corpus = F.broadcast(
@@ -67,18 +57,42 @@ def _bm25_parts(index: DataFrame, key: str, is_asked: Column) -> DataFrame:
     )
 
 
-def search(index: DataFrame, key: str, terms: Sequence[str], k: int) -> DataFrame:
-    """The `k` best documents for some already analysed `terms`, with `rank` and BM25 `score`.
+def _scan_for_parts(occurrences: DataFrame, key: str, is_asked: Column) -> DataFrame:
+    """`_bm25_parts` without a stored index, in one pass over the `term_occurrences`.
 
-    `index` holds `term_occurrences` or `index_entries`.
+    Terms that nobody asks for only add to the length of their text, so they collapse into one
+    row per text before the shuffle.
     """
-    parts = _bm25_parts(index, key, F.col("term").isin(list(terms)))
+    hit = F.when(F.col("term").isNotNull(), F.struct("term", "n"))
+    texts = materialize(
+        postings(occurrences.select(key, "field", F.when(is_asked, F.col("term")).alias("term")))
+        .groupBy(key, "field")
+        .agg(F.sum("n").alias("length"), F.collect_list(hit).alias("hits"))
+    )
+    return _bm25_parts(texts.select(key, "field", "length", F.inline("hits")), texts, key)
+
+
+def _best(parts: DataFrame, key: str, k: int) -> DataFrame:
     scores = parts.groupBy(key).agg(F.sum("part").alias("score"))
     return top_rows(scores, [by_score(), key], k).select("rank", key, "score")
 
 
+def search(occurrences: DataFrame, key: str, terms: Sequence[str], k: int) -> DataFrame:
+    """The `k` best documents for some already analysed `terms`, with `rank` and BM25 `score`."""
+    return _best(_scan_for_parts(occurrences, key, F.col("term").isin(list(terms))), key, k)
+
+
+def search_index(
+    entries: DataFrame, texts: DataFrame, key: str, terms: Sequence[str], k: int
+) -> DataFrame:
+    """As `search`, from stored `postings`, of which it reads those of the `terms` only."""
+    hits = entries.where(F.col("term").isin(list(terms))).select(key, "field", "term", "n")
+    lengths = texts.select(key, "field", "length")
+    return _best(_bm25_parts(materialize(hits.join(lengths, [key, "field"])), texts, key), key, k)
+
+
 def search_many(
-    index: DataFrame, key: str, questions: DataFrame, lexicon: DataFrame, k: int
+    occurrences: DataFrame, key: str, questions: DataFrame, lexicon: DataFrame, k: int
 ) -> DataFrame:
     """As `search`, for each of a batch of `questions(question, text)`, in one pass."""
     asked = materialize(
@@ -86,9 +100,10 @@ def search_many(
         .groupBy("term")
         .agg(F.collect_set("question").alias("questions"))
     )
-    marked = join_lookup(index, asked.selectExpr("term", "true AS is_asked"), ["term"], "left")
+    marks = asked.selectExpr("term", "true AS is_asked")
+    marked = join_lookup(occurrences, marks, ["term"], "left")
     scores = (
-        join_lookup(_bm25_parts(marked, key, F.col("is_asked")), asked, ["term"])
+        join_lookup(_scan_for_parts(marked, key, F.col("is_asked")), asked, ["term"])
         .select(F.explode("questions").alias("question"), key, "part")
         .groupBy("question", key)
         .agg(F.sum("part").alias("score"))
@@ -100,11 +115,11 @@ def search_many(
 def search_text(
     documents: DataFrame, key: str, fields: Sequence[str], text: str, lexicon: DataFrame, k: int
 ) -> DataFrame:
-    """As `search`, for documents without an index and a text that is analysed as they are."""
+    """As `search`, for a text that is first analysed in the same way as the documents."""
     one_row = documents.sparkSession.range(1, numPartitions=1)
     question = one_row.select(F.col("id").alias("question"), F.lit(text).alias("text"))
-    index = term_occurrences(documents.select(key, *fields), fields, lexicon)
-    return search_many(index, key, question, lexicon, k).drop("question")
+    occurrences = term_occurrences(documents.select(key, *fields), fields, lexicon)
+    return search_many(occurrences, key, question, lexicon, k).drop("question")
 
 
 def find_phrases(
@@ -134,7 +149,7 @@ def find_phrases(
         .groupBy("term")
         .agg(F.collect_list("role").alias("roles"))
     )
-    terms = english_terms(stack_fields(documents.select(key, *fields), fields), "text", lexicon)
+    terms = term_occurrences(documents.select(key, *fields), fields, lexicon)
     start = (F.col("position") - F.col("offset")).alias("start")
     return (
         join_lookup(terms, roles, ["term"])

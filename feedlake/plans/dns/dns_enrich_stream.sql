@@ -20,7 +20,9 @@ WITH compared AS (
     FROM compared
 ), located AS (
     SELECT * FROM addresses JOIN ip_ranges ON number BETWEEN ip_from AND ip_to
-    QUALIFY row_number() OVER (PARTITION BY address ORDER BY ip_to - ip_from, range_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY address ORDER BY CAST(ip_to AS HUGEINT) - ip_from, range_id
+    ) = 1
 )
 SELECT seq, query_id, domain, suffix, category, score, address, country
 FROM compared LEFT JOIN rated USING (domain) LEFT JOIN located USING (address)

@@ -12,4 +12,6 @@ WITH listed AS (
 SELECT seq, CAST(position AS INTEGER) AS position, address, range_id, country
 FROM addresses
 LEFT JOIN ip_ranges ON number BETWEEN ip_from AND ip_to
-QUALIFY row_number() OVER (PARTITION BY seq, position ORDER BY ip_to - ip_from, range_id) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY seq, position ORDER BY CAST(ip_to AS HUGEINT) - ip_from, range_id
+) = 1

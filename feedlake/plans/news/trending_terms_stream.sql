@@ -7,7 +7,8 @@ WITH articles AS (
 ), terms AS (
     SELECT * FROM words WHERE term NOT IN (SELECT lower(term) FROM lexicon WHERE is_stop)
 ), windowed AS (
-    SELECT *, (epoch_us(ts) // 21600000000 - unnest([0, 1, 2, 3])) * 21600000000 AS start_us
+    SELECT *, epoch_us(time_bucket(INTERVAL 6 HOUR, timezone('UTC', ts)))
+                  - unnest([0, 1, 2, 3]) * 21600000000 AS start_us
     FROM terms
 ), counts AS (
     SELECT start_us, term, count(DISTINCT article_id) AS n_articles FROM windowed GROUP BY ALL

@@ -53,7 +53,8 @@ class ParquetTable:
 
     `partitions` maps each folder level to the expression that computes it. Folder names lose
     some values, such as empty text, so a column that shares its name with a level is also kept
-    in the files, as `row_<name>`, and reading returns that copy.
+    in the files, as `row_<name>`, and reading returns that copy. Files are sorted by `sort_by`, so
+    that a filter on those columns skips most of their pages.
     """
 
     def __init__(
@@ -62,15 +63,17 @@ class ParquetTable:
         path: str,
         schema: StructType | str,
         partitions: Mapping[str, Column] | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = struct_of(schema).toNullable()
         self.partitions = dict(partitions or {})
+        self.sort_by = sort_by
 
     def create(self, rows: DataFrame) -> None:
         """Write the table. Fails if something is at its path already."""
-        self.writer(self._gathered(self.to_files(rows))).save(self.path)
+        self.writer(self._arranged(self.to_files(rows))).save(self.path)
 
     def read(self, folders: Column | None = None, under: Iterable | None = None) -> DataFrame:
         """The rows, or those in the partitions that satisfy the condition `folders`.
@@ -127,8 +130,10 @@ class ParquetTable:
         restored = (f"`{self._in_files(name)}` AS `{name}`" for name in self.schema.names)
         return stored.selectExpr(*restored, *more)
 
-    def _gathered(self, stored: DataFrame) -> DataFrame:
-        return gather_for_writing(stored, *self.partitions) if self.partitions else stored
+    def _arranged(self, stored: DataFrame) -> DataFrame:
+        if self.partitions:
+            stored = gather_for_writing(stored, *self.partitions)
+        return stored.sortWithinPartitions(*self.levels, *self.sort_by) if self.sort_by else stored
 
 
 class VersionedTable(ParquetTable):
@@ -152,7 +157,7 @@ class VersionedTable(ParquetTable):
         elif files.exists(self.spark, self._markers):
             files.touch(self.spark, f"{self._markers}/several")
         files.touch(self.spark, started)
-        writer = self.writer(self._gathered(stored).withColumn(VERSION, F.lit(version)))
+        writer = self.writer(self._arranged(stored.withColumn(VERSION, F.lit(version))))
         # An attempt number of its own keeps this job from committing a killed job's files.
         writer.option("mapreduce.job.application.attempt.id", random.randrange(2**31))
         writer.mode("append").save(self.path)

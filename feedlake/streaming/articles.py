@@ -10,20 +10,28 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlake.feeds import NEWS
 from feedlake.functions.times import date_of, interval_text
 from feedlake.operators.ranking import top_per_group
-from feedlake.operators.search import index_entries, search
+from feedlake.operators.search import postings, search_index, term_occurrences
 from feedlake.operators.terms import content_words
-from feedlake.storage.tables import EVENT_DAY, VERSION, KeyedTable, VersionedTable, by_day
-from feedlake.streaming.runner import UNTIL_DONE, StreamOptions, run_first_copies
+from feedlake.runtime.parallel import together
+from feedlake.storage.tables import EVENT_DAY, KeyedTable, VersionedTable, by_day
+from feedlake.streaming.runner import UNTIL_DONE, StreamOptions, cached, run_first_copies
 
 
 class SearchIndex:
-    """Appends the terms of each new article to an index, where they can be searched at once."""
+    """Appends the terms of each new article to an index, where they can be searched at once.
 
-    _SCHEMA = "article_id string, ts timestamp, field string, term string, n bigint"
+    Entries are sorted by term, so a search reads little more than those of its own terms.
+    """
+
+    _TEXT = "article_id string, ts timestamp, field string"
 
     def __init__(self, spark: SparkSession, root: str, fields: Sequence[str] = NEWS.text_fields):
+        days = by_day("ts")
         self._checkpoint = f"{root}/checkpoint"
-        self._entries = VersionedTable(spark, f"{root}/entries", self._SCHEMA, by_day("ts"))
+        self._entries = VersionedTable(
+            spark, f"{root}/entries", f"{self._TEXT}, term string, n bigint", days, sort_by=["term"]
+        )
+        self._texts = VersionedTable(spark, f"{root}/texts", f"{self._TEXT}, length bigint", days)
         self._fields = fields
 
     def start(
@@ -35,26 +43,23 @@ class SearchIndex:
     ) -> StreamingQuery:
         """Index the first copy of each article, if it is dated from `since` on."""
 
-        def append(fresh: DataFrame, version: int) -> None:
+        def index(fresh: DataFrame, version: int) -> None:
             recent = fresh.where(F.col("ts") >= since).drop("seq")
-            self._entries.append(index_entries(recent, self._fields, lexicon), version)
+            self._append(postings(term_occurrences(recent, self._fields, lexicon)), version)
 
         needed = articles.select("seq", "article_id", "ts", *self._fields)
         return run_first_copies(
-            needed, ["article_id"], append, self._checkpoint, self._entries, options
+            needed, ["article_id"], index, self._checkpoint, self._entries, options
         )
 
-    def read(self, since: datetime) -> DataFrame:
-        """The entries of the articles dated from `since` on. Older days are not opened."""
-        entries = self._entries.read(F.col(EVENT_DAY) >= date_of(since))
-        return entries.where(F.col("ts") >= since).drop(VERSION)
-
     def search(self, terms: Sequence[str], since: datetime, k: int) -> DataFrame:
-        return search(self.read(since), "article_id", terms, k)
+        """The `k` best articles dated from `since` on."""
+        entries, texts = _dated_from(self._entries, since), _dated_from(self._texts, since)
+        return search_index(entries, texts, "article_id", terms, k)
 
     def term_statistics(self, since: datetime) -> DataFrame:
         return (
-            self.read(since)
+            _dated_from(self._entries, since)
             .groupBy("field", "term")
             .agg(
                 F.count("*").alias("n_documents"),
@@ -63,6 +68,19 @@ class SearchIndex:
             )
         )
 
+    def _append(self, entries: DataFrame, version: int) -> None:
+        with cached(entries):
+            texts = entries.groupBy("article_id", "ts", "field").agg(F.sum("n").alias("length"))
+            together(
+                entries.sparkSession,
+                lambda: self._entries.append(entries, version),
+                lambda: self._texts.append(texts, version),
+            )
+
+
+def _dated_from(table: VersionedTable, since: datetime) -> DataFrame:
+    return table.read(F.col(EVENT_DAY) >= date_of(since)).where(F.col("ts") >= since)
+
 
 class TrendingTerms:
     """Keeps, for each sliding window of time, the `k` terms that most headlines contain."""

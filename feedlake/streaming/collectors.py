@@ -1,6 +1,6 @@
 """From landed responses and captured packets to topics."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 
@@ -10,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedlake.feeds import ARXIV, DNS, GITHUB, NEWS
+from feedlake.operators.joins import union_all
 from feedlake.runtime.parallel import together
 from feedlake.runtime.sizes import input_bytes
 from feedlake.sources.arxiv import parse_papers
 from feedlake.sources.dns import parse_packets
 from feedlake.sources.github import parse_events
 from feedlake.sources.messages import encode
-from feedlake.sources.news import parse_articles
+from feedlake.sources.news import HEADLINES, NewsProvider, adapt_articles, parse_articles
 from feedlake.sources.topics import Writable
 from feedlake.storage.tables import VersionedTable
 from feedlake.streaming.runner import BATCH_BYTES, UNTIL_DONE, StreamOptions, cached, run_batches
@@ -40,8 +41,8 @@ class Collector:
     input_table: str
     #: Turns landed rows into judged entries, as described in `sources.responses`.
     parse: Callable[[DataFrame], DataFrame]
-    #: A SQL condition for its share of a table that several collectors read.
-    share: str = "true"
+    #: Whose responses it reads, if the table holds those of several providers.
+    providers: Sequence[str] = ()
 
     def run(
         self, landed: DataFrame, topic: Writable, quarantine: Quarantine, version: int
@@ -75,12 +76,25 @@ class Collector:
         def handle(batch: DataFrame, version: int) -> None:
             self.run(batch, topic, quarantine, version)
 
-        return run_batches(landed.where(self.share), handle, checkpoint, quarantine, options)
+        if self.providers:
+            # Only a filter on the stream itself reaches the scan.
+            landed = landed.where(F.col("feed").isin(*self.providers))
+        return run_batches(landed, handle, checkpoint, quarantine, options)
+
+
+def news_collector(others: Sequence[NewsProvider] = ()) -> Collector:
+    """A collector that publishes the main provider's articles and those of `others` together."""
+
+    def parse(responses: DataFrame) -> DataFrame:
+        adapted = (adapt_articles(responses, provider) for provider in others)
+        return union_all([parse_articles(responses), *adapted])
+
+    return Collector("api_responses", parse, [provider.name for provider in (HEADLINES, *others)])
 
 
 COLLECTORS = {
-    ARXIV: Collector("api_responses", parse_papers, "feed = 'arxiv'"),
-    GITHUB: Collector("api_responses", parse_events, "feed = 'github'"),
-    NEWS: Collector("api_responses", parse_articles, "feed = 'news'"),
+    ARXIV: Collector("api_responses", parse_papers, ["arxiv"]),
+    GITHUB: Collector("api_responses", parse_events, ["github"]),
+    NEWS: news_collector(),
     DNS: Collector("dns_packets", parse_packets),
 }

@@ -9,15 +9,16 @@ from itertools import chain
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.feeds import FEEDS, HOT_RETENTION, Feed
+from feedlake.feeds import FEEDS, HOT_RETENTION, NEWS, Feed
 from feedlake.operators.enrichment import Transform, enrich
 from feedlake.runtime.parallel import for_each
 from feedlake.runtime.retry import RetryPolicy
+from feedlake.sources.news import NewsProvider
 from feedlake.sources.tables import stream_table
 from feedlake.sources.topics import Consumer, FolderTopic, KafkaTopic, Readable
 from feedlake.storage.tables import empty_rows, struct_of
 from feedlake.storage.tiers import Tiers
-from feedlake.streaming.collectors import COLLECTORS, Quarantine
+from feedlake.streaming.collectors import COLLECTORS, Quarantine, news_collector
 from feedlake.streaming.processors import start_processor
 from feedlake.streaming.runner import UNTIL_DONE, Handler, StreamOptions
 
@@ -44,6 +45,8 @@ class Deployment:
     #: The time that retention is measured from; by default the wall clock.
     as_of: datetime | None = None
     options: StreamOptions = UNTIL_DONE
+    #: Further providers whose stories go to the news topic.
+    news_providers: Sequence[NewsProvider] = ()
     #: Enrichment by feed name. Columns that it adds are stored too.
     transforms: Mapping[str, Sequence[Transform]] = field(default_factory=dict)
     #: Where else the records of a feed go, such as a SQL warehouse or a search engine.
@@ -71,7 +74,7 @@ class Deployment:
         return Quarantine(self.spark, f"{self.root}/quarantine/{feed.name}_{stage}")
 
     def start_collector(self, feed: Feed, data_dir: str) -> StreamingQuery:
-        collector = COLLECTORS[feed]
+        collector = news_collector(self.news_providers) if feed == NEWS else COLLECTORS[feed]
         return collector.start(
             stream_table(self.spark, data_dir, collector.input_table, self.options.batch_bytes),
             self.topic(feed),

@@ -80,7 +80,9 @@ class Vicinity:
         return hours_to_open(self._rows, *self._span, self._version)
 
     def keep(self, rows: DataFrame, time_column: str = "ts") -> DataFrame:
-        """Those of `rows` that lie in the vicinity."""
+        """Those of `rows` that lie in the vicinity. A first batch bears on everything."""
+        if self._version == FIRST_VERSION:
+            return rows
         covered = F.sequence(*(slot(end, self.CELL) for end in self._span))
         cells = self._rows.select(*self._key, F.explode(covered).alias("cell")).distinct()
         placed = rows.withColumn("cell", slot(time_column, self.CELL))

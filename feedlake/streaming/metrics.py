@@ -1,13 +1,13 @@
 """Continuous jobs over metric samples."""
 
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.functions.times import EPOCH, HOUR, MINUTE, from_micros, micros
+from feedlake.functions.times import EPOCH, HOUR, MINUTE, from_micros
 from feedlake.operators import alerts, series
 from feedlake.operators.series import LOOKBACK, SERIES_KEY, Selector
 from feedlake.runtime.parallel import together
@@ -53,11 +53,11 @@ class CounterRates:
         return self._rates.read()
 
     def _revise(self, fresh: DataFrame, version: int) -> None:
-        earlier = Vicinity(fresh, version, SERIES_KEY, LOOKBACK, LOOKBACK).recall(self._samples)
-        spans = fresh.withColumns(series.tick_span(self._step, LOOKBACK)).drop("ts", "value")
-        ticks = series.each_tick(spans.distinct(), self._step)
+        """Upsert the rates at the ticks that can see one of the `fresh` samples."""
+        margin = LOOKBACK + Vicinity.CELL
+        earlier = Vicinity(fresh, version, SERIES_KEY, margin, margin).recall(self._samples)
         rates = series.counter_rates(fresh.unionByName(earlier), step=self._step)
-        changed = rates.join(ticks.distinct(), [*SERIES_KEY, "tick"])
+        changed = Vicinity(fresh, version, SERIES_KEY, _NO_TIME, LOOKBACK).keep(rates, "tick")
         self._rates.upsert(changed.drop("labels", "n_samples"), version)
 
 
@@ -94,33 +94,33 @@ class AlertLog:
         return self._log.read()
 
     def _update(self, batch: DataFrame, version: int) -> None:
-        before, now = self._advance_clock(batch, version)
+        before, now = self._read_clock(batch, version)
         if now is None:
             return
         selected = alerts.rule_samples(series.spread_by_tick(batch, self._step), self._rules)
+        reading = batch.sparkSession.range(1, numPartitions=1).select(F.lit(now).alias("ts"))
         with cached(selected) as fresh:
-            causes = fresh
-            if before is not None:
-                # These samples still bear on ticks that the clock had not reached.
-                since = from_micros(before) - self._reach
-                hours = range((since - EPOCH) // HOUR, before // micros(HOUR) + 1)
-                recent = self._samples.read(hours, before=version)
-                causes = fresh.unionByName(recent.where(F.col("ts") >= since))
+            causes = fresh if before is None else fresh.unionByName(self._pending(before, version))
             together(
                 fresh.sparkSession,
+                lambda: self._clock.append(reading, version),
                 lambda: self._samples.append(fresh, version),
-                lambda: self._revise(fresh, causes, F.lit(from_micros(now)), version),
+                lambda: self._revise(fresh, causes, F.lit(now), version),
             )
 
-    def _advance_clock(self, batch: DataFrame, version: int) -> tuple[int | None, int | None]:
-        """The clock before and after this batch, in microseconds."""
+    def _read_clock(self, batch: DataFrame, version: int) -> list[datetime | None]:
+        """The time of the newest sample before and after this batch; none without any."""
         previous = self._clock.read(under=[version - VERSION_STRIDE])
         times = previous.unionByName(batch.select("ts"), allowMissingColumns=True)
         time = F.unix_micros("ts")
-        before, now = times.agg(F.max(F.when(F.isnotnull(VERSION), time)), F.max(time)).first()
-        reading = F.timestamp_micros(F.lit(now).cast("bigint")).alias("ts")
-        self._clock.append(batch.sparkSession.range(1, numPartitions=1).select(reading), version)
-        return before, now
+        newest = times.agg(F.max(F.when(F.isnotnull(VERSION), time)), F.max(time)).first()
+        return [None if offset is None else from_micros(offset) for offset in newest]
+
+    def _pending(self, clock: datetime, version: int) -> DataFrame:
+        """The earlier samples that bear on ticks which the `clock` had not reached."""
+        since = clock - self._reach
+        hours = range((since - EPOCH) // HOUR, (clock - EPOCH) // HOUR + 1)
+        return self._samples.read(hours, before=version).where(F.col("ts") >= since)
 
     def _revise(self, fresh: DataFrame, causes: DataFrame, now: Column, version: int) -> None:
         """Evaluate the ticks that `causes` bear on, and log how they differ from the log."""

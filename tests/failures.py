@@ -1,7 +1,7 @@
 """Made-up failures."""
 
 from contextlib import contextmanager
-from unittest.mock import patch
+from unittest.mock import DEFAULT, patch
 
 from feedlake.runtime import files
 
@@ -23,3 +23,23 @@ def lose_one_commit(table: str = ""):
 
     with patch.object(files, "touch", failing_touch):
         yield
+
+
+@contextmanager
+def lose_executors(spark, times: int = 3):
+    """Before each of the next writes, drop what executors hold: shuffle output and caches."""
+    environment, remaining = spark._jvm.org.apache.spark.SparkEnv.get(), iter(range(times))
+
+    def lose_everything(*arguments):
+        if next(remaining, None) is not None:
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cache in list(spark._jsc.getPersistentRDDs()):
+                environment.blockManager().removeRdd(cache)
+        return DEFAULT
+
+    def before(name):
+        return patch.object(files, name, wraps=getattr(files, name), side_effect=lose_everything)
+
+    with before("touch"), before("new_scratch_folder"):
+        yield
+    assert next(remaining, None) is None

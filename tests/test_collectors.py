@@ -7,7 +7,7 @@ from collections import Counter
 from datetime import UTC, datetime
 from xml.etree import ElementTree
 
-from feedlake.feeds import ARXIV, GITHUB
+from feedlake.feeds import ARXIV, GITHUB, NEWS
 from feedlake.plans.ingestion import queries as ingestion
 from feedlake.sources.news import NewsProvider, epoch_seconds
 from feedlake.streaming.deployment import Deployment
@@ -165,6 +165,11 @@ def test_one_story_has_one_id_whichever_provider_delivers_it(spark, tmp_path):
     columns = ("article_id", "title", "providers", "n_copies")
     assert tuples_of(merged, *columns) == [(ARTICLE_ID, "T", ["news", "own"], 2)]
 
+    deployment = Deployment(spark, str(tmp_path / "root"), news_providers=[provider])
+    deployment.collect(str(tmp_path), [NEWS])
+    published = [json.loads(row["message"]) for row in rows_of(deployment.topic(NEWS).read())]
+    assert [article["article_id"] for article in published] == [ARTICLE_ID] * 2
+
 
 def test_poll_yield_counts_failures_rejects_and_new_records(spark, tmp_path):
     def page(*ids):

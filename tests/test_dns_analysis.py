@@ -48,7 +48,7 @@ def test_addresses_get_the_narrowest_of_any_overlapping_ranges(spark):
     chance = random.Random(3)
     starts = [chance.randrange(2**26) for _ in range(60)]
     spans = [(start, start + int(2 ** chance.uniform(0, 27)) - 1) for start in starts]
-    spans += [spans[0], (50, 40), (-5, 3), (2**31, 2**40)]
+    spans += [spans[0], (50, 40), (-5, 3), (2**31, 2**40), (-(2**63), 2**30)]
     ranges = [(number, low, high, "X") for number, (low, high) in enumerate(spans)]
     near_ends = {end + step for span in spans for end in span for step in (-1, 0, 1)}
     numbers = sorted(number for number in near_ends | {0, 2**32 - 1} if 0 <= number < 2**32)

@@ -7,6 +7,7 @@ from feedlake.runtime.parallel import for_each
 from feedlake.runtime.session import temporary_settings
 from feedlake.runtime.sizes import BROADCAST_SETTING
 from feedlake.sources.tables import SCHEMAS
+from tests.failures import lose_executors
 from tests.roughen import rough_table
 from tests.support import assert_same_rows, land, plan_of, sql_result
 
@@ -53,6 +54,13 @@ def test_result_is_the_same_when_no_lookup_fits_a_broadcast(spark, data_dir, nam
         assert_same_rows(result, sql_result(data_dir, equivalent_sql(JOBS[name])))
 
 
+@pytest.mark.parametrize("name", ["dns_pair_stream", "coauthor_groups"])
+def test_result_is_the_same_when_executors_are_lost(spark, data_dir, name):
+    with lose_executors(spark):
+        result = JOBS[name](spark, data_dir)
+    assert_same_rows(result, sql_result(data_dir, equivalent_sql(JOBS[name])))
+
+
 def test_all_jobs_run_side_by_side_on_empty_tables(spark, tmp_path):
     for name in SCHEMAS:
         land(tmp_path, name, [])

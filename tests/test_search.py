@@ -1,5 +1,6 @@
 import math
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedlake.feeds import ARXIV, HOT_RETENTION, NEWS
@@ -12,6 +13,7 @@ from feedlake.streaming.runner import UNTIL_DONE
 from tests.support import (
     assert_same_rows,
     at,
+    data_files,
     land,
     logged,
     plan_of,
@@ -61,6 +63,9 @@ def test_the_streamed_index_answers_as_a_search_of_the_articles_does(spark, tmp_
     expected = queries.text_search(spark, data_dir, terms=terms, k=10).toArrow()
     assert len(expected) == 10
     assert_same_rows(index.search(terms, since, k=10), expected)
+    for file in data_files(tmp_path / "entries"):
+        stored = pq.ParquetFile(file).read()["term"].to_pylist()
+        assert stored == sorted(stored)
 
 
 def test_too_many_facet_buckets_are_an_error(spark):
