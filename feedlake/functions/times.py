@@ -18,6 +18,11 @@ def utc(year: int, month: int, day: int, hour: int = 0, minute: int = 0) -> date
     return datetime(year, month, day, hour, minute, tzinfo=UTC)
 
 
+def midnight(day: date) -> datetime:
+    """The moment at which a UTC day begins."""
+    return utc(day.year, day.month, day.day)
+
+
 def date_of(moment: datetime) -> date:
     """The UTC date of a time given as a parameter, which must state its zone."""
     if moment.tzinfo is None:

@@ -1,12 +1,12 @@
 """Polling: the selections that it asks of a provider, and what the polls brought in."""
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.times import DAY, from_until, micros, micros_between, utc_day
+from feedlake.functions.times import DAY, from_until, micros, micros_between, midnight, utc_day
 
 # The news categories that are polled, and how often.
 FOLLOWED_CATEGORIES = ("technology", "science", "business", "health", "general")
@@ -15,8 +15,7 @@ POLL_INTERVAL = timedelta(minutes=15)
 
 def submitted_lately(today: date, lookback_days: int = 1) -> Column:
     """Whether `ts` falls on the UTC day `today` or on one of the `lookback_days` before it."""
-    midnight = datetime.combine(today, time(), UTC)
-    return from_until("ts", midnight - lookback_days * DAY, midnight + DAY)
+    return from_until("ts", midnight(today - lookback_days * DAY), midnight(today + DAY))
 
 
 def fresh_headlines(

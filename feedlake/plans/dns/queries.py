@@ -1,13 +1,13 @@
 """Lookups, reputation, locations and traffic patterns in the stored DNS messages."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.feeds import DNS
 from feedlake.functions.network import canonical_domain
-from feedlake.functions.times import DAY, date_of
+from feedlake.functions.times import DAY, date_of, midnight
 from feedlake.models import domain_risk
 from feedlake.models.client_outliers import ClientModel, client_days
 from feedlake.operators import answers, enrichment, lookups, reputation, traffic
@@ -15,7 +15,7 @@ from feedlake.operators.dedupe import first_copies
 from feedlake.plans.inputs import AS_OF, read_log, read_records, stream_log
 from feedlake.runtime.workspace import materialize, new_folder
 from feedlake.sources.tables import read_table
-from feedlake.storage.tables import EVENT_DAY, ParquetTable
+from feedlake.storage.tables import EVENT_DAY, KeyedTable
 from feedlake.streaming.dns import FloodDetector, LookupTracker
 from feedlake.streaming.enriched import EnrichedTable
 from feedlake.streaming.runner import UNTIL_DONE, StreamOptions
@@ -132,17 +132,20 @@ def dns_heavy_domains_approx(
 
 
 def dns_distinct_clients_approx(
-    spark: SparkSession, data_dir: str, *, root: str | None = None
+    spark: SparkSession, data_dir: str, *, since: date | None = None, root: str | None = None
 ) -> DataFrame:
     """Store a sketch of each zone's clients per day, and estimate days and weeks from those.
 
-    Distinct counts cannot be added over days, but sketches can be merged, so the weekly figure
-    needs no second look at the messages.
+    Distinct counts cannot be added over days, but sketches can be merged. So a daily run reads
+    only the messages from the day `since` on, and takes the rest of the week from its `root`.
     """
-    sketches = traffic.client_sketches(traffic.named_queries(read_log(spark, data_dir, DNS)))
+    messages = read_log(spark, data_dir, DNS)
+    if since is not None:
+        messages = messages.where(F.col("ts") >= midnight(since))
+    sketches = traffic.client_sketches(traffic.named_queries(messages))
     path = root or new_folder(spark, "client-sketches")
-    table = ParquetTable(spark, path, sketches.schema, {EVENT_DAY: F.col("day")})
-    table.create(sketches)
+    table = KeyedTable(spark, path, sketches.schema, ["zone", "day"], {EVENT_DAY: F.col("day")})
+    table.upsert(sketches, table.log.next_version())
     return traffic.distinct_clients(table.read())
 
 

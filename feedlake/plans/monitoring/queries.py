@@ -16,7 +16,7 @@ from feedlake.plans.inputs import AS_OF
 from feedlake.runtime.sizes import spread
 from feedlake.runtime.workspace import new_folder
 from feedlake.sources.tables import read_table, stream_table
-from feedlake.storage.tables import ParquetTable
+from feedlake.storage.tables import KeyedTable, ParquetTable
 from feedlake.streaming.metrics import AlertLog, CounterRates
 from feedlake.streaming.runner import UNTIL_DONE, StreamOptions
 
@@ -174,15 +174,16 @@ def dashboard_refresh(
     step: timedelta = MINUTE,
     root: str | None = None,
 ) -> DataFrame:
-    """Write the values of all fourteen panels over the `span` up to `end`, and return them.
+    """Upsert all fourteen panels' values over the `span` up to `end`, and return their table.
 
     The panels are listed in `monitoring.PANELS`. A chart then reads its rows instead of going
-    through the samples.
+    through the samples. Once the table is filled, a refresh needs a `span` of minutes only.
     """
     samples = read_table(spark, data_dir, SAMPLES)
     values = panels.dashboard(samples, monitoring.PANELS, end, span, step)
-    table = ParquetTable(spark, root or new_folder(spark, "dashboard"), values.schema)
-    table.create(values)
+    path = root or new_folder(spark, "dashboard")
+    table = KeyedTable(spark, path, values.schema, key=["panel", "labels", "tick"])
+    table.upsert(values, table.log.next_version())
     return table.read()
 
 

@@ -116,7 +116,8 @@ class HotTable:
 
     def _register(self) -> None:
         had_files = files.exists(self.spark, self.files.path)
-        location = self.files.path.replace("'", r"\'")
+        # The catalog would look for a relative path in its own folder.
+        location = files.qualified(self.spark, self.files.path).replace("'", r"\'")
         self.spark.sql(
             f"CREATE TABLE {self.name} ({self.files.file_schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({EVENT_DAY}, {VERSION}) LOCATION '{location}'"

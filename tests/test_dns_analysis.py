@@ -105,6 +105,20 @@ def test_distinct_clients_are_estimated_per_day_and_calendar_week(spark, tmp_pat
             assert abs(row[column] - exact) <= 0.05 * exact
 
 
+def test_the_week_is_answered_from_stored_sketches_alone(spark, tmp_path):
+    def run(day, clients):
+        rows = [{"domain": "x.example", "client": client, "ts": at(days=day)} for client in clients]
+        data_dir, root = land_messages(tmp_path / str(day), rows), str(tmp_path / "sketches")
+        since = at(days=day).date()
+        return queries.dns_distinct_clients_approx(spark, data_dir, since=since, root=root)
+
+    run(0, "abc")
+    assert tuples_of(run(1, "cd"), "day", "clients_day", "clients_7d") == [
+        (at(days=0).date(), 3, 3),
+        (at(days=1).date(), 2, 4),
+    ]
+
+
 def test_latency_estimates_are_observed_values_near_their_rank(spark):
     answered = spark.range(50_000, numPartitions=4).select(
         F.when(F.col("id") < 3, "MX").otherwise("A").alias("record_type"),

@@ -49,6 +49,17 @@ def test_three_of_four_services_up_is_75_whatever_the_hosts_do(spark, scrape):
     assert tuples_of(queries.service_health(spark, data_dir))[0] == (None, at(0), 4, 75.0)
 
 
+def test_a_short_refresh_updates_its_ticks_and_keeps_the_others(spark, scrape, tmp_path):
+    def refresh(readings, end, span):
+        data_dir, root = scrape(monitoring.COLD_STATUS, readings), str(tmp_path / "panels")
+        panels = queries.dashboard_refresh(spark, data_dir, end=end, span=span, root=root)
+        return tuples_of(panels, "tick", "value")
+
+    assert refresh([(0, 1)], at(60), timedelta(hours=6)) == [(at(0), 1), (at(60), 1)]
+    latest = refresh([(50, 0)], at(120), timedelta(minutes=1))
+    assert latest == [(at(0), 1), (at(60), 0), (at(120), 0)]
+
+
 def test_an_alert_fires_once_it_has_held_for_the_whole_wait(spark, scrape):
     def lag(value, seconds):
         return [(s, value) for s in range(0, seconds, 15)] + [(seconds, 0)]

@@ -1,3 +1,4 @@
+import os
 from dataclasses import replace
 from datetime import date
 from unittest.mock import DEFAULT, patch
@@ -49,6 +50,12 @@ def test_a_tiered_read_serves_each_record_once_and_opens_only_its_days(tiers, pa
     ]
 
 
+def test_the_root_may_be_relative_and_oddly_named(spark, papers, tmp_path):
+    tiers = Tiers.under(spark, os.path.relpath(tmp_path / "it's 50%"), ARXIV, schema=SCHEMA)
+    tiers.write(papers, 1)
+    assert ids(tiers.read(utc(2020, 1, 1), utc(2025, 1, 1), NOW)) == ids(papers)
+
+
 def test_retention_hides_rows_and_drops_only_whole_days(tiers, papers):
     tiers.write(papers, 1)
     morning, evening = NOW + 6 * HOUR, NOW + 18 * HOUR
