@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedlake.runtime.session import build_session
@@ -5,6 +7,12 @@ from feedlake.runtime.session import build_session
 pytest.register_assert_rewrite("tests.support")
 
 
+def _away_from_utc(spark):
+    """A zone far from UTC and off the whole hour, so that any dependence on the zone shows."""
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    return spark
+
+
 @pytest.fixture(scope="session")
 def session(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
@@ -24,6 +32,20 @@ def session(tmp_path_factory):
 
 @pytest.fixture
 def spark(session):
-    # Far from UTC and off the whole hour, so that any dependence on the zone shows.
-    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-    return session
+    return _away_from_utc(session)
+
+
+@pytest.fixture(scope="session")
+def run_ahead(request, session):
+    """Does the slow part of all selected cases of a test side by side, since each mostly waits.
+
+    Takes the test and `work(spark, name)`, and returns a future for each value of `name`.
+    """
+
+    def run(test, work):
+        cases = [item for item in request.session.items if item.function is test]
+        names = [case.callspec.params["name"] for case in cases]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return {name: pool.submit(work, _away_from_utc(session), name) for name in names}
+
+    return run

@@ -1,5 +1,6 @@
 """Made-up failures."""
 
+import threading
 from contextlib import contextmanager
 from unittest.mock import DEFAULT, patch
 
@@ -11,17 +12,29 @@ class Crash(Exception):
 
 
 @contextmanager
-def lose_one_commit(table: str = ""):
-    """Fail the next write to a path that contains `table`, with its files in place but unnoted."""
-    touch, armed = files.touch, [True]
+def lost_commits():
+    """Yields a set. For each text added to it, the next write to a path with that text fails.
+
+    The write's files are in place by then, but the table has not noted it as complete.
+    """
+    touch, doomed, lock = files.touch, set(), threading.Lock()
 
     def failing_touch(spark, path):
-        if path.endswith(".done") and table in path and armed:
-            armed.clear()
+        with lock:
+            hits = {text for text in doomed.copy() if text in path and path.endswith(".done")}
+            doomed.difference_update(hits)
+        if hits:
             raise Crash(path)
         touch(spark, path)
 
     with patch.object(files, "touch", failing_touch):
+        yield doomed
+
+
+@contextmanager
+def lose_one_commit(table: str = ""):
+    with lost_commits() as doomed:
+        doomed.add(table)
         yield
 
 

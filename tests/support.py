@@ -2,9 +2,7 @@
 
 import math
 import os
-from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -62,9 +60,9 @@ def evaluate(spark: SparkSession, expression: Column, kind: str, values: list) -
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """What `rows.explain("formatted")` prints."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def data_files(folder: Path) -> set[Path]:

@@ -36,10 +36,19 @@ def data_dir(session, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def outcomes(run_ahead, data_dir):
+    def plan_and_rows(spark, name):
+        result = JOBS[name](spark, data_dir)
+        return plan_of(result), result.toArrow()
+
+    return run_ahead(test_job_equals_its_sql_without_pairing_all_rows, plan_and_rows)
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS_WITH_SQL)
-def test_job_equals_its_sql_without_pairing_all_rows(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    plan = plan_of(result)
+def test_job_equals_its_sql_without_pairing_all_rows(outcomes, data_dir, name):
+    plan, result = outcomes[name].result()
+    assert "Physical Plan" in plan
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     expected = sql_result(data_dir, equivalent_sql(JOBS[name]))
     assert len(expected) > 0

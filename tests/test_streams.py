@@ -14,7 +14,7 @@ from feedlake.streaming import runner
 from feedlake.streaming.dns import FloodDetector, LookupTracker
 from feedlake.streaming.metrics import AlertLog
 from feedlake.streaming.runner import StreamOptions, run_first_copies
-from tests.failures import lose_one_commit
+from tests.failures import lost_commits
 from tests.roughen import deliveries, rough_table
 from tests.support import assert_same_rows, at, land, logged, sql_result, tuples_of
 
@@ -39,7 +39,7 @@ STREAMED_TABLES = {
 FILE_BY_FILE = StreamOptions(batch_bytes=1)
 
 
-def run_with_a_crash(spark, folder, job, table):
+def run_with_a_crash(spark, folder, job, table, doomed):
     """Run `job` on one delivery, then on two more, with a failure in the middle of the second."""
     for lookup in ("lexicon", "repos", "domain_ratings", "ip_ranges"):
         land(folder, lookup, rough_table("sf0.01", lookup))
@@ -52,7 +52,8 @@ def run_with_a_crash(spark, folder, job, table):
     run()
     for delivery in later:
         land(folder, table, delivery)
-    with lose_one_commit(), pytest.raises(StreamingQueryException):
+    doomed.add(f"{folder}/")
+    with pytest.raises(StreamingQueryException):
         run()
     return run()
 
@@ -62,17 +63,30 @@ def test_every_streaming_job_with_sql_is_covered():
     assert {name for name in streaming if equivalent_sql(JOBS[name])} == set(STREAMED_TABLES)
 
 
+@pytest.fixture(scope="module")
+def outcomes(run_ahead, tmp_path_factory):
+    parent = tmp_path_factory.mktemp("streams")
+
+    def folder_and_rows(spark, name):
+        rows = run_with_a_crash(spark, parent / name, JOBS[name], STREAMED_TABLES[name], doomed)
+        return parent / name, rows.toArrow()
+
+    with lost_commits() as doomed:
+        return run_ahead(test_stream_equals_its_sql_despite_late_rows_and_a_crash, folder_and_rows)
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_stream_equals_its_sql_despite_late_rows_and_a_crash(spark, tmp_path, name):
-    result = run_with_a_crash(spark, tmp_path, JOBS[name], STREAMED_TABLES[name])
-    expected = sql_result(tmp_path, equivalent_sql(JOBS[name]))
+def test_stream_equals_its_sql_despite_late_rows_and_a_crash(outcomes, name):
+    folder, result = outcomes[name].result()
+    expected = sql_result(folder, equivalent_sql(JOBS[name]))
     assert len(expected) > 0
     assert_same_rows(result, expected)
 
 
 def test_daily_activity_counts_nothing_twice(spark, tmp_path):
     job = JOBS["daily_repo_activity_stream"]
-    result = run_with_a_crash(spark, tmp_path, job, "github_events")
+    with lost_commits() as doomed:
+        result = run_with_a_crash(spark, tmp_path, job, "github_events", doomed)
     exact = """
         SELECT CAST(timezone('UTC', ts) AS DATE) AS day, repository, count(*) AS n_events,
                CAST(coalesce(sum(CASE WHEN json_valid(payload)
