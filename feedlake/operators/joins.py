@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.runtime.sizes import fits_broadcast
+from feedlake.runtime.sizes import fits_broadcast, shuffle_tasks
 from feedlake.runtime.workspace import materialize
 
-#: So many of the most frequent keys are broadcast. Any other holds under 1/10,000 of the rows.
+#: So many of the most frequent keys are salted. Any other holds under 1/10,000 of the rows.
 HOT_KEYS = 10_000
 
+_SALTS_PER_TASK = 16
 _MAX_PROBES = 8
 
 
@@ -26,6 +27,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(theirs), F.expr(same), how).drop(*theirs.values())
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """One side of a join. If it is large, adaptive execution splits the other side's hot keys."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -33,29 +39,43 @@ def join_lookup(
     how: str = "inner",
     frequency: str | None = None,
 ) -> DataFrame:
-    """Join `rows` to a `lookup` that has one row per key.
-
-    A lookup of a checked, small size is broadcast. Of a larger one only the rows for the
-    `HOT_KEYS` most frequent keys are, and the rare keys meet in an evenly spread shuffle.
+    """Join `rows` to a `lookup` that has one row per key. `rows` is never copied to scratch.
 
-    To find those keys, `rows` is stored and counted. If it is a stored table already and the
-    lookup has its counts, name that column in `frequency`.
+    A lookup of a checked, small size is broadcast. With a larger one, the keys of `rows` are
+    counted from the key columns alone, and each of the `HOT_KEYS` most frequent is spread over
+    tasks in proportion to its count. A lookup that was aggregated from `rows` can name its own
+    counts in `frequency` instead; it is stored first, since it may well turn out small.
     """
     on = list(on)
-    if not fits_broadcast(lookup):
-        # What is computed from a large input may still be small, and is used twice below if not.
+    if frequency and not fits_broadcast(lookup):
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    if frequency is None:
-        rows = materialize(rows)
     counted = lookup if frequency else rows.groupBy(*on).count()
-    hot = counted.orderBy(F.desc(frequency or "count"), *on).limit(HOT_KEYS).select(*on)
-    hot = F.broadcast(materialize(hot))
-    head = join_null_safe(rows, hot, on, "left_semi")
-    tail = join_null_safe(rows, hot, on, "left_anti")
-    hot_lookup = F.broadcast(lookup.join(hot, on, "left_semi"))
-    return head.join(hot_lookup, on, how).unionByName(tail.join(lookup, on, how))
+    salts = F.broadcast(_salts_of_hot_keys(counted, on, frequency or "count"))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    salted = join_null_safe(rows, salts, on, "left").withColumn(
+        "_salt", F.pmod(_row_hash(rows), n_salts)
+    )
+    repeated = lookup.join(salts, on, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
+    )
+    joined = salted.drop("_n_salts").join(repeated.drop("_n_salts"), [*on, "_salt"], how)
+    return joined.drop("_salt")
+
+
+def _salts_of_hot_keys(counted: DataFrame, on: list[str], count: str) -> DataFrame:
+    hot = counted.orderBy(F.desc(count), *on).limit(HOT_KEYS).select(*on, count)
+    listed = hot.agg(F.collect_list(F.struct("*")).alias("hot"), F.sum(count).alias("_total"))
+    budget = _SALTS_PER_TASK * shuffle_tasks(counted)
+    n_salts = F.greatest(F.ceil(F.try_divide(count, "_total") * budget), F.lit(1))
+    return listed.select(F.inline("hot"), "_total").select(*on, n_salts.alias("_n_salts"))
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Tells rows apart by their values, and so in the same way on every attempt of a task."""
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(*(f"`{name}`" for name in hashable))
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], **totals: Column) -> DataFrame:
@@ -83,13 +103,7 @@ def best_match(
             probe = F.broadcast(table.selectExpr("key AS probed_key", f"match AS {name}"))
             rows = rows.join(probe, key == F.col("probed_key"), "left").drop("probed_key")
         return rows.withColumn("match", F.array_min(F.array(*found))).drop(*found)
-    rows = materialize(rows)
-    values = rows.groupBy(column).agg(F.count("*").alias("value_rows"))
+    values = rows.select(column).distinct()
     keys = values.withColumn("key", F.explode(F.array_distinct(F.array(*candidates))))
-    resolved = (
-        join_lookup(keys, table, ["key"], "left")
-        .groupBy(column, "value_rows")
-        .agg(F.min("match").alias("match"))
-    )
-    matched = join_lookup(rows, resolved, [column], "left", frequency="value_rows")
-    return matched.drop("value_rows")
+    resolved = join_lookup(keys, table, ["key"]).groupBy(column).agg(F.min("match").alias("match"))
+    return join_lookup(rows, resolved, [column], "left")

@@ -23,6 +23,10 @@ def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows`, which must not multiply its input, is small enough to send everywhere."""
     limit = rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
