@@ -4,50 +4,49 @@ Every pass is written to shared storage, so a lost executor costs one pass and p
 No walk has a limit on its length, and no step lists the neighbours of a node in one place.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.joins import join_lookup, union_all
 from feedlake.runtime.workspace import materialize
 
-#: Once a graph has shrunk to so few edges, one more task is cheaper than ten more passes.
-REMAINDER_EDGES = 50_000
 #: A hub with more links than this is cut into shards.
 LINKS_PER_SHARD = 200_000
 
 _STEPS_PER_PASS = 3
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for both ends of the undirected, loop-free `edges(a, b)`.
 
     Each pass merges every node into the neighbour with the least hash, which shrinks the graph
     by a constant factor even along chains (Bögeholz et al., "In-database connected component
-    analysis", 2020). A component is named after an arbitrary member.
+    analysis", 2020). The first pass goes by the nodes' own order instead, so a star around its
+    least node is done at once. A component is named after an arbitrary member.
     """
     merges: list[DataFrame] = []
     for seed in count():
         merges.append(materialize(_least_neighbours(edges, seed)))
         edges = materialize(_contract(edges, merges[-1]))
-        if edges.count() <= remainder_edges:
+        if edges.isEmpty():
             break
-    members = materialize(_merge_remainder(edges))
+    members = merges.pop().drop("degree")
     for earlier in reversed(merges):
         later = members.selectExpr("node AS component", "component AS final")
-        members = join_lookup(earlier, later, ["component"], "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        renamed = join_lookup(earlier, later, ["component"], "left")
+        members = materialize(renamed.selectExpr("node", "coalesce(final, component) AS component"))
     return members
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each `node` with whichever of itself and its neighbours hashes lowest, as `component`."""
-    hashed = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("end")) for end in "ab")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*hashed).alias("least"))
+    """Each `node` with whichever of itself and its neighbours ranks lowest, as `component`."""
+    ranked = (
+        F.struct(F.xxhash64(end, F.lit(seed)) if seed else F.lit(0), F.col(end).alias("end"))
+        for end in "ab"
+    )
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("least"))
     least = F.min("least")["end"].alias("component")
     return ends.groupBy("node").agg(least, F.count("*").alias("degree"))
 
@@ -61,26 +60,6 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     return crossing.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
-def _merge_remainder(edges: DataFrame) -> DataFrame:
-    """The components of the counted, small remainder of a graph, by union-find."""
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents: dict = {}
-
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node], node = parents[parent], parent
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                parents[root(a)] = root(b)
-        if parents:
-            yield pd.DataFrame({"node": list(parents), "component": list(map(root, parents))})
-
-    return edges.coalesce(1).mapInPandas(merge, edges.toDF("node", "component").schema)
-
-
 def nearest_origins(
     links: DataFrame, origins: DataFrame, links_per_shard: int = LINKS_PER_SHARD
 ) -> DataFrame:

@@ -3,14 +3,11 @@
 import random
 from collections import defaultdict
 
-import pytest
-
 from feedlake.operators import graphs
 from tests.support import table_of, tuples_of
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 40, graphs.REMAINDER_EDGES])
-def test_components(spark, remainder_edges):
+def test_components(spark):
     chance = random.Random(1)
     chain = [(n, n + 1) for n in range(60)]
     star = [(100, n) for n in range(101, 160)]
@@ -22,7 +19,7 @@ def test_components(spark, remainder_edges):
         expected = [group for group in expected if group not in touching]
         expected.append(set(edge).union(*touching))
 
-    members = graphs.connected_components(table_of(spark, "a int, b int", edges), remainder_edges)
+    members = graphs.connected_components(table_of(spark, "a int, b int", edges))
     found = defaultdict(list)
     for node, component in tuples_of(members, "node", "component"):
         found[component].append(node)
