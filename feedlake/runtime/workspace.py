@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,17 +19,21 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
 
-    Only a session on a single machine may leave the setting out: it gets a temporary folder,
+    Only a session that runs its own tasks may leave the setting out: it gets a temporary folder,
     which the executors of a cluster could not see.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedlake-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_process()
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="feedlake-")
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -40,6 +45,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared one, which lasts until the application ends."""
+    return files.new_scratch_folder(spark, _application_folder(spark))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table, which lasts until the application ends.
 
@@ -47,6 +57,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     gives the optimizer a true size to choose joins by.
     """
     spark = rows.sparkSession
-    path = files.new_scratch_folder(spark, _application_folder(spark))
+    path = scratch_folder(spark)
     rows.write.options(**files.WITHOUT_CHECKSUM_FILES).mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
