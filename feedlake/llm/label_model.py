@@ -1,9 +1,10 @@
 """A generative model of how noisy voters behave, fitted without needing true labels.
 
 Given the hidden class, each voter fires with a probability of its own, which may depend on one
-other voter. Expectation maximisation alternates between the posterior of the class and these
-probabilities, and links the voters by the tree of their strongest correlations (Ratner et al.,
-"Data programming", 2016; Chow and Liu, 1968). Voters that repeat each other then count once.
+other voter (Ratner et al., "Data programming", 2016). Expectation maximisation alternates between
+the posterior of the class and these probabilities. Links from the tree of strongest correlations
+(Chow and Liu, 1968) are added while they pay for themselves, so voters that repeat each other
+count once.
 
 The model needs only how often each combination of votes occurs, which Spark counts.
 """
@@ -12,9 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ITERATIONS = 50
-#: Voters are linked only if their dependence is worth more than this many nats in all.
-_MIN_DEPENDENCE = 8.0
+_MAX_ITERATIONS = 300
+_SETTLED_NATS = 1e-3
 _SMOOTHING = 0.5
 _UNVOTED_START = 0.02
 
@@ -35,11 +35,15 @@ class LabelModel:
 
     def posterior(self, fired: np.ndarray) -> np.ndarray:
         """The probability of the positive class for each row of booleans, one per voter."""
+        negative, positive = self.log_joint(fired)
+        return np.exp(positive - np.logaddexp(negative, positive))
+
+    def log_joint(self, fired: np.ndarray) -> np.ndarray:
+        """For each class, the logarithm of the probability of each row together with that class."""
         states = np.where(self.parents < 0, 0, fired[:, self.parents])
         chances = self.firing[:, np.arange(fired.shape[1]), states]
-        negative, positive = np.log(np.where(fired, chances, 1 - chances)).sum(axis=2)
-        log_odds = np.log(self.prior / (1 - self.prior)) + positive - negative
-        return np.exp(-np.logaddexp(0, -log_odds))
+        priors = np.log([[1 - self.prior], [self.prior]])
+        return priors + np.log(np.where(fired, chances, 1 - chances)).sum(axis=2)
 
 
 def fit_label_model(
@@ -51,29 +55,48 @@ def fit_label_model(
     against it; a majority vote by them is where the fit starts. `known` is the true class of a
     combination's rows where they have one, and NaN elsewhere.
     """
-    posterior = np.where(fired @ polarities > 0, 1 - _UNVOTED_START, _UNVOTED_START)
-    for _ in range(_ITERATIONS):
+    majority = np.where(fired @ polarities > 0, 1 - _UNVOTED_START, _UNVOTED_START)
+
+    def weights_of(posterior: np.ndarray) -> np.ndarray:
         posterior = np.where(np.isnan(known), posterior, known)
-        model = _estimate(fired, np.stack([1 - posterior, posterior]) * counts, polarities)
-        posterior = model.posterior(fired)
-    return model
-
-
-def _estimate(fired: np.ndarray, weights: np.ndarray, polarities: np.ndarray) -> LabelModel:
-    """The best model if each row of `fired` occurs `weights[class, row]` times."""
-    n_voters = fired.shape[1]
-    voters = np.arange(n_voters)
-    states = np.stack([~fired, fired], axis=2).reshape(len(fired), 2 * n_voters).astype(float)
-    # together[class, a, b, state of a, state of b]
-    together = np.stack([(states.T * of_class) @ states for of_class in weights])
-    together = together.reshape(2, n_voters, 2, n_voters, 2).swapaxes(2, 3)
+        return np.stack([1 - posterior, posterior]) * counts
+
+    def fit(parents: np.ndarray) -> tuple[LabelModel, float]:
+        posterior, likelihood = majority, -np.inf
+        for _ in range(_MAX_ITERATIONS):
+            model = _estimate(fired, weights_of(posterior), polarities, parents)
+            posterior, joint = model.posterior(fired), model.log_joint(fired)
+            per_row = np.select([known == 0, known == 1], joint, np.logaddexp(*joint))
+            gain, likelihood = per_row @ counts - likelihood, per_row @ counts
+            if gain < _SETTLED_NATS:
+                break
+        return model, likelihood
+
+    best, best_likelihood = fit(np.full(fired.shape[1], -1))
+    for parent, voter in _strongest_links(_together(fired, weights_of(majority))):
+        model, likelihood = fit(np.where(np.arange(fired.shape[1]) == voter, parent, best.parents))
+        # A link has two parameters, which cost this much by the Bayesian information criterion.
+        if likelihood - best_likelihood > np.log(counts.sum() + 1):
+            best, best_likelihood = model, likelihood
+    return best
+
+
+def _together(fired: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Counts by class, two voters, the state of the first and that of the second."""
+    n_rows, n_voters = fired.shape
+    states = np.stack([~fired, fired], axis=2).reshape(n_rows, 2 * n_voters).astype(float)
+    counts = np.stack([(states.T * of_class) @ states for of_class in weights])
+    return counts.reshape(2, n_voters, 2, n_voters, 2).swapaxes(2, 3)
+
+
+def _estimate(
+    fired: np.ndarray, weights: np.ndarray, polarities: np.ndarray, parents: np.ndarray
+) -> LabelModel:
+    """The best model with these links if each row of `fired` occurs `weights[class, row]` times."""
+    voters, together = np.arange(fired.shape[1]), _together(fired, weights)
     totals, fires = weights.sum(axis=1), weights @ fired
     prior = (totals[1] + _SMOOTHING) / (totals.sum() + 2 * _SMOOTHING)
 
-    expected = together.sum(axis=4, keepdims=True) * together.sum(axis=3, keepdims=True)
-    ratios = together * totals.reshape(2, 1, 1, 1, 1) / np.maximum(expected, 1e-300)
-    parents = _strongest_forest((together * np.log(np.maximum(ratios, 1e-300))).sum(axis=(0, 3, 4)))
-
     overall = (fires.sum(axis=0) + _SMOOTHING) / (totals.sum() + 2 * _SMOOTHING)
     alone = ((fires + overall) / (totals[:, None] + 1))[:, :, None]
     with_parent = together[:, parents, voters]
@@ -82,19 +105,20 @@ def _estimate(fired: np.ndarray, weights: np.ndarray, polarities: np.ndarray) ->
 
     right = fires[(polarities > 0).astype(int), voters]
     accuracies = (right + _SMOOTHING) / (fires.sum(axis=0) + 2 * _SMOOTHING)
-    by_chance = expected[..., 1, 1] / np.maximum(totals, 1e-300).reshape(2, 1, 1)
-    covariances = (together[..., 1, 1] - by_chance).sum(axis=0)
+    covariances = together[..., 1, 1].sum(axis=0) - fires.T / np.maximum(totals, 1e-9) @ fires
     spreads = np.sqrt(np.maximum(np.diag(covariances), 1e-12))
     return LabelModel(prior, parents, firing, accuracies, covariances / np.outer(spreads, spreads))
 
 
-def _strongest_forest(dependence: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the maximum spanning tree, or -1 where the link would be too weak."""
-    parents, placed = np.full(len(dependence), -1), np.zeros(len(dependence), bool)
-    for _ in dependence:
-        links = np.where(placed[:, None], dependence, 0.0)
-        links[:, placed] = -np.inf
-        parent, voter = np.unravel_index(links.argmax(), links.shape)
-        parents[voter] = parent if links[parent, voter] > _MIN_DEPENDENCE else -1
+def _strongest_links(together: np.ndarray) -> list[tuple[int, int]]:
+    """Parent and child in the spanning tree of most mutual information, strongest first."""
+    apart = together.sum(axis=4, keepdims=True) * together.sum(axis=3, keepdims=True)
+    ratios = together * together.sum(axis=(3, 4), keepdims=True) / np.maximum(apart, 1e-300)
+    information = (together * np.log(np.maximum(ratios, 1e-300))).sum(axis=(0, 3, 4))
+    links, placed = [], np.arange(len(information)) == 0
+    while not placed.all():
+        crossing = np.where(placed[:, None] & ~placed, information, -np.inf)
+        parent, voter = np.unravel_index(crossing.argmax(), crossing.shape)
+        links.append((parent, voter))
         placed[voter] = True
-    return parents
+    return sorted(links, key=lambda link: -information[link])

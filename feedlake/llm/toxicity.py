@@ -38,30 +38,61 @@ _MIN_SIGNIFICANCE = 12.0
 _MIN_PRECISION = 0.8
 #: More occurrences of one term in a text say no more than so many.
 _MAX_COUNT = 3
+#: Beside labelled documents, all others weigh that share of them, but at least as much as so many.
+_UNLABELLED_SHARE = 0.25
+_LEAST_UNLABELLED_WEIGHT = 500
+#: Telling terms start to count as dense at one in so many words.
+_SPARSE_WORDS = 512
 _MAX_ITERATIONS = 60
 
 _TERM_COUNTS = pa.schema({"term": pa.int64(), "n_toxic": pa.float32(), "n": pa.int32()})
 _BALLOTS = pa.schema({"fired": pa.list_(pa.bool_()), "known": pa.float64()})
-_EXAMPLES = pa.schema({"tokens": pa.list_(pa.int32()), "length": pa.int32(), "toxic": pa.float64()})
+_EXAMPLES = pa.schema(
+    {
+        "tokens": pa.list_(pa.int32()),
+        "density": pa.int32(),
+        "length": pa.int32(),
+        "toxic": pa.float64(),
+    }
+)
 
 #: Gives each text of a slice a label from 0 to 1, from its terms and its known label or NaN.
 Labeller = Callable[[Terms, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """A weight for each term of `vocabulary` and a last one for length, and what taught them."""
+class Features:
+    """What the classifier sees. The first `n_telling` terms of `vocabulary` are telling."""
 
     vocabulary: np.ndarray
+    n_telling: int
+
+    def of(self, terms: Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The text and number of each counted term; per text, its density and its length.
+
+        Both are on a scale of powers of two. Density pools all telling terms, so that a rare one,
+        whose own weight is uncertain, profits from what the others have shown.
+        """
+        owners, tokens = terms.find(self.vocabulary)
+        n_hits = np.bincount(owners[tokens < self.n_telling], minlength=len(terms.n_words))
+        density = np.frexp(n_hits * _SPARSE_WORDS // np.maximum(terms.n_words, 1))[1]
+        return *_capped(owners, tokens), density, np.frexp(terms.n_words)[1]
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A weight for each term, then for density and length, and the voters that taught them."""
+
+    features: Features
     weights: np.ndarray
     intercept: float
     voters: tuple[Voter, ...]
     label_model: LabelModel
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        owners, tokens, length = _features(Terms(texts), self.vocabulary)
+        owners, tokens, density, length = self.features.of(Terms(texts))
         evidence = np.bincount(owners, self.weights[tokens], minlength=len(texts))
-        log_odds = self.intercept + evidence + self.weights[-1] * length
+        log_odds = self.intercept + evidence + self.weights[-2:] @ [density, length]
         return pa.array(np.where(length, np.exp(-np.logaddexp(0, -log_odds)), 0))
 
 
@@ -91,6 +122,7 @@ def train_toxicity_model(
         raise ValueError(f"at most {MAX_VOTERS - _MINED_LISTS} voters can be given")
     examples = _examples(docs, labels)
     mined = _telling_terms(examples.where("known IS NOT NULL"), lambda _, known: known, max_terms)
+    mined = mined[~np.isin(mined, lexicon_terms(voters))]
     voters += tuple(
         Lexicon(f"mined_{number}", mined[number::_MINED_LISTS], min_share=_MINED_MIN_SHARE)
         for number in range(_MINED_LISTS)
@@ -100,9 +132,11 @@ def train_toxicity_model(
     def posterior(terms: Terms, known: np.ndarray) -> np.ndarray:
         return np.where(np.isnan(known), label_model.posterior(votes(terms, voters)), known)
 
-    vocabulary = np.union1d(lexicon_terms(voters), _telling_terms(examples, posterior, max_terms))
-    weights, intercept = _classifier(examples, posterior, vocabulary, penalty)
-    return ToxicityModel(vocabulary, weights, intercept, voters, label_model)
+    telling = _telling_terms(examples, posterior, max_terms)
+    vocabulary = np.append(telling, np.setdiff1d(lexicon_terms(voters), telling))
+    features = Features(vocabulary, len(telling))
+    weights, intercept = _classifier(examples, posterior, features, penalty)
+    return ToxicityModel(features, weights, intercept, voters, label_model)
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -172,7 +206,14 @@ def _label_model(examples: DataFrame, voters: tuple[Voter, ...]) -> LabelModel:
     tally = _over_terms(examples, ballots, _BALLOTS).groupBy("fired", "known").count().toArrow()
     fired = np.array(tally["fired"].to_pylist(), bool).reshape(-1, len(voters))
     polarities = np.array([voter.polarity for voter in voters])
-    return fit_label_model(fired, tally["count"].to_numpy(), polarities, tally["known"].to_numpy())
+    counts, known = tally["count"].to_numpy().astype(float), tally["known"].to_numpy()
+    # No model of the votes is exact, and a mass of unlabelled rows would bend it away from the
+    # labels (Nigam et al., "Text classification from labeled and unlabeled documents", 2000).
+    unknown = np.isnan(known)
+    allowed = max(_UNLABELLED_SHARE * counts[~unknown].sum(), _LEAST_UNLABELLED_WEIGHT)
+    if not unknown.all():
+        counts[unknown] *= min(allowed / max(counts[unknown].sum(), 1), 1)
+    return fit_label_model(fired, counts, polarities, known)
 
 
 def _capped(owners: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,32 +224,28 @@ def _capped(owners: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[keep] >> 32, keys[keep] & (2**32 - 1)
 
 
-def _features(terms: Terms, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text and number of each counted term, and per text the bits of its number of words."""
-    return *_capped(*terms.find(vocabulary)), np.frexp(terms.n_words)[1]
-
-
 def _classifier(
-    examples: DataFrame, labeller: Labeller, vocabulary: np.ndarray, penalty: float
+    examples: DataFrame, labeller: Labeller, features: Features, penalty: float
 ) -> tuple[np.ndarray, float]:
     """Weights and intercept. A soft label is a row for each class, weighted by its probability."""
 
     def describe(terms: Terms, known: np.ndarray) -> tuple:
-        owners, tokens, length = _features(terms, vocabulary)
+        owners, tokens, density, length = features.of(terms)
         lists = tasks.as_lists(tokens.astype(np.int32), np.bincount(owners, minlength=len(known)))
-        return lists, length, labeller(terms, known)
+        return lists, density, length, labeller(terms, known)
 
+    measures, n_terms = ["density", "length"], len(features.vocabulary)
     weighted = materialize(
         _over_terms(examples, describe, _EXAMPLES)
-        .groupBy("tokens", "length")
+        .groupBy("tokens", *measures)
         .agg(F.expr("map(1, sum(toxic), 0, sum(1 - toxic)) AS by_label"))
-        .selectExpr("tokens::array<string>", "length", "explode(by_label) AS (label, weight)")
+        .selectExpr("tokens::array<string>", *measures, "explode(by_label) AS (label, weight)")
     )
     if not (n_examples := weighted.agg(F.sum("weight")).first()[0]):
-        return np.zeros(len(vocabulary) + 1), -np.inf
-    names = [str(number) for number in range(max(len(vocabulary), 1))]
+        return np.zeros(n_terms + len(measures)), -np.inf
+    names = [str(number) for number in range(max(n_terms, 1))]
     counted = CountVectorizerModel.from_vocabulary(names, "tokens", "counts").transform(weighted)
-    rows = VectorAssembler(inputCols=["counts", "length"], outputCol="features").transform(counted)
+    rows = VectorAssembler(inputCols=["counts", *measures], outputCol="features").transform(counted)
     model = LogisticRegression(
         weightCol="weight",
         regParam=penalty / n_examples,
