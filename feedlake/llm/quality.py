@@ -150,10 +150,9 @@ def select_cutoffs(
     examples = materialize(_keyed(labelled.groupBy(*counts).agg(F.max("is_good").alias("is_good"))))
     for_tuning = F.pmod("text_hash", F.lit(_TUNING_FOLDS)) == 0
     proposals = materialize(_proposals(examples.where(for_tuning)))
-    n_tests = proposals.select(F.explode("proposals")).count()
 
     is_good, rejected = F.col("is_good"), F.size(_failed_rules()) > 0
-    outcomes = (
+    outcomes = materialize(
         join_lookup(examples.where(~for_tuning), proposals, ["key"])
         .select("*", F.inline("proposals"))
         .groupBy("stratum", "cutoffs")
@@ -162,8 +161,10 @@ def select_cutoffs(
             F.count_if(is_good & rejected).alias("n_lost"),
             F.count_if(~is_good & rejected).alias("n_caught"),
         )
+        # A holdout too small to pass even without a loss takes no share of the error (Tarone).
+        .where(F.pow(1 - limit.max_false_rejection, "n_good") <= 1 - limit.confidence)
     )
-    error_per_test = (1 - limit.confidence) / max(n_tests, 1)
+    error_per_test = (1 - limit.confidence) / max(outcomes.count(), 1)
     bound = binomial_upper_bound(F.col("n_lost"), F.col("n_good"), error_per_test)
     merit = F.struct(F.col("n_caught") - F.col("n_lost"), -F.col("n_lost"), "cutoffs", "risk_bound")
     return (
