@@ -19,7 +19,9 @@ START = datetime(2024, 1, 25, tzinfo=UTC)
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at one scale, such as `sf0.01`."""
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{folder}/{scale}"
 
 
 def sample_table(scale: str, name: str) -> pa.Table:
@@ -72,11 +74,9 @@ def data_files(folder: Path) -> set[Path]:
 def sql_result(data_dir: str | Path, sql: str) -> pa.Table:
     """Run `sql` in DuckDB, with the tables in `data_dir` as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(str(data_dir), name))
-        if path.exists():
-            source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        source = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}')")
     return pa.table(connection.sql(sql))
 
 
