@@ -1,7 +1,7 @@
 """Ready-made jobs that apply each corpus operator to a whole table and report a row per document.
 
 They read `documents`, `labels`, `benchmark` and `pages` from `data_dir`. Where SQL can state a
-job's result, or its leading columns, a `.sql` file beside this one does.
+job's result, a `.sql` file beside this one does.
 """
 
 from datetime import datetime
