@@ -1,11 +1,15 @@
 """Expressions that are not tied to one kind of value."""
 
+import secrets
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Stands in for something inside a text for a moment. It is random, so no input can contain it.
+MARK = secrets.token_hex(12)
+
 #: 2**14 registers: a standard error of 0.8 percent in at most 16 KB. Small sets are nearly exact.
 _SKETCH_PRECISION = 14
 

@@ -5,15 +5,20 @@ string of digits. A declared struct schema loses both differences, and validatio
 """
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.columns import once
+from feedlake.functions.columns import MARK, once
 
-_END = "end of text"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+#: Numbers that a variant would change: with an exponent, over 38 digits, or a fraction ending in 0.
+_FRAGILE_NUMBER = r"(?=-?(?:[\d.]++[eE]|[\d.]{39}|\d++\.\d*0(?!\d)))"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+#: Spark's parser gives up at 1000 levels of nesting, and some are needed for wrapping.
+_MAX_DEPTH = 990
 
 # JSON's name for each Spark type that a parsed value can have, by the type's first four letters.
 _JSON_TYPES = {
@@ -31,15 +36,72 @@ _JSON_TYPES = {
 def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
     """Add column `name` with `text` parsed, or null unless it is one well-formed JSON value.
 
-    A key that occurs twice in an object takes its last value. Spark offers that only as a
-    session setting, which is therefore switched on here.
+    A key that occurs twice in an object takes its last value. Spark offers that only as a session
+    setting that it reads when a plan runs, so it is switched on here unless the session has set it.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark ignores what follows a first value. The marker is reached only if nothing does.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    complete = F.try_variant_get(name, "$[1]", "string") == _END
-    value = F.when(complete, F.try_variant_get(name, "$[0]", "variant"))
-    return rows.withColumn(name, once(marked)).withColumn(name, once(value))
+    settings, duplicates = rows.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    if settings.get(duplicates, None) is None:
+        settings.set(duplicates, "true")
+    return rows.withColumn(name, once(_wrapped(text))).withColumn(name, once(_unwrapped(name)))
+
+
+def _wrapped(text: Column | str) -> Column:
+    """Spark ignores what follows a first value. The mark is reached only if nothing does."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{MARK}"]')))
+
+
+def _unwrapped(wrapped: Column | str) -> Column:
+    is_complete = F.try_variant_get(wrapped, "$[1]", "string") == MARK
+    return F.when(is_complete, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def numbers_protected(text: Column) -> Column:
+    """`text` with each number that parsing would change as a marked string; null if it has none.
+
+    `json_text` gives such numbers back as they were written.
+    """
+    fragile = rf"(?<![\w.+-]){_FRAGILE_NUMBER}"
+    up_to_next = rf'(?s)\G((?:{_STRING}|(?!{fragile})[^"])*+)({_NUMBER})(?!\s*:)'
+    protected = F.regexp_replace(text, up_to_next, f'$1"{MARK}$2"')
+    return F.when(text.rlike(rf"[:,\[]\s*+{_FRAGILE_NUMBER}"), protected)
+
+
+def json_text(value: Column) -> Column:
+    """Compact JSON of a value, with sorted keys and its protected numbers restored."""
+    return F.regexp_replace(F.to_json(value), f'"{MARK}([^"]*)"', "$1")
+
+
+def deep_parts_cut(text: Column) -> Column:
+    """`text` with `null` for each container that is nested too deep to parse; null if none is."""
+
+    def step(state: Column, piece: Column) -> Column:
+        opens = piece.endswith("[") | piece.endswith("{")
+        depth = state["depth"] + F.when(opens, 1).otherwise(-1)
+        reached = state["at"] + F.length(piece)
+        crosses = F.greatest(depth, state["depth"]) == _MAX_DEPTH
+        cuts = F.when(crosses, F.array_append(state["cuts"], reached)).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), reached.alias("at"), cuts.alias("cuts"))
+
+    def without_cuts(state: Column) -> Column:
+        cuts = F.array_append(state["cuts"], F.length(text) + 1)
+        firsts = F.sequence(F.lit(0), F.size(cuts) - 2, F.lit(2))
+        kept = F.transform(firsts, lambda n: text.substr(cuts[n] + 1, cuts[n + 1] - cuts[n] - 1))
+        return F.when(F.size(cuts) > 2, F.array_join(kept, "null"))
+
+    up_to_bracket = F.lit(rf'(?s)\G(?:{_STRING}|[^"\[\]{{}}]++)*+[\[\]{{}}]')
+    start = F.expr("struct(0 AS depth, 0 AS at, array(0) AS cuts)")
+    cut = F.aggregate(F.regexp_extract_all(text, up_to_bracket, 0), start, step, without_cuts)
+    return F.when(F.octet_length(text) >= 2 * _MAX_DEPTH, cut)
+
+
+def is_too_deep(text: Column) -> Column:
+    """Whether `text` would be well-formed JSON without the parts nested too deep to parse."""
+    return _unwrapped(_wrapped(deep_parts_cut(text))).isNotNull()
+
+
+def with_shallow_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """As `with_json`, for reading fields near the top: what is nested too deep becomes null."""
+    return with_json(rows, name, F.coalesce(deep_parts_cut(text), text))
 
 
 def value_at(document: Column | str, path: str) -> Column:
@@ -96,15 +158,39 @@ def as_number(value: Column) -> Column:
     return F.when(json_type(value) == "number", value.try_cast("double"))
 
 
-def as_json(value: Column, spelling: Column) -> Column:
-    """JSON text of `value`, given the `spelling` that `from_json` read for it as a string.
+def member_json(document: Column | str, protected: Column | str, key: str) -> Column:
+    """JSON text of a member, from the `protected` parse if there is one; null for JSON null."""
+    return F.nullif(json_text(value_at(F.coalesce(protected, document), key)), F.lit("null"))
+
+
+def with_flat_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Parse `text` for `keywords_at`: an array inside an array gives way to its elements."""
+    rows = with_shallow_json(rows, name, F.coalesce(numbers_protected(text), text))
+    filled = F.regexp_replace(
+        F.to_json(name), rf'\G((?:{_STRING}|[^"\[]|\[(?!\]))*+)\[\]', "$1[null]"
+    )
+    inner_brackets = rf"({_STRING})|(?<=[\[,])\[|\](?=\]|,(?!{_STRING}:))"
+    flat = F.try_parse_json(F.regexp_replace(filled, inner_brackets, "$1"))
+    may_nest = text.rlike(r"[\[,]\s*\[")
+    return rows.withColumn(name, once(F.when(may_nest, flat).otherwise(F.col(name))))
 
-    The spelling keeps the order of keys, which a variant sorts, but it drops a string's quotes.
+
+def keywords_at(document: Column | str, keys: Iterable[str]) -> Column:
+    """The distinct strings, integers and booleans under nested `keys`, as text.
+
+    An array, on the way or at the end, stands for all its elements.
     """
-    is_string = ~is_object(value) & (F.schema_of_variant(value) == "STRING")
-    return F.when(is_string, F.to_json(value)).otherwise(spelling)
 
+    def members(key: str, value: Column) -> Column:
+        member = F.try_element_at(value.try_cast("map<string, variant>"), F.lit(key))
+        return F.coalesce(member.try_cast("array<variant>"), F.array(member))
+
+    def keyword(value: Column) -> Column:
+        is_plain = F.schema_of_variant(value).rlike(r"^(STRING|BOOLEAN|BIGINT|DECIMAL\(\d+,0)")
+        text = F.regexp_replace(as_text(value), rf"^{MARK}(-?\d+)$", "$1")
+        return F.when(is_plain & ~text.startswith(MARK), text)
 
-def member_json(text: Column | str, document: Column | str, key: str) -> Column:
-    """JSON text of a top-level member of `text`, parsed as `document`; null for JSON null."""
-    return as_json(value_at(document, key), F.from_json(text, f"`{key}` string")[key])
+    values = F.array(document)
+    for key in keys:
+        values = F.flatten(F.transform(values, partial(members, key)))
+    return F.array_distinct(F.array_compact(F.transform(values, keyword)))

@@ -3,10 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedlake.functions.columns import MARK
+
 _WORD = r"[\p{L}\p{N}]+"
 _WHITE_SPACE = r"[ \t\r\n]+"
-_TAG = r"<[A-Za-z/!][^>]*+>"
+# Each match goes on from the one before, so the search ends at the first tag that is not closed.
+_UP_TO_TAG = r"\G((?:[^<]++|<(?![A-Za-z/!]))*+)<[^>]*+>"
 _INVISIBLE = r"(?is)<!--.*?-->|<(script|style)(?=[\s/>])[^>]*+>.*?</\1\s*>"
+#: How each invisible part opens after its `<`, and what the last place to close one looks like.
+_LAST_CHANCES = {
+    "!--": "-->",
+    "script": r">(?=[^>]*</script\s*+>)",
+    "style": r">(?=[^>]*</style\s*+>)",
+}
 _CITATION = r"(?i)(?:arxiv:|/abs/)(\d{4}\.\d+)"
 
 # The HTML entities that are decoded. The ampersand comes last so that nothing is decoded twice.
@@ -48,7 +57,19 @@ def squeeze(text: Column | str) -> Column:
 
 def strip_tags(html: Column | str) -> Column:
     """Replace each tag with a space. A `<` that opens no tag, as in `a < b`, stays."""
-    return F.regexp_replace(html, _TAG, " ")
+    return F.regexp_replace(html, _UP_TO_TAG, "$1 ")
+
+
+def _strip_invisible(html: Column | str) -> Column:
+    """Replace each comment, script and style with a space, in linear time.
+
+    An opening that nothing closes would be followed to the end of the text, and so would the next.
+    Such openings are hidden behind a mark for the length of the search.
+    """
+    for opening, last_chance in _LAST_CHANCES.items():
+        hopeless = rf"(?is)\G((?:\A.*{last_chance})?+.*?<)(?={opening})"
+        html = F.regexp_replace(html, hopeless, f"$1#{MARK}")
+    return F.replace(F.regexp_replace(html, _INVISIBLE, " "), F.lit(f"#{MARK}"), F.lit(""))
 
 
 def clean_html(html: Column | str) -> Column:
@@ -56,7 +77,7 @@ def clean_html(html: Column | str) -> Column:
 
     Comments, scripts and styles go first, because they may contain what looks like a tag.
     """
-    text = strip_tags(F.regexp_replace(html, _INVISIBLE, " "))
+    text = strip_tags(_strip_invisible(html))
     for entity, character in _ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     return squeeze(text)

@@ -50,7 +50,8 @@ def with_payload_fields(events: DataFrame, fields: Mapping[str, PayloadField]) -
         name: _READERS[field.kind](F.coalesce(*(J.value_at("parsed", p) for p in field.paths)))
         for name, field in fields.items()
     }
-    return J.with_json(events, "parsed", "payload").withColumns(columns).drop("parsed", "payload")
+    parsed = J.with_shallow_json(events, "parsed", F.col("payload"))
+    return parsed.withColumns(columns).drop("parsed", "payload")
 
 
 def may_contain(payload: Column, text: str) -> Column:
@@ -61,7 +62,7 @@ def may_contain(payload: Column, text: str) -> Column:
 def with_commits(events: DataFrame) -> DataFrame:
     """Replace `payload` with its `commits`, as variants; an empty list if it has none."""
     payload = F.col("payload")
-    parsed = J.with_json(events, "parsed", F.when(may_contain(payload, "commits"), payload))
+    parsed = J.with_shallow_json(events, "parsed", F.when(may_contain(payload, "commits"), payload))
     commits = F.coalesce(J.array_at("parsed", "commits"), F.array())
     return parsed.withColumn("commits", commits).drop("parsed", "payload")
 

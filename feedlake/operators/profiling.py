@@ -1,24 +1,11 @@
 """Discovering the shape of schemaless JSON: which fields occur, with which types, since when."""
 
-import json
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from feedlake.functions import json_values as J
 from feedlake.operators.joins import with_group_totals
-
-_TYPE_NAMES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    bool: "boolean",
-    float: "number",
-    type(None): "null",
-}
-_TYPED_PATHS = pa.list_(pa.struct([("path", pa.string()), ("json_type", pa.string())]))
+from feedlake.operators.json_nodes import with_nodes
 
 
 def field_profile(rows: DataFrame, text: str, group: str, time_column: str) -> DataFrame:
@@ -48,46 +35,19 @@ def field_profile(rows: DataFrame, text: str, group: str, time_column: str) -> D
     )
 
 
-def typed_paths(text: Column | str) -> Column:
-    """The distinct `(path, json_type)` of all values in a JSON object; none for other text.
-
-    Spark has no expression that recurses to an unknown depth. Unnesting level by level would
-    take a pass per level and a shuffle to count each document once, so this walk is in Python.
-    """
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def walk(document: str | None) -> list[tuple[bytes, str]]:
-        try:
-            root = json.loads(document or "", parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return []
-        found = set()
-        pending = list(root.items()) if isinstance(root, dict) else []
-        while pending:
-            path, value = pending.pop()
-            found.add((path, _TYPE_NAMES[type(value)]))
-            if isinstance(value, dict):
-                pending += [(f"{path}.{key}", member) for key, member in value.items()]
-            elif isinstance(value, list):
-                pending += [(f"{path}[]", element) for element in value]
-        return [(path.encode(errors="replace"), kind) for path, kind in found]
-
-    @F.arrow_udf(from_arrow_type(_TYPED_PATHS))
-    def walk_documents(documents: pa.Array) -> pa.Array:
-        return pa.array(map(walk, documents.to_pylist()), _TYPED_PATHS)
-
-    return walk_documents(text)
-
-
 def path_profile(rows: DataFrame, text: str, group: str, time_column: str) -> DataFrame:
     """Per `group`, `path` at any depth and `json_type`: how many documents have it, since when.
 
     `conflict` marks a path with two types other than null, which no fixed mapping can hold.
+    Documents that go deeper than Spark can parse are also counted under the type `too_deep`.
     """
+    typed = F.array_distinct(F.expr("transform(nodes, n -> concat(n.json_type, ' ', n.path))"))
+    typed = F.when(F.col("is_cut"), F.array_append(typed, "too_deep ")).otherwise(typed)
     counts = (
-        rows.select(group, time_column, F.inline(typed_paths(text)))
+        with_nodes(rows.select(group, time_column, text), text)
+        .select(group, time_column, F.explode(typed).alias("typed"))
+        .withColumn("json_type", F.substring_index("typed", " ", 1))
+        .withColumn("path", F.expr("substr(typed, length(json_type) + 2)"))
         .groupBy(group, "path", "json_type")
         .agg(F.count("*").alias("n_documents"), F.min(time_column).alias("first_seen"))
     )

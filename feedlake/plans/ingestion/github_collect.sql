@@ -23,11 +23,6 @@ WITH entries AS (
       AND json_exists(entry, '$.repo.name') AND json_exists(entry, '$.actor.login')
       AND json_exists(entry, '$.payload') AND json_exists(entry, '$.created_at')
 )
--- Spark spells characters beyond 16 bits as escaped surrogate pairs in JSON text.
-SELECT * REPLACE (array_to_string(list_transform(
-    string_split(payload, ''),
-    lambda c: CASE WHEN unicode(c) < 65536 THEN c
-                   ELSE printf('\u%X\u%X', 55232 + unicode(c) // 1024, 56320 + unicode(c) % 1024)
-               END
-), '') AS payload)
+-- Payloads are stored with their keys in order.
+SELECT * REPLACE (json_normalize(payload) AS payload)
 FROM result

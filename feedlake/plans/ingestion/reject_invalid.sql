@@ -38,11 +38,6 @@ WITH bodies AS (
     FROM bodies
     WHERE json_type(listed) IS DISTINCT FROM 'ARRAY'
 )
--- Spark spells characters beyond 16 bits as escaped surrogate pairs in JSON text.
-SELECT * REPLACE (CASE WHEN position < 0 THEN raw ELSE array_to_string(list_transform(
-    string_split(raw, ''),
-    lambda c: CASE WHEN unicode(c) < 65536 THEN c
-                   ELSE printf('\u%X\u%X', 55232 + unicode(c) // 1024, 56320 + unicode(c) % 1024)
-               END
-), '') END AS raw)
+-- Entries are stored with their keys in order.
+SELECT * REPLACE (CASE WHEN position < 0 THEN raw ELSE json_normalize(raw) END AS raw)
 FROM result

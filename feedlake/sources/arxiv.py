@@ -31,10 +31,21 @@ _ENDS_AS_FEED = rf"(?s)(?:</feed\s*>|<feed\b[^>]*/>){_OUTSIDE_ROOT}\z"
 
 
 def _without_prefixes(xml: Column) -> Column:
-    """Drop the namespace prefixes of the elements that are read, since Spark matches on them."""
-    atom = F.regexp_extract(xml, _STARTS_AS_FEED, 1)
-    prefixed = rf"(?s)({_CDATA})|(</?)(?:\Q%s\E:|{_PREFIX}:(?=primary_category))"
-    return F.regexp_replace(xml, F.format_string(prefixed, atom), F.lit("$1$2"))
+    """Drop the namespace prefixes of the elements that are read, since Spark matches on them.
+
+    Those are the root's own prefix and any other that is bound to the root's namespace.
+    """
+
+    def find(template: str, literal: Column) -> Column:
+        quoted = F.regexp_replace(literal, r"\p{Punct}", r"\\$0")
+        return F.regexp_extract_all(xml, F.format_string(template, quoted), 1)
+
+    own = F.regexp_extract(xml, _STARTS_AS_FEED, 1)
+    namespace = F.get(find(r"""\sxmlns:?%s\s*=\s*["']([^"']*)""", own), 0)
+    others = F.when(namespace != "", find(rf"""xmlns:({_PREFIX})\s*=\s*["']%s["']""", namespace))
+    prefixed = rf"(?s)({_CDATA})|(</?)(?:(?:\Q%s\E):|{_PREFIX}:(?=primary_category))"
+    prefixes = F.concat_ws(r"\E|\Q", own, F.array_distinct(others))
+    return F.regexp_replace(xml, F.format_string(prefixed, prefixes), F.lit("$1$2"))
 
 
 def paper_id(address: Column) -> Column:

@@ -13,9 +13,11 @@ REQUIRED_KEYS = ("id", "type", "repo.name", "actor.login", "payload", "created_a
 
 def parse_events(responses: DataFrame) -> DataFrame:
     """One judged entry per event. A required key may hold null, unless it is the time."""
-    entries = json_entries(successful(responses, "github")).withColumn(
-        "timestamp", parse_provider_time(J.text_at("entry", "created_at"))
-    )
+    return judge_events(json_entries(successful(responses, "github")))
+
+
+def judge_events(entries: DataFrame) -> DataFrame:
+    entries = entries.withColumn("timestamp", parse_provider_time(J.text_at("entry", "created_at")))
     faults = {
         "not_object": ~J.is_object("entry"),
         "missing_key": ~J.has_keys("entry", REQUIRED_KEYS),
@@ -27,7 +29,7 @@ def parse_events(responses: DataFrame) -> DataFrame:
         "repository": J.text_at("entry", "repo.name"),
         "user": J.text_at("entry", "actor.login"),
         "timestamp": F.col("timestamp"),
-        "payload": J.member_json("text", "entry", "payload"),
+        "payload": J.member_json("entry", "protected", "payload"),
         **date_parts("timestamp"),
     }
     return judge_entries(entries, faults, record)

@@ -1,6 +1,6 @@
 """Records to JSON messages and back."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Container
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,12 +36,23 @@ def decode_trusted(messages: DataFrame, schema: StructType) -> DataFrame:
     """The inverse of `encode`, for messages that are known to follow `schema`."""
     fields = {name: F.col("record")[name] for name in schema.names}
     if OPEN_FIELD in fields:
-        messages = J.with_json(messages, "document", "message")
-        fields[OPEN_FIELD] = J.as_json(J.value_at("document", OPEN_FIELD), fields[OPEN_FIELD])
+        messages, fields[OPEN_FIELD] = _parsed(messages, fields), _open_field()
+        schema = StructType([field for field in schema if field.name != OPEN_FIELD])
     records = messages.withColumn("record", once(F.from_json("message", schema, _JSON_OPTIONS)))
     return records.select(*(value.alias(name) for name, value in fields.items()))
 
 
+def _parsed(messages: DataFrame, fields: Container[str]) -> DataFrame:
+    parsed = J.with_json(messages, "document", "message")
+    if OPEN_FIELD not in fields:
+        return parsed
+    return J.with_json(parsed, "protected", J.numbers_protected(F.col("message")))
+
+
+def _open_field() -> Column:
+    return J.member_json("document", "protected", OPEN_FIELD)
+
+
 def _texts(*names: str) -> dict[str, Column]:
     return {name: J.text_at("document", name) for name in names}
 
@@ -56,8 +67,7 @@ def _paper_fields() -> dict[str, Column]:
 
 
 def _event_fields() -> dict[str, Column]:
-    payload = J.member_json("message", "document", OPEN_FIELD)
-    return {**_texts("event_id", "event_type", "repository", "user"), OPEN_FIELD: payload}
+    return {**_texts("event_id", "event_type", "repository", "user"), OPEN_FIELD: _open_field()}
 
 
 def _article_fields() -> dict[str, Column]:
@@ -102,8 +112,9 @@ def decode(messages: DataFrame, feed: Feed) -> DataFrame:
         **{part: J.as_integer(J.value_at("document", part)).try_cast("int") for part in DATE_PARTS},
     }
     required = [name for name in fields if name not in _OPTIONAL_KEYS]
+    unparsed = F.when(J.is_too_deep(F.col("message")), "too_deep").otherwise("bad_json")
     reason = (
-        F.when(F.col("document").isNull(), "bad_json")
+        F.when(F.col("document").isNull(), unparsed)
         .when(~J.is_object("document"), "not_object")
         .when(~J.has_keys("document", required), "missing_key")
         .when(F.col(feed.key[0]).isNull(), "null_id")
@@ -111,7 +122,7 @@ def decode(messages: DataFrame, feed: Feed) -> DataFrame:
     )
     raw = F.when(F.col("reason").isNotNull(), F.col("message"))
     return (
-        J.with_json(messages.select("arrival", "message"), "document", "message")
+        _parsed(messages.select("arrival", "message"), fields)
         .withColumns(fields)
         .withColumn("reason", reason)
         .select("arrival", "reason", raw.alias("raw"), *fields)

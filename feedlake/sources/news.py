@@ -75,8 +75,12 @@ WIRE = NewsProvider(
 
 def parse_articles(responses: DataFrame) -> DataFrame:
     """One judged entry per article of the main provider, which must send every key."""
+    return judge_articles(_entries(responses, HEADLINES))
+
+
+def judge_articles(entries: DataFrame) -> DataFrame:
     published_text = J.text_at("entry", HEADLINES.published)
-    return _parse(responses, HEADLINES, published_text, J.has_keys("entry", REQUIRED_KEYS))
+    return _judge(entries, HEADLINES, published_text, J.has_keys("entry", REQUIRED_KEYS))
 
 
 def adapt_articles(responses: DataFrame, provider: NewsProvider = WIRE) -> DataFrame:
@@ -86,7 +90,7 @@ def adapt_articles(responses: DataFrame, provider: NewsProvider = WIRE) -> DataF
     provider delivers it, and deduplication finds it.
     """
     published_text = F.concat(iso_text("timestamp"), F.lit("Z"))
-    return _parse(responses, provider, published_text, is_complete=F.lit(True))
+    return _judge(_entries(responses, provider), provider, published_text, is_complete=F.lit(True))
 
 
 def merge_providers(judged: Mapping[str, DataFrame]) -> DataFrame:
@@ -111,10 +115,14 @@ def merge_providers(judged: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _parse(
-    responses: DataFrame, provider: NewsProvider, published_text: Column, is_complete: Column
+def _entries(responses: DataFrame, provider: NewsProvider) -> DataFrame:
+    return json_entries(successful(responses, provider.name), provider.stories)
+
+
+def _judge(
+    entries: DataFrame, provider: NewsProvider, published_text: Column, is_complete: Column
 ) -> DataFrame:
-    entries = json_entries(successful(responses, provider.name), provider.stories).withColumns(
+    entries = entries.withColumns(
         {
             "url": J.text_at("entry", provider.url),
             "timestamp": provider.read_time(J.value_at("entry", provider.published)),

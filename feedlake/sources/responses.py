@@ -41,21 +41,36 @@ def explode_entries(responses: DataFrame, entries: Column) -> DataFrame:
 
 
 def json_entries(responses: DataFrame, array_key: str | None = None) -> DataFrame:
-    """Split JSON bodies into `entry` variants, each with its original `text`.
+    """Split JSON bodies into `entry` variants, each with its `protected` form, if any, and `text`.
 
     The entries are the body's member `array_key`, or the body itself if there is none.
     """
-    if array_key is None:
-        values = F.col("document").try_cast("array<variant>")
-        spellings = F.from_json("body", "array<string>")
-    else:
-        values = J.array_at("document", array_key)
-        spellings = F.from_json("body", f"`{array_key}` array<string>")[array_key]
-    pairs = F.arrays_zip(values.alias("value"), spellings.alias("spelling"))
-    text = J.as_json(F.col("entry.value"), F.col("entry.spelling"))
-    return explode_entries(J.with_json(responses, "document", "body"), pairs).withColumns(
-        {"text": F.coalesce(text, F.lit("null")), "entry": F.col("entry.value")}
+
+    def elements(name: str) -> Column:
+        path = "$" if array_key is None else f"$.{array_key}"
+        return F.try_variant_get(name, path, "array<variant>")
+
+    protected = F.coalesce(elements("protected"), F.array()).alias("protected")
+    pairs = F.arrays_zip(elements("entry").alias("value"), protected)
+    return (
+        explode_entries(_parsed(responses, "body"), pairs)
+        .withColumns({"protected": F.col("entry.protected"), "entry": F.col("entry.value")})
+        .withColumn("text", J.json_text(F.coalesce("protected", "entry")))
+        .fillna({"text": "null"})
+    )
+
+
+def stored_entries(rejects: DataFrame) -> DataFrame:
+    """Rows of `origin`, `request` and the `raw` text of one entry, as `json_entries` gives them."""
+    entries = rejects.selectExpr(
+        "origin[0] AS response_id", "origin[1] AS position", "request", "raw AS body", "raw AS text"
     )
+    return _parsed(entries, "text")
+
+
+def _parsed(rows: DataFrame, text: str) -> DataFrame:
+    rows = J.with_json(rows, "entry", text)
+    return J.with_json(rows, "protected", J.numbers_protected(F.col(text)))
 
 
 def judge_entries(
@@ -63,7 +78,7 @@ def judge_entries(
 ) -> DataFrame:
     """Give each entry the first of the `faults` that it has as its reason, and its `record`."""
     is_body = F.col("position") == WHOLE_BODY
-    reason = F.when(is_body, "bad_body")
+    reason = F.when(is_body, F.when(J.is_too_deep(F.col("body")), "too_deep").otherwise("bad_body"))
     for name, applies in faults.items():
         reason = reason.when(applies, name)
     raw = F.when(is_body, F.col("body")).when(F.col("reason").isNotNull(), F.col("text"))

@@ -114,7 +114,7 @@ def test_events_are_published_with_null_fields_and_nested_payloads(spark, tmp_pa
     respond(tmp_path, "github", [EVENT], status=403, first_id=2)
     events = ingestion.github_collect(spark, str(tmp_path), topic="mine", root=str(tmp_path))
     assert tuples_of(events, "event_id", "event_type", "payload") == [
-        ("1", "PushEvent", '{"z":1,"a":[null]}'),
+        ("1", "PushEvent", '{"a":[null],"z":1}'),
         ("7", None, '"text"'),
     ]
     topic = Deployment(spark, str(tmp_path), topic_names={"github": "mine"}).topic(GITHUB)
