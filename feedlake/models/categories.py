@@ -22,9 +22,8 @@ from feedlake.runtime.sizes import cores
 from feedlake.runtime.workspace import materialize
 from feedlake.storage.tables import VersionedTable
 
-#: Words are hashed into so many features. With the labels, that fixes the size of the model.
+#: By default, words are hashed into so many features. The model has a number per label and feature.
 HASHED_WORDS = 2**16
-MAX_LABELS = 500
 
 _RANKING = "array<struct<label: string, probability: double>>"
 
@@ -39,21 +38,20 @@ class TextClassifier:
             spark, f"{path}/manifest", "labels array<string>, folder string"
         )
 
-    def train(self, examples: DataFrame, label: str) -> None:
-        """Learn the column `label` and save the model.
+    def train(self, examples: DataFrame, label: str, n_features: int = HASHED_WORDS) -> None:
+        """Learn the column `label` from words hashed into `n_features`, and save the model.
 
         A model that is there already is kept, so a resumed job goes on with the one it began with.
         """
         if self._manifest.has_version(1):
             return
         labelled = materialize(examples.select(label, *self._fields).dropna(subset=label))
-        labels = sorted(row[0] for row in labelled.select(label).distinct().head(MAX_LABELS + 1))
-        if len(labels) > MAX_LABELS:
-            raise ValueError(f"{label} has more than {MAX_LABELS} values")
+        labels = sorted(row[0] for row in labelled.select(label).distinct().collect())
         if not labels:
             return
         number = F.array_position(F.lit(labels), F.col(label)) - 1
-        numbered = self._with_features(labelled).select("features", number.alias("label"))
+        featured = self._with_features(labelled, n_features)
+        numbered = featured.select("features", number.alias("label"))
         # Every task hands on a full set of counts, so there should be no more tasks than cores.
         model = NaiveBayes(modelType="complement").fit(numbered.coalesce(cores(numbered)))
         # The manifest is written last, so a model that was only half saved is never loaded.
@@ -72,7 +70,7 @@ class TextClassifier:
         # Ordered on the log scale, where unlikely labels do not all underflow to zero.
         log_scores = vector_to_array("rawPrediction").alias("log_score")
         ordered = F.sort_array(F.arrays_zip(log_scores, candidates.alias("candidate")), asc=False)
-        scored = model.transform(self._with_features(rows))
+        scored = model.transform(self._with_features(rows, model.numFeatures))
         return scored.select(*rows.columns, once(ordered["candidate"]).alias("ranking"))
 
     @cached_property
@@ -80,9 +78,9 @@ class TextClassifier:
         entry = self._manifest.read().first()
         return entry.labels, NaiveBayesModel.load(f"{self._path}/{entry.folder}")
 
-    def _with_features(self, rows: DataFrame) -> DataFrame:
+    def _with_features(self, rows: DataFrame, n_features: int) -> DataFrame:
         hashing = HashingTF(
-            inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True
+            inputCol="words", outputCol="features", numFeatures=n_features, binary=True
         )
         text = F.lower(F.concat_ws(" ", *self._fields))
         return hashing.transform(rows.withColumn("words", words(text)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.network import canonical_domain, response_code
 from feedlake.functions.times import utc_day
-from feedlake.operators.ranking import by_score, top_rows
+from feedlake.operators.ranking import by_score, ranked
 from feedlake.storage.tables import ParquetTable
 
 COMMON_TYPES = ("A", "AAAA")
@@ -91,8 +91,8 @@ class ClientModel:
             )
         )
 
-    def outliers(self, recent: DataFrame, k: int) -> DataFrame:
-        """The `k` clients with the most unusual day among the `recent` `client_days`.
+    def outliers(self, recent: DataFrame) -> DataFrame:
+        """Every client of the `recent` `client_days`, ranked by its most unusual day.
 
         `score` is that day's distance from the expected levels, in standard deviations, and
         `main_signal` is the signal that adds the most to it.
@@ -115,4 +115,4 @@ class ClientModel:
         details = F.struct("day", "score", "main_signal", *SIGNALS.values())
         worst = F.max_by(details, F.struct(F.round("score", 6), "day")).alias("worst")
         clients = days.groupBy("client").agg(worst).select("client", "worst.*")
-        return top_rows(clients, [by_score(), "client"], k).select("rank", *clients.columns)
+        return ranked(clients, [by_score(), "client"]).select("rank", *clients.columns)

@@ -1,31 +1,31 @@
 """Learning topics from unlabelled texts in a fixed number of passes, with no random start.
 
-Spark sums how the most frequent terms occur together. The leading factors of that small matrix,
-rotated to be sparse (Rohe and Zeng, "Vintage factor analysis with varimax", 2020), sort the texts
-into first groups. Counting all terms in those groups then gives each topic its term weights.
+The leading factors of the matrix of texts and terms are found by subspace iteration: every term has
+a short vector, and Spark passes them to the texts and back. Rotated to be sparse (Rohe and Zeng,
+"Vintage factor analysis with varimax", 2020), the factors sort the texts into first groups.
+Counting the terms in those groups then gives each topic its term weights.
+
+All terms take part in every step. What is collected depends on the number of topics alone.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators.joins import join_lookup
-from feedlake.operators.ranking import by_score, top_per_group, top_rows
-from feedlake.runtime.sizes import cores
+from feedlake.operators.ranking import by_score, top_per_group
 from feedlake.runtime.workspace import materialize
 from feedlake.storage.tables import ParquetTable, empty_rows
 
-#: So many frequent terms find the first groups. The final weights cover every term.
-SEED_TERMS = 1000
-
 #: Each topic is smoothed with so many terms drawn from the corpus as a whole.
 _PRIOR_TERMS = 2000
 _ROTATION_STEPS = 100
+#: Vectors have so many more entries than there are topics, which speeds up the iteration.
+_SPARE_FACTORS = 8
+_PASSES = 8
 
 
 class TopicModel:
@@ -40,11 +40,10 @@ class TopicModel:
 
     def train(self, occurrences: DataFrame) -> None:
         """Learn the topics and save them."""
-        seeds = _seed_terms(occurrences)
-        if not len(seeds):
+        if occurrences.isEmpty():
             self._table.create(empty_rows(occurrences.sparkSession, self._table.schema))
             return
-        groups = self._best_topic(occurrences, _seed_scores(occurrences, seeds, len(self._topics)))
+        groups = self._best_topic(occurrences, _factor_scores(occurrences, len(self._topics)))
         per_topic = self._for_each_topic("count_if(topic = {topic})")
         counts = materialize(
             occurrences.join(groups, "id")
@@ -92,61 +91,82 @@ class TopicModel:
         return F.array(*(F.expr(template.format(topic=topic)) for topic in self._topics))
 
 
-def _seed_terms(occurrences: DataFrame) -> pa.Table:
-    """The `SEED_TERMS` most frequent terms, in the order of their `place` in the matrix."""
-    n_texts = occurrences.agg(F.count_distinct("id")).scalar()
-    frequent = top_rows(occurrences.groupBy("term").count(), [F.desc("count"), "term"], SEED_TERMS)
-    seeds = frequent.select(
-        "term",
-        (F.col("rank") - 1).alias("place"),
-        (F.col("count") / n_texts).alias("share"),
-        F.ln((n_texts + 1) / F.col("count")).alias("idf"),
+def _factor_scores(occurrences: DataFrame, n_topics: int) -> DataFrame:
+    """Every `term` with `scores` that say how strongly it points to each topic."""
+    width = n_topics + _SPARE_FACTORS
+    entries = materialize(_unit_rows(occurrences))
+    noise = F.expr(f"transform(sequence(1, {width}), n -> xxhash64(term, n) / 9e18)")
+    terms = entries.select("term", "share", "idf").distinct().withColumn("vector", noise)
+    terms, turn = materialize(terms), np.eye(width)
+    for _ in range(_PASSES):
+        terms = materialize(_there_and_back(entries, _turned(terms, turn), width))
+        squares, directions = np.linalg.eigh(_moments(terms, width, 2))
+        # Orthonormal again, strongest first. Directions that the data does not have become zero.
+        lengths = np.sqrt(np.where(squares > 1e-12 * squares[-1], squares, np.inf))
+        turn = (directions / lengths)[:, ::-1]
+    leading = _turned(terms, turn[:, :n_topics])
+    rotation = _varimax(*(_moments(leading, n_topics, power) for power in (3, 4)), terms.count())
+    scores = F.transform("vector", lambda loading: loading * F.col("idf")).alias("scores")
+    return _turned(leading, rotation).select("term", "share", scores)
+
+
+def _unit_rows(occurrences: DataFrame) -> DataFrame:
+    """The matrix: each occurrence with a `weight`, its term's `idf` in a text of length one."""
+    n_texts = occurrences.select("id").distinct().count()
+    terms = occurrences.groupBy("term").agg(
+        (F.count("*") / n_texts).alias("share"), F.ln((n_texts + 1) / F.count("*")).alias("idf")
     )
-    return seeds.toArrow().sort_by("place")
+    weight = F.expr("idf / sqrt(sum(idf * idf) OVER (PARTITION BY id))")
+    return join_lookup(occurrences, terms, ["term"], frequency="share").withColumn("weight", weight)
+
+
+def _there_and_back(entries: DataFrame, terms: DataFrame, width: int) -> DataFrame:
+    """Give each text the weighted sum of its terms' vectors, then each term that of its texts'."""
+    sums = ", ".join(f"sum(weight * vector[{n}])" for n in range(width))
+    weighted = F.expr(f"array({sums})")
+    return (
+        join_lookup(entries.drop("share", "idf"), terms, ["term"], frequency="share")
+        .groupBy("id")
+        .agg(weighted.alias("vector"))
+        .join(entries, "id")
+        .groupBy("term", "share", "idf")
+        .agg(weighted.alias("vector"))
+    )
+
 
+def _turned(terms: DataFrame, matrix: np.ndarray) -> DataFrame:
+    """`terms` with each vector multiplied by a small matrix."""
 
-def _seed_scores(occurrences: DataFrame, seeds: pa.Table, n_topics: int) -> DataFrame:
-    """The `seeds` with `scores` that say how strongly they point to each topic."""
-    spark = occurrences.sparkSession
-    seen = occurrences.join(F.broadcast(spark.createDataFrame(seeds)), "term")
-    loadings = _sparse_factors(_cooccurrence(seen, len(seeds)), n_topics)
-    scores = loadings * seeds["idf"].to_numpy()[:, None]
-    scored = seeds.select(["term", "share"]).append_column("scores", pa.array(scores.tolist()))
-    return spark.createDataFrame(scored)
+    @F.arrow_udf("array<double>")
+    def multiply(vectors: pa.Array) -> pa.Array:
+        product = vectors.flatten().to_numpy().reshape(-1, len(matrix)) @ matrix
+        offsets = np.arange(0, product.size + 1, matrix.shape[1], np.int32)
+        return pa.ListArray.from_arrays(offsets, product.ravel())
 
+    return terms.withColumn("vector", multiply("vector"))
 
-def _cooccurrence(seen: DataFrame, size: int) -> np.ndarray:
-    """The sum over all texts of the outer product of their unit-length term vectors."""
+
+def _moments(terms: DataFrame, width: int, power: int) -> np.ndarray:
+    """The sum over all terms of the products of every `power` entries of their vectors."""
+    axes = "abcd"[:power]
+    formula = ",".join(f"t{axis}" for axis in axes) + f"->{axes}"
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
         for batch in batches:
-            terms = batch["terms"].flatten()
-            vectors = np.zeros((batch.num_rows, size))
-            texts = batch["terms"].value_parent_indices().to_numpy()
-            vectors[texts, terms.field("place").to_numpy()] = terms.field("idf").to_numpy()
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            total += vectors.T @ vectors
-        yield pa.record_batch({"place": np.arange(size), "sums": pa.array(list(total))})
-
-    rows = (
-        seen.groupBy("id")
-        .agg(F.collect_list(F.struct("place", "idf")).alias("terms"))
-        .select("terms")
-        .coalesce(cores(seen))
-        .mapInArrow(sum_partition, "place bigint, sums array<double>")
-        .groupBy("place")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-    )
-    return np.stack(rows.toArrow().sort_by("place")["sums"].to_numpy())
+            vectors = batch["vector"].flatten().to_numpy().reshape(-1, width)
+            sums = np.einsum(formula, *[vectors] * power).ravel()
+            yield pa.record_batch({"place": np.arange(len(sums)), "total": sums})
+
+    sums = terms.select("vector").mapInArrow(sum_partition, "place bigint, total double")
+    totals = sums.groupBy("place").agg(F.sum("total").alias("total")).toArrow().sort_by("place")
+    return totals["total"].to_numpy().reshape([width] * power)
 
 
-def _sparse_factors(matrix: np.ndarray, count: int) -> np.ndarray:
-    """The leading eigenvectors, varimax-rotated and signed so that large loadings are positive."""
-    factors = np.linalg.eigh(matrix.round(9)).eigenvectors[:, -count:]
-    rotated = factors
+def _varimax(third: np.ndarray, fourth: np.ndarray, n_terms: int) -> np.ndarray:
+    """The rotation that makes orthonormal factors with these moments sparse and mostly positive."""
+    rotation = np.eye(len(third))
     for _ in range(_ROTATION_STEPS):
-        gradient = factors.T @ (rotated**3 - rotated * (rotated**2).mean(axis=0))
-        left, _, right = np.linalg.svd(gradient)
-        rotated = factors @ left @ right
-    return rotated * np.where((rotated**3).sum(axis=0) < 0, -1, 1)
+        cubes = np.einsum("abcd,bk,ck,dk->ak", fourth, *[rotation] * 3, optimize=True)
+        left, _, right = np.linalg.svd(cubes - rotation / (n_terms + 1))
+        rotation = left @ right
+    return rotation * np.where(np.einsum("abc,ak,bk,ck->k", third, *[rotation] * 3) < 0, -1, 1)

@@ -29,6 +29,20 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int, offset: int
     return ranked.where(F.col("rank") > offset)
 
 
+def ranked(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """All rows with their `rank` from 1 in `order`, which must leave no ties.
+
+    Tasks sort and number ranges of the order, and only the sizes of those ranges meet in one task.
+    """
+    places = {"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*order).withColumns(places))
+    blocks = placed.groupBy("block").agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    shift = F.sum("size").over(Window.orderBy("block")) - F.col("last")
+    # One row per task.
+    shifts = F.broadcast(blocks.select("block", shift.alias("shift")))
+    return placed.join(shifts, "block").select(*rows.columns, F.expr("place + shift AS rank"))
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

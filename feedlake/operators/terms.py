@@ -138,29 +138,6 @@ def weekly_sentiment(scored: DataFrame, group: str) -> DataFrame:
     )
 
 
-def keyword_category(documents: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
-    """Replace `text` with the `keyword_category` whose keywords it uses most, and its `n_hits`.
-
-    The other columns must identify a document. Ties go to the category that sorts first.
-    """
-    identity = [name for name in documents.columns if name != text]
-    keywords = (
-        lexicon.where(F.col("category").isNotNull())
-        .groupBy(F.lower("term").alias("term"))
-        .agg(F.collect_set("category").alias("categories"))
-    )
-    hits = (
-        join_lookup(all_words(documents, text, keep_wordless=True), keywords, ["term"], "left")
-        .select(*identity, F.explode_outer("categories").alias("keyword_category"))
-        .groupBy(*identity, "keyword_category")
-        .agg(F.count("keyword_category").alias("n_hits"))
-    )
-    best = F.min_by("keyword_category", F.struct(-F.col("n_hits"), "keyword_category"))
-    return hits.groupBy(*identity).agg(
-        best.alias("keyword_category"), F.max("n_hits").alias("n_hits")
-    )
-
-
 def trending_terms(
     documents: DataFrame, text: str, lexicon: DataFrame, k: int = 10, baseline_days: int = 7
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.feeds import HOT_RETENTION, NEWS
 from feedlake.functions.text import clean_html, strip_tags
-from feedlake.models.categories import TextClassifier
+from feedlake.models.categories import HASHED_WORDS, TextClassifier
 from feedlake.operators import enrichment, terms
 from feedlake.operators.dedupe import first_copies
 from feedlake.operators.polls import fresh_headlines
@@ -145,7 +145,12 @@ def trending_terms_stream(
 
 
 def news_category_model(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    n_features: int = HASHED_WORDS,
+    root: str | None = None,
 ) -> DataFrame:
     """Learn categories from articles that have left the hot tier, and predict the recent ones.
 
@@ -157,7 +162,7 @@ def news_category_model(
     recent = read_records(spark, data_dir, NEWS, *columns, where=~is_history)
     path = root or new_folder(spark, "news-categories")
     classifier = TextClassifier(spark, path, NEWS.text_fields)
-    classifier.train(history, label="category")
+    classifier.train(history, "category", n_features)
     best = F.get("ranking", 0)
     return (
         classifier.rank(recent)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.feeds import ARXIV, GITHUB, NEWS, Feed
 from feedlake.functions.text import person_names
 from feedlake.functions.times import utc
-from feedlake.models.categories import TextClassifier
+from feedlake.models.categories import HASHED_WORDS, TextClassifier
 from feedlake.models.topics import TopicModel
 from feedlake.operators import research, terms
 from feedlake.operators.polls import submitted_lately
@@ -129,6 +129,7 @@ def arxiv_category_model_stream(
     data_dir: str,
     *,
     train_before: datetime = utc(2024, 1, 1),
+    n_features: int = HASHED_WORDS,
     options: StreamOptions = UNTIL_DONE,
     root: str | None = None,
 ) -> DataFrame:
@@ -142,7 +143,7 @@ def arxiv_category_model_stream(
     columns = ("ts", "category", *ARXIV.text_fields)
     examples = read_records(spark, data_dir, ARXIV, *columns, where=is_example)
     classifier = TextClassifier(spark, f"{root}/model", ARXIV.text_fields)
-    classifier.train(examples, label="category")
+    classifier.train(examples, "category", n_features)
     suggestions = CategorySuggestions(spark, root)
     papers = stream_log(spark, data_dir, ARXIV, options)
     suggestions.start(papers, classifier, ~is_example, options).awaitTermination()

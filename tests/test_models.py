@@ -60,18 +60,45 @@ def test_a_resumed_stream_keeps_its_model_and_scores_each_paper_once(spark, tmp_
     assert deliver(4, *later) == [("1", ["dog", "cat"]), ("2", ["cat", "dog"])]
 
 
-def test_topics_recover_the_categories_and_a_rerun_gives_the_same(spark):
-    assigned = abstract_topic_model(spark, sample_data("sf0.1")).toArrow()
+def purity(assigned) -> float:
     categories = defaultdict(Counter)
     for row in rows_of(assigned):
         assert 0 <= row["topic"] < 8 and len(set(row["topic_terms"])) == 10
         if row["category"] is not None:
             categories[row["topic"]][row["category"]] += 1
     agreeing = sum(max(counts.values()) for counts in categories.values())
-    assert agreeing >= 0.6 * sum(counts.total() for counts in categories.values())
+    return agreeing / sum(counts.total() for counts in categories.values())
+
+
+def test_topics_recover_the_categories_and_a_rerun_gives_the_same(spark):
+    assigned = abstract_topic_model(spark, sample_data("sf0.1")).toArrow()
+    assert purity(assigned) >= 0.6
     assert tuples_of(abstract_topic_model(spark, sample_data("sf0.1"))) == tuples_of(assigned)
 
 
+def test_topics_are_found_in_words_rarer_than_a_thousand_others(spark, tmp_path):
+    chance = random.Random(4)
+
+    def paper(number: int) -> dict:
+        filler = (f"filler{n}" for n in chance.sample(range(1000), 60))
+        own = (f"group{number % 8}word{n}" for n in chance.sample(range(40), 10))
+        return dict(id=str(number), category=str(number % 8), abstract=" ".join([*filler, *own]))
+
+    land(tmp_path, "arxiv_papers", logged([paper(number) for number in range(2400)]))
+    land(tmp_path, "lexicon", [])
+    assert purity(abstract_topic_model(spark, str(tmp_path))) > 0.99
+
+
+def test_a_classifier_takes_any_number_of_labels(spark, tmp_path):
+    history = [
+        {"article_id": str(n), "category": f"c{n}", "title": f"a{n} b{n}", "ts": LONG_AGO}
+        for n in range(600)
+    ]
+    land(tmp_path, "news_articles", logged([*history, {"article_id": "x", "title": "a599 b599"}]))
+    predicted = news_category_model(spark, str(tmp_path), n_features=2**11)
+    assert tuples_of(predicted, "predicted") == [("c599",)]
+
+
 def test_fewer_terms_than_topics(spark, tmp_path):
     abstracts = {"a": "The cat", "b": "cat", "c": "dog", "d": "the", "e": None}
     land(tmp_path, "arxiv_papers", logged([{"id": k, "abstract": v} for k, v in abstracts.items()]))
@@ -107,8 +134,9 @@ def test_clients_that_change_outrank_one_that_was_always_busy(spark, tmp_path):
     ask("flooding", 5, 200)
     ask("failing", 4, 15, is_response=True, flags=3)
     land(tmp_path, "dns_messages", logged(rows))
-    ranked = dns_client_outlier_model(spark, str(tmp_path), k=2)
-    assert tuples_of(ranked, "client", "main_signal") == [
+    ranked = dns_client_outlier_model(spark, str(tmp_path))
+    assert tuples_of(ranked, "rank") == [(rank,) for rank in range(1, 24)]
+    assert tuples_of(ranked.where("rank <= 2"), "client", "main_signal") == [
         ("failing", "failures"),
         ("flooding", "volume"),
     ]

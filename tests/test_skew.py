@@ -68,6 +68,12 @@ def test_each_task_cuts_its_groups_before_they_are_ranked(skewed):
     assert tuples_of(best.where("key = 0"), "rank", "seq") == [(1, N_ROWS - 3), (2, N_ROWS - 6)]
 
 
+def test_all_rows_are_ranked_by_several_tasks(skewed, nothing_fits):
+    ranks = ranking.ranked(skewed, [F.desc("seq")])
+    assert ranks.where(F.col("rank") == N_ROWS - F.col("seq")).count() == N_ROWS
+    assert len(ranks.inputFiles()) > 4
+
+
 def test_a_page_keeps_its_ranks(skewed):
     page = ranking.top_rows(skewed, ["seq"], k=2, offset=3)
     assert tuples_of(page, "rank", "seq") == [(4, 3), (5, 4)]
