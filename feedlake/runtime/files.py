@@ -1,7 +1,8 @@
 """File system calls that work on every storage Spark can reach (local, HDFS, object stores)."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,9 +35,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
+def count_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files there are at or below `path`, and their total size."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -45,6 +48,24 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+@contextmanager
+def flag(spark: SparkSession, path: str) -> Iterator[bool]:
+    """Keep an empty file for the length of a block; after a failure it stays for good.
+
+    Yields whether it was there already, left by an attempt that failed.
+    """
+    file_system, location = _locate(spark, path)
+    is_own = file_system.createNewFile(location)
+    yield not is_own
+    if is_own:
+        file_system.delete(location, False)
+
+
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, epoch_millis, -1)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that does not exist yet."""
     file_system, location = _locate(spark, path)

@@ -1,7 +1,11 @@
 """The cold tier: all history of a feed."""
 
+import json
 import re
-from datetime import date, datetime
+import uuid
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +14,39 @@ from pyspark.sql.types import StructType
 from feedlake.feeds import DATE_PARTS, Feed
 from feedlake.functions.times import date_parts, day_range, from_until
 from feedlake.operators.dedupe import first_copies
-from feedlake.operators.joins import join_null_safe
 from feedlake.runtime import files
+from feedlake.storage import layout
 from feedlake.storage.tables import VERSION, VersionedTable, folder_name
 
+#: How long replaced files stay for the readers that were using them.
+REPLACED_FILE_RETENTION = timedelta(hours=168)
+#: Compaction puts up to so many rows in a file, and on average at least a third of that.
+COMPACTED_FILE_ROWS = 3_000_000
+
+_Z_ORDER_BITS = 10
+
+
+class _Compaction(NamedTuple):
+    """The rows of `day` up to version `through` are in the folder `run`, since a UTC second."""
+
+    day: date
+    through: int
+    second: int
+    run: str
+
+    @classmethod
+    def of_name(cls, name: str) -> "_Compaction":
+        day, through, second, run = name.split("_")
+        return cls(date.fromisoformat(day), int(through), int(second), run)
+
+    @property
+    def name(self) -> str:
+        return "_".join(map(str, self))
+
+
+def _levels(day: date) -> tuple[int, int, int]:
+    return day.year, day.month, day.day
+
 
 def cold_partitions(feed: Feed, time_column: str) -> dict[str, Column]:
     """The folder levels of a feed's history.
@@ -26,7 +59,11 @@ def cold_partitions(feed: Feed, time_column: str) -> dict[str, Column]:
 
 
 class ColdTable(VersionedTable):
-    """A table partitioned by the record's own date, however late it arrives."""
+    """A table partitioned by the record's own date, however late it arrives.
+
+    `compact` rewrites closed days under `_compacted` and then notes each in an empty file. Reads
+    take a noted day from there, and from the appended files only what has arrived since.
+    """
 
     def __init__(
         self,
@@ -43,20 +80,114 @@ class ColdTable(VersionedTable):
     def between(self, start: datetime, end: datetime | None) -> DataFrame:
         """Rows from `start` until before `end`, if given. Only those days' folders are listed."""
         first, last = day_range(start, end)
-        days = [(day.year, day.month, day.day) for day in self.days() if first <= day <= last]
+        days = [_levels(day) for day in self.days() if first <= day <= last]
         return self.read(under=days).where(from_until(self.time_column, start, end))
 
     def days(self) -> list[date]:
         folders = files.glob(self.spark, f"{self.path}/year=*/month=*/day=*")
         numbers = (re.findall(r"=(\d+)", folder)[-3:] for folder in folders)
-        return sorted(date(*map(int, parts)) for parts in numbers)
+        return sorted({*(date(*map(int, parts)) for parts in numbers), *self._compactions()})
+
+    def stored(self, folders: Column | None = None, under: Iterable | None = None) -> DataFrame:
+        """`under` lists whole days, as year, month and day."""
+        under = None if under is None else set(under)
+        noted = self._compactions().values()
+        noted = [c for c in noted if under is None or _levels(c.day) in under]
+        appended = super().stored(folders, under)
+        if not noted:
+            return appended
+        reader = self.spark.read.schema(self.file_schema).option("basePath", self._compacted)
+        compacted = reader.parquet(*map(self._folder_of, noted))
+        columns = [f"`{name}`" for name in [*self.file_schema.names, "_metadata"]]
+        both = appended.where(~_is_covered(noted)).select(columns).union(compacted.select(columns))
+        return both if folders is None else both.where(folders)
 
     def insert_missing(self, rows: DataFrame, version: int, order: str = "seq") -> None:
         """Append the first copy of each record that the table lacks under any date.
 
         Only the key columns of the table are read, and no existing file is touched.
         """
-        stored_keys = self.read(F.col(VERSION) != version).select(*self.feed.key).distinct()
         offered = first_copies(rows, self.feed.key, order).select(*self.schema.names)
-        missing = join_null_safe(offered, stored_keys, self.feed.key, "left_anti")
-        self.append(missing, version, self.feed.key)
+        self.append(self.missing_from(offered, self.feed.key), version, self.feed.key)
+
+    def compact(
+        self,
+        before: date,
+        now: datetime,
+        cluster_by: Sequence[str] | None = None,
+        zorder_by: tuple[str, str] | None = None,
+    ) -> list[date]:
+        """Rewrite the days `before` a date that have uncompacted rows, and return them.
+
+        Partitions and versions stay. Files are sorted by `cluster_by`, by default the feed's, or
+        along a Z-order curve. An interrupted run leaves a folder that nothing reads.
+        """
+        noted, through = self._compactions().values(), self.next_version() - 1
+        through = min([through + 1, *self._unfinished()]) - 1
+        complete = F.col(VERSION) <= through
+        waiting = super().stored(complete & ~_is_covered(noted) & (_folder_day() < before))
+        days = sorted(day for (day,) in waiting.select(_folder_day()).distinct().collect())
+        if not days:
+            return []
+        self._require_all_columns(days)
+        rows, run = self.read(complete, map(_levels, days)), uuid.uuid4().hex
+        order = [layout.z_value(rows, zorder_by, _Z_ORDER_BITS)] if zorder_by else cluster_by
+        target = f"{self._compacted}/run={run}"
+        layout.compact(
+            rows, target, self.partitions, order or self.feed.cluster_by, COMPACTED_FILE_ROWS
+        )
+        for day in days:
+            name = _Compaction(day, through, int(now.timestamp()), run).name
+            files.touch(self.spark, f"{self._compacted}/days/{name}")
+        return days
+
+    def replaced_folders(
+        self, now: datetime, retention: timedelta = REPLACED_FILE_RETENTION
+    ) -> list[str]:
+        """The folders that a compaction replaced at least `retention` ago, and that can go."""
+        settled = self._compactions(until=now - retention)
+        appended = super().stored(_is_covered(settled.values()), map(_levels, settled))
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        small = [path for (path,) in appended.select(folder).distinct().toLocalIterator()]
+        older = (c for c in self._all_compactions() if c.day in settled and c < settled[c.day])
+        rewritten = (files.qualified(self.spark, self._folder_of(c)) for c in older)
+        return sorted([*small, *(path for path in rewritten if files.exists(self.spark, path))])
+
+    def is_compacted(self, file: Column) -> Column:
+        """Whether a path of `_metadata` is that of a compacted file."""
+        return file.rlike(r"/_compacted/run=\w+/year=")
+
+    @property
+    def _compacted(self) -> str:
+        return f"{self.path}/_compacted"
+
+    def _all_compactions(self) -> list[_Compaction]:
+        names = files.list_names(self.spark, f"{self._compacted}/days")
+        return sorted(map(_Compaction.of_name, names))
+
+    def _compactions(self, until: datetime | None = None) -> dict[date, _Compaction]:
+        """Each day's newest compaction."""
+        noted = self._all_compactions()
+        return {c.day: c for c in noted if until is None or c.second <= until.timestamp()}
+
+    def _folder_of(self, compaction: _Compaction) -> str:
+        day = self.folder(_levels(compaction.day)).removeprefix(self.path)
+        return f"{self._compacted}/run={compaction.run}{day}"
+
+    def _require_all_columns(self, days: Sequence[date]) -> None:
+        """Refuse to rewrite files that have columns, such as an enrichment's, unknown here."""
+        folders = (self.folder(_levels(day)) for day in days)
+        found = self.spark.read.option("mergeSchema", True).option("basePath", self.path)
+        if unknown := set(found.parquet(*folders).columns) - set(self.file_schema.names):
+            raise ValueError(f"compacting {self.path} would lose the columns {sorted(unknown)}")
+
+
+def _folder_day() -> Column:
+    return F.make_date(*DATE_PARTS)
+
+
+def _is_covered(compactions: Iterable[_Compaction]) -> Column:
+    """Whether an appended folder's rows are in one of the compactions."""
+    versions = F.lit(json.dumps({str(c.day): c.through for c in compactions}))
+    through = F.from_json(versions, "map<string, bigint>")[_folder_day().cast("string")]
+    return F.coalesce(F.col(VERSION) <= through, F.lit(False))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
-from itertools import starmap
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from feedlake.functions.times import DAY, date_of, day_range, from_until
 from feedlake.runtime import files
 from feedlake.storage.tables import EVENT_DAY, VERSION, VersionedTable, by_day
 
+_PARTITIONS_PER_STATEMENT = 1000
+
 
 def _partition_clause(day: date, version: int) -> str:
     return f"PARTITION ({EVENT_DAY} = '{day}', {VERSION} = {version})"
@@ -73,7 +75,7 @@ class HotTable:
 
     def days(self) -> list[date]:
         """The days that are part of the table, according to the catalog."""
-        return sorted({day for day, _ in self._partitions()})
+        return sorted(day for (day,) in self._partitions().select(EVENT_DAY).distinct().collect())
 
     def drop_expired(self, as_of: datetime) -> list[date]:
         """Drop the days without a visible row and return them. Reads one day at most."""
@@ -97,16 +99,19 @@ class HotTable:
         return max(map(date.fromisoformat, noted), default=date.min)
 
     def _drop_before(self, first_kept: date) -> list[date]:
-        expired = [(day, version) for day, version in self._partitions() if day < first_kept]
-        if expired:
-            clauses = ", ".join(starmap(_partition_clause, expired))
+        expired, days = self._partitions().where(F.col(EVENT_DAY) < first_kept), set()
+        partitions = expired.toLocalIterator()
+        while some := list(islice(partitions, _PARTITIONS_PER_STATEMENT)):
+            clauses = ", ".join(_partition_clause(day, version) for day, version in some)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
-        return sorted({day for day, _ in expired})
+            days |= {day for day, _ in some}
+        return sorted(days)
 
-    def _partitions(self) -> list[tuple[date, int]]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        specs = (dict(level.split("=") for level in row.partition.split("/")) for row in listed)
-        return [(date.fromisoformat(spec[EVENT_DAY]), int(spec[VERSION])) for spec in specs]
+    def _partitions(self) -> DataFrame:
+        levels = F.str_to_map("partition", F.lit("/"), F.lit("="))
+        return self.spark.sql(f"SHOW PARTITIONS {self.name}").select(
+            levels[EVENT_DAY].cast("date").alias(EVENT_DAY), levels[VERSION].cast("bigint")
+        )
 
     def _add_new_columns(self) -> None:
         """Follow an enrichment that was added later. Earlier rows have null in its columns."""

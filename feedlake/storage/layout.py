@@ -38,17 +38,17 @@ def compact(
     rows: DataFrame,
     target: str,
     partitions: Mapping[str, Column],
-    cluster_by: Sequence[str],
+    cluster_by: Sequence[Column | str],
     rows_per_file: int = ROWS_PER_FILE,
 ) -> ParquetTable:
-    """Rewrite `rows` into few files per partition, sorted on the SQL expressions `cluster_by`.
+    """Rewrite `rows` into few files per partition, sorted on the expressions `cluster_by`.
 
     A partition that fits one file gets one. Larger ones are cut into key ranges, so that no task
     holds a whole day, and get at most twice the fewest files possible.
     """
     table = ParquetTable(rows.sparkSession, target, rows.schema, partitions)
     stored = table.to_files(rows)
-    order = [*table.levels, *(F.expr(expression) for expression in cluster_by)]
+    order = [*table.levels, *(F.expr(by) if isinstance(by, str) else by for by in cluster_by)]
     sizes = stored.groupBy(*table.levels).count()
     large = materialize(sizes.where(F.col("count") > rows_per_file))
     rows_in_large = large.agg(F.sum("count")).first()[0]
@@ -68,21 +68,25 @@ def compact(
     return table
 
 
-def zorder(rows: DataFrame, target: str, columns: tuple[str, str], n_files: int) -> ParquetTable:
-    """Rewrite `rows` into at most `n_files` files that each cover a small part of both columns.
+def z_value(rows: DataFrame, columns: tuple[str, str], bits: int) -> Column:
+    """The place on a curve through `2**bits` ranges of each of two columns.
 
     The curve runs over ranks rather than values, so text works as well as time does and a skewed
     column still uses all its bits.
     """
+
+    def interleaved(ranks: Column) -> Column:
+        places = map(F.lit, range(bits))
+        pairs = (2 * F.getbit(ranks[0], place) + F.getbit(ranks[1], place) for place in places)
+        return sum(pair.cast("bigint") * 4**n for n, pair in enumerate(pairs))
+
+    return F.transform(F.array(F.array(*range_buckets(rows, columns, 2**bits))), interleaved)[0]
+
+
+def zorder(rows: DataFrame, target: str, columns: tuple[str, str], n_files: int) -> ParquetTable:
+    """Rewrite `rows` into at most `n_files` files that each cover a small part of both columns."""
     bits = math.ceil(math.log2(n_files) / 2) + 3
-    first, second = range_buckets(rows, columns, 2**bits)
-    interleaved = " | ".join(
-        f"shiftleft(bigint(getbit(first_rank, {bit}) * 2 + getbit(second_rank, {bit})), {2 * bit})"
-        for bit in range(bits)
-    )
-    placed = rows.withColumns({"first_rank": first, "second_rank": second}).selectExpr(
-        *(f"`{name}`" for name in rows.columns), f"{interleaved} AS z_value"
-    )
+    placed = rows.withColumn("z_value", z_value(rows, columns, bits))
     ordered = placed.repartitionByRange(n_files, "z_value", _tie_breaker(rows))
     table = ParquetTable(rows.sparkSession, target, rows.schema)
     table.writer(ordered.sortWithinPartitions("z_value").drop("z_value")).save(target)

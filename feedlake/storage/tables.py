@@ -1,13 +1,14 @@
 """Partitioned Parquet tables whose writes can be repeated without harm.
 
 Each table is an ordinary folder that any Parquet reader can open, and has one writer at a time.
-Writes only ever add files: nothing here replaces or removes one.
+Writes only ever add data files: nothing here replaces or removes one.
 """
 
 import random
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,17 @@ from pyspark.sql.types import StructType
 
 from feedlake.functions.times import utc_day
 from feedlake.operators.dedupe import last_copies
-from feedlake.operators.joins import join_null_safe
+from feedlake.operators.joins import join_null_safe, union_all
 from feedlake.runtime import files
 from feedlake.runtime.sizes import gather_for_writing
 
 VERSION = "version"
 EVENT_DAY = "event_day"
+#: The folder level that says whether the levels above it are exactly the rows' own values.
+VERBATIM = "verbatim"
+
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_NO_METADATA = "_metadata struct<file_path: string, file_name: string, row_index: bigint>"
 
 
 def struct_of(schema: StructType | str, more: str = "") -> StructType:
@@ -51,9 +57,10 @@ def folder_name(text: Column) -> Column:
 class ParquetTable:
     """A Snappy-compressed Parquet table with a declared schema.
 
-    `partitions` maps each folder level to the expression that computes it. Folder names lose
-    some values, such as empty text, so a column that shares its name with a level is also kept
-    in the files, as `row_<name>`, and reading returns that copy. Files are sorted by `sort_by`, so
+    `partitions` maps each folder level to the expression that computes it. A column that shares
+    its name with a level is read from the folder names, so a filter on it skips folders. The few
+    rows whose value the folder does not hold, such as empty or very long text, lie apart under
+    `verbatim=false` and keep it in their files, as `row_<name>`. Files are sorted by `sort_by`, so
     that a filter on those columns skips most of their pages.
     """
 
@@ -75,14 +82,23 @@ class ParquetTable:
         """Write the table. Fails if something is at its path already."""
         self.writer(self._arranged(self.to_files(rows))).save(self.path)
 
-    def read(self, folders: Column | None = None, under: Iterable | None = None) -> DataFrame:
+    def read(
+        self, folders: Column | None = None, under: Iterable | None = None, **more: Column
+    ) -> DataFrame:
         """The rows, or those in the partitions that satisfy the condition `folders`.
 
         `under` lists values of the first folder level, or tuples for the first few levels. Other
-        folders are then not even listed.
+        folders are then not even listed. `more` adds columns computed from the files' `_metadata`.
         """
-        stored = self._stored([self.path] if under is None else map(self._folder, set(under)))
-        return self._from_files(stored if folders is None else stored.where(folders))
+        return self.from_files(self.stored(folders, under), **more)
+
+    def stored(self, folders: Column | None = None, under: Iterable | None = None) -> DataFrame:
+        """As `read`, with the columns that files and folders hold."""
+        wanted = [self.path] if under is None else map(self.folder, set(under))
+        if not (paths := [path for path in wanted if files.exists(self.spark, path)]):
+            return empty_rows(self.spark, struct_of(self.file_schema, _NO_METADATA))
+        reader = self.spark.read.schema(self.file_schema).option("basePath", self.path)
+        return reader.parquet(*paths) if folders is None else reader.parquet(*paths).where(folders)
 
     def days(self) -> list[date]:
         """The days that have a folder, in a table partitioned `by_day`."""
@@ -91,7 +107,7 @@ class ParquetTable:
 
     @property
     def levels(self) -> list[str]:
-        return list(self.partitions)
+        return [*self.partitions, *([VERBATIM] if self._in_folders else [])]
 
     @cached_property
     def file_schema(self) -> StructType:
@@ -101,34 +117,45 @@ class ParquetTable:
         """`rows` with the columns that files and folders hold."""
         if sorted(rows.columns) != sorted(self.schema.names):
             raise ValueError(f"{self.path} has columns {self.schema.names}, not {rows.columns}")
-        kept = (
-            F.expr(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{self._in_files(f.name)}`")
-            for f in self.schema
-        )
-        return rows.select(*kept, *(value.alias(name) for name, value in self.partitions.items()))
+        typed = {f.name: F.col(f"`{f.name}`").cast(f.dataType) for f in self.schema}
+        levels = dict(self.partitions)
+        if self._in_folders:
+            levels[VERBATIM] = reduce(and_, (self._holds(name, typed) for name in self._in_folders))
+            for name in self._in_folders:
+                typed[f"row_{name}"] = F.when(~levels[VERBATIM], typed.pop(name))
+        return rows.select(*(value.alias(name) for name, value in (typed | levels).items()))
+
+    def from_files(self, stored: DataFrame, **more: Column) -> DataFrame:
+        """The inverse of `to_files`."""
+
+        def restored(rows: DataFrame, copied: Sequence[str]) -> DataFrame:
+            replaced = {name: F.col(f"`row_{name}`") for name in copied} | more
+            names = (f"`{name}`" for name in [*self.schema.names, *more])
+            return rows.withColumns(replaced).selectExpr(*names)
+
+        if not self._in_folders:
+            return restored(stored, [])
+        others = restored(stored.where(~F.col(VERBATIM)), self._in_folders)
+        return union_all([restored(stored.where(VERBATIM), []), others])
 
     def writer(self, stored: DataFrame) -> DataFrameWriter:
         """A writer for the result of `to_files`, for callers that arrange the rows themselves."""
         writer = stored.write.format("parquet").option("compression", "snappy")
         return writer.options(**files.WITHOUT_CHECKSUM_FILES).partitionBy(self.levels)
 
-    def _folder(self, values: object) -> str:
+    def folder(self, values: object) -> str:
+        """The path for a value of the first folder level, or a tuple for the first few."""
         named = zip(self.levels, values if isinstance(values, tuple) else [values])
         return "/".join([self.path, *(f"{level}={value}" for level, value in named)])
 
-    def _stored(self, paths: Iterable[str]) -> DataFrame:
-        paths = [path for path in paths if files.exists(self.spark, path)]
-        if not paths:
-            return empty_rows(self.spark, self.file_schema)
-        reader = self.spark.read.schema(self.file_schema).option("basePath", self.path)
-        return reader.parquet(*paths)
-
-    def _in_files(self, name: str) -> str:
-        return f"row_{name}" if name in self.partitions else name
+    @property
+    def _in_folders(self) -> list[str]:
+        return [name for name in self.schema.names if name in self.partitions]
 
-    def _from_files(self, stored: DataFrame, *more: str) -> DataFrame:
-        restored = (f"`{self._in_files(name)}` AS `{name}`" for name in self.schema.names)
-        return stored.selectExpr(*restored, *more)
+    def _holds(self, name: str, values: Mapping[str, Column]) -> Column:
+        """Whether reading the folder name gives a column's value back."""
+        reads_as_null = self.partitions[name].cast("string").isin("", _NULL_FOLDER)
+        return F.when(~reads_as_null, self.partitions[name]).eqNullSafe(values[name])
 
     def _arranged(self, stored: DataFrame) -> DataFrame:
         if self.partitions:
@@ -140,7 +167,8 @@ class VersionedTable(ParquetTable):
     """An append-only table in which every write has a number, its `version`.
 
     The version is the last folder level. That makes a write repeatable, since a second attempt
-    can see what the first one left, and it makes earlier states a partition filter.
+    can see what the first one left, and it makes earlier states a partition filter. Readers see a
+    version only once it is complete.
     """
 
     def append(self, rows: DataFrame, version: int, key: Sequence[str] | None = None) -> None:
@@ -151,17 +179,32 @@ class VersionedTable(ParquetTable):
         """
         if self.has_version(version):
             return
-        stored, started = self.to_files(rows), self._marker(version, "started")
-        if files.exists(self.spark, started):
-            stored = self._still_missing(stored, version, key)
-        elif files.exists(self.spark, self._markers):
-            files.touch(self.spark, f"{self._markers}/several")
-        files.touch(self.spark, started)
-        writer = self.writer(self._arranged(stored.withColumn(VERSION, F.lit(version))))
-        # An attempt number of its own keeps this job from committing a killed job's files.
-        writer.option("mapreduce.job.application.attempt.id", random.randrange(2**31))
-        writer.mode("append").save(self.path)
-        files.touch(self.spark, self._marker(version, "done"))
+        had_versions = files.exists(self.spark, self._markers)
+        with files.flag(self.spark, f"{self._markers}/open/{version}") as was_interrupted:
+            if was_interrupted:
+                rows = self._still_missing(rows, version, key)
+            elif had_versions:
+                files.touch(self.spark, f"{self._markers}/several")
+            stored = self.to_files(rows).withColumn(VERSION, F.lit(version))
+            writer = self.writer(self._arranged(stored))
+            # An attempt number of its own keeps this job from committing a killed job's files.
+            writer.option("mapreduce.job.application.attempt.id", random.randrange(2**31))
+            writer.mode("append").save(self.path)
+            files.touch(self.spark, self._marker(version, "done"))
+
+    def missing_from(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those of `rows` whose `key` the table lacks. Only its key columns are read."""
+        return join_null_safe(rows, self.read().select(*key), key, "left_anti")
+
+    def stored(self, folders: Column | None = None, under: Iterable | None = None) -> DataFrame:
+        # A write may start or finish while the files are being listed.
+        unfinished = self._unfinished()
+        stored = super().stored(folders, under)
+        unfinished |= self._unfinished()
+        return stored.where(~F.col(VERSION).isin(*unfinished)) if unfinished else stored
+
+    def from_files(self, stored: DataFrame, **more: Column) -> DataFrame:
+        return super().from_files(stored, **{VERSION: F.col(VERSION)}, **more)
 
     def has_version(self, version: int) -> bool:
         return files.exists(self.spark, self._marker(version, "done"))
@@ -195,23 +238,22 @@ class VersionedTable(ParquetTable):
 
     @property
     def levels(self) -> list[str]:
-        return [*self.partitions, VERSION]
+        return [*super().levels, VERSION]
 
     @cached_property
     def file_schema(self) -> StructType:
         return struct_of(ParquetTable.file_schema.func(self), f"{VERSION} bigint")
 
-    def _still_missing(
-        self, stored: DataFrame, version: int, key: Sequence[str] | None
-    ) -> DataFrame:
-        written = self.to_files(self.read(F.col(VERSION) == version).drop(VERSION))
+    def _still_missing(self, rows: DataFrame, version: int, key: Sequence[str] | None) -> DataFrame:
+        written = self.from_files(super().stored(F.col(VERSION) == version)).drop(VERSION)
         if key is None:
-            return stored.exceptAll(written)
-        on = [self._in_files(name) for name in key]
-        return join_null_safe(stored, written.select(*on), on, "left_anti")
+            return rows.to(self.schema).exceptAll(written)
+        return join_null_safe(rows, written.select(*key), key, "left_anti")
 
-    def _from_files(self, stored: DataFrame, *more: str) -> DataFrame:
-        return super()._from_files(stored, VERSION, *more)
+    def _unfinished(self) -> set[int]:
+        """The versions that are being written, or whose writer failed and has not come back."""
+        opened = map(int, files.list_names(self.spark, f"{self._markers}/open"))
+        return {version for version in opened if not self.has_version(version)}
 
     @property
     def _markers(self) -> str:
@@ -238,6 +280,7 @@ class KeyedTable:
         partitions: Mapping[str, Column] | None = None,
     ):
         self.key = list(key)
+        self.columns = struct_of(schema).names
         self.log = VersionedTable(spark, path, struct_of(schema, "withdrawn boolean"), partitions)
 
     def upsert(self, rows: DataFrame, version: int, withdrawn: DataFrame | None = None) -> None:

@@ -10,8 +10,8 @@ from feedlake.storage.warehouse import embedded_database
 from tests.support import plan_of
 
 
-def cluster_session(**settings):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def cluster_session(master="yarn", **settings):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
@@ -23,8 +23,9 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 def test_a_cluster_gets_neither_a_temporary_folder_nor_an_embedded_database():
     named = cluster_session(**{"spark.checkpoint.dir": "hdfs:///shared/"})
     assert workspace.shared_folder(named) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(cluster_session())
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            workspace.shared_folder(cluster_session(master))
     with pytest.raises(ValueError, match="pass a warehouse URL"):
         embedded_database(named)
 

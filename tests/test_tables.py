@@ -47,6 +47,7 @@ def test_a_half_written_version_is_completed_without_touching_its_files(spark, t
     with lose_one_commit(), pytest.raises(Crash):
         table.append(table_of(spark, schema, rows[:2]), version=1)
     left_behind = data_files(tmp_path)
+    assert left_behind and table.read().isEmpty()
     table.append(table_of(spark, schema, rows), version=1)
     assert tuples_of(table.read(), "name", "ts") == rows
     assert left_behind < data_files(tmp_path)
