@@ -1,6 +1,6 @@
 """What DNS responses say: where addresses are, and where aliases lead."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.columns import once
@@ -13,6 +13,7 @@ from feedlake.runtime.workspace import materialize
 _LAST_ADDRESS = 2**32 - 1
 #: Address blocks come in sizes of 2**bits.
 _BLOCK_BITS = (0, 4, 8, 12, 16, 20, 24, 28)
+_TYPES_WITH_A_NAME_AS_DATA = ("CNAME", "NS", "PTR")
 
 
 def answers_of_type(messages: DataFrame, record_type: str) -> DataFrame:
@@ -78,3 +79,41 @@ def alias_chains(messages: DataFrame) -> DataFrame:
         .agg(F.max_by("data", F.struct("ts", "seq", "position")).alias("target"))
     )
     return follow_links(links.withColumn("target", canonical_domain("target")))
+
+
+def sightings(messages: DataFrame) -> DataFrame:
+    """Each response's distinct, complete records, with names as they are compared."""
+
+    def compared(answer: Column) -> Column:
+        is_name = answer["type"].isin(*_TYPES_WITH_A_NAME_AS_DATA)
+        data = F.when(is_name, canonical_domain(answer["data"])).otherwise(answer["data"])
+        name = canonical_domain(answer["name"])
+        record = F.struct(name.alias("name"), answer["type"].alias("type"), data.alias("data"))
+        return F.struct(record.alias("record"), answer["ttl"].alias("ttl"))
+
+    ttls = F.filter("listed", lambda entry: entry["record"] == F.col("record"))["ttl"]
+    return (
+        messages.where("is_response")
+        .select("ts", F.transform("answers", compared).alias("listed"))
+        .withColumn("record", F.explode(F.array_distinct("listed.record")))
+        .select(
+            "record.*",
+            F.col("ts").alias("first_seen"),
+            F.col("ts").alias("last_seen"),
+            F.lit(1).alias("n_responses"),
+            F.array_min(ttls).alias("min_ttl"),
+            F.array_max(ttls).alias("max_ttl"),
+        )
+        .dropna(subset=["name", "type", "data"])
+    )
+
+
+def merge_sightings(rows: DataFrame) -> DataFrame:
+    """One row per record. Its result can be merged again with later ones."""
+    return rows.groupBy("name", "type", "data").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("n_responses").alias("n_responses"),
+        F.min("min_ttl").alias("min_ttl"),
+        F.max("max_ttl").alias("max_ttl"),
+    )

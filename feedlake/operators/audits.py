@@ -26,9 +26,8 @@ from feedlake.operators.ranking import exact_percentiles
 
 #: Over their size limit, metric samples expire in blocks of this length.
 SAMPLE_BLOCK = 2 * HOUR
-#: What a sample counts towards that limit: its time and its value.
-SAMPLE_BYTES = 16
 
+_TIME_AND_VALUE_BYTES = 16
 _LATENCY_PERCENTS = (50, 95, 99)
 
 
@@ -104,12 +103,19 @@ def ingestion_stats(logs: DataFrame) -> DataFrame:
     )
 
 
+def sample_bytes() -> Column:
+    """A sample's size before compression: its name, labels, time and value."""
+    texts = F.concat_ws("", "metric", F.map_keys("labels"), F.map_values("labels"))
+    return F.octet_length(texts) + _TIME_AND_VALUE_BYTES
+
+
 def sample_cutoff(samples: DataFrame, since: datetime, max_bytes: int) -> datetime:
     """The time to keep samples from: `since`, or later if they would then exceed `max_bytes`."""
     young = samples.where(F.col("ts") >= since)
-    blocks = young.groupBy(truncated("ts", SAMPLE_BLOCK).alias("start")).count()
+    size = F.sum(sample_bytes()).alias("size")
+    blocks = young.groupBy(truncated("ts", SAMPLE_BLOCK).alias("start")).agg(size)
     # One row per block: a few hundred for a month.
-    from_newest = F.sum(F.col("count") * SAMPLE_BYTES).over(Window.orderBy(F.desc("start")))
+    from_newest = F.sum("size").over(Window.orderBy(F.desc("start")))
     excess = blocks.withColumn("total", from_newest).where(F.col("total") > max_bytes)
     last_expired = excess.agg(F.unix_micros(F.max("start"))).first()[0]
     return since if last_expired is None else from_micros(last_expired) + SAMPLE_BLOCK

@@ -9,11 +9,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.joins import join_lookup, union_all
-from feedlake.runtime.workspace import materialize
-
-#: A hub with more links than this is cut into shards.
-LINKS_PER_SHARD = 200_000
+from feedlake.operators.joins import broadcast_if_small, join_lookup
+from feedlake.runtime.workspace import materialize, scratch_folder
+from feedlake.storage.tables import VERSION, VersionedTable
 
 _STEPS_PER_PASS = 3
 
@@ -60,31 +58,31 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     return crossing.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
-def nearest_origins(
-    links: DataFrame, origins: DataFrame, links_per_shard: int = LINKS_PER_SHARD
-) -> DataFrame:
+def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     """Search breadth first from all `origins(node)` at once.
 
     Nodes are neighbours if the distinct `links(node, hub)` join them to the same hub. Steps go
     through the hubs, so the pairs of neighbours are never listed. Returns `node`, `n_hops` and
     the least of the nearest origins, as `origin`, for every node that can be reached.
+
+    A hub is used once and its links then leave the search, so each pass reads less than the last.
     """
     sizes = links.groupBy("hub").agg(F.count("*").alias("size")).where("size > 1")
-    shared = materialize(
-        join_lookup(links, sizes, ["hub"], frequency="size")
-        .withColumn("n_shards", F.ceil(F.col("size") / links_per_shard))
-        .selectExpr("node", "hub", "n_shards", "pmod(xxhash64(node), n_shards) AS shard")
-    )
-    least_origin = F.min("origin").alias("origin")
-    levels = [materialize(origins.selectExpr("node", "node AS origin", "0 AS n_hops"))]
-    while not levels[-1].isEmpty():
-        hubs = shared.join(levels[-1], "node").groupBy("hub", "n_shards").agg(least_origin)
-        shards = hubs.selectExpr("hub", "origin", "explode(sequence(0, n_shards - 1)) AS shard")
-        reached = shared.join(shards, ["hub", "shard"]).groupBy("node").agg(least_origin)
-        # A neighbour of the last level is new unless it is in that level or the one before.
-        new = reached.join(union_all(levels[-2:]), "node", "left_anti")
-        levels.append(materialize(new).withColumn("n_hops", F.lit(len(levels))))
-    return union_all(levels)
+    unused = materialize(join_lookup(links, sizes, ["hub"], frequency="size").drop("size"))
+    spark, least_origin = links.sparkSession, F.min("origin").alias("origin")
+    new = origins.selectExpr("node", "node AS origin")
+    levels = VersionedTable(spark, scratch_folder(spark), new.schema)
+    for n_hops in count():
+        levels.append(new, n_hops)
+        frontier = levels.read(under=[n_hops]).drop(VERSION)
+        if frontier.isEmpty():
+            return levels.read().selectExpr("node", "origin", f"int({VERSION}) AS n_hops")
+        hubs = unused.join(broadcast_if_small(frontier), "node").groupBy("hub").agg(least_origin)
+        marked = materialize(join_lookup(unused, hubs, ["hub"], "left"))
+        unused = marked.where("origin IS NULL").drop("origin")
+        reached = marked.where("origin IS NOT NULL").groupBy("node").agg(least_origin)
+        # The nodes of earlier levels have no links left.
+        new = reached.join(broadcast_if_small(frontier), "node", "left_anti")
 
 
 def follow_links(links: DataFrame) -> DataFrame:

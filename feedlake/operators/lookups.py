@@ -64,8 +64,10 @@ def with_first_response(messages: DataFrame, timeout: timedelta = TIMEOUT) -> Da
     One backward sweep over each slot carries the next response along. Unlike a join it lists no
     pairs, so a storm of retries costs as much as it has messages.
     """
+    # A query that can match nothing needs no company, however many there are like it.
+    alone = F.when(~_can_match(), F.col("seq"))
     backwards = (
-        Window.partitionBy(*hash_first(*LOOKUP_KEY, "slot"))
+        Window.partitionBy(*hash_first(*LOOKUP_KEY, "slot", alone))
         .orderBy(F.desc("ts"), F.desc("is_response"), F.desc("seq"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

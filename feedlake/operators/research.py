@@ -10,6 +10,7 @@ from feedlake.functions.times import utc_day
 from feedlake.operators.activity import with_commits
 from feedlake.operators.graphs import connected_components
 from feedlake.operators.joins import with_group_totals
+from feedlake.operators.ranking import top_rows
 from feedlake.runtime.workspace import materialize
 
 # The grouping id has one bit per column that a level of the rollup leaves out.
@@ -97,6 +98,13 @@ def citing_commits(events: DataFrame) -> DataFrame:
     )
 
 
+def newest_citing_commits(events: DataFrame, paper_id: str, k: int) -> DataFrame:
+    """The `k` newest commits that cite one paper, with their `rank`."""
+    commits = citing_commits(events).where(F.col("id") == paper_id)
+    newest = top_rows(commits, [F.desc("ts"), "event_id", "position"], k)
+    return newest.select("rank", "event_id", "position", "sha", "message", "repository", "ts")
+
+
 def paper_attention(papers: DataFrame, events: DataFrame, articles: DataFrame) -> DataFrame:
     """Per cited paper `id`: the commits, repositories and articles that cite it, and since when.
 

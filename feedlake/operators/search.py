@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from feedlake.functions import json_values as J
 from feedlake.functions.times import HOUR, truncated
 from feedlake.operators.joins import join_lookup
 from feedlake.operators.ranking import by_score, top_per_group, top_rows
@@ -162,10 +163,52 @@ def find_phrases(
     )
 
 
+def _with_values(rows: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """For each field, an expression that lists a row's distinct values, and the rows it needs.
+
+    A field is a column, or a column of JSON followed by a path of keys, such as `payload.ref`.
+    """
+    values = []
+    for column, *keys in (field.split(".") for field in fields):
+        if keys:
+            if (parsed := f"parsed_{column}") not in rows.columns:
+                rows = J.with_flat_json(rows, parsed, F.col(column))
+            values.append(J.keywords_at(parsed, keys))
+        else:
+            is_list = isinstance(rows.schema[column].dataType, ArrayType)
+            listed = F.array_distinct(column) if is_list else F.array(column)
+            values.append(listed.cast("array<string>"))
+    return rows, values
+
+
 def lookup(rows: DataFrame, field: str, value: str) -> DataFrame:
-    """The rows whose `field`, or an element of it, equals `value`."""
-    is_list = isinstance(rows.schema[field].dataType, ArrayType)
-    return rows.where(F.array_contains(field, value) if is_list else F.col(field) == value)
+    """The rows whose `field`, an element of it, or a value at its JSON path equals `value`."""
+    column, *keys = field.split(".")
+    if not keys:
+        is_list = isinstance(rows.schema[field].dataType, ArrayType)
+        return rows.where(F.array_contains(field, value) if is_list else F.col(field) == value)
+    # Unless something in it is escaped, a text that lacks the value need not be parsed.
+    likely = rows.where(F.col(column).contains(value) | F.col(column).contains("\\"))
+    parsed, [values] = _with_values(likely, [field])
+    return parsed.where(F.array_contains(values, value)).select(*rows.columns)
+
+
+def facet_values(rows: DataFrame, fields: Sequence[str], *kept: Column | str) -> DataFrame:
+    """The `kept` columns of each row, once per `field` and distinct non-null `value` of it."""
+    parsed, values = _with_values(rows, fields)
+    by_field = F.map_from_arrays(F.lit(list(fields)), F.array(*values))
+    listed = parsed.select(*kept, F.explode(by_field).alias("field", "value"))
+    return listed.withColumn("value", F.explode("value")).where(F.col("value").isNotNull())
+
+
+def within_bucket_limit(buckets: DataFrame, max_buckets: int = MAX_FACET_BUCKETS) -> DataFrame:
+    """The rows, unless a `field` has too many: that raises `TooManyBuckets` instead of cutting."""
+    buckets = materialize(buckets)
+    crowded = buckets.groupBy("field").count().where(F.col("count") > max_buckets).first()
+    if crowded:
+        field, count = crowded
+        raise TooManyBuckets(f"{field} has {count} buckets; the limit is {max_buckets}")
+    return buckets
 
 
 def facet_counts(
@@ -175,19 +218,7 @@ def facet_counts(
     time_column: str = "ts",
     max_buckets: int = MAX_FACET_BUCKETS,
 ) -> DataFrame:
-    """The row count `n` per `field`, non-null `value` and `interval_start`.
-
-    Raises `TooManyBuckets` rather than cutting the result short.
-    """
-    start = truncated(time_column, interval).alias("interval_start")
-    buckets = materialize(
-        stack_fields(rows.select(start, *fields), fields)
-        .where(F.col("text").isNotNull())
-        .groupBy("field", F.col("text").alias("value"), "interval_start")
-        .agg(F.count("*").alias("n"))
-    )
-    crowded = buckets.groupBy("field").count().where(F.col("count") > max_buckets).first()
-    if crowded:
-        field, count = crowded
-        raise TooManyBuckets(f"{field} has {count} buckets; the limit is {max_buckets}")
-    return buckets
+    """The row count `n` per `field`, non-null `value` and `interval_start`."""
+    values = facet_values(rows, fields, truncated(time_column, interval).alias("interval_start"))
+    counts = values.groupBy("field", "value", "interval_start").agg(F.count("*").alias("n"))
+    return within_bucket_limit(counts, max_buckets)

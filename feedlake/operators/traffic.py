@@ -113,44 +113,17 @@ def visits(queries: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     )
 
 
-def session_slots(visited: DataFrame, gap: timedelta = SESSION_GAP, **flags: str) -> DataFrame:
-    """Each slot of `visits` with its session's `started_at`, `ended_at` and `n_visits`.
+def with_sessions(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Add `session_start` to spans from `started_at` to `ended_at` of a client in a zone.
 
-    A session is a run of a client's queries in one zone, each at most `gap` after the one before.
-    `flags` name further counts of its visits, and the boolean columns to count. The windows see
-    one row per slot, however many queries a client sends.
+    A session is a run of spans, each at most `gap` after the ones before. A span stands for a whole
+    slot or more, so the window sees few rows however many queries a client sends.
     """
-    counts = {"n_visits": F.count("*")} | {name: F.count_if(flag) for name, flag in flags.items()}
-    key_hash, *key = hash_first(*SESSION_KEY)
-    in_order = Window.partitionBy("key_hash", *key).orderBy("slot")
-    in_session = Window.partitionBy("key_hash", *key, "started_at")
-    pause = micros_between(F.lag("last_ts").over(in_order), "first_ts")
+    in_order = Window.partitionBy(*hash_first(*SESSION_KEY)).orderBy("started_at", "ended_at")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = micros_between(reached, "started_at") <= micros(gap)
     return (
-        visited.groupBy(*key, "slot")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            *(count.alias(name) for name, count in counts.items()),
-        )
-        .withColumn("key_hash", key_hash)
-        .withColumn("opening", F.when(pause <= micros(gap), None).otherwise(F.col("first_ts")))
-        .withColumn("started_at", F.max("opening").over(in_order))
-        .select(
-            *key,
-            "slot",
-            "started_at",
-            F.max("last_ts").over(in_session).alias("ended_at"),
-            *(F.sum(name).over(in_session).alias(name) for name in counts),
-        )
-    )
-
-
-def floods(visited: DataFrame, slots: DataFrame, min_domains: int = FLOOD_DOMAINS) -> DataFrame:
-    """The sessions among `session_slots` that ask for at least `min_domains` different names."""
-    candidates = slots.where(F.col("n_visits") >= min_domains)
-    return (
-        visited.join(candidates, [*SESSION_KEY, "slot"])
-        .groupBy(*SESSION_KEY, "started_at", "ended_at")
-        .agg(F.sum("n").alias("n_queries"), F.count_distinct("domain").alias("n_domains"))
-        .where(F.col("n_domains") >= min_domains)
+        spans.withColumn("opening", F.when(continues, None).otherwise(F.col("started_at")))
+        .withColumn("session_start", F.max("opening").over(in_order))
+        .drop("opening")
     )

@@ -10,7 +10,8 @@ from feedlake.feeds import ARXIV, DNS, GITHUB, NEWS, Feed
 from feedlake.functions.times import utc
 from feedlake.operators import enrichment
 from feedlake.operators.dedupe import first_copies, first_copies_where
-from feedlake.sources.tables import read_table, stream_table
+from feedlake.sources.arrivals import Arrivals
+from feedlake.sources.tables import read_table, table_arrivals
 from feedlake.streaming.runner import StreamOptions
 
 #: The default "now" of every job. A fixed time makes results repeatable; pass `as_of` to move it.
@@ -29,8 +30,8 @@ def read_log(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_table(spark, data_dir, LOG_TABLES[feed])
 
 
-def stream_log(spark: SparkSession, data_dir: str, feed: Feed, options: StreamOptions) -> DataFrame:
-    return stream_table(spark, data_dir, LOG_TABLES[feed], options.batch_bytes)
+def stream_log(spark: SparkSession, data_dir: str, feed: Feed, options: StreamOptions) -> Arrivals:
+    return table_arrivals(spark, data_dir, LOG_TABLES[feed], options.batch_bytes)
 
 
 def read_records(

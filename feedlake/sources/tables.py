@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.runtime import files
+from feedlake.sources.arrivals import Arrivals
 
 SCHEMAS = {
     "api_responses": (
@@ -54,21 +54,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
 ) -> DataFrame:
-    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], batch_bytes)
+    return table_arrivals(spark, data_dir, name, batch_bytes).stream()
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files at `path` in the order in which they were written.
-
-    A micro-batch takes all new files, or about `batch_bytes` of them.
-    """
-    reader = spark.readStream.schema(schema)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    if files.is_file(spark, path):
-        # The file source takes a folder or a pattern, so a single file is written as a pattern.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+def table_arrivals(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
+) -> Arrivals:
+    return Arrivals(spark, table_path(data_dir, name), SCHEMAS[name], batch_bytes)

@@ -1,20 +1,24 @@
 """Topics: append-only streams of unkeyed JSON messages.
 
 Whatever holds a topic, its rows have `message`, `appended_at` and `arrival`: an array of numbers
-that is unique in the topic and sorts in the order in which the messages arrived.
+that is unique in the topic and sorts in the order in which their content first arrived.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import Protocol
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.functions.columns import translate
 from feedlake.functions.times import EPOCH, from_micros, micros
 from feedlake.runtime import files
 from feedlake.runtime.sizes import spread
-from feedlake.sources.tables import SCHEMAS, stream_files
+from feedlake.sources.arrivals import Arrivals, Source
+from feedlake.sources.tables import SCHEMAS
 from feedlake.storage.tables import VERSION, VersionedTable
 
 
@@ -36,17 +40,17 @@ class Consumer:
 
 
 class Readable(Protocol):
-    def stream(self, consumer: Consumer) -> DataFrame: ...
+    def stream(self, consumer: Consumer) -> Source: ...
 
 
 class Writable(Protocol):
-    def publish(self, messages: DataFrame, version: int) -> None:
-        """Append rows of `origin` and `message` as the write numbered `version`."""
+    def publish(self, messages: DataFrame, version: int | None = None) -> None:
+        """Append rows of `origin` and `message` as the write numbered `version`, or the next."""
 
 
-def _from_start(messages: DataFrame, consumer: Consumer) -> DataFrame:
+def _from_start(messages: Arrivals, consumer: Consumer) -> Arrivals:
     """Apply a start position to a stream of files, which has no such option of its own."""
-    spark, folder = messages.sparkSession, f"{consumer.checkpoint}/start"
+    spark, folder = messages.spark, f"{consumer.checkpoint}/start"
     if not files.list_names(spark, folder):
         moment = (consumer.started_at or datetime.now(UTC)) - EPOCH
         name = "earliest" if consumer.start == "earliest" else str(micros(moment))
@@ -54,37 +58,100 @@ def _from_start(messages: DataFrame, consumer: Consumer) -> DataFrame:
     [position] = files.list_names(spark, folder)
     if position == "earliest":
         return messages
-    return messages.where(F.col("appended_at") >= from_micros(int(position)))
+    is_new = F.col("appended_at") >= from_micros(int(position))
+    return messages.transform(lambda rows: rows.where(is_new))
 
 
-class FolderTopic:
-    """A topic kept as a folder of Parquet files, for deployments without a message queue."""
+def _ordered_by_seq(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("arrival", F.array("seq"))
 
-    _SCHEMA = "origin array<bigint>, appended_at timestamp, message string"
 
-    def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
-        self._table = VersionedTable(spark, path, self._SCHEMA)
+class _ExpiringFolder:
+    """Messages in a folder. Expiry notes a time beside them, before which nothing is read again."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, batch_bytes: int | None):
+        self._table = VersionedTable(spark, path, schema)
         self._batch_bytes = batch_bytes
 
-    def publish(self, messages: DataFrame, version: int) -> None:
+    def expired_folders(self) -> list[str]:
+        """The folders that hold only expired messages, and can go."""
+        kept = self._table.read().groupBy(VERSION).agg(F.bool_or(self._is_kept()).alias("is_kept"))
+        gone = kept.where("NOT is_kept").orderBy(VERSION).toLocalIterator()
+        return [self._table.folder(row[VERSION]) for row in gone]
+
+    def _keep_from(self, moment: datetime, topic: str | None = None) -> None:
+        name = str(micros(moment - EPOCH)) + ("" if topic is None else f"_{quote(topic, safe='')}")
+        files.touch(self._table.spark, f"{self._table.path}/_kept_from/{name}")
+
+    def _is_kept(self) -> Column:
+        """A topic goes by the latest time noted for it, or else by the latest for all topics."""
+        names = files.list_names(self._table.spark, f"{self._table.path}/_kept_from")
+        notes = sorted((int(time), *rest) for time, *rest in (n.partition("_") for n in names))
+        latest = {unquote(topic) if named else None: from_micros(t) for t, named, topic in notes}
+        default = F.lit(latest.pop(None, None)).cast("timestamp")
+        cutoff = translate(F.col("topic"), latest, default) if latest else default
+        return cutoff.isNull() | (F.col("appended_at") >= cutoff)
+
+    def _arrivals(self) -> Arrivals:
+        spark, path, is_kept = self._table.spark, self._table.path, self._is_kept()
+        files.make_folder(spark, path)
+        arrivals = Arrivals(spark, path, self._table.file_schema.toDDL(), self._batch_bytes)
+        return arrivals.transform(lambda rows: rows.where(is_kept))
+
+
+class FolderTopic(_ExpiringFolder):
+    """A topic kept as a folder of Parquet files, for deployments without a message queue."""
+
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
+        schema = "origin array<bigint>, appended_at timestamp, message string"
+        super().__init__(spark, path, schema, batch_bytes)
+
+    def publish(self, messages: DataFrame, version: int | None = None) -> None:
         stamped = messages.withColumn("appended_at", F.current_timestamp())
-        self._table.append(stamped, version, key=["origin"])
+        self._table.append(stamped, version or self._table.next_version(), key=["origin"])
+
+    def expire(self, before: datetime) -> None:
+        self._keep_from(before)
 
     def read(self) -> DataFrame:
-        return self._with_arrival(self._table.read())
+        return self._with_arrival(self._table.read().where(self._is_kept()))
 
-    def stream(self, consumer: Consumer) -> DataFrame:
-        spark, path = self._table.spark, self._table.path
-        files.make_folder(spark, path)
-        rows = stream_files(spark, path, f"{self._SCHEMA}, {VERSION} bigint", self._batch_bytes)
-        return _from_start(self._with_arrival(rows), consumer)
+    def stream(self, consumer: Consumer) -> Arrivals:
+        return _from_start(self._arrivals().transform(self._with_arrival), consumer)
 
     @staticmethod
     def _with_arrival(rows: DataFrame) -> DataFrame:
-        arrival = F.concat(F.array(VERSION), "origin")
+        # The version comes last, so the order does not depend on how the input was batched.
+        arrival = F.concat("origin", F.array(VERSION))
         return rows.select(arrival.alias("arrival"), "appended_at", "message")
 
 
+class LiveLog(_ExpiringFolder):
+    """Partitioned topics in one folder, with the columns of a `TopicLog` and a retention each."""
+
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
+        super().__init__(spark, path, SCHEMAS["topic_messages"], batch_bytes)
+
+    def append(self, messages: DataFrame) -> None:
+        """Add the messages whose `seq` the log lacks."""
+        table = self._table
+        table.append(table.missing_from(messages, ["seq"]), table.next_version(), ["seq"])
+
+    def expire(self, as_of: datetime, by_topic: Mapping[str, timedelta], other: timedelta) -> None:
+        """From now on, no consumer gets a message that is older than its topic's retention."""
+        for topic, kept in [*by_topic.items(), (None, other)]:
+            self._keep_from(as_of - kept, topic)
+
+    def sizes(self) -> DataFrame:
+        """`n_kept` and `n_expired` per `topic` and `partition_no`."""
+        kept, groups = self._is_kept(), self._table.read().groupBy("topic", "partition_no")
+        return groups.agg(F.count_if(kept).alias("n_kept"), F.count_if(~kept).alias("n_expired"))
+
+    def stream(self, consumer: Consumer) -> Arrivals:
+        messages = self._arrivals().transform(lambda rows: _ordered_by_seq(rows).drop(VERSION))
+        return _from_start(messages, consumer)
+
+
 @dataclass(frozen=True)
 class TopicLog:
     """An export of a message queue's log. Rows also have `topic`, `partition_no`, `offset_no`."""
@@ -95,12 +162,13 @@ class TopicLog:
     name: str | None = None
     batch_bytes: int | None = None
 
-    def stream(self, consumer: Consumer) -> DataFrame:
-        rows = stream_files(self.spark, self.path, SCHEMAS["topic_messages"], self.batch_bytes)
+    def stream(self, consumer: Consumer) -> Arrivals:
+        messages = Arrivals(self.spark, self.path, SCHEMAS["topic_messages"], self.batch_bytes)
         if self.name is not None:
-            size = files.total_bytes(self.spark, self.path)
-            rows = spread(rows.where(F.col("topic") == self.name), "seq", size)
-        return _from_start(rows.withColumn("arrival", F.array("seq")).drop("seq"), consumer)
+            _, size = files.count_and_bytes(self.spark, self.path)
+            is_own = F.col("topic") == self.name
+            messages = messages.transform(lambda rows: spread(rows.where(is_own), "seq", size))
+        return _from_start(messages.transform(_ordered_by_seq), consumer)
 
 
 @dataclass(frozen=True)
@@ -115,12 +183,16 @@ class KafkaTopic:
     name: str
     batch_messages: int | None = None
 
-    def publish(self, messages: DataFrame, version: int) -> None:
+    def publish(self, messages: DataFrame, version: int | None = None) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.compression.type": "lz4"}
         values = messages.select(F.col("message").alias("value"))
         values.write.format("kafka").options(topic=self.name, **options).save()
 
     def stream(self, consumer: Consumer) -> DataFrame:
+        reader = self.spark.readStream.format("kafka").options(**self.reader_options(consumer))
+        return from_kafka_rows(reader.load())
+
+    def reader_options(self, consumer: Consumer) -> dict[str, str]:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -130,7 +202,7 @@ class KafkaTopic:
         }
         if self.batch_messages:
             options["maxOffsetsPerTrigger"] = str(self.batch_messages)
-        return from_kafka_rows(self.spark.readStream.format("kafka").options(**options).load())
+        return options
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:

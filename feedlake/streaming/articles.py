@@ -13,6 +13,7 @@ from feedlake.operators.ranking import top_per_group
 from feedlake.operators.search import postings, search_index, term_occurrences
 from feedlake.operators.terms import content_words
 from feedlake.runtime.parallel import together
+from feedlake.sources.arrivals import Source
 from feedlake.storage.tables import EVENT_DAY, KeyedTable, VersionedTable, by_day
 from feedlake.streaming.runner import UNTIL_DONE, StreamOptions, cached, run_first_copies
 
@@ -36,7 +37,7 @@ class SearchIndex:
 
     def start(
         self,
-        articles: DataFrame,
+        articles: Source,
         lexicon: DataFrame,
         since: datetime,
         options: StreamOptions = UNTIL_DONE,
@@ -105,7 +106,7 @@ class TrendingTerms:
         self._window = F.window("ts", interval_text(length), interval_text(slide))
 
     def start(
-        self, articles: DataFrame, lexicon: DataFrame, options: StreamOptions = UNTIL_DONE
+        self, articles: Source, lexicon: DataFrame, options: StreamOptions = UNTIL_DONE
     ) -> StreamingQuery:
         def update(fresh: DataFrame, version: int) -> None:
             self._counts.append(self._count(fresh, lexicon), version)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.operators.audits import message_bytes
-from feedlake.sources.topics import Consumer, KafkaTopic, TopicLog
-from feedlake.storage.tables import VersionedTable
+from feedlake.sources.topics import Consumer, Readable
+from feedlake.storage.tables import VERSION, VersionedTable
 from feedlake.streaming.runner import UNTIL_DONE, StreamOptions, run_batches
 
 _SCHEMA = (
@@ -31,7 +31,7 @@ class ConsumptionLog:
         self._stretches = VersionedTable(spark, path, _SCHEMA)
 
     def start(
-        self, topic: TopicLog | KafkaTopic, consumer: Consumer, options: StreamOptions = UNTIL_DONE
+        self, topic: Readable, consumer: Consumer, options: StreamOptions = UNTIL_DONE
     ) -> StreamingQuery:
         messages = topic.stream(consumer).select(
             "topic",
@@ -43,8 +43,12 @@ class ConsumptionLog:
         )
         return run_batches(messages, self._record, consumer.checkpoint, self._stretches, options)
 
-    def read(self) -> DataFrame:
-        return _per_partition(self._stretches.read())
+    def read(self, since: int = 0) -> DataFrame:
+        """What has been read, or what has been read `since` an earlier `position`."""
+        return _per_partition(self._stretches.read(F.col(VERSION) >= since))
+
+    def position(self) -> int:
+        return self._stretches.next_version()
 
     def _record(self, messages: DataFrame, version: int) -> None:
         self._stretches.append(_per_partition(messages), version)

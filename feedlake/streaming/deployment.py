@@ -9,7 +9,7 @@ from itertools import chain
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.feeds import FEEDS, HOT_RETENTION, NEWS, Feed
+from feedlake.feeds import FEED_TOPIC_RETENTION, FEEDS, HOT_RETENTION, NEWS, Feed
 from feedlake.operators.enrichment import Transform, enrich
 from feedlake.runtime.parallel import for_each
 from feedlake.runtime.retry import RetryPolicy
@@ -60,7 +60,7 @@ class Deployment:
     def topic(self, feed: Feed) -> FolderTopic | KafkaTopic:
         name = self.topic_names.get(feed.name, feed.topic)
         if self.kafka_servers:
-            return KafkaTopic(self.spark, self.kafka_servers, name)
+            return KafkaTopic(self.spark, self.kafka_servers, name, self.options.batch_messages)
         return FolderTopic(self.spark, f"{self.root}/topics/{name}", self.options.batch_bytes)
 
     def tiers(self, feed: Feed) -> Tiers:
@@ -109,6 +109,19 @@ class Deployment:
         stages = (partial(self.start_collector, data_dir=data_dir), self.start_processor)
         self._run([[partial(stage, feed) for stage in stages] for feed in feeds])
 
+    def expire(self, feed: Feed) -> list[str]:
+        """Expire the hot table and a folder topic. Returns the folders that nothing reads any more.
+
+        Those include the cold files that a compaction replaced long enough ago.
+        """
+        tiers, topic, now = self.tiers(feed), self.topic(feed), self.now()
+        tiers.hot.drop_expired(now)
+        folders = tiers.hot.dropped_folders() + tiers.cold.replaced_folders(now)
+        if isinstance(topic, FolderTopic):
+            topic.expire(now - FEED_TOPIC_RETENTION)
+            folders += topic.expired_folders()
+        return folders
+
     def _run(self, lanes: list[list[_Starter]]) -> None:
         """Run each feed's lane of jobs until its input is done or, with `every`, without end."""
         if self.options.every is None:

@@ -1,18 +1,18 @@
 """Continuous jobs over DNS messages."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions.network import response_code
-from feedlake.functions.times import shifted, slot
-from feedlake.operators import lookups, traffic
-from feedlake.operators.joins import join_lookup
+from feedlake.functions.times import shifted
+from feedlake.operators import answers, lookups
 from feedlake.runtime.parallel import together
+from feedlake.sources.arrivals import Source
 from feedlake.storage.tables import VERSION, KeyedTable, VersionedTable, by_day
-from feedlake.streaming.incremental import Journal, Vicinity, days_of, hours_to_open
+from feedlake.streaming.incremental import Journal, Vicinity, days_of
 from feedlake.streaming.runner import (
     UNTIL_DONE,
     VERSION_STRIDE,
@@ -54,8 +54,8 @@ class LookupTracker:
         self._timeouts = KeyedTable(spark, f"{root}/timeouts", self._QUERIES, ["query_id"], days)
         self._timeout = timeout
 
-    def start(self, messages: DataFrame, options: StreamOptions = UNTIL_DONE) -> StreamingQuery:
-        needed = lookups.lookup_messages(messages)
+    def start(self, messages: Source, options: StreamOptions = UNTIL_DONE) -> StreamingQuery:
+        needed = messages.transform(lookups.lookup_messages)
         return run_first_copies(
             needed, ["query_id"], self._update, self._checkpoint, self._messages.table, options
         )
@@ -86,11 +86,12 @@ class LookupTracker:
         messages = _with_earlier(fresh, vicinity.recall(self._messages))
         outcomes = lookups.with_first_response(messages, self._timeout)
         now = fresh.agg(F.max("ts")).scalar()
+        timed_out = self._timeouts.read(days_of(vicinity.hours), before=version, columns=[])
         with cached(outcomes.where("is_new OR response.is_new")) as changed:
             together(
                 fresh.sparkSession,
                 lambda: self._store_pairs(changed, version),
-                lambda: self._store_unanswered(changed, now, version),
+                lambda: self._store_unanswered(changed, timed_out, now, version),
             )
 
     def _store_pairs(self, changed: DataFrame, version: int) -> None:
@@ -103,10 +104,14 @@ class LookupTracker:
         )
         self._pairs.upsert(pairs, version)
 
-    def _store_unanswered(self, changed: DataFrame, now: Column, version: int) -> None:
-        columns = self._waiting.schema.names
+    def _store_unanswered(
+        self, changed: DataFrame, timed_out: DataFrame, now: Column, version: int
+    ) -> None:
+        columns, before = self._waiting.schema.names, version - VERSION_STRIDE
         answered_late = changed.where("latency_us IS NOT NULL AND NOT is_new").select(*columns)
-        waited = self._waiting.read(under=[version - VERSION_STRIDE]).drop(VERSION)
+        withdrawn = answered_late.join(timed_out, "query_id", "left_semi")
+        was_closed = self._timeouts.log.has_version(before + 1)
+        waited = self._waiting.read(under=[] if was_closed else [before]).drop(VERSION)
         unanswered = (
             changed.where("latency_us IS NULL")
             .select(*columns)
@@ -115,92 +120,33 @@ class LookupTracker:
         overdue = F.coalesce(shifted("ts", self._timeout) < now, F.lit(False))
         together(
             changed.sparkSession,
-            lambda: self._timeouts.upsert(unanswered.where(overdue), version, answered_late),
+            lambda: self._timeouts.upsert(unanswered.where(overdue), version, withdrawn),
             lambda: self._waiting.append(unanswered.where(~overdue), version),
         )
 
 
-class FloodDetector:
-    """Keeps a table of the sessions in which a client asks for many names under one zone.
+class RecordHistory:
+    """Keeps what each name has resolved to, from when until when, and how often.
 
-    A session is reported as soon as it reaches `min_domains`, and is updated while it grows. A
-    late query can also extend a session backwards or join two of them.
+    A batch appends a summary of its own responses and reads nothing. Reading merges the summaries,
+    whose files are sorted by name so that a lookup skips most of them.
     """
 
-    _VISITS = (
-        "client string, zone string, slot bigint, domain string, n bigint, first_ts timestamp, "
-        "last_ts timestamp"
-    )
-    _SESSIONS = (
-        "client string, zone string, started_at timestamp, ended_at timestamp, n_queries bigint, "
-        "n_domains bigint"
+    _SCHEMA = (
+        "name string, type string, data string, first_seen timestamp, last_seen timestamp, "
+        "n_responses bigint, min_ttl bigint, max_ttl bigint"
     )
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        gap: timedelta = traffic.SESSION_GAP,
-        min_domains: int = traffic.FLOOD_DOMAINS,
-    ):
-        session_id = [*traffic.SESSION_KEY, "started_at"]
+    def __init__(self, spark: SparkSession, root: str):
         self._checkpoint = f"{root}/checkpoint"
-        self._visits = Journal(spark, f"{root}/visits", self._VISITS, "first_ts")
-        self._floods = KeyedTable(
-            spark, f"{root}/floods", self._SESSIONS, session_id, by_day("started_at")
-        )
-        self._gap = gap
-        self._min_domains = min_domains
-
-    def start(self, messages: DataFrame, options: StreamOptions = UNTIL_DONE) -> StreamingQuery:
-        needed = messages.select("seq", "query_id", "client", "is_response", "domain", "ts")
-        return run_first_copies(
-            needed, ["query_id"], self._update, self._checkpoint, self._visits.table, options
-        )
+        self._table = VersionedTable(spark, f"{root}/history", self._SCHEMA, sort_by=["name"])
 
-    def read(self) -> DataFrame:
-        return self._floods.read()
+    def start(self, messages: Source, options: StreamOptions = UNTIL_DONE) -> StreamingQuery:
+        def add(fresh: DataFrame, version: int) -> None:
+            self._table.append(answers.merge_sightings(answers.sightings(fresh)), version)
 
-    def _update(self, fresh: DataFrame, version: int) -> None:
-        with cached(traffic.visits(traffic.named_queries(fresh), self._gap)) as new:
-            together(
-                fresh.sparkSession,
-                lambda: self._visits.append(new, version),
-                lambda: self._rebuild_sessions(new, version),
-            )
+        needed = messages.select("seq", "query_id", "is_response", "answers", "ts")
+        return run_first_copies(needed, ["query_id"], add, self._checkpoint, self._table, options)
 
-    def _rebuild_sessions(self, new: DataFrame, version: int) -> None:
-        """Rebuild the sessions that `new` visits add to, reading further while one runs on."""
-        active = new.select(*traffic.SESSION_KEY).distinct()
-        hours: set[int] = set()
-        wanted, margin = self._hours_around(new, "first_ts", "last_ts", version), 1
-        while True:
-            hours |= {hour + step for hour in wanted for step in range(-margin, margin + 1)}
-            earlier = self._visits.read(hours, before=version)
-            if hours:
-                earlier = join_lookup(earlier, active, traffic.SESSION_KEY, "left_semi")
-            visited = _with_earlier(new, earlier)
-            touched = traffic.session_slots(visited, self._gap, n_new="is_new").where("n_new > 0")
-            # A small session of new visits only is not reported and cannot reach any further.
-            of_interest = f"n_visits >= {self._min_domains} OR n_visits > n_new"
-            with cached(touched.where(of_interest)) as slots:
-                wanted = self._hours_around(slots, "started_at", "ended_at", version) - hours
-                if not wanted:
-                    self._store(visited, slots, days_of(hours), version)
-                    return
-            margin *= 8
-
-    def _hours_around(self, rows: DataFrame, start: str, end: str, version: int) -> set[int]:
-        """The hours under which a visit may be filed that continues one of these spans of time."""
-        return hours_to_open(rows, shifted(start, -2 * self._gap), shifted(end, self._gap), version)
-
-    def _store(self, visited: DataFrame, slots: DataFrame, days: set[date], version: int) -> None:
-        reported = self._floods.read(days, before=version)
-        slot_id = [*traffic.SESSION_KEY, "slot"]
-        absorbed = (
-            reported.withColumn("slot", slot("started_at", self._gap))
-            .join(slots.select(*slot_id, F.col("started_at").alias("new_start")), slot_id)
-            .where("new_start != started_at")
-            .select(*reported.columns)
-        )
-        self._floods.upsert(traffic.floods(visited, slots, self._min_domains), version, absorbed)
+    def read(self) -> DataFrame:
+        return answers.merge_sightings(self._table.read())

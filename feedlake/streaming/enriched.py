@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.operators.enrichment import Transform, enrich
 from feedlake.runtime.sizes import spread
+from feedlake.sources.arrivals import Source, as_stream
 from feedlake.storage.tables import VERSION, VersionedTable, empty_rows
 from feedlake.streaming.runner import UNTIL_DONE, StreamOptions, run_batches
 
@@ -15,8 +16,9 @@ class EnrichedTable:
     """Appends every row of a stream to a table once, after passing it through `transforms`."""
 
     def __init__(
-        self, stream: DataFrame, root: str, transforms: Sequence[Transform], row_id: str = "seq"
+        self, source: Source, root: str, transforms: Sequence[Transform], row_id: str = "seq"
     ):
+        stream = as_stream(source)
         spark = stream.sparkSession
         schema = enrich(empty_rows(spark, stream.schema), transforms).schema
         self._table = VersionedTable(spark, f"{root}/rows", schema)

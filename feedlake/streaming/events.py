@@ -8,6 +8,7 @@ from feedlake.functions.columns import distinct_sketch, hash_first
 from feedlake.functions.times import utc_day
 from feedlake.operators import activity
 from feedlake.operators.joins import join_null_safe
+from feedlake.sources.arrivals import Source
 from feedlake.storage.tables import EVENT_DAY, KeyedTable
 from feedlake.streaming.incremental import periods_to_open
 from feedlake.streaming.runner import UNTIL_DONE, StreamOptions, run_first_copies
@@ -25,8 +26,9 @@ class DailyActivity:
             spark, f"{root}/summary", self._SCHEMA, self._KEY, {EVENT_DAY: F.col("day")}
         )
 
-    def start(self, events: DataFrame, options: StreamOptions = UNTIL_DONE) -> StreamingQuery:
-        counted = activity.normalize_users(activity.with_commit_count(events)).select(
+    def start(self, events: Source, options: StreamOptions = UNTIL_DONE) -> StreamingQuery:
+        normalized = events.transform(activity.normalize_users)
+        counted = normalized.transform(activity.with_commit_count).select(
             "seq", "event_id", utc_day("ts").alias("day"), "repository", "login", "n_commits"
         )
         return run_first_copies(

@@ -52,9 +52,10 @@ class Journal:
         self.table.append(rows.withColumn("hour", self._hour), version)
 
     def read(self, hours: Collection[int], before: int) -> DataFrame:
-        """The rows in `hours` that were added before a version."""
+        """The rows added before a version in `hours`, and in others between them on their days."""
         rows = self.table.read(F.col(VERSION) < before, days_of(hours))
-        return rows.where(F.col("hour").isin(list(hours))).drop("hour", VERSION)
+        is_wanted = F.col("hour").between(min(hours, default=0), max(hours, default=0))
+        return rows.where(is_wanted).drop("hour", VERSION)
 
 
 class Vicinity:

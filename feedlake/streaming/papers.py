@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.feeds import ARXIV
 from feedlake.models.categories import TextClassifier
+from feedlake.sources.arrivals import Source
 from feedlake.storage.tables import VERSION, VersionedTable
 from feedlake.streaming.runner import UNTIL_DONE, StreamOptions, run_first_copies
 
@@ -22,7 +23,7 @@ class CategorySuggestions:
 
     def start(
         self,
-        papers: DataFrame,
+        papers: Source,
         classifier: TextClassifier,
         wanted: Column,
         options: StreamOptions = UNTIL_DONE,

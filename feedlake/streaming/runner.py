@@ -17,9 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions.times import interval_text
 from feedlake.operators.dedupe import first_copies
+from feedlake.operators.joins import broadcast_if_small, join_null_safe
 from feedlake.runtime import files
 from feedlake.runtime.session import temporary_settings
-from feedlake.runtime.workspace import is_local
+from feedlake.runtime.workspace import is_local, materialize
+from feedlake.sources.arrivals import Arrivals, Source, as_stream
 from feedlake.storage.tables import VersionedTable
 
 #: Micro-batches write versions this far apart, which leaves room for maintenance in between.
@@ -56,6 +58,9 @@ class StreamOptions:
     remember: timedelta | None = None
     #: A backlog of files is taken in micro-batches of about this size.
     batch_bytes: int = BATCH_BYTES
+    #: A micro-batch takes at most so many messages from a topic. For a topic in files, it is
+    #: fixed for the life of a checkpoint.
+    batch_messages: int | None = None
 
 
 UNTIL_DONE = StreamOptions()
@@ -73,17 +78,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def run_batches(
-    stream: DataFrame,
+    source: Source,
     handle: Handler,
     checkpoint: str,
     target: VersionedTable,
     options: StreamOptions = UNTIL_DONE,
 ) -> StreamingQuery:
-    """Start calling `handle` with each micro-batch of `stream`.
+    """Start calling `handle` with each micro-batch of `source`.
 
     `target` is a table that the handler writes. A new checkpoint numbers its batches from the
     start, and a table that has those versions would skip them, so that is refused.
     """
+    stream = as_stream(source)
     spark = stream.sparkSession
     if not files.exists(spark, f"{checkpoint}/offsets") and target.has_version(FIRST_VERSION):
         raise ValueError(f"{target.path} was written by a stream other than {checkpoint}")
@@ -127,7 +133,7 @@ def _returning_keys(rows: DataFrame, key: Sequence[str], remember: timedelta | N
 
 
 def run_first_copies(
-    stream: DataFrame,
+    source: Source,
     key: Sequence[str],
     handle: Handler,
     checkpoint: str,
@@ -142,9 +148,13 @@ def run_first_copies(
     a watermark, lose late rows. Here the state store only tells which keys have come before, and
     each batch is deduplicated as a table is. Both steps aggregate before they shuffle.
 
+    Files need not be written in `order`. If the backlog takes several batches, each key stands for
+    its first copy in the whole backlog, so the size of a batch does not change what is stored.
+
     `order` must be unique and not null. Rows for which `exempt` holds always pass.
     """
-    competing, groups = stream, list(key)
+    competing = stream = as_stream(source)
+    groups, winners = list(key), _winners_of_backlog(source, checkpoint, key, order, exempt)
     if exempt is not None:
         competing, groups = stream.where(~exempt), [*key, "own_group"]
         stream = stream.withColumn("own_group", F.when(exempt, F.col(order)))
@@ -154,7 +164,34 @@ def run_first_copies(
 
     def handle_firsts(batch: DataFrame, version: int) -> None:
         firsts = first_copies(batch, groups, F.struct(order))
-        with cached(firsts.where(F.col(order).isNotNull()).drop("own_group")) as fresh:
+        firsts = firsts.where(F.col(order).isNotNull()).drop("own_group")
+        if winners is not None:
+            firsts = _replaced(firsts, winners, key, exempt)
+        with cached(firsts) as fresh:
             handle(fresh, version)
 
     return run_batches(copies, handle_firsts, checkpoint, target, options)
+
+
+def _winners_of_backlog(
+    source: Source, checkpoint: str, key: Sequence[str], order: str, exempt: Column | None
+) -> DataFrame | None:
+    """Each key that has several copies, with the first as `winner`. Only keys are aggregated."""
+    if not isinstance(source, Arrivals) or (backlog := source.backlog(checkpoint)) is None:
+        return None
+    if exempt is not None:
+        backlog = backlog.where(~exempt)
+    least = backlog.groupBy(*key).agg(F.min(order).alias(order), F.count("*").alias("n_copies"))
+    contested = broadcast_if_small(materialize(least.where("n_copies > 1").select(order)))
+    winners = backlog.join(contested, order, "left_semi")
+    return materialize(winners.select(*key, F.struct(*backlog.columns).alias("winner")))
+
+
+def _replaced(
+    rows: DataFrame, winners: DataFrame, key: Sequence[str], exempt: Column | None
+) -> DataFrame:
+    """`rows` with each copy replaced by its key's winner. That one arrives later as a repeat."""
+    winner = F.col("winner") if exempt is None else F.when(~exempt, F.col("winner"))
+    chosen = F.coalesce(winner, F.struct(*rows.columns)).alias("chosen")
+    offered = join_null_safe(rows, broadcast_if_small(winners), key, "left")
+    return offered.select(chosen).select("chosen.*")

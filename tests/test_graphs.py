@@ -26,7 +26,7 @@ def test_components(spark):
     assert sorted(found.values()) == sorted(map(sorted, expected))
 
 
-def test_the_nearest_origin_is_found_through_sharded_hubs(spark):
+def test_the_nearest_origin_is_found_through_small_and_large_hubs(spark):
     chance = random.Random(2)
     links = {(chance.randrange(60), chance.randrange(40)) for _ in range(70)}
     links |= {(node, 99) for node in range(50, 80)}
@@ -40,7 +40,6 @@ def test_the_nearest_origin_is_found_through_sharded_hubs(spark):
     reached = graphs.nearest_origins(
         table_of(spark, "node int, hub int", list(links)),
         table_of(spark, "node int", [(origin,) for origin in origins]),
-        links_per_shard=4,
     )
     assert max(n_hops for _, _, n_hops in expected.values()) > 2
     assert tuples_of(reached, "node", "origin", "n_hops") == sorted(expected.values())
