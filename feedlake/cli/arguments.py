@@ -45,10 +45,11 @@ def add_stream_options(parser: argparse.ArgumentParser) -> None:
     group.add_argument(
         "--batch-bytes", type=int, default=UNTIL_DONE.batch_bytes, help="most input per micro-batch"
     )
+    group.add_argument("--batch-messages", type=int, help="most topic messages per micro-batch")
 
 
 def stream_options(given: argparse.Namespace) -> StreamOptions:
-    return StreamOptions(given.every, given.remember, given.batch_bytes)
+    return StreamOptions(given.every, given.remember, given.batch_bytes, given.batch_messages)
 
 
 def add_output_options(parser: argparse.ArgumentParser) -> None:

@@ -8,6 +8,7 @@ from feedlake.cli import arguments
 from feedlake.cli.deployments import add_command
 from feedlake.feeds import FEEDS
 from feedlake.sources.news import WIRE
+from feedlake.storage.warehouse import WarehouseTable
 from feedlake.streaming.deployment import Deployment
 from feedlake.streaming.sinks import warehouse_sink
 
@@ -85,8 +86,8 @@ def _add_processor_options(parser: argparse.ArgumentParser, start: str) -> None:
 
 
 def _with_processors(deployment: Deployment, given: argparse.Namespace) -> Deployment:
-    sinks = {}
-    if given.warehouse_url:
-        warehouse = (given.warehouse_url, given.warehouse_user, os.environ.get(_PASSWORD))
-        sinks = {feed.name: [warehouse_sink(feed, *warehouse)] for feed in given.feeds}
+    sinks, login = {}, (given.warehouse_user, os.environ.get(_PASSWORD))
+    for feed in given.feeds if given.warehouse_url else ():
+        table = WarehouseTable(deployment.spark, given.warehouse_url, feed.cold_table, *login)
+        sinks[feed.name] = [warehouse_sink(feed, table)]
     return replace(_on_topics(deployment, given), start=given.start, sinks=sinks)

@@ -2,14 +2,17 @@
 
 import argparse
 
+from pyspark.sql import DataFrame
+
 from feedlake.cli import arguments
 from feedlake.cli.deployments import add_command
 from feedlake.feeds import FEEDS
-from feedlake.functions.times import HOUR
+from feedlake.functions.times import HOUR, date_of
 from feedlake.operators.dedupe import first_copies
 from feedlake.operators.search import facet_counts, lookup, search_text
+from feedlake.plans.reports import HEADLINE_FIGURES, deployment_reports
 from feedlake.sources.tables import read_table
-from feedlake.storage import layout
+from feedlake.storage.backups import Backup
 from feedlake.storage.tables import VERSION
 from feedlake.streaming.deployment import Deployment
 
@@ -17,9 +20,7 @@ from feedlake.streaming.deployment import Deployment
 def read(deployment: Deployment, given: argparse.Namespace) -> None:
     """Read a time range of a feed from the tiers that hold it."""
     rows = deployment.tiers(given.feed).read(given.since, given.before, deployment.now())
-    for field, value in given.match:
-        rows = lookup(rows, field, value)
-    arguments.deliver(rows, given)
+    arguments.deliver(_matching(rows, given), given)
 
 
 def search(deployment: Deployment, given: argparse.Namespace) -> None:
@@ -36,35 +37,50 @@ def search(deployment: Deployment, given: argparse.Namespace) -> None:
 def facets(deployment: Deployment, given: argparse.Namespace) -> None:
     """Count the hot records of a feed per value and interval."""
     hot = deployment.tiers(given.feed).hot
-    counts = facet_counts(hot.read(deployment.now()), given.fields, given.interval, hot.time_column)
-    arguments.deliver(counts, given)
+    rows = _matching(hot.read(deployment.now()), given)
+    arguments.deliver(facet_counts(rows, given.fields, given.interval, hot.time_column), given)
+
+
+def report(deployment: Deployment, given: argparse.Namespace) -> None:
+    """Run a citation, activity or trend report on the stored tables."""
+    lexicon = read_table(deployment.spark, given.lexicon_from, "lexicon")
+    arguments.deliver(deployment_reports(deployment, lexicon, given.paper_id)[given.name], given)
 
 
 def expire(deployment: Deployment, given: argparse.Namespace) -> None:
-    """Drop expired days from the hot tables and list the folders that are no longer needed."""
+    """Expire hot days and topic messages, and list the folders that are no longer needed."""
     for feed in given.feeds:
-        hot = deployment.tiers(feed).hot
-        hot.drop_expired(deployment.now())
-        for folder in hot.dropped_folders():
+        for folder in deployment.expire(feed):
             print(folder)
 
 
 def compact(deployment: Deployment, given: argparse.Namespace) -> None:
-    """Rewrite a time range of a cold table into few sorted files."""
-    cold = deployment.tiers(given.feed).cold
-    rows = cold.between(given.since, given.before)
-    if given.zorder:
-        layout.zorder(rows, given.target, given.feed.zorder_by, given.zorder)
-    else:
-        layout.compact(rows, given.target, cold.partitions, given.feed.cluster_by)
+    """Rewrite the closed days of the cold tables into few sorted files, and list those days."""
+    before = date_of(given.before or deployment.now())
+    for feed in given.feeds:
+        zorder_by = feed.zorder_by if given.zorder else None
+        for day in deployment.tiers(feed).cold.compact(before, deployment.now(), None, zorder_by):
+            print(feed.name, day)
+
+
+def backup(deployment: Deployment, given: argparse.Namespace) -> None:
+    """Add a snapshot of a hot table to a backup, copying only new rows, and print its number."""
+    hot, now = deployment.tiers(given.feed).hot, deployment.now()
+    snapshots = Backup.of(hot, given.backup)
+    number = snapshots.next_snapshot()
+    snapshots.take(number, hot.read(now).drop(VERSION), hot.cutoff(now), given.feed.key)
+    print(number)
+
+
+def restore(deployment: Deployment, given: argparse.Namespace) -> None:
+    """Restore a snapshot of a hot table into a new folder, and check it."""
+    Backup.of(deployment.tiers(given.feed).hot, given.backup).restore(given.snapshot, given.target)
 
 
 def add_commands(commands) -> None:
     parser = add_command(commands, read)
     _add_range(parser)
-    parser.add_argument(
-        "--match", type=arguments.assignment, action="append", default=[], metavar="FIELD=VALUE"
-    )
+    _add_matches(parser)
     arguments.add_output_options(parser)
 
     parser = add_command(commands, search)
@@ -79,15 +95,46 @@ def add_commands(commands) -> None:
     parser.add_argument("--feed", type=arguments.feed, required=True)
     parser.add_argument("--fields", nargs="+", required=True)
     parser.add_argument("--interval", type=arguments.duration, default=HOUR)
+    _add_matches(parser)
+    arguments.add_output_options(parser)
+
+    parser = add_command(commands, report)
+    parser.add_argument("name", choices=HEADLINE_FIGURES)
+    parser.add_argument("--lexicon-from", metavar="FOLDER", required=True, help="for stop words")
+    parser.add_argument("--paper-id", default="", help="the paper whose citations are listed")
     arguments.add_output_options(parser)
 
     parser = add_command(commands, expire)
     parser.add_argument("--feeds", type=arguments.feed, nargs="+", default=list(FEEDS.values()))
 
     parser = add_command(commands, compact)
-    _add_range(parser)
-    parser.add_argument("--target", required=True, help="a new folder for the rewritten rows")
-    parser.add_argument("--zorder", type=int, metavar="FILES", help="Z-order into so many files")
+    parser.add_argument("--feeds", type=arguments.feed, nargs="+", default=list(FEEDS.values()))
+    parser.add_argument("--before", type=arguments.moment, help="by default, today")
+    parser.add_argument("--zorder", action="store_true", help="Z-order instead of sorting")
+
+    for command in (backup, restore):
+        parser = add_command(commands, command)
+        parser.add_argument("--feed", type=arguments.feed, required=True)
+        parser.add_argument("--backup", required=True, help="the folder of the feed's snapshots")
+    parser.add_argument("--snapshot", type=int, required=True)
+    parser.add_argument("--target", required=True, help="a new folder for the restored rows")
+
+
+def _matching(rows: DataFrame, given: argparse.Namespace) -> DataFrame:
+    for field, value in given.match:
+        rows = lookup(rows, field, value)
+    return rows
+
+
+def _add_matches(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--match",
+        type=arguments.assignment,
+        action="append",
+        default=[],
+        metavar="FIELD=VALUE",
+        help="a field may be a path into JSON, such as payload.issue.labels",
+    )
 
 
 def _add_range(parser: argparse.ArgumentParser) -> None:

@@ -16,8 +16,9 @@ from feedlake.plans.inputs import AS_OF, read_log, read_records, stream_log
 from feedlake.runtime.workspace import materialize, new_folder
 from feedlake.sources.tables import read_table
 from feedlake.storage.tables import EVENT_DAY, KeyedTable
-from feedlake.streaming.dns import FloodDetector, LookupTracker
+from feedlake.streaming.dns import LookupTracker, RecordHistory
 from feedlake.streaming.enriched import EnrichedTable
+from feedlake.streaming.floods import FloodDetector
 from feedlake.streaming.runner import UNTIL_DONE, StreamOptions
 
 
@@ -110,6 +111,22 @@ def dns_flood_sessions_stream(
     return detector.read()
 
 
+def dns_record_history_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    options: StreamOptions = UNTIL_DONE,
+    root: str | None = None,
+) -> DataFrame:
+    """Keep a history of the records in responses, to tell what a name resolved to and when.
+
+    Each has when it was first and last seen, in how many responses, and its range of TTLs.
+    """
+    history = RecordHistory(spark, root or new_folder(spark, "record-history"))
+    history.start(stream_log(spark, data_dir, DNS, options), options).awaitTermination()
+    return history.read()
+
+
 def dns_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a domain was queried far more often than during the day before.
 
@@ -245,11 +262,10 @@ def dns_client_outlier_model(
     data_dir: str,
     *,
     recent: timedelta = 3 * DAY,
-    k: int = 100,
     as_of: datetime = AS_OF,
     root: str | None = None,
 ) -> DataFrame:
-    """Learn each client's usual day from history, and rank the `k` that lately departed most.
+    """Learn each client's usual day from history, and rank all by how far they lately departed.
 
     A day is described by its queries, distinct names, uncommon record types and failures. Each
     client is listed with its most unusual day of the `recent` ones and the signal that stands out.
@@ -259,4 +275,4 @@ def dns_client_outlier_model(
     is_recent = F.col("day") >= date_of(as_of - recent)
     model = ClientModel(spark, root or new_folder(spark, "client-model"))
     model.train(days.where(~is_recent))
-    return model.outliers(days.where(is_recent), k)
+    return model.outliers(days.where(is_recent))

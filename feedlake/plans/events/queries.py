@@ -10,8 +10,7 @@ from feedlake.operators import activity, enrichment
 from feedlake.operators.activity import PayloadField
 from feedlake.operators.dedupe import first_copies
 from feedlake.operators.profiling import path_profile
-from feedlake.operators.ranking import top_rows
-from feedlake.operators.research import citing_commits
+from feedlake.operators.research import newest_citing_commits
 from feedlake.plans.inputs import read_log, read_records, stream_log
 from feedlake.runtime.sizes import spread
 from feedlake.runtime.workspace import new_folder
@@ -95,9 +94,7 @@ def commits_citing_paper(
     """
     mentions = activity.may_contain(F.col("payload"), paper_id)
     events = read_records(spark, data_dir, GITHUB, "repository", "payload", "ts", where=mentions)
-    commits = citing_commits(events).where(F.col("id") == paper_id)
-    newest = top_rows(commits, [F.desc("ts"), "event_id", "position"], k)
-    return newest.select("rank", "event_id", "position", "sha", "message", "repository", "ts")
+    return newest_citing_commits(events, paper_id, k)
 
 
 def github_enrich_stream(

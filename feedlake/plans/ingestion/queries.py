@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from feedlake.operators import enrichment, polls
 from feedlake.operators.joins import join_null_safe, union_all
 from feedlake.operators.profiling import field_profile
 from feedlake.plans.inputs import AS_OF, read_log
+from feedlake.plans.reports import HEADLINE_FIGURES, write_reports
 from feedlake.runtime.parallel import for_each
 from feedlake.runtime.sizes import spread
 from feedlake.runtime.workspace import materialize, new_folder
@@ -19,11 +21,16 @@ from feedlake.sources import news
 from feedlake.sources.messages import decode, decode_trusted
 from feedlake.sources.tables import read_table, table_path
 from feedlake.sources.topics import Consumer, TopicLog
-from feedlake.storage.tables import VERSION
+from feedlake.storage.tables import VERSION, struct_of
+from feedlake.storage.warehouse import WarehouseTable, embedded_database
+from feedlake.streaming.archive import TopicArchive
 from feedlake.streaming.collectors import COLLECTORS, Collector, Quarantine
 from feedlake.streaming.consumption import ConsumptionLog
 from feedlake.streaming.deployment import Deployment
+from feedlake.streaming.processors import start_records
+from feedlake.streaming.replay import Repair, repair_times, replay_rejects
 from feedlake.streaming.runner import UNTIL_DONE, StreamOptions
+from feedlake.streaming.sinks import warehouse_sink
 
 
 def _deployment(spark: SparkSession, root: str | None, **settings: object) -> Deployment:
@@ -194,7 +201,8 @@ def reject_invalid(
 
     def set_aside(feed: Feed) -> DataFrame:
         quarantine = Quarantine(spark, f"{root}/{feed.name}")
-        quarantine.set_aside(COLLECTORS[feed].parse(responses), version=1)
+        unlisted = quarantine.missing_from(COLLECTORS[feed].parse(responses), ["origin"])
+        quarantine.set_aside(unlisted, quarantine.next_version())
         return quarantine.read().withColumn("feed", F.lit(feed.name))
 
     return union_all(for_each(spark, set_aside, feeds)).selectExpr(
@@ -202,6 +210,37 @@ def reject_invalid(
     )
 
 
+def quarantine_replay(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feeds: Sequence[Feed] = (GITHUB, NEWS),
+    repair: Repair = repair_times,
+    as_of: datetime = AS_OF,
+    root: str | None = None,
+) -> DataFrame:
+    """Ingest the feeds, then repair their quarantined entries and store those that now pass.
+
+    The default `repair` mends times with a fraction or an offset. Returns what became of each
+    entry. A record that is stored already is a duplicate, so a second replay adds nothing.
+    """
+    deployment = _deployment(spark, root, as_of=as_of)
+    deployment.ingest(data_dir, feeds)
+
+    def replay(feed: Feed) -> DataFrame:
+        responses = read_table(spark, data_dir, "api_responses")
+        return replay_rejects(deployment, feed, responses, repair).selectExpr(
+            "origin[0] AS response_id",
+            "int(origin[1]) AS position",
+            f"'{feed.name}' AS feed",
+            "outcome",
+            f"record.{feed.key[0]} AS record_id",
+            "record.timestamp",
+        )
+
+    return union_all(for_each(spark, replay, feeds))
+
+
 def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages on the feeds' topics that their processors cannot store, with the reason.
 
@@ -218,12 +257,17 @@ def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(rejects, FEEDS.values()))
 
 
+def _topic_log(
+    spark: SparkSession, data_dir: str, name: str | None, options: StreamOptions
+) -> TopicLog:
+    return TopicLog(spark, table_path(data_dir, "topic_messages"), name, options.batch_bytes)
+
+
 def _process(
     deployment: Deployment, data_dir: str, feed: Feed, topic_name: str, *of_hot: str
 ) -> DataFrame:
     """Stream a feed's topic into both tiers. Returns the cold rows with what the hot tier shows."""
-    path = table_path(data_dir, "topic_messages")
-    topic = TopicLog(deployment.spark, path, topic_name, deployment.options.batch_bytes)
+    topic = _topic_log(deployment.spark, data_dir, topic_name, deployment.options)
     deployment.start_processor(feed, topic).awaitTermination()
     tiers = deployment.tiers(feed)
     hot = tiers.hot.read(deployment.as_of).selectExpr(*feed.key, "true AS in_hot", *of_hot)
@@ -334,6 +378,94 @@ def all_feeds_end_to_end(
     )
 
 
+def topics_to_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    paper_id: str = "2101.00000",
+    as_of: datetime = AS_OF,
+    options: StreamOptions = UNTIL_DONE,
+    root: str | None = None,
+) -> DataFrame:
+    """Store the paper, event and news topics, then write five reports on the stored tables.
+
+    The reports go to `<root>/reports`. Returns each of their rows as an `item` and its main figure.
+    """
+    deployment = _deployment(spark, root, as_of=as_of, options=options)
+
+    def store(feed: Feed) -> None:
+        topic = _topic_log(spark, data_dir, feed.topic, options)
+        deployment.start_processor(feed, topic).awaitTermination()
+
+    def figures(name: str, rows: DataFrame) -> DataFrame:
+        key, figure = HEADLINE_FIGURES[name]
+        parts = (F.coalesce(F.col(column).cast("string"), F.lit("(null)")) for column in key)
+        return rows.select(
+            F.lit(name).alias("report"),
+            F.concat_ws("|", *parts).alias("item"),
+            F.col(figure).cast("double").alias("value"),
+        )
+
+    for_each(spark, store, (ARXIV, GITHUB, NEWS))
+    written = write_reports(deployment, read_table(spark, data_dir, "lexicon"), paper_id)
+    return union_all(starmap(figures, written.items()))
+
+
+def topic_to_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic: str = GITHUB.topic,
+    url: str | None = None,
+    table: str = GITHUB.cold_table,
+    user: str | None = None,
+    password: str | None = None,
+    options: StreamOptions = UNTIL_DONE,
+    root: str | None = None,
+) -> DataFrame:
+    """Stream the event topic into a warehouse table, adding only the events that it lacks.
+
+    The table may exist and hold rows; it gains no column or key. Invalid messages go to a
+    quarantine. Without a `url`, a local session uses a database inside its own process.
+    """
+    root = root or new_folder(spark, "warehouse-sink")
+    warehouse = WarehouseTable(spark, url or embedded_database(spark), table, user, password)
+    warehouse.create(struct_of(GITHUB.schema))
+    quarantine = Quarantine(spark, f"{root}/quarantine")
+    start_records(
+        GITHUB,
+        _topic_log(spark, data_dir, topic, options),
+        Consumer(f"{root}/checkpoint", "earliest"),
+        quarantine,
+        warehouse_sink(GITHUB, warehouse),
+        quarantine,
+        options,
+    ).awaitTermination()
+    return warehouse.read()
+
+
+def topic_archive(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topics: Sequence[str] = (),
+    options: StreamOptions = UNTIL_DONE,
+    root: str | None = None,
+) -> DataFrame:
+    """Drain some `topics`, by default all, into an archive of raw messages, and return that.
+
+    `batch_messages` among the options bounds what one batch takes in, however long the backlog.
+    """
+    root = root or new_folder(spark, "topic-archive")
+    consumer = Consumer(f"{root}/checkpoint", "earliest")
+    messages = _topic_log(spark, data_dir, None, options).stream(consumer)
+    if topics:
+        messages = messages.transform(lambda rows: rows.where(F.col("topic").isin(*topics)))
+    archive = TopicArchive(spark, f"{root}/messages")
+    archive.start(messages, consumer.checkpoint, options).awaitTermination()
+    return archive.read()
+
+
 def topic_consumption(
     spark: SparkSession,
     data_dir: str,
@@ -349,7 +481,7 @@ def topic_consumption(
     appended from `started_at` on, which is by default the moment of that first run.
     """
     root = root or new_folder(spark, "consumer")
-    topics = TopicLog(spark, table_path(data_dir, "topic_messages"), None, options.batch_bytes)
+    topics = _topic_log(spark, data_dir, None, options)
     consumer = Consumer(f"{root}/checkpoint", start, started_at)
     consumed = ConsumptionLog(spark, f"{root}/consumed")
     consumed.start(topics, consumer, options).awaitTermination()

@@ -1,8 +1,9 @@
 """Writing, merging, expiring, rewriting and auditing the stored tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,43 +22,67 @@ from feedlake.feeds import (
     OTHER_TOPIC_RETENTION,
     Feed,
 )
-from feedlake.functions.times import HOUR, date_parts, truncated, utc, utc_day
+from feedlake.functions.times import HOUR, date_of, date_parts, truncated, utc, utc_day
 from feedlake.operators import audits
-from feedlake.operators.dedupe import counted_first_copies
+from feedlake.operators.dedupe import counted_first_copies, last_copies
 from feedlake.operators.joins import union_all
 from feedlake.plans.inputs import AS_OF, LOG_TABLES, loads, read_log
 from feedlake.runtime.parallel import for_each, together
+from feedlake.runtime.sizes import spread
 from feedlake.runtime.workspace import new_folder
 from feedlake.sources.tables import read_table, table_path
 from feedlake.storage import layout
+from feedlake.storage.backups import Backup
 from feedlake.storage.cold import ColdTable, cold_partitions
-from feedlake.storage.tables import VERSION, KeyedTable, ParquetTable, VersionedTable
+from feedlake.storage.evolving import EvolvingTable
+from feedlake.storage.hot import HotTable
+from feedlake.storage.tables import VERSION, KeyedTable, ParquetTable, VersionedTable, struct_of
 from feedlake.storage.tiers import Tiers
 from feedlake.storage.warehouse import WarehouseTable, embedded_database
 
+#: The column that shows, for each feed, that a row has survived.
+_DETAILS = {ARXIV: "title", GITHUB: "payload", NEWS: "title", DNS: "domain"}
+
 
 def _tiers_for(log: DataFrame, feed: Feed, root: str, **options: timedelta) -> Tiers:
     return Tiers.under(log.sparkSession, root, feed, schema=log.schema, time_column="ts", **options)
 
 
+def _catch_up(table: HotTable | ColdTable, rows: DataFrame) -> None:
+    """Append the rows of a write log that a table lacks."""
+    stored = table.files if isinstance(table, HotTable) else table
+    missing = stored.missing_from(rows.select(*stored.schema.names), ["seq"])
+    table.append(missing, stored.next_version(), ["seq"])
+
+
 def _restore_tiers(log: DataFrame, feed: Feed, root: str) -> Tiers:
-    """Build the two tables that a write log describes."""
+    """Build the two tables that a write log describes, or bring them up to date with it."""
     tiers = _tiers_for(log, feed, root)
-    hot, cold = (log.where(audits.in_tier(tier)) for tier in ("hot", "cold"))
     together(
         log.sparkSession,
-        lambda: tiers.hot.append(hot, version=1),
-        lambda: tiers.cold.append(cold.select(*tiers.cold.schema.names), version=1),
+        lambda: _catch_up(tiers.hot, log.where(audits.in_tier("hot"))),
+        lambda: _catch_up(tiers.cold, log.where(audits.in_tier("cold"))),
     )
     return tiers
 
 
+def _require_unchanged(table: VersionedTable, load: DataFrame, number: int) -> None:
+    """A version never changes, so a load that has grown since it was stored is an error."""
+    if table.has_version(number) and not table.missing_from(load, ["seq"]).isEmpty():
+        raise ValueError(f"load {number} has new rows, but {table.path} has that version already")
+
+
+def _append_load(table: VersionedTable, load: DataFrame, number: int) -> None:
+    _require_unchanged(table, load, number)
+    table.append(load, number)
+
+
 def _feed_and_key(feed: Feed) -> list[Column]:
     return [F.lit(feed.name).alias("feed"), F.concat_ws("/", *feed.key).alias("record_key")]
 
 
-def _version(name: str = VERSION) -> Column:
-    return F.col(VERSION).cast("int").alias(name)
+def _version() -> Column:
+    return F.col(VERSION).cast("int")
 
 
 def jdbc_append(
@@ -68,23 +93,27 @@ def jdbc_append(
     table: str = GITHUB.cold_table,
     user: str | None = None,
     password: str | None = None,
+    connections: int = WarehouseTable.connections,
+    transaction_rows: int = WarehouseTable.transaction_rows,
 ) -> DataFrame:
-    """Insert all events into a new warehouse table, and return that table.
+    """Insert all events into a warehouse table, creating it if need be, and return that table.
 
-    Rows go in batches of 1,000 over several connections. A failed insert is retried three times,
-    with only the rows that are still missing. Without a `url`, a local session uses a database
-    inside its own process.
+    Rows go in batches of 1,000 over several `connections`. The transaction of a failed batch is
+    retried three times, and a second run adds only what is missing. Without a `url`, a local
+    session uses a database inside its own process.
     """
     events = (
         read_log(spark, data_dir, GITHUB)
-        .select("seq", "event_id", "event_type", "repository", "login", "ts", "payload")
+        .select("event_id", "event_type", "repository", "login", "ts", "payload")
         .withColumns(date_parts("ts"))
         .withColumnsRenamed({"login": "user", "ts": "timestamp"})
     )
-    warehouse = WarehouseTable(spark, url or embedded_database(spark), table, user, password)
+    url = url or embedded_database(spark)
+    limits = {"connections": connections, "transaction_rows": transaction_rows}
+    warehouse = WarehouseTable(spark, url, table, user, password, **limits)
     warehouse.create(events.schema)
     warehouse.append(events)
-    return warehouse.read().drop(warehouse.sequence)
+    return warehouse.read()
 
 
 def dedupe_records(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
@@ -132,11 +161,98 @@ def cold_incremental_merge(
     no stored file changes. Returns the stored records with the load that brought each.
     """
     log = read_log(spark, data_dir, NEWS)
-    cold = ColdTable(spark, root or new_folder(spark, NEWS.cold_table), NEWS, log.schema, "ts")
+    schema = struct_of(log.schema, "load_no int")
+    cold = ColdTable(spark, root or new_folder(spark, NEWS.cold_table), NEWS, schema, "ts")
     for number, load in loads(log, boundaries):
-        cold.insert_missing(load, number)
+        cold.insert_missing(load.withColumn("load_no", F.lit(number)), cold.next_version())
     day = utc_day("ts").alias("day")
-    return cold.read().select(*NEWS.key, _version("load_no"), "seq", "title", "ts", day)
+    return cold.read().select(*NEWS.key, "load_no", "seq", "title", "ts", day)
+
+
+def cold_table_maintenance(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    boundaries: Sequence[datetime] = (utc(2024, 1, 15), utc(2024, 1, 22), utc(2024, 1, 29)),
+    cluster_by: Sequence[str] = ("repository", "login"),
+    zorder_by: tuple[str, str] | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Append the events to a cold table in versions, compacting its closed days in between.
+
+    Maintenance runs at each of the `boundaries` but the first. Returns every row of an ordinary
+    read, with its version and the file that it came from.
+    """
+    log, path = read_log(spark, data_dir, GITHUB), root or new_folder(spark, GITHUB.cold_table)
+    cold = ColdTable(spark, path, GITHUB, log.schema, "ts")
+    for (number, load), moment in zip_longest(loads(log, boundaries), boundaries):
+        _append_load(cold, load, number)
+        if moment and number > 1:
+            cold.compact(date_of(moment), moment, cluster_by, zorder_by)
+    compacted = cold.is_compacted(F.col("file")).alias("compacted")
+    return cold.read(file=F.col("_metadata.file_path")).select(
+        "seq", _version(), "event_type", "repository", "ts", compacted, "file"
+    )
+
+
+def cold_schema_evolution(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    boundaries: Sequence[datetime] = (utc(2024, 1, 11), utc(2024, 1, 21)),
+    root: str | None = None,
+) -> DataFrame:
+    """Store the events' payload fields as typed columns that appear and widen from load to load.
+
+    The write log is cut into loads at the `boundaries`. Returns each stored value with the load
+    that added its column, and that column's type in the end.
+    """
+    log, fixed = read_log(spark, data_dir, GITHUB), ["seq", "event_id", "ts"]
+    path = root or new_folder(spark, "typed-events")
+    by_day_only = replace(GITHUB, cold_partitions=DATE_PARTS)
+    table = EvolvingTable(spark, path, by_day_only, log.select(*fixed).schema, "ts")
+    for number, load in loads(log, boundaries):
+        _require_unchanged(table.stored(), load, number)
+        table.append(spread(load.select(*fixed, "payload"), "seq"), number)
+    return table.cells().drop("event_id", "ts")
+
+
+def snapshot_restore(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feeds: Sequence[Feed] = tuple(FEEDS.values()),
+    taken_at: Sequence[datetime] = (utc(2024, 1, 28), AS_OF),
+    backup: str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Back up the hot tables at some times, and restore every snapshot to prove that it is whole.
+
+    The hot tables are built from the write log as it stood at each time. Returns the restored rows
+    with the snapshot that copied each; a later one copies only what the `backup` lacks.
+    """
+    root, restored = root or new_folder(spark, "snapshots"), new_folder(spark, "restored")
+
+    def back_up_and_restore(feed: Feed) -> Iterator[DataFrame]:
+        log = read_log(spark, data_dir, feed).where(audits.in_tier("hot"))
+        hot = _tiers_for(log, feed, root).hot
+        snapshots = Backup.of(hot, f"{backup or root}/backup/{feed.name}")
+        for number, moment in enumerate(taken_at, start=1):
+            committed = F.col("stored_at") < moment
+            _catch_up(hot, log.where(committed))
+            rows = hot.read(moment).where(committed).drop(VERSION)
+            snapshots.take(number, rows, hot.cutoff(moment), ["seq"])
+            table = snapshots.restore(number, f"{restored}/{feed.hot_table}_{number}")
+            yield table.read().select(
+                F.lit(number).alias("snapshot_no"),
+                F.lit(feed.name).alias("feed"),
+                "seq",
+                F.col("copied_by").cast("int"),
+                "ts",
+                F.col(_DETAILS[feed]).alias("detail"),
+            )
+
+    return union_all(for_each(spark, lambda feed: union_all(back_up_and_restore(feed)), feeds))
 
 
 def arxiv_revision_upsert(
@@ -155,9 +271,10 @@ def arxiv_revision_upsert(
     columns = ["id", "seq", *content, "ts"]
     path = root or new_folder(spark, "current-papers")
     table = KeyedTable(spark, path, log.select(*columns).schema, ARXIV.key)
-    for number, load in loads(log, [revised_from]):
-        table.upsert_newer(load.select(*columns), number)
-    earlier = table.read(before=2, columns=content).select("id", F.struct(*content).alias("was"))
+    first, revisions = (load.select(*columns) for _, load in loads(log, [revised_from]))
+    for load in (first, revisions):
+        table.upsert_newer(load, table.log.next_version())
+    earlier = last_copies(first, ARXIV.key).select("id", F.struct(*content).alias("was"))
     action = (
         F.when(F.col("was").isNull(), "inserted")
         .when(F.col("was") == F.struct(*content), "unchanged")
@@ -184,7 +301,7 @@ def apply_retention(
     def expire(feed: Feed) -> DataFrame:
         rows = read_log(spark, data_dir, feed).where(audits.in_tier("hot"))
         hot = _tiers_for(rows, feed, root, retention=retention).hot
-        hot.append(rows, version=1)
+        _catch_up(hot, rows)
         hot.drop_expired(as_of)
         before = rows.selectExpr("ts", "false AS is_after")
         after = hot.read(as_of).selectExpr("ts", "true AS is_after")
@@ -224,21 +341,24 @@ def metric_retention(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime = AS_OF + METRIC_RETENTION - 3 * HOUR,
     retention: timedelta = METRIC_RETENTION,
     max_bytes: int = METRIC_RETENTION_BYTES,
     root: str | None = None,
 ) -> DataFrame:
     """Write the metric samples that the limits on age and size keep, and count them per block.
 
-    If the samples of the retention period are too many, the oldest two-hour blocks go as well.
+    If the samples of the retention period measure more than `max_bytes`, labels included, the
+    oldest two-hour blocks go as well. The default time is one at which the sample data expires.
     """
     samples = read_table(spark, data_dir, "metric_samples")
     retained = F.col("ts") >= audits.sample_cutoff(samples, as_of - retention, max_bytes)
     kept = ParquetTable(spark, root or new_folder(spark, "retained-samples"), samples.schema)
     kept.create(samples.where(retained))
     return samples.groupBy(truncated("ts", audits.SAMPLE_BLOCK).alias("block_start")).agg(
-        F.count_if(retained).alias("n_kept"), F.count_if(~retained).alias("n_expired")
+        F.count_if(retained).alias("n_kept"),
+        F.count_if(~retained).alias("n_expired"),
+        F.sum(F.when(retained, audits.sample_bytes()).otherwise(0)).alias("kept_bytes"),
     )
 
 
@@ -284,13 +404,9 @@ def compact_and_cluster(
     """
     log, target = read_log(spark, data_dir, feed), root or new_folder(spark, "compacted")
     table = layout.compact(log, target, cold_partitions(feed, "ts"), cluster_by, rows_per_file)
-    return table.read().select(
-        "seq",
-        utc_day("ts").alias("day"),
-        *map(F.expr, cluster_by),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.row_index").alias("position"),
-    )
+    placed = table.read(file=F.col("_metadata.file_path"), position=F.col("_metadata.row_index"))
+    day = utc_day("ts").alias("day")
+    return placed.select("seq", day, *map(F.expr, cluster_by), "file", "position")
 
 
 def zorder_rewrite(
@@ -308,14 +424,14 @@ def zorder_rewrite(
     """
     log, target = read_log(spark, data_dir, GITHUB), root or new_folder(spark, "zordered")
     table = layout.zorder(log, target, columns, n_files)
-    return table.read().select("seq", *columns, F.col("_metadata.file_name").alias("file"))
+    return table.read(file=F.col("_metadata.file_name")).select("seq", *columns, "file")
 
 
 def _versioned(log: DataFrame, boundaries: Sequence[datetime], root: str | None) -> VersionedTable:
     spark = log.sparkSession
     table = VersionedTable(spark, root or new_folder(spark, "versions"), log.schema)
     for number, load in loads(log, boundaries):
-        table.append(load, number)
+        _append_load(table, load, number)
     return table
 
 

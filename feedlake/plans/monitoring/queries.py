@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlake import monitoring
 from feedlake.functions.labels import is_finite, label, series_text
-from feedlake.functions.times import HOUR, MINUTE
+from feedlake.functions.times import DAY, HOUR, MINUTE, date_of
 from feedlake.operators import alerts, panels, series
 from feedlake.operators.panels import Panel
 from feedlake.operators.series import Selector
@@ -16,7 +16,7 @@ from feedlake.plans.inputs import AS_OF
 from feedlake.runtime.sizes import spread
 from feedlake.runtime.workspace import new_folder
 from feedlake.sources.tables import read_table, stream_table
-from feedlake.storage.tables import KeyedTable, ParquetTable
+from feedlake.storage.tables import KeyedTable, ParquetTable, by_day
 from feedlake.streaming.metrics import AlertLog, CounterRates
 from feedlake.streaming.runner import UNTIL_DONE, StreamOptions
 
@@ -174,7 +174,7 @@ def dashboard_refresh(
     step: timedelta = MINUTE,
     root: str | None = None,
 ) -> DataFrame:
-    """Upsert all fourteen panels' values over the `span` up to `end`, and return their table.
+    """Upsert all fourteen panels' values over the `span` up to `end`, and return that span.
 
     The panels are listed in `monitoring.PANELS`. A chart then reads its rows instead of going
     through the samples. Once the table is filled, a refresh needs a `span` of minutes only.
@@ -182,9 +182,10 @@ def dashboard_refresh(
     samples = read_table(spark, data_dir, SAMPLES)
     values = panels.dashboard(samples, monitoring.PANELS, end, span, step)
     path = root or new_folder(spark, "dashboard")
-    table = KeyedTable(spark, path, values.schema, key=["panel", "labels", "tick"])
+    table = KeyedTable(spark, path, values.schema, ["panel", "labels", "tick"], by_day("tick"))
     table.upsert(values, table.log.next_version())
-    return table.read()
+    days = (date_of(end - back * DAY) for back in range(span.days + 2))
+    return table.read(days).where(F.col("tick").between(end - span, end))
 
 
 def sustained_alerts(

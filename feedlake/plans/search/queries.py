@@ -13,7 +13,7 @@ from feedlake.operators.joins import union_all
 from feedlake.operators.terms import term_positions
 from feedlake.plans.inputs import AS_OF, read_log, read_records, stream_log
 from feedlake.runtime.parallel import for_each
-from feedlake.runtime.workspace import new_folder
+from feedlake.runtime.workspace import materialize, new_folder
 from feedlake.sources.tables import read_table
 from feedlake.streaming.articles import SearchIndex
 from feedlake.streaming.runner import UNTIL_DONE, StreamOptions
@@ -33,6 +33,13 @@ FACETS = {
     DNS: ("record_type",),
 }
 
+#: By name: the payload path and value to look for, and the paths to count the matches by.
+PAYLOAD_SEARCHES = {
+    "merged": ("pull_request.merged", "true", ("pull_request.base.ref", "number")),
+    "bugs": ("issue.labels", "bug", ("action", "issue.labels")),
+    "main": ("ref", "refs/heads/main", ("commits.distinct", "forced")),
+}
+
 
 def keyword_lookup(
     spark: SparkSession,
@@ -77,6 +84,40 @@ def facet_counts(
     return union_all(for_each(spark, counted, facets)).withColumnRenamed("interval_start", "hour")
 
 
+def payload_facet_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    searches: Mapping[str, tuple[str, str, Sequence[str]]] = PAYLOAD_SEARCHES,
+    start: datetime = AS_OF - HOT_RETENTION,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Find hot events by a value inside their payload, and count them by other values in there.
+
+    An array on a path stands for all its elements. `search.lookup` gives the matching events
+    themselves, as do the `read` and `facets` commands for a deployment's tables.
+    """
+    events = read_log(spark, data_dir, GITHUB).where(audits.in_tier("hot"))
+    events = events.where(from_until("ts", start, end)).select("payload", "ts")
+
+    def counted(name: str) -> DataFrame:
+        path, value, facets = searches[name]
+        matches = materialize(search.lookup(events, f"payload.{path}", value))
+        counts = (
+            search.facet_values(matches, [f"payload.{facet}" for facet in facets], "ts")
+            .groupBy("field", "value")
+            .agg(F.count("*").alias("n_rows"), F.max("ts").alias("newest_ts"))
+        )
+        return search.within_bucket_limit(counts).select(
+            F.lit(name).alias("search"),
+            F.regexp_replace("field", r"^payload\.", "").alias("path"),
+            *("value", "n_rows", "newest_ts"),
+            F.lit(matches.count()).cast("bigint").alias("n_matches"),
+        )
+
+    return union_all(for_each(spark, counted, searches))
+
+
 def english_tokens(
     spark: SparkSession, data_dir: str, *, fields: Sequence[str] = ARXIV.text_fields
 ) -> DataFrame:

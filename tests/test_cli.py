@@ -78,7 +78,7 @@ def test_a_range_is_read_from_both_tiers(lake):
 
 
 def test_the_hot_tier_is_searched_and_counted(lake):
-    paper, title = tuples_of(lake.cold("arxiv").dropna(), "timestamp", "id", "title")[-1][1:]
+    paper, title = tuples_of(lake.cold("arxiv").select("timestamp", "id", "title").dropna())[-1][1:]
     lexicon = f"--lexicon-from {sample_data('sf0.001')}"
     found = lake.query(f"search --feed arxiv {lexicon} --k 1 --text {title.upper()}")
     assert tuples_of(found, "rank", "id") == [(1, paper)]
@@ -87,11 +87,37 @@ def test_the_hot_tier_is_searched_and_counted(lake):
     assert sum(n for (n,) in tuples_of(facets, "n")) == typed.count()
 
 
-@pytest.mark.parametrize("order", ["", "--zorder 4"])
-def test_compaction_keeps_the_rows(spark, lake, tmp_path, order):
-    run(f"compact {lake.options} {DNS_IN_JANUARY} --target {tmp_path}/new {order}")
-    rewritten = spark.read.parquet(f"{tmp_path}/new")
-    assert_same_rows(rewritten.select("query_id"), lake.cold("dns").select("query_id"))
+def test_payloads_are_searched_and_reports_run_on_the_ingested_tables(lake):
+    pushes = lake.cold("github").where("get_json_object(payload, '$.ref') = 'refs/heads/main'")
+    match = "--feed github --match payload.ref=refs/heads/main"
+    found = lake.query(f"read {match} --since 2023-01-01 --before 2025-01-01")
+    assert not pushes.isEmpty()
+    assert_same_rows(found.select("event_id"), pushes.select("event_id"))
+    facets = lake.query(f"facets {match} --fields payload.commits.distinct --interval 1d")
+    assert ("true",) in tuples_of(facets, "value")
+    daily = lake.query(f"report daily_repo_activity --lexicon-from {sample_data('sf0.001')}")
+    assert sum(n for (n,) in tuples_of(daily, "n_events")) == lake.cold("github").count()
+
+
+@pytest.mark.parametrize("choice", ["--before 2024-01-25", "--before 2024-01-29 --zorder"])
+def test_compaction_keeps_the_rows(lake, capsys, choice):
+    run(f"compact {lake.options} --feeds dns {choice}")
+    assert "dns 2024-01-2" in capsys.readouterr().out
+    from_cold = lake.query(f"read {DNS_IN_JANUARY}", as_of="2025-01-01")
+    assert_same_rows(from_cold.select("query_id"), lake.cold("dns").select("query_id"))
+
+
+def test_compaction_refuses_to_drop_the_columns_of_an_enrichment(lake):
+    with pytest.raises(ValueError, match="would lose the columns"):
+        run(f"compact --root {lake.root} --hot-root {lake.root}/fast --feeds news")
+
+
+def test_a_hot_table_is_backed_up_and_restored(spark, lake, tmp_path):
+    where = f"{lake.options} --feed dns --backup {tmp_path}/backup"
+    run(f"backup {where} --as-of 2024-01-31")
+    run(f"restore {where} --snapshot 1 --target {tmp_path}/restored")
+    hot = spark.read.parquet(f"{lake.root}/fast/dns_recent").drop("version")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/restored").drop("copied_by"), hot)
 
 
 def test_expiry_lists_the_folders_that_can_go(spark, tmp_path, capsys):

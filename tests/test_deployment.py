@@ -15,7 +15,7 @@ from feedlake.plans.ingestion.queries import all_feeds_end_to_end, topic_consump
 from feedlake.plans.inputs import AS_OF
 from feedlake.runtime.retry import RetryPolicy, WriteRefused
 from feedlake.sources.tables import read_table
-from feedlake.sources.topics import from_kafka_rows
+from feedlake.sources.topics import Consumer, from_kafka_rows
 from feedlake.storage.warehouse import WarehouseTable, embedded_database
 from feedlake.streaming.collectors import COLLECTORS
 from feedlake.streaming.deployment import Deployment
@@ -101,13 +101,13 @@ def test_any_source_survives_being_a_partition_and_old_records_go_cold_only(depl
     assert tuples_of(tiers.cold.read(), "article_id", "source") == expected
     assert tuples_of(tiers.hot.read(AS_OF), "article_id", "source") == expected[1:]
     own_day = tmp_path / "news_historical/year=2020/month=2/day=3"
-    assert list(own_day.glob("source=*/*/*.snappy.parquet"))
+    assert list(own_day.glob("source=*/*/*/*.snappy.parquet"))
 
 
 def test_enriched_records_reach_the_tiers_and_further_sinks(spark, deployment, tmp_path):
     url = embedded_database(spark)
-    warehouse = WarehouseTable(spark, url, ARXIV.cold_table, sequence="version")
-    sinks = [warehouse_sink(ARXIV, url), connector_sink("json", path=str(tmp_path / "export"))]
+    warehouse = WarehouseTable(spark, url, ARXIV.cold_table)
+    sinks = [warehouse_sink(ARXIV, warehouse), connector_sink("json", path=f"{tmp_path}/export")]
     transforms = [add_word_count("abstract")]
     deployment = replace(deployment, transforms={"arxiv": transforms}, sinks={"arxiv": sinks})
     publish(deployment, ARXIV, 1, PAPER)
@@ -178,3 +178,25 @@ def test_kafka_rows_are_ordered_by_time_partition_and_offset(spark):
     schema = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
     [row] = rows_of(from_kafka_rows(table_of(spark, schema, [("t", 3, 9, START, "é".encode())])))
     assert (row["message"], row["arrival"]) == ("é", [int(START.timestamp()) * 10**6, 3, 9])
+
+
+def test_the_limit_on_messages_reaches_kafka(deployment):
+    limited = replace(deployment, kafka_servers="queue", options=StreamOptions(batch_messages=500))
+    assert limited.topic(ARXIV).reader_options(Consumer("unused"))["maxOffsetsPerTrigger"] == "500"
+
+
+def test_a_processor_takes_a_folder_topic_a_few_messages_at_a_time(deployment):
+    limited = replace(deployment, options=StreamOptions(batch_messages=2))
+    publish(limited, ARXIV, 1, *({**PAPER, "id": name} for name in "abac"))
+    limited.process([ARXIV])
+    stored = limited.tiers(ARXIV).cold.read().selectExpr("id", "version div 1000000")
+    assert tuples_of(stored) == [("a", 1), ("b", 1), ("c", 2)]
+
+
+def test_a_new_consumer_does_not_replay_expired_messages(deployment, tmp_path):
+    publish(deployment, ARXIV, 1, {**PAPER, "id": "expired"})
+    next_week = replace(deployment, as_of=datetime.now(UTC) + timedelta(days=7))
+    assert next_week.expire(ARXIV) == [f"{tmp_path}/topics/arxiv_raw/version=1"]
+    publish(deployment, ARXIV, 2, {**PAPER, "id": "kept"})
+    deployment.process([ARXIV])
+    assert tuples_of(deployment.tiers(ARXIV).cold.read(), "id") == [("kept",)]

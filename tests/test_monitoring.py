@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlake import monitoring
 from feedlake.operators.alerts import AlertRule
@@ -57,7 +58,10 @@ def test_a_short_refresh_updates_its_ticks_and_keeps_the_others(spark, scrape, t
 
     assert refresh([(0, 1)], at(60), timedelta(hours=6)) == [(at(0), 1), (at(60), 1)]
     latest = refresh([(50, 0)], at(120), timedelta(minutes=1))
-    assert latest == [(at(0), 1), (at(60), 0), (at(120), 0)]
+    assert latest == [(at(60), 0), (at(120), 0)]
+    stored = spark.read.parquet(str(tmp_path / "panels")).groupBy("tick", "event_day")
+    newest = stored.agg(F.max_by("value", "version")).drop("event_day")
+    assert tuples_of(newest) == [(at(0), 1), (at(60), 0), (at(120), 0)]
 
 
 def test_an_alert_fires_once_it_has_held_for_the_whole_wait(spark, scrape):
@@ -108,12 +112,14 @@ def test_a_target_that_never_returns_is_still_a_gap(spark, scrape):
     assert tuples_of(gaps) == [("job=a", at(120), at(241), 121.0), ("job=a", at(241), None, 359.0)]
 
 
-@pytest.mark.parametrize("max_bytes, n_kept", [(1000, 4), (63, 3), (47, 1), (0, 0)])
+@pytest.mark.parametrize("max_bytes, n_kept", [(88, 4), (87, 3), (65, 1), (0, 0)])
 def test_samples_expire_by_age_and_in_whole_blocks_by_size(
     spark, scrape, tmp_path, max_bytes, n_kept
 ):
     hours = [0, 1, 2, 3, 4]
-    data_dir, root = scrape("up", [(3600 * hour, 1) for hour in hours]), str(tmp_path / "out")
+    # Each sample measures 22 bytes: 16 for its time and value, and 6 for its name and label.
+    data_dir = scrape("up", [(3600 * hour, 1) for hour in hours], job="a")
+    root = str(tmp_path / "out")
     limits = {"retention": timedelta(hours=4), "max_bytes": max_bytes}
     report = metric_retention(spark, data_dir, as_of=at(hours=5), root=root, **limits)
     assert sum(row["n_kept"] for row in rows_of(report)) == n_kept

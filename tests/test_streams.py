@@ -1,17 +1,23 @@
 """Streaming jobs give the batch result, however the rows are cut up, delayed and interrupted."""
 
+import random
 import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedlake.monitoring import ALERT_RULES, JOB_STATUS
 from feedlake.plans.catalog import all_jobs, equivalent_sql
-from feedlake.sources.tables import stream_table
+from feedlake.runtime.parallel import for_each
+from feedlake.runtime.session import temporary_settings
+from feedlake.runtime.sizes import BROADCAST_SETTING
+from feedlake.sources.tables import stream_table, table_arrivals
 from feedlake.storage.tables import VersionedTable
 from feedlake.streaming import runner
-from feedlake.streaming.dns import FloodDetector, LookupTracker
+from feedlake.streaming.dns import LookupTracker
+from feedlake.streaming.floods import FloodDetector
 from feedlake.streaming.metrics import AlertLog
 from feedlake.streaming.runner import StreamOptions, run_first_copies
 from tests.failures import lost_commits
@@ -31,6 +37,7 @@ STREAMED_TABLES = {
     "dns_unanswered": "dns_messages",
     "dns_flood_sessions_stream": "dns_messages",
     "dns_enrich_stream": "dns_messages",
+    "dns_record_history_stream": "dns_messages",
     "github_enrich_stream": "github_events",
     "news_enrich_stream": "news_articles",
     "search_index_stream": "news_articles",
@@ -98,6 +105,48 @@ def test_daily_activity_counts_nothing_twice(spark, tmp_path):
     assert_same_rows(result, sql_result(tmp_path, exact))
 
 
+def test_the_lowest_seq_wins_although_its_file_is_the_newest(spark, tmp_path):
+    def check(name):
+        folder, table = tmp_path / name, STREAMED_TABLES[name]
+        land(folder, "lexicon", rough_table("sf0.01", "lexicon"))
+        rows = rough_table("sf0.01", table).sort_by("seq")
+        for part in (rows[len(rows) // 2 :], rows[: len(rows) // 2]):
+            land(folder, table, part)
+            time.sleep(0.01)
+        result = JOBS[name](spark, str(folder), options=FILE_BY_FILE)
+        assert_same_rows(result, sql_result(folder, equivalent_sql(JOBS[name])))
+
+    for_each(spark, check, ["github_process_stream", "dns_pair_stream", "trending_terms_stream"])
+
+
+def test_a_resumed_stream_looks_ahead_in_its_new_files_too(spark, tmp_path):
+    def deliver(*copies):
+        for seq, event_id in copies:
+            event = {"event_id": event_id, "repository": f"copy {seq}"}
+            land(tmp_path / "in put", "github_events", logged([event], seq))
+            time.sleep(0.01)
+        job, root = JOBS["daily_repo_activity_stream"], str(tmp_path / "root")
+        result = job(spark, str(tmp_path / "in put"), options=FILE_BY_FILE, root=root)
+        return tuples_of(result, "repository", "n_events")
+
+    assert deliver((9, "a"), (1, "a")) == [("copy 1", 1)]
+    assert deliver((19, "b"), (11, "b")) == [("copy 1", 1), ("copy 11", 1)]
+    arrivals = table_arrivals(spark, str(tmp_path / "in put"), "github_events", batch_bytes=1)
+    assert arrivals.backlog(str(tmp_path / "root" / "checkpoint")) is None
+
+
+def test_a_large_lookup_leaves_nothing_in_scratch_batch_after_batch(spark, tmp_path):
+    job, shared = JOBS["github_enrich_stream"], Path(spark.conf.get("spark.checkpoint.dir"))
+    land(tmp_path, "repos", rough_table("sf0.01", "repos"))
+    for part in deliveries(rough_table("sf0.01", "github_events"), 3):
+        land(tmp_path, "github_events", part)
+    before = set(shared.glob("feedlake/*/scratch-*"))
+    with temporary_settings(spark, {BROADCAST_SETTING: "0"}):
+        result = job(spark, str(tmp_path), options=FILE_BY_FILE)
+    assert_same_rows(result, sql_result(tmp_path, equivalent_sql(job)))
+    assert set(shared.glob("feedlake/*/scratch-*")) == before
+
+
 class Dedupe:
     """Streams events into a table of their first copies."""
 
@@ -169,6 +218,32 @@ def test_a_query_waits_then_times_out_and_a_late_response_withdraws_that(spark,
     assert tuples_of(tracker.pairs()) == [("q", "just in time", 300_000_000, 0)]
 
 
+def test_the_files_hold_each_timeout_once_across_restarts(spark, tmp_path):
+    def deliver(first_seq, *messages):
+        land(tmp_path, "dns_messages", logged(list(messages), first_seq))
+        JOBS["dns_unanswered"](spark, str(tmp_path), options=FILE_BY_FILE, root=str(tmp_path / "r"))
+        return tuples_of(spark.read.parquet(str(tmp_path / "r/timeouts")), "query_id", "withdrawn")
+
+    assert deliver(1, message("q", 0)) == [("q", False)]
+    land(tmp_path, "dns_messages", logged([message("answered", 1000)], 2))
+    time.sleep(0.01)
+    assert deliver(3, message("response", 1001, is_response=True)) == [("q", False)]
+
+
+def test_sessions_that_grow_and_merge_in_any_order_count_each_name_once(spark, tmp_path):
+    chance, job = random.Random(3), JOBS["dns_flood_sessions_stream"]
+    for batch in range(4):
+        queries = [
+            message(f"{batch}-{n}", chance.randrange(-900, 900), domain=f"{n % 40}.zone.example")
+            | {"client": chance.choice("aaabc")}
+            for n in chance.sample(range(1000), 70)
+        ]
+        land(tmp_path, "dns_messages", logged(queries, 100 * batch))
+    expected = sql_result(tmp_path, equivalent_sql(job))
+    assert len(expected) > 3
+    assert_same_rows(job(spark, str(tmp_path), options=FILE_BY_FILE), expected)
+
+
 def test_a_late_query_joins_two_sessions_that_span_days(spark, tmp_path):
     def queries(*hours):
         return [message(f"q{h}", 3600 * h, domain=f"h{h}.tunnel.example") for h in hours]
