@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 from types import UnionType
@@ -27,9 +27,12 @@ _READERS = {
 
 def add_commands(commands) -> None:
     commands.add_parser("jobs", help="List the ready-made jobs.").set_defaults(command=_list)
-    runner = commands.add_parser("run", help="Run a ready-made job.")
-    by_name = runner.add_subparsers(metavar="JOB", required=True)
-    for name, job in catalog.all_jobs().items():
+    add_jobs(commands.add_parser("run", help="Run a ready-made job."), catalog.all_jobs())
+
+
+def add_jobs(parser: argparse.ArgumentParser, jobs: Mapping[str, catalog.Job]) -> None:
+    by_name = parser.add_subparsers(metavar="JOB", required=True)
+    for name, job in jobs.items():
         _add_job(by_name.add_parser(name, description=inspect.getdoc(job)), job)
 
 

@@ -4,6 +4,7 @@ import importlib
 import inspect
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,10 @@ AREAS = ("ingestion", "lifecycle", "search", "monitoring", "dns", "papers", "new
 
 
 def jobs_in(area: str) -> dict[str, Job]:
-    module = importlib.import_module(f"feedlake.plans.{area}.queries")
+    return jobs_of(importlib.import_module(f"feedlake.plans.{area}.queries"))
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
     return {
         name: job
         for name, job in vars(module).items()
