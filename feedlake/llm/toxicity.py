@@ -41,8 +41,8 @@ _MAX_COUNT = 3
 #: Beside labelled documents, all others weigh that share of them, but at least as much as so many.
 _UNLABELLED_SHARE = 0.25
 _LEAST_UNLABELLED_WEIGHT = 500
-#: Telling terms start to count as dense at one in so many words.
-_SPARSE_WORDS = 512
+#: A text's density is the most words with a telling term that it has within so many.
+_PASSAGE_WORDS = 256
 _MAX_ITERATIONS = 60
 
 _TERM_COUNTS = pa.schema({"term": pa.int64(), "n_toxic": pa.float32(), "n": pa.int32()})
@@ -73,10 +73,12 @@ class Features:
         Both are on a scale of powers of two. Density pools all telling terms, so that a rare one,
         whose own weight is uncertain, profits from what the others have shown.
         """
-        owners, tokens = terms.find(self.vocabulary)
-        n_hits = np.bincount(owners[tokens < self.n_telling], minlength=len(terms.n_words))
-        density = np.frexp(n_hits * _SPARSE_WORDS // np.maximum(terms.n_words, 1))[1]
-        return *_capped(owners, tokens), density, np.frexp(terms.n_words)[1]
+        owners, words, tokens = terms.find(self.vocabulary)
+        hits = tasks.distinct(((owners << 32) + words)[tokens < self.n_telling])
+        in_passage = np.searchsorted(hits, hits + _PASSAGE_WORDS) - np.arange(len(hits))
+        most = np.zeros(len(terms.n_words), np.int64)
+        np.maximum.at(most, hits >> 32, in_passage)
+        return *_capped(owners, tokens), np.frexp(most)[1], np.frexp(terms.n_words)[1]
 
 
 @dataclass(frozen=True)

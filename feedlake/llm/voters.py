@@ -13,22 +13,23 @@ _STEM_BYTES = (4, 6)
 
 
 class Terms:
-    """The hashed words and stems of some texts, and the number of the text that each is in."""
+    """The hashed words and stems of some texts, with the number of each one's word and text."""
 
     def __init__(self, texts: pa.Array):
         words = Words.plain(texts)
         self.texts, self.n_words = texts, words.counts
-        owners = np.repeat(np.arange(len(texts)), self.n_words)
-        longer = {size: words.lengths > size for size in _STEM_BYTES}
+        longer = {size: np.flatnonzero(words.lengths > size) for size in _STEM_BYTES}
         stems = (words.hashes(size)[chosen] for size, chosen in longer.items())
         self.hashes = np.concatenate([words.hashes(), *stems]).view(np.int64)
-        self.owners = np.concatenate([owners, *(owners[chosen] for chosen in longer.values())])
+        self.words = np.concatenate([np.arange(len(words.lengths)), *longer.values()])
+        self.owners = np.repeat(np.arange(len(texts)), self.n_words)[self.words]
 
-    def find(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each occurrence of a term of `vocabulary`: its text, and its place in there."""
+    def find(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The occurrences of `vocabulary` in order: each one's text, word, and place in there."""
         places = pc.index_in(self.hashes, pa.array(vocabulary, pa.int64())).fill_null(-1).to_numpy()
         found = np.flatnonzero(places >= 0)
-        return self.owners[found], places[found]
+        found = found[np.argsort(self.words[found], kind="stable")]
+        return self.owners[found], self.words[found], places[found]
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ VOTERS: tuple[Voter, ...] = (
 def votes(terms: Terms, voters: tuple[Voter, ...]) -> np.ndarray:
     """For each text, whether each voter fires."""
     listed = lexicon_terms(voters)
-    owners, places = terms.find(listed)
+    owners, _, places = terms.find(listed)
     fired = np.zeros((len(terms.texts), len(voters)), bool)
     for number, voter in enumerate(voters):
         if isinstance(voter, Pattern):
