@@ -28,13 +28,18 @@ def pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
         return (100 + percent) * overlap >= percent * (size + other_size)
 
     prefixes = _prefixes(materialize(sets), percent)
-    contested = prefixes.groupBy("token").agg(
-        F.min("size").alias("least_size"),
-        F.mode("party", deterministic=True).alias("majority"),
-        F.count("*").alias("n"),
-        _several_parties(),
+    contested = materialize(
+        prefixes.groupBy("token", "party")
+        .agg(F.min("size").alias("size"), F.count("*").alias("n"))
+        .groupBy("token")
+        .agg(
+            F.min("size").alias("least_size"),
+            F.max(F.struct("n", "party"))["party"].alias("majority"),
+            F.sum("n").alias("n"),
+            _several_parties(),
+        )
+        .where("several_parties")
     )
-    contested = materialize(contested.where("several_parties"))
     hopeful = join_lookup(prefixes, contested, ["token"], frequency="n").where(
         suffices(F.col("remaining"), F.col("size"), F.col("least_size"))
     )
