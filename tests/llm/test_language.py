@@ -73,7 +73,7 @@ def test_a_long_text_is_judged_by_all_of_it(spark, models):
 
 def test_foreign_and_letterless_texts_are_rejected(spark, models):
     noise = "".join(random.Random(0).choices("kitonamr ", k=500))
-    texts = ["The quick brown fox jumps over the lazy dog", "塔" * 20, noise, None, "", "12 + 3\u0301"]
+    texts = ["The quick brown fox jumps over a dog", "塔" * 20, noise, None, "", "12 + 3\u0301"]
     rows = by_id(identify_languages(documents(spark, texts), models))
     assert all(row["rejected"] for row in rows)
     assert all(row["lang_pred"] in SYLLABLES for row in rows[:3])

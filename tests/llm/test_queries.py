@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.llm import credentials, quality, queries
+from feedlake.llm.__main__ import main
 from feedlake.plans.catalog import equivalent_sql
 from feedlake.runtime.parallel import for_each
+from tests.failures import lose_executors
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, prose, save
 from tests.support import assert_same_rows, plan_of, sample_data, sample_table, sql_result, table_of
@@ -141,6 +143,18 @@ def test_quality_and_secret_scans_run_no_python_on_executors(spark, monkeypatch)
     assert len(plans) > 6 and not any(name in plan for plan in plans for name in forbidden)
 
 
+@pytest.mark.parametrize("job", [queries.repeated_passages, queries.archive_round_trip])
+def test_result_is_the_same_when_executors_are_lost(spark, results, job):
+    with lose_executors(spark):
+        result = job(spark, sample_data("sf0.01"))
+    assert_same_rows(result, results[job])
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path, results):
+    main(f"license_scan --data-dir {sample_data('sf0.01')} --output {tmp_path}/rows".split())
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), results[queries.license_scan])
+
+
 def test_every_odd_row_gets_one_row_of_each_result(spark, tmp_path, results):
     tables = odd_tables(spark)
     ids = Counter(tables["documents"].toArrow()["doc_id"].to_pylist())
