@@ -91,7 +91,8 @@ def deep_parts_cut(text: Column) -> Column:
     up_to_bracket = F.lit(rf'(?s)\G(?:{_STRING}|[^"\[\]{{}}]++)*+[\[\]{{}}]')
     start = F.expr("struct(0 AS depth, 0 AS at, array(0) AS cuts)")
     cut = F.aggregate(F.regexp_extract_all(text, up_to_bracket, 0), start, step, without_cuts)
-    return F.when(F.octet_length(text) >= 2 * _MAX_DEPTH, cut)
+    has_brackets_enough = F.regexp_count(text, F.lit(r"[\[{]")) >= _MAX_DEPTH
+    return F.when((F.octet_length(text) >= 2 * _MAX_DEPTH) & has_brackets_enough, cut)
 
 
 def is_too_deep(text: Column) -> Column:

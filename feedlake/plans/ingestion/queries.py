@@ -17,7 +17,7 @@ from feedlake.plans.reports import HEADLINE_FIGURES, write_reports
 from feedlake.runtime.parallel import for_each
 from feedlake.runtime.sizes import spread
 from feedlake.runtime.workspace import materialize, new_folder
-from feedlake.sources import news
+from feedlake.sources import dns, news
 from feedlake.sources.messages import decode, decode_trusted
 from feedlake.sources.tables import read_table, table_path
 from feedlake.sources.topics import Consumer, TopicLog
@@ -153,12 +153,8 @@ def dns_collect(
     return records.withColumns(sizes).drop("questions", "answers")
 
 
-def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return COLLECTORS[DNS].parse(read_table(spark, data_dir, "dns_packets"))
-
-
-def _dns_section(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
-    messages = _captures(spark, data_dir).where("reason IS NULL")
+def _dns_section(packets: DataFrame, section: str) -> DataFrame:
+    messages = dns.parse_packets(packets).where("reason IS NULL")
     items = F.posexplode(F.col("record")[section]).alias("position", "item")
     return messages.select("record.capture_id", items).select("capture_id", "position", "item.*")
 
@@ -168,7 +164,7 @@ def dns_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Names are as they were sent, with their case and final dot, and odd bytes are escaped.
     """
-    return _dns_section(spark, data_dir, "questions")
+    return _dns_section(read_table(spark, data_dir, "dns_packets"), "questions")
 
 
 def dns_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,12 +172,14 @@ def dns_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Data is written as in a zone file. A record that a response repeats is listed once.
     """
-    return _dns_section(spark, data_dir, "answers")
+    responses = read_table(spark, data_dir, "dns_packets").where(dns.holds_response())
+    return _dns_section(responses, "answers")
 
 
 def dns_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captures that hold no valid DNS message, with the reason and the payload in hex."""
-    rejects = _captures(spark, data_dir).where("reason IS NOT NULL")
+    packets = read_table(spark, data_dir, "dns_packets")
+    rejects = dns.parse_packets(packets).where("reason IS NOT NULL")
     return rejects.selectExpr("origin[0] AS capture_id", "reason", "raw")
 
 

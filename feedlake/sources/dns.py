@@ -42,6 +42,11 @@ def deframe(transport: Column, payload: Column) -> Column:
     )
 
 
+def holds_response() -> Column:
+    """Whether a capture's header says that it is a response. The rest need not be decoded."""
+    return network.is_response(uint16(deframe(F.col("transport"), F.col("payload")), 2))
+
+
 def _read_sections(message: Column) -> Column:
     @F.arrow_udf(from_arrow_type(_SECTIONS))
     def read_sections(messages: pa.Array) -> pa.Array:

@@ -194,7 +194,7 @@ class VersionedTable(ParquetTable):
 
     def missing_from(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of `rows` whose `key` the table lacks. Only its key columns are read."""
-        return join_null_safe(rows, self.read().select(*key), key, "left_anti")
+        return join_null_safe(rows, self.read().select(*key).distinct(), key, "left_anti")
 
     def stored(self, folders: Column | None = None, under: Iterable | None = None) -> DataFrame:
         # A write may start or finish while the files are being listed.
