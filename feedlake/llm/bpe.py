@@ -8,7 +8,7 @@ the `tokenizers` library for the whole text.
 
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -173,13 +173,18 @@ def _id_lists(encoded: list[np.ndarray]) -> pa.Array:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, leaf_characters: int = LEAF_CHARACTERS
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    leaf_characters: int = LEAF_CHARACTERS,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """`doc_id` and `token_ids` for each row, without truncation, padding or added markers.
 
     A null or empty text has no ids. The text of an added token, such as the end-of-text marker,
     becomes that token. Only texts longer than a leaf are shuffled; repeated rows among those are
     encoded once and returned as often as they came.
+
+    `with_decoded` adds what `decode` would, without sending the ids to Python a second time.
     """
     spark = docs.sparkSession
     shared = share(spark, vocabulary)
@@ -194,24 +199,34 @@ def encode(
         leaves = ([leaf.values.to_numpy() for leaf in tree.values] for tree in trees)
         return _id_lists(list(map(shared.value.concatenate, leaves)))
 
+    def outcome(compute_ids: Callable[[pa.Array], pa.Array], column: str) -> Column:
+        kind = pa.struct({"token_ids": _IDS} | ({"decoded": pa.string()} if with_decoded else {}))
+
+        def compute(values: pa.Array) -> pa.Array:
+            ids = compute_ids(values)
+            decoded = [pa.array(shared.value.decode(ids), pa.string())] if with_decoded else []
+            return pa.StructArray.from_arrays([ids, *decoded], fields=list(kind))
+
+        return batch_function(spark, compute, kind)(column).alias("outcome")
+
     texts = on_all_cores(docs.select("doc_id", whole_text().alias("text")))
     is_leaf = F.length("text") <= leaf_characters
-    ids = batch_function(spark, encode_leaves, _IDS)("text").alias("token_ids")
     halves = batch_function(spark, halve, pa.list_(pa.string()))("text").alias("halves")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "token_ids")))["token_ids"]
+    in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
     trees = (
         texts.where(~is_leaf)
         .select("doc_id", digest_of(F.col("text")).alias("digest"), halves)
         .select("doc_id", "digest", F.posexplode("halves").alias("place", "text"))
         .groupBy("doc_id", "digest", "place", "text")
         .count()
-        .select("doc_id", "digest", "count", "place", ids)
+        .withColumn("ids", batch_function(spark, encode_leaves, _IDS)("text"))
         .groupBy("doc_id", "digest", "count")
         .agg(in_order.alias("leaves"))
-        .withColumn("token_ids", batch_function(spark, concatenate, _IDS)("leaves"))
-        .select("doc_id", "token_ids", F.explode(F.sequence(F.lit(1), "count")))
+        .select("doc_id", "count", outcome(concatenate, "leaves"))
+        .select("doc_id", "outcome", F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
     )
-    return texts.where(is_leaf).select("doc_id", ids).union(trees.select("doc_id", "token_ids"))
+    leaves = texts.where(is_leaf).select("doc_id", outcome(encode_leaves, "text"))
+    return leaves.union(trees.drop("copy")).select("doc_id", "outcome.*")
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -80,9 +80,9 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and report digests of its token ids and decoded text."""
     vocabulary = bpe.Vocabulary.load(spark, tokenizer_file)
-    encoded = bpe.encode(load(spark, data_dir, "documents"), vocabulary)
+    encoded = bpe.encode(load(spark, data_dir, "documents"), vocabulary, with_decoded=True)
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(encoded, vocabulary).select(
+    return encoded.select(
         "doc_id",
         _size(F.col("token_ids")).alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),

@@ -44,7 +44,7 @@ def test_texts_of_any_length_equal_the_library_and_decode_again(spark, library_i
     vocabulary = bpe.Vocabulary.load(spark, str(tokenizer_file()))
     unbroken = ["a" * 20_001, " " * 9_000 + "x", "塔\U0001f600" * 3_000, "<|endoftext|>" * 300]
     texts = [*ODD_TEXTS, prose(0, 30_000, "bb"), *unbroken]
-    rows = by_id(bpe.decode(bpe.encode(documents(spark, texts), vocabulary, 500), vocabulary))
+    rows = by_id(bpe.encode(documents(spark, texts), vocabulary, 500, with_decoded=True))
     assert [row["token_ids"] for row in rows] == [library_ids(text) for text in texts]
     assert [row["decoded"] for row in rows] == [text or "" for text in texts]
 
