@@ -29,9 +29,11 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 #: Texts are halved until no piece has more code points than this.
 LEAF_CHARACTERS = 2**15
 
-#: How a byte-level pre-tokenizer splits text before merging.
+#: How a byte-level pre-tokenizer splits text before merging. White space is first taken in blocks,
+#: which matches the same and keeps a run of millions from overflowing the backtracking stack.
 _SPLIT_PATTERN = (
-    r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
+    r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)"""
+    r"|(?:\s{256})*\s+(?!\S)|\s+"
 )
 #: A cut changes that split for fewer bytes than this, apart from cutting an added token.
 _SPLIT_CONTEXT_BYTES = 16

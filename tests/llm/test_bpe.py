@@ -40,6 +40,12 @@ def test_pieces_cut_anywhere_join_to_the_ids_of_the_whole(vocabulary, library_id
     assert vocabulary.concatenate(leaves).tolist() == library_ids(text)
 
 
+def test_a_window_can_grow_over_millions_of_line_breaks(vocabulary, library_ids):
+    halves = ["x" + "\n" * 1_200_001, "\n" * 1_200_000 + "y"]
+    joined = vocabulary.concatenate(list(map(vocabulary.encode, halves)))
+    assert joined.tolist() == library_ids("".join(halves))
+
+
 def test_texts_of_any_length_equal_the_library_and_decode_again(spark, library_ids):
     vocabulary = bpe.Vocabulary.load(spark, str(tokenizer_file()))
     unbroken = ["a" * 20_001, " " * 9_000 + "x", "塔\U0001f600" * 3_000, "<|endoftext|>" * 300]
