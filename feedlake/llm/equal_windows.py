@@ -1,15 +1,25 @@
 """Reading the repeated windows of a collection off its suffix array."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from feedlake.llm.collection_bwt import sort_suffixes
-from feedlake.llm.tasks import flat_bytes
+from feedlake.llm.tasks import flat_bytes, run_starts
 
 _SYMBOLS_PER_WINDOW = 12
 
 
+class Ranges(NamedTuple):
+    """In each `segment`, the windows that start from `start` to before `end`."""
+
+    segment: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+
 class Collection:
     """Segments as strings of symbols, each a block of bytes, aligned with the segment's anchor.
 
@@ -39,8 +49,8 @@ class Collection:
         self._alphabet = flat_bytes(encoded.dictionary.take(order))[0].reshape(-1, self._width)
         self._symbols = _inverse(order.to_numpy())[encoded.indices.to_numpy()] + 1
 
-    def repeated_ranges(self, folder: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where repeated windows start: the segment, and a range of positions in it."""
+    def compare_windows(self, folder: str) -> tuple[Ranges, Ranges]:
+        """The windows that are repeated, and those that are the first of their kind."""
         place, before, common = sort_suffixes(self._symbols, self._offsets, folder)
         shared = self._shared_bytes(place, common)
         is_long = shared > self._window - self._width
@@ -52,18 +62,24 @@ class Collection:
         shared_ending = np.append(0, _agreement(backwards[:-1], backwards[1:]))
         ending = _inverse(by_ending)[before[matters] - 1]
 
-        is_repeated = np.zeros(len(self._is_start), bool)
+        is_repeated, is_first = np.zeros_like(self._is_start), self._is_start.copy()
         for lead in range(self._width):
             inside = np.flatnonzero(self._is_start[block_at - lead])
             same_rest = np.cumsum(shared < self._window - lead)[inside]
             same_lead = np.cumsum(shared_ending < lead)[ending[inside]]
-            windows = (same_rest << 32) + same_lead
-            order = np.argsort(windows, kind="stable")
-            twins = np.flatnonzero(np.diff(windows[order]) == 0)
-            is_repeated[block_at[inside[order[np.append(twins, twins + 1)]]] - lead] = True
-        starts, ends = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
+            kinds = (same_rest << 32) + same_lead
+            order = np.argsort(kinds, kind="stable")
+            starts, groups = block_at[inside[order]] - lead, run_starts(kinds[order])
+            firsts = np.minimum.reduceat(starts, groups).repeat(np.diff(groups, append=len(starts)))
+            later = np.flatnonzero(starts != firsts)
+            is_repeated[starts[later]] = is_repeated[firsts[later]] = True
+            is_first[starts[later]] = False
+        return self._ranges(is_repeated), self._ranges(is_first)
+
+    def _ranges(self, flags: np.ndarray) -> Ranges:
+        starts, ends = np.flatnonzero(np.diff(flags, prepend=False)).reshape(-1, 2).T
         segment = np.searchsorted(self._first_starts, starts, "right") - 1
-        return segment, starts - self._first_starts[segment], ends - self._first_starts[segment]
+        return Ranges(segment, *(bound - self._first_starts[segment] for bound in (starts, ends)))
 
     def _shared_bytes(self, place: np.ndarray, common: np.ndarray) -> np.ndarray:
         """Common prefixes in bytes: the whole symbols, and the start of the first that differ."""

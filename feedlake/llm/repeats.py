@@ -7,22 +7,25 @@ string, so Spark first turns the corpus into many small collections of short str
 1. Equal windows have the same anchor, so a window whose anchor occurs once goes no further.
 2. Consecutive windows with one anchor form a segment, less than two windows long. Segments are
    shuffled by anchor, and each task builds collections from whole anchors.
-3. Where an anchor is too frequent for one task, its segments are treated as a corpus of their own:
-   copies are folded, and the rest is split again by longer anchors. Nothing is capped or dropped.
+3. An anchor that is too frequent for one task is salted. Each of its shards is searched, and hands
+   on one of every distinct window. Those form a much smaller corpus, which is searched in turn
+   with longer anchors. Nothing is capped or dropped.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm import corpus, tasks
 from feedlake.llm.anchors import Runs, anchor_runs
-from feedlake.llm.equal_windows import Collection
-from feedlake.operators.joins import broadcast_if_small, join_lookup, union_all
+from feedlake.llm.equal_windows import Collection, Ranges
+from feedlake.operators.joins import broadcast_if_small, join_lookup
 from feedlake.runtime import files
 from feedlake.runtime.workspace import materialize, scratch_folder
 
@@ -31,12 +34,17 @@ _SEGMENTS = pa.schema(
     {
         "anchor": pa.int64(),
         "anchor_at": pa.int32(),
+        "n_shards": pa.int64(),
         "digest": pa.binary(),
         "start": pa.int32(),
         "data": pa.binary(),
     }
 )
-_RANGES = pa.schema({"digest": pa.binary(), "start": pa.int32(), "end": pa.int32()})
+_FINDINGS = pa.schema(
+    {"digest": pa.binary(), "start": pa.int32(), "end": pa.int32(), "data": pa.binary()}
+)
+#: Numbers of shards are powers of this, so that neighbouring anchors mostly have the same.
+_SHARD_STEP = 8
 
 
 @dataclass(frozen=True)
@@ -47,9 +55,14 @@ class RepeatSearch:
     max_segments_per_anchor: int = 1024
     collection_bytes: int = 2**23
 
-    def anchor_lengths(self) -> list[int]:
+    def anchor_length(self, level: int) -> int:
         """Short anchors give few segments; long ones split what is still crowded."""
-        return [max(self.window // 6, 1), self.window - self.window // 8, self.window]
+        lengths = max(self.window // 6, 1), self.window - self.window // 8, self.window
+        return lengths[min(level, 2)]
+
+    def crowd(self, level: int) -> int:
+        """Once anchors cannot grow any more this limit does, so that the search always ends."""
+        return self.max_segments_per_anchor * 2 ** max(level - 2, 0)
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -64,7 +77,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
         raise ValueError("a window has at least two bytes")
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     strings = corpus.on_all_cores(docs.select(data.alias("data")))
-    starts = _repeated_starts(strings, search, search.anchor_lengths())
+    starts = _repeated_starts(strings, search, level=0)
     spans = _span_lists(starts.withColumn("end", F.col("end") + search.window - 1))
     marked = corpus.with_looked_up(docs, "removed_spans", corpus.digest_of(data), spans)
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
@@ -77,12 +90,9 @@ def _span_lists(ranges: DataFrame) -> DataFrame:
     return materialize(corpus.merged_spans(ranges, ["digest"]).groupBy("digest").agg(in_order))
 
 
-def _repeated_starts(strings: DataFrame, search: RepeatSearch, lengths: Sequence[int]) -> DataFrame:
-    """Per `digest` of `strings(data)`: ranges from `start` to `end` where repeated windows start.
-
-    `lengths` are those of the anchors for this level and the ones below.
-    """
-    window, anchor_length = search.window, lengths[0]
+def _repeated_starts(strings: DataFrame, search: RepeatSearch, level: int) -> DataFrame:
+    """Per `digest` of `strings(data)`: from which `start` to which `end` repeated windows start."""
+    window, anchor_length = search.window, search.anchor_length(level)
     list_runs = tasks.batch_function(
         strings.sparkSession, lambda data: _run_lists(data, window, anchor_length), pa.list_(_RUN)
     )
@@ -94,70 +104,85 @@ def _repeated_starts(strings: DataFrame, search: RepeatSearch, lengths: Sequence
     copied = distinct.where("count > 1").selectExpr(
         "digest", "0 AS start", "element_at(runs, -1).end AS end"
     )
-    stretches = _shared_stretches(strings, distinct.select("digest", F.inline("runs")), search)
-
-    def segments(of: DataFrame) -> DataFrame:
-        return tasks.map_batches(of, lambda rows: _cut(rows, window, anchor_length), _SEGMENTS)
+    runs = distinct.select("digest", F.inline("runs"))
+    stretches = _shared_stretches(strings, runs, window, search.crowd(level))
+    segments = tasks.map_batches(stretches, partial(_cut, window, anchor_length), _SEGMENTS)
+    findings = materialize(_search_shards(segments, search))
+    found = copied.union(findings.where("data IS NULL").drop("data"))
+    if stretches.where("n_shards > 1").isEmpty():
+        return found
+    return found.union(_across_shards(findings.where("data IS NOT NULL"), search, level + 1))
 
-    found = [copied, _search_collections(segments(stretches.where("NOT crowded")), search)]
-    if not (crowded := stretches.where("crowded")).isEmpty():
-        found.append(_search_crowded(segments(crowded), search, lengths[1:]))
-    return union_all(found)
 
+def _shared_stretches(strings: DataFrame, runs: DataFrame, window: int, crowd: int) -> DataFrame:
+    """The `data` from `start` on in which every window has an anchor that occurs elsewhere too.
 
-def _shared_stretches(strings: DataFrame, runs: DataFrame, search: RepeatSearch) -> DataFrame:
-    """The `data` from `start` on in which every window has an anchor that occurs elsewhere too."""
+    In `n_shards`, each of those anchors has at most about `crowd` segments to a shard.
+    """
     shared = runs.groupBy("anchor").count().where("count > 1")
-    crowded = F.col("count") > search.max_segments_per_anchor
-    runs = join_lookup(runs, shared, ["anchor"], frequency="count").withColumn("crowded", crowded)
+    steps = F.ceil(F.log(float(_SHARD_STEP), F.greatest(F.col("count") / crowd, F.lit(1))))
+    runs = join_lookup(runs, shared, ["anchor"], frequency="count")
+    runs = runs.withColumn("n_shards", F.pow(_SHARD_STEP, steps).cast("long"))
     wanted = materialize(
-        corpus.merged_spans(runs.repartition("digest"), ["digest", "crowded"])
+        corpus.merged_spans(runs.repartition("digest"), ["digest", "n_shards"])
         .groupBy("digest")
-        .agg(F.collect_list(F.struct("crowded", "start", "end")).alias("ranges"))
+        .agg(F.collect_list(F.struct("n_shards", "start", "end")).alias("ranges"))
     )
-    cut = f"substring(data, start + 1, end - start + {search.window - 1}) AS data"
+    cut = f"substring(data, start + 1, end - start + {window - 1}) AS data"
     return materialize(
         strings.join(broadcast_if_small(wanted), "digest")
         .select("digest", "data", F.inline("ranges"))
-        .selectExpr("digest", "start", "crowded", cut)
+        .selectExpr("digest", "start", "n_shards", cut)
         .distinct()
     )
 
 
-def _search_collections(segments: DataFrame, search: RepeatSearch) -> DataFrame:
-    spark = segments.sparkSession
+def _search_shards(segments: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Ranges of windows: those repeated within a shard, and with their `data` those to hand on."""
+    spark, overhang = segments.sparkSession, search.window - 1
     folder = files.qualified(spark, scratch_folder(spark))
 
     def search_each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for rows in _whole_anchors(batches, search.collection_bytes):
+        for rows in _whole_shards(batches, search.collection_bytes):
+            numbers = rows["data"].dictionary_encode().indices.to_numpy()
+            _, originals, n_copies = np.unique(numbers, return_index=True, return_counts=True)
+            copied = np.flatnonzero(n_copies[numbers] > 1)
+            n_windows = pc.binary_length(rows["data"]).to_numpy()[copied] - overhang
+            yield *_in_strings(rows, Ranges(copied, 0, n_windows)), [None] * len(copied)
+
+            rows = rows.take(originals)
             collection = Collection(rows["data"], rows["anchor_at"].to_numpy(), search.window)
-            row, start, end = collection.repeated_ranges(folder)
-            shift = rows["start"].to_numpy()[row]
-            yield rows["digest"].take(row), start + shift, end + shift
-
-    together = segments.repartition("anchor").sortWithinPartitions("anchor")
-    return tasks.map_batches(together, search_each, _RANGES)
-
-
-def _search_crowded(segments: DataFrame, search: RepeatSearch, lengths: Sequence[int]) -> DataFrame:
-    """Search among the segments of crowded anchors, and move the results back to their strings."""
-    piece = corpus.digest_of(F.col("data")).alias("piece")
-    places = segments.select("digest", F.col("start").alias("shift"), piece, "data")
-    if lengths:
-        places = materialize(places)
-        spans = _span_lists(_repeated_starts(places.select("data"), search, lengths))
-    else:
-        # The anchor is as long as the window, so each segment is one window and only copies count.
-        places = materialize(places.drop("data"))
-        copied = places.groupBy("piece").count().where("count > 1")
-        spans = materialize(copied.selectExpr("piece", "array(struct(0 AS start, 1 AS end)) spans"))
+            repeated, firsts = collection.compare_windows(folder)
+            yield *_in_strings(rows, repeated), [None] * len(repeated.segment)
+
+            is_salted = rows["n_shards"].to_numpy()[firsts.segment] > 1
+            firsts = Ranges(*(column[is_salted] for column in firsts))
+            bounds = zip(rows["data"].take(firsts.segment).to_pylist(), firsts.start, firsts.end)
+            yield *_in_strings(rows, firsts), [data[a : b + overhang] for data, a, b in bounds]
+
+    shard = F.xxhash64("anchor", F.pmod(F.xxhash64("digest", "start"), "n_shards"))
+    together = segments.withColumn("shard", shard).drop("anchor").repartition("shard")
+    return tasks.map_batches(together.sortWithinPartitions("shard"), search_each, _FINDINGS)
+
+
+def _across_shards(pieces: DataFrame, search: RepeatSearch, level: int) -> DataFrame:
+    """Search the pieces that shards handed on, and move the results back to their strings."""
+    spans = _span_lists(_repeated_starts(pieces.select("data"), search, level))
     return (
-        places.join(broadcast_if_small(spans.toDF("piece", "spans")), "piece")
+        pieces.select("digest", "start", corpus.digest_of(F.col("data")))
+        .toDF("digest", "shift", "piece")
+        .join(broadcast_if_small(spans.toDF("piece", "spans")), "piece")
         .select("digest", "shift", F.inline("spans"))
         .selectExpr("digest", "start + shift AS start", "end + shift AS end")
     )
 
 
+def _in_strings(rows: pa.RecordBatch, ranges: Ranges) -> tuple:
+    """Ranges in segments as `digest`, `start` and `end` in the strings that they were cut from."""
+    shift = rows["start"].to_numpy()[ranges.segment]
+    return rows["digest"].take(ranges.segment), ranges.start + shift, ranges.end + shift
+
+
 def _run_lists(strings: pa.Array, window: int, anchor_length: int) -> pa.Array:
     runs = anchor_runs(strings, window, anchor_length)
     columns = [pa.array(getattr(runs, field.name), field.type) for field in _RUN]
@@ -165,7 +190,7 @@ def _run_lists(strings: pa.Array, window: int, anchor_length: int) -> pa.Array:
     return tasks.as_lists(entries, np.bincount(runs.row))
 
 
-def _cut(batches: Iterator[pa.RecordBatch], window: int, anchor_length: int) -> Iterator[tuple]:
+def _cut(window: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """The segments of stretches, in batches of bounded size."""
     per_batch = tasks.SLICE_BYTES // window + 1
     for rows in (batch[part] for batch in batches for part in tasks.slices(batch["data"])):
@@ -177,20 +202,21 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, anchor_length: int) ->
             yield (
                 runs.anchor,
                 runs.anchor_at - runs.start,
+                rows["n_shards"].take(runs.row),
                 rows["digest"].take(runs.row),
                 runs.start + shifts[runs.row],
                 [strings[row][start:end] for row, start, end in bounds],
             )
 
 
-def _whole_anchors(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Regroup rows that are sorted by anchor into about `n_bytes`, never splitting an anchor."""
+def _whole_shards(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup rows that are sorted by shard into about `n_bytes`, never splitting a shard."""
     waiting: list[pa.RecordBatch] = []
     for rows in (batch[part] for batch in batches for part in tasks.slices(batch["data"])):
-        last_anchor_from = int(tasks.run_starts(rows["anchor"].to_numpy())[-1])
-        if last_anchor_from and sum(part.nbytes for part in [*waiting, rows]) >= n_bytes:
-            yield pa.concat_batches([*waiting, rows[:last_anchor_from]])
-            waiting, rows = [], rows[last_anchor_from:]
+        last_shard_from = int(tasks.run_starts(rows["shard"].to_numpy())[-1])
+        if last_shard_from and sum(part.nbytes for part in [*waiting, rows]) >= n_bytes:
+            yield pa.concat_batches([*waiting, rows[:last_shard_from]])
+            waiting, rows = [], rows[last_shard_from:]
         waiting.append(rows)
     if waiting:
         yield pa.concat_batches(waiting)

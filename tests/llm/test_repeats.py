@@ -38,7 +38,7 @@ def test_column_wise_construction_equals_sorting_all_suffixes(tmp_path_factory,
 
 
 def assert_as_brute_force(spark, texts, search):
-    rows = by_id(remove_repeats(documents(spark, texts), search))
+    rows = by_id(remove_repeats(documents(spark, texts).repartition(8), search))
     expected = repeated_spans(texts, search.window)
     assert [[tuple(span.values()) for span in row["removed_spans"]] for row in rows] == expected
     assert [row["kept_bytes"] for row in rows] == list(map(without_spans, texts, expected))
@@ -61,6 +61,7 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark):
         return "".join(chance.choices("ab\0", k=chance.randrange(40)))
 
     texts = [f"{noise()}{passage}{noise()}" for _ in range(300)] + ["\0" * 48, "\0" * 47]
-    with temporary_settings(spark, {BROADCAST_SETTING: "0"}):
+    many_tasks = {BROADCAST_SETTING: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, many_tasks):
         spans = assert_as_brute_force(spark, texts, RepeatSearch(48, max_segments_per_anchor=4))
     assert len(set(map(tuple, spans))) > 50
