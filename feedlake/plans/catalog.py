@@ -3,7 +3,7 @@
 import importlib
 import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -31,5 +31,5 @@ def all_jobs() -> dict[str, Job]:
 
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL for what `job` returns with its default parameters, if SQL can state it."""
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -17,10 +17,11 @@ CATCHING_UP = [
 REPORTING_WHAT_THEY_ADD = ["archive_aged_rows", "tier_repair"]
 
 
-def land_half(folder, parity: int) -> None:
+def land_half(folder, half: int) -> None:
     for name in ("api_responses", *(name for name in SCHEMAS if "stored_at" in SCHEMAS[name])):
         table = sample_table("sf0.001", name)
-        land(folder, name, table[parity::2])
+        in_order, middle = table.sort_by(table.column_names[0]), len(table) // 2
+        land(folder, name, in_order[middle:] if half else in_order[:middle])
 
 
 @pytest.fixture(scope="module")
@@ -29,9 +30,9 @@ def outcomes(run_ahead, tmp_path_factory):
 
     def three_runs(spark, name):
         folder, results, written = parent / name, [], []
-        for parity in (0, 1, None):
-            if parity is not None:
-                land_half(folder, parity)
+        for half in (0, 1, None):
+            if half is not None:
+                land_half(folder, half)
             results.append(JOBS[name](spark, str(folder), root=str(folder / "root")).toArrow())
             written.append(data_files(folder / "root"))
         return folder, results, written
