@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.columns import once
+from feedlake.functions.columns import once, translate
 from feedlake.llm.corpus import on_all_cores, whole_text
 from feedlake.operators.joins import join_lookup
 from feedlake.runtime.workspace import materialize
@@ -32,8 +32,9 @@ SIGNALS = {
 _WORD = r"[^\x20\x09-\x0D]+"
 #: Signals are tuned in so many steps, which bounds the histograms.
 _STEPS = 200
-#: One proposal for each: how many bad documents it must reject to be worth one good one.
-_COSTS = (1, 4, 32)
+#: One proposal for each cost, the bad documents that it must reject to be worth one good one. The
+#: cautious ones also raise their cutoffs by a factor, since few examples understate the good tail.
+_SLACK_BY_COST = {1: 1.0, 4: 1.25, 32: 1.75}
 _TUNING_FOLDS = 3
 _BISECTIONS = 40
 
@@ -216,8 +217,8 @@ def _failed_rules() -> Column:
 def _proposals(examples: DataFrame) -> DataFrame:
     """Per `key`, distinct `proposals` of `cutoffs`. A rule that gains nothing has a null cutoff.
 
-    A cutoff lies halfway between the lowest value that it rejects and the highest that it keeps.
-    Among equal gains the most lenient wins.
+    Before its slack, a cutoff lies halfway between the lowest value that it rejects and the highest
+    that it keeps. Among equal gains the most lenient wins.
     """
     steps = (item for rule in SIGNALS for item in (F.lit(rule), F.floor(_signal(rule) * _STEPS)))
     histogram = (
@@ -233,8 +234,8 @@ def _proposals(examples: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("rule") == rule, F.struct("gain", "cutoff")))["cutoff"]
 
     return (
-        histogram.withColumn("cost", F.explode(F.lit(list(_COSTS))))
-        .withColumns({"gain": gain, "cutoff": cutoff})
+        histogram.withColumn("cost", F.explode(F.lit(list(_SLACK_BY_COST))))
+        .withColumns({"gain": gain, "cutoff": cutoff * translate(F.col("cost"), _SLACK_BY_COST)})
         .where("gain > 0 AND cutoff IS NOT NULL")
         .groupBy("key", "cost")
         .agg(F.struct(*(best_cutoff(rule).alias(rule) for rule in SIGNALS)).alias("cutoffs"))
