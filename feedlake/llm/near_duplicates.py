@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.corpus import digest_of, on_all_cores, spare_name, whole_text, with_looked_up
+from feedlake.llm.annotations import annotate
+from feedlake.llm.corpus import digest_of, on_all_cores, spare_name, whole_text
 from feedlake.llm.prefix_filter import pairs_across_components, sizes_allow
 from feedlake.llm.tasks import as_lists, batch_function, distinct, offsets_of
 from feedlake.llm.words import MULTIPLIER, SPLIT_AT_WHITESPACE, Words, scramble
@@ -111,9 +112,9 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
         on_all_cores(docs).select("doc_id", digest, sketch).select("doc_id", "digest", "sketch.*")
     )
     members = _members_of_shared_buckets(sketches)
-    wanted = materialize(members.select("node.digest").distinct())
-    texts = join_lookup(docs.select(digest, "*"), wanted, ["digest"], "left_semi")
-    components = _components(members, materialize(texts.drop("doc_id").distinct()), minhash)
+    wanted = materialize(members.selectExpr("node.digest", "true AS wanted").distinct())
+    texts = annotate(docs.select(digest, "text"), "wanted", F.col("digest"), wanted).where("wanted")
+    components = _components(members, materialize(texts.drop("wanted").distinct()), minhash)
 
     grouped = join_lookup(sketches.drop("buckets"), components, ["digest"], "left").withColumn(
         "component", F.when(F.col("size") > 0, F.coalesce("component", "digest"))
@@ -137,7 +138,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     rows = groups.groupBy(F.struct("doc_id", "digest").alias("row"), "kept").count()
     decided = materialize(rows.where("NOT kept OR count > 1").select("row", "kept"))
     row, kept = F.struct("doc_id", digest_of(whole_text()).alias("digest")), spare_name(docs)
-    marked = with_looked_up(docs, kept, row, decided)
+    marked = annotate(docs, kept, row, decided)
     single = marked.where(F.isnull(kept)).drop(kept)
     if decided.where("kept").isEmpty():
         return single
