@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from feedlake.llm import corpus, tasks
 from feedlake.llm.anchors import Runs, anchor_runs
+from feedlake.llm.annotations import annotate
 from feedlake.llm.equal_windows import Collection, Ranges
 from feedlake.operators.joins import broadcast_if_small, join_lookup
 from feedlake.runtime import files
@@ -79,7 +80,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     strings = corpus.on_all_cores(docs.select(data.alias("data")))
     starts = _repeated_starts(strings, search, level=0)
     spans = _span_lists(starts.withColumn("end", F.col("end") + search.window - 1))
-    marked = corpus.with_looked_up(docs, "removed_spans", corpus.digest_of(data), spans)
+    marked = annotate(docs, "removed_spans", corpus.digest_of(data), spans)
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
     pieces = corpus.around_spans(data, F.col("removed_spans")).cast("array<string>")
     return marked.withColumn("kept_bytes", F.array_join(pieces, "").cast("binary"))
@@ -130,7 +131,7 @@ def _shared_stretches(strings: DataFrame, runs: DataFrame, window: int, crowd: i
     )
     cut = f"substring(data, start + 1, end - start + {window - 1}) AS data"
     return materialize(
-        strings.join(broadcast_if_small(wanted), "digest")
+        annotate(strings, "ranges", F.col("digest"), wanted)
         .select("digest", "data", F.inline("ranges"))
         .selectExpr("digest", "start", "n_shards", cut)
         .distinct()
