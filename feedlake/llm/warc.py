@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.llm.annotations import annotate
 from feedlake.llm.corpus import digest_of, on_all_cores, whole_text
 from feedlake.llm.tasks import SLICE_BYTES, map_batches, open_storage
 from feedlake.operators.joins import join_lookup
@@ -74,12 +75,14 @@ def write_archives(
         url = F.replace(url, F.lit(character), F.lit(f"%{ord(character):02X}"))
     pages = pages.select("page_id", url.alias("url"), whole_text("html").alias("html"))
     pages = on_all_cores(pages).withColumn("digest", digest_of(F.col("html")))
-    originals = (
+    originals = materialize(
         pages.where(F.octet_length("html") >= min_revisit_bytes)
         .groupBy("digest")
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+        .where("n > 1")
+        .drop("n")
     )
-    marked = join_lookup(pages, originals.where("n > 1"), ["digest"], "left", "n")
+    marked = annotate(pages, "original", F.col("digest"), originals)
     options = {"zlib.compress.level": "BEST_SPEED", **files.WITHOUT_CHECKSUM_FILES}
     marked.select(_record(captured_at)).write.options(**options).text(
         folder, compression="gzip", lineSep=_RECORD_END.decode()
