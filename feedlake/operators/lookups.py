@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 from feedlake.functions.columns import hash_first
 from feedlake.functions.network import canonical_domain, response_code, zone
 from feedlake.functions.times import micros, micros_between, slot, utc_day
-from feedlake.operators.joins import join_null_safe
+from feedlake.operators.joins import HOT_KEYS, join_lookup, join_null_safe
+from feedlake.runtime.sizes import TASK_BYTES, input_bytes
+from feedlake.runtime.workspace import materialize
 
 #: How long a query waits for its response.
 TIMEOUT = timedelta(seconds=300)
 LOOKUP_KEY = ("client", "message_id", "record_type", "domain")
 
 _QUANTILE_ACCURACY = 2_000
+#: A slot with more messages than this is not left to one task.
+_STORM_MESSAGES = 1_000_000
+_SECOND = timedelta(seconds=1)
 
 
 def lookup_messages(messages: DataFrame) -> DataFrame:
@@ -62,28 +67,74 @@ def with_first_response(messages: DataFrame, timeout: timedelta = TIMEOUT) -> Da
     """The queries, with their earliest `response` as a struct and its `latency_us`, or nulls.
 
     One backward sweep over each slot carries the next response along. Unlike a join it lists no
-    pairs, so a storm of retries costs as much as it has messages.
+    pairs, so a storm of retries costs as much as it has messages. A storm that is too large for
+    one task is swept second by second.
     """
+    details = (name for name in messages.columns if name not in (*LOOKUP_KEY, "is_response"))
     # A query that can match nothing needs no company, however many there are like it.
     alone = F.when(~_can_match(), F.col("seq"))
-    backwards = (
-        Window.partitionBy(*hash_first(*LOOKUP_KEY, "slot", alone))
-        .orderBy(F.desc("ts"), F.desc("is_response"), F.desc("seq"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    details = (name for name in messages.columns if name not in (*LOOKUP_KEY, "is_response"))
-    as_response = F.when(F.col("is_response"), F.struct(*details))
+    slot_hash, *slot_key = hash_first(*LOOKUP_KEY, "slot", alone)
+    slotted = _with_slots(messages.where(~F.col("is_response") | _can_match()), timeout)
+    slotted = slotted.withColumn("response", F.when(F.col("is_response"), F.struct(*details)))
+    backwards = F.desc("ts"), F.desc("is_response"), F.desc("seq")
+    next_response = _last_response([slot_hash, *slot_key], backwards)
+    if storms := _crowded(slotted, slot_hash):
+        calm = slotted.where(~slot_hash.isin(storms)).withColumn("response", next_response)
+        swept = calm.unionByName(_swept_by_second(slotted.where(slot_hash.isin(storms))))
+    else:
+        swept = slotted.withColumn("response", next_response)
     timely = micros_between("ts", "response.ts") <= micros(timeout)
     return (
-        _with_slots(messages.where(~F.col("is_response") | _can_match()), timeout)
-        .withColumn("response", F.last(as_response, ignorenulls=True).over(backwards))
-        .where("NOT is_response")
+        swept.where("NOT is_response")
         .withColumn("response", F.when(timely, F.col("response")))
         .withColumn("latency_us", micros_between("ts", "response.ts"))
         .drop("slot", "is_response")
     )
 
 
+def _last_response(
+    group: Sequence[Column | str], order: Sequence[Column], up_to: int = Window.currentRow
+) -> Column:
+    rows = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, up_to)
+    return F.last("response", ignorenulls=True).over(rows)
+
+
+def _crowded(messages: DataFrame, slot_hash: Column) -> list[int]:
+    """The hashes of the largest storms. An input that fits one task as a whole is not counted."""
+    if input_bytes(messages) <= TASK_BYTES:
+        return []
+    storms = messages.groupBy(slot_hash).count().where(F.col("count") > _STORM_MESSAGES)
+    return [row[0] for row in storms.orderBy(F.desc("count")).limit(HOT_KEYS).collect()]
+
+
+def _swept_by_second(messages: DataFrame) -> DataFrame:
+    """The queries with their next `response`, in groups whose size the clock bounds.
+
+    Messages are reduced to their distinct instants, of which a second has a million at most. The
+    sweep of each second starts from the earliest response of the later ones.
+    """
+    messages = messages.withColumn("lookup", F.struct(*LOOKUP_KEY, "slot"))
+    instants = materialize(
+        messages.groupBy("lookup", slot("ts", _SECOND).alias("second"), "ts").agg(
+            F.min_by("response", "response.seq").alias("response"), F.count("*").alias("n")
+        )
+    )
+    openings = (
+        instants.groupBy("lookup", "second")
+        .agg(F.min_by("response", "response.ts").alias("response"))
+        .withColumn("response", _last_response(["lookup"], [F.desc("second")], up_to=-1))
+    )
+    answers = (
+        instants.unionByName(openings, allowMissingColumns=True)
+        .withColumn("response", _last_response(["lookup", "second"], [F.desc_nulls_first("ts")]))
+        .where("ts IS NOT NULL")
+    )
+    queries = messages.where("NOT is_response").drop("response")
+    return join_lookup(queries, answers, ["lookup", "ts"], frequency="n").select(
+        [name for name in messages.columns if name != "lookup"]
+    )
+
+
 def resolution_report(lookups: DataFrame) -> DataFrame:
     """Timeouts, failures and latency per zone and UTC day, from `with_first_response`."""
     latency_ms = F.col("latency_us") / 1000

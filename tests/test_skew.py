@@ -106,3 +106,23 @@ def test_a_storm_of_retries_is_matched_without_listing_pairs(spark):
     matched = lookups.with_first_response(storm)
     assert "Join" not in plan_of(matched)
     assert tuples_of(matched.groupBy("latency_us").count()) == [(100_000, N_ROWS // 2)]
+
+
+def test_a_storm_inside_one_slot_is_split_and_matched_alike(spark, monkeypatch):
+    chance = random.Random(0)
+    instants = [0.0] * 100 + [chance.uniform(-3, 3) for _ in range(200)]
+    instants += [chance.uniform(-2000, 2000) for _ in range(10)]
+    rows = [
+        (seq, client, 7, "A", domain, chance.random() < 0.2, at(chance.choice(instants)))
+        for seq in range(3000)
+        for client, domain in chance.choices([(None, "a"), ("c", "a"), ("c", None)], [9, 1, 1])
+    ]
+    key = "client string, message_id bigint, record_type string, domain string"
+    messages = table_of(spark, f"seq bigint, {key}, is_response boolean, ts timestamp", rows)
+    expected = lookups.with_first_response(messages)
+    monkeypatch.setattr(lookups, "TASK_BYTES", -1)
+    monkeypatch.setattr(lookups, "_STORM_MESSAGES", 500)
+    split = lookups.with_first_response(messages)
+    assert "Union" in plan_of(split) and split.columns == expected.columns
+    outcome = "seq", "client", "domain", "response.seq AS answer", "latency_us"
+    assert_same_rows(split.selectExpr(*outcome), expected.selectExpr(*outcome))
