@@ -35,8 +35,9 @@ _ROW_WISE_STEPS = {"Filter", "Project", "Repartition"}
 def annotate(rows: DataFrame, name: str, key: Column, table: DataFrame) -> DataFrame:
     """Add the column `name`: the value that the two-column `table` has for `key`, or null.
 
-    `table` has one row per key, and a null key has no value. A small table is broadcast. Rows that
-    do not come straight from Parquet files have no address, and are joined.
+    It comes last, and replaces a column of that name. `table` has one row per key, and a null key
+    has no value. A small table is broadcast. Rows that do not come straight from Parquet files have
+    no address, and are joined.
     """
     if fits_broadcast(table) or not _has_addresses(rows):
         return with_looked_up(rows, name, key, table)

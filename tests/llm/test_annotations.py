@@ -28,7 +28,7 @@ def annotated_like_a_join(rows, value="-id", n_keys=100):
     keys = rows.sparkSession.range(0, n_keys, 2, numPartitions=1)
     table = materialize(keys.selectExpr("id AS key", f"{value} AS found"))
     result = annotate(rows, "found", F.col("key"), table)
-    assert_same_rows(result, rows.drop("found").join(table, "key", "left").select(rows.columns))
+    assert_same_rows(result, rows.drop("found").join(table, "key", "left"))
     return result
 
 
