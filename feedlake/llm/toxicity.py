@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm import tasks
+from feedlake.llm.annotations import annotate
 from feedlake.llm.corpus import on_all_cores, whole_text
 from feedlake.llm.label_model import LabelModel, fit_label_model
 from feedlake.llm.near_duplicates import MinHash
 from feedlake.llm.voters import VOTERS, Lexicon, Terms, Voter, lexicon_terms, votes
 from feedlake.operators.joins import join_lookup
-from feedlake.runtime.sizes import fits_broadcast
 from feedlake.runtime.workspace import materialize
 
 #: The combinations of votes are collected, so the number of voters bounds that table.
@@ -160,11 +160,10 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
         join_lookup(members, known, ["doc_id"], "left")
         .groupBy("family")
         .agg(F.max(F.struct(F.isnotnull("known"), "row", "known")).alias("chosen"))
-        .select("chosen.row", "chosen.known")
+        .select("chosen.row", F.struct("chosen.known").alias("example"))
     )
-    examples = join_lookup(texts.select(row, "text"), chosen, ["row"]).drop("row")
-    # Training reads the examples four times; a join that has to shuffle is done only once.
-    return examples if fits_broadcast(chosen) else materialize(examples)
+    marked = annotate(texts, "example", row, chosen)
+    return marked.where("example IS NOT NULL").select("text", "example.known")
 
 
 def _over_terms(

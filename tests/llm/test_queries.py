@@ -6,10 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from feedlake.llm import credentials, quality, queries
+from feedlake.llm import annotations, credentials, quality, queries
 from feedlake.llm.__main__ import main
+from feedlake.llm.near_duplicates import drop_near_duplicates
 from feedlake.plans.catalog import equivalent_sql
 from feedlake.runtime.parallel import for_each
+from feedlake.runtime.workspace import materialize
 from tests.failures import lose_executors
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, prose, save
@@ -150,6 +152,24 @@ def test_result_is_the_same_when_executors_are_lost(spark, results, job):
     assert_same_rows(result, results[job])
 
 
+def test_results_are_the_same_when_findings_are_too_many_to_broadcast(spark, results, monkeypatch):
+    monkeypatch.setattr(annotations, "fits_broadcast", lambda _: False)
+    exact = (queries.near_duplicates, queries.repeated_passages, queries.archive_round_trip)
+    jobs = (*exact, queries.toxicity_scores)
+    *others, scores = for_each(spark, lambda job: job(spark, sample_data("sf0.01")).toArrow(), jobs)
+    for job, result in zip(exact, others):
+        assert_same_rows(result, results[job])
+    got, wanted = (rows.sort_by("doc_id")["score"] for rows in (scores, results[jobs[-1]]))
+    assert got.to_pylist() == pytest.approx(wanted.to_pylist(), abs=1e-3)
+
+
+def test_odd_rows_are_deduplicated_alike_when_decisions_are_not_broadcast(spark, monkeypatch):
+    docs = materialize(odd_tables(spark)["documents"])
+    expected = drop_near_duplicates(docs)
+    monkeypatch.setattr(annotations, "fits_broadcast", lambda _: False)
+    assert_same_rows(drop_near_duplicates(docs), expected)
+
+
 def test_a_job_runs_from_the_command_line(spark, tmp_path, results):
     main(f"license_scan --data-dir {sample_data('sf0.01')} --output {tmp_path}/rows".split())
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), results[queries.license_scan])
