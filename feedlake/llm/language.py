@@ -20,7 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.llm import hash_arrays
 from feedlake.llm.corpus import on_all_cores, whole_text, with_fields
+from feedlake.llm.hash_arrays import HashArray, ShardedHashArray
 from feedlake.llm.tasks import SLICE_BYTES, batch_function, map_batches, offsets_of, share, slices
 from feedlake.llm.words import MULTIPLIER
 from feedlake.operators.joins import with_group_totals
@@ -52,40 +54,19 @@ _RESULT = pa.struct(
 )
 
 
-@dataclass(frozen=True)
-class HashArray:
-    """Numbers by 64-bit key, as two arrays in the order of the keys."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of_sums(cls, keys: np.ndarray, values: np.ndarray) -> "HashArray":
-        distinct, places = np.unique(keys, return_inverse=True)
-        return cls(distinct, np.bincount(places, values))
-
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        """The values of `keys`, and zero for those that are missing."""
-        places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[places] == keys, self.values[places], 0.0)
-
-
 @dataclass(frozen=True)
 class CharacterModel:
     """`shares`: each n-gram's discounted share of its context. `claimed`: their sum per context.
 
-    What a context leaves unclaimed goes to the next shorter one, so probabilities add up to one
-    even where rare n-grams were pruned.
+    What a context leaves unclaimed goes to the next shorter one, so probabilities add up to one.
     """
 
-    shares: HashArray
-    claimed: HashArray
+    shares: HashArray | ShardedHashArray
+    claimed: HashArray | ShardedHashArray
 
     @classmethod
     def of(cls, grams: list[str], shares: np.ndarray, order: int) -> "CharacterModel":
-        codes = np.array([gram.rjust(order, "\0") for gram in grams]).view(np.uint32)
-        columns = codes.reshape(-1, order).T
-        return cls(*(HashArray.of_sums(_hash(part), shares) for part in (columns, columns[:-1])))
+        return cls(*(HashArray.of_sums(keys, shares) for keys in _keys(grams, order)))
 
 
 @dataclass(frozen=True)
@@ -134,15 +115,17 @@ class LanguageModels:
 def train_language_models(
     examples: DataFrame,
     order: int = 4,
-    max_grams: int = 1_000_000,
+    broadcast_grams: int = 1_000_000,
     max_false_rejection: float = 0.002,
 ) -> LanguageModels:
     """Learn from `text` and `lang` of all `examples`. Rows that lack either add nothing.
 
-    Every n-gram is counted. The `max_grams` most probable are collected, which bounds the models at
-    32 bytes for each; about half belong to the models for calibration. Those are trained without
-    a fifth of the texts, and by Cantelli's inequality at most `max_false_rejection` of such texts
-    exceed the limit. A language with fewer than five of them rejects nothing.
+    Every n-gram is kept. Models with up to `broadcast_grams` in all are held in memory, at 32 bytes
+    for each; larger ones lie in the shared folder until the application ends.
+
+    The models for calibration are trained without a fifth of the texts, and by Cantelli's
+    inequality at most `max_false_rejection` of such texts exceed the limit. A language with fewer
+    than five of them rejects nothing.
     """
     if order < 2:
         raise ValueError("the order must be at least 2")
@@ -152,17 +135,12 @@ def train_language_models(
     set_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     texts = on_all_cores(texts).withColumn("set_aside", set_aside)
     counts = map_batches(texts, lambda batches: _count_grams(batches, order), _COUNTS)
-    smoothed = _smoothed(counts, order).orderBy(F.desc("weight"), "is_final", "lang", "gram")
-    table = smoothed.limit(max_grams).drop("weight").toArrow()
+    grams = materialize(_smoothed(counts, order))
+    build = _collected_models if grams.count() <= broadcast_grams else _sharded_models
+    built = build(grams, order)
 
     def models(is_final: bool) -> dict[str, CharacterModel]:
-        rows = table.filter(pc.field("is_final") == is_final)
-        languages = sorted(rows["lang"].unique().to_pylist())
-        parts = ((language, rows.filter(pc.field("lang") == language)) for language in languages)
-        return {
-            language: CharacterModel.of(part["gram"].to_pylist(), part["share"].to_numpy(), order)
-            for language, part in parts
-        }
+        return {lang: built[final, lang] for final, lang in sorted(built) if final == is_final}
 
     trial = identify_languages(texts.where("set_aside"), LanguageModels(order, models(False)))
     return LanguageModels(order, models(True), _limits(trial, max_false_rejection))
@@ -180,6 +158,47 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return with_fields(on_all_cores(docs), identify(whole_text()))
 
 
+def _collected_models(grams: DataFrame, order: int) -> dict[tuple[bool, str], CharacterModel]:
+    table, models = grams.toArrow(), {}
+    for is_final, lang in set(zip(table["is_final"].to_pylist(), table["lang"].to_pylist())):
+        part = table.filter((pc.field("is_final") == is_final) & (pc.field("lang") == lang))
+        shares = part["share"].to_numpy()
+        models[is_final, lang] = CharacterModel.of(part["gram"].to_pylist(), shares, order)
+    return models
+
+
+def _sharded_models(grams: DataFrame, order: int) -> dict[tuple[bool, str], CharacterModel]:
+    """Each model gets `n` shards for its n-grams from `first` on, then as many for its contexts."""
+    layout, first = [], 0
+    for is_final, lang, size in grams.groupBy("is_final", "lang").count().collect():
+        layout.append((is_final, lang, first, n := math.ceil(size / hash_arrays.SHARD_KEYS)))
+        first += 2 * n
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            first, n = batch["first"].to_numpy(), batch["n"].to_numpy()
+            for start, keys in zip((first, first + n), _keys(batch["gram"].to_pylist(), order)):
+                yield [start + hash_arrays.range_of(keys, n), keys.view(np.int64), batch["share"]]
+
+    columns = "is_final boolean, lang string, first long, n long"
+    places = F.broadcast(grams.sparkSession.createDataFrame(layout, columns))
+    rows = map_batches(grams.join(places, ["is_final", "lang"]), hashed, hash_arrays.SHARD_ROW)
+    folder = hash_arrays.store_shards(rows)
+    return {
+        (is_final, lang): CharacterModel(
+            ShardedHashArray(folder, first, n), ShardedHashArray(folder, first + n, n)
+        )
+        for is_final, lang, first, n in layout
+    }
+
+
+def _keys(grams: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of n-grams of up to `order` characters, and those of their contexts."""
+    codes = np.array([gram.rjust(order, "\0") for gram in grams]).view(np.uint32)
+    columns = codes.reshape(-1, order).T
+    return _hash(columns), _hash(columns[:-1])
+
+
 class _Grams:
     """The n-grams of some texts: the `distinct` ones as rows of code points, and their `places`.
 
@@ -248,7 +267,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[list
 
 
 def _smoothed(counts: DataFrame, order: int) -> DataFrame:
-    """The `share` of every n-gram of every length, and its `weight` among those of that length.
+    """The `share` of every n-gram of every length.
 
     A shorter n-gram counts the different characters that precede it. Each length of each model has
     its own discount, estimated from how many n-grams count one and two.
@@ -267,11 +286,10 @@ def _smoothed(counts: DataFrame, order: int) -> DataFrame:
         [*model, "length"],
         ones=F.count_if(F.col("n") == 1) + 1,
         twos=F.count_if(F.col("n") == 2) + 1,
-        total=F.sum("n"),
     )
     in_context = F.sum("n").over(Window.partitionBy(*model, F.expr("left(gram, length - 1)")))
     part = F.expr("n - ones / (ones + 2 * twos)") / in_context
-    return grams.select(*model, "gram", part.alias("share"), F.expr("n / total").alias("weight"))
+    return grams.select(*model, "gram", part.alias("share"))
 
 
 def _limits(trial: DataFrame, max_false_rejection: float) -> dict[str, tuple[float, float]]:

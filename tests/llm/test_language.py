@@ -52,6 +52,16 @@ def test_cross_entropy_equals_the_textbook_recursion(spark):
     assert row["cross_entropy"] == pytest.approx(-sum(map(math.log2, chances)) / len(chances))
 
 
+def test_a_model_of_over_a_million_grams_keeps_them_all(spark):
+    # The text is made up for the test: random ideographs, so that hardly an n-gram repeats.
+    text = "".join(map(chr, random.Random(0).choices(range(0x4E00, 0x5E00), k=400_000)))
+    trained = train_language_models(table_of(spark, EXAMPLES, [(text, "zz"), ("kaki", "aa")]))
+    large, small = by_id(identify_languages(documents(spark, [text[500:512], "kaki"]), trained))
+    chances = list(map(kneser_ney([text], 4), windows(f"   {text[500:512]} ", 4)))
+    assert large["cross_entropy"] == pytest.approx(-sum(map(math.log2, chances)) / len(chances))
+    assert (large["lang_pred"], small["lang_pred"]) == ("zz", "aa")
+
+
 @pytest.mark.parametrize("context", ["kak", " ve", "zzz"])
 def test_probabilities_add_up_to_one(models, context):
     grams = np.array([[*map(ord, context), code] for code in range(1, ALPHABET + 1)], np.uint32)
