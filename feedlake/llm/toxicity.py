@@ -22,9 +22,9 @@ from feedlake.llm import tasks
 from feedlake.llm.annotations import annotate
 from feedlake.llm.corpus import on_all_cores, whole_text
 from feedlake.llm.label_model import LabelModel, fit_label_model
-from feedlake.llm.near_duplicates import MinHash
+from feedlake.llm.near_duplicates import near_duplicate_groups
 from feedlake.llm.voters import VOTERS, Lexicon, Terms, Voter, lexicon_terms, votes
-from feedlake.operators.joins import join_lookup
+from feedlake.operators.joins import join_lookup, with_group_totals
 from feedlake.runtime.workspace import materialize
 
 #: The combinations of votes are collected, so the number of voters bounds that table.
@@ -45,14 +45,15 @@ _LEAST_UNLABELLED_WEIGHT = 500
 _PASSAGE_WORDS = 256
 _MAX_ITERATIONS = 60
 
-_TERM_COUNTS = pa.schema({"term": pa.int64(), "n_toxic": pa.float32(), "n": pa.int32()})
-_BALLOTS = pa.schema({"fired": pa.list_(pa.bool_()), "known": pa.float64()})
+_TERM_COUNTS = pa.schema({"term": pa.int64(), "n_toxic": pa.float32(), "n": pa.float32()})
+_BALLOTS = pa.schema({"fired": pa.list_(pa.bool_()), "known": pa.float64(), "weight": pa.float64()})
 _EXAMPLES = pa.schema(
     {
         "tokens": pa.list_(pa.int32()),
         "density": pa.int32(),
         "length": pa.int32(),
         "toxic": pa.float64(),
+        "weight": pa.float64(),
     }
 )
 
@@ -117,8 +118,8 @@ def train_toxicity_model(
 
     `max_terms` bounds the mined lists and the classifier's own terms; `penalty` weighs the squared
     coefficients against the summed loss. Null labels are ignored, and a document with both counts
-    as toxic. Copies and most near copies of a text count as one example. Without documents, the
-    model scores everything 0.
+    as toxic. Copies and near copies with the same label share the weight of one example. Without
+    documents, the model scores everything 0.
     """
     if len(voters) + _MINED_LISTS > MAX_VOTERS:
         raise ValueError(f"at most {MAX_VOTERS - _MINED_LISTS} voters can be given")
@@ -142,36 +143,37 @@ def train_toxicity_model(
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """`text` and `known` label of one document per family, a labelled one if there is any.
+    """`text`, `known` label and `weight` of every document.
 
-    Texts are of one family if they have the same least shingle. Otherwise a toxic text with a
-    thousand copies would make all its words look toxic.
+    Confirmed near copies that have the same label, or none, weigh 1 together. Otherwise a toxic
+    text with a thousand copies would make all its words look toxic.
     """
-
-    def least_shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles[:1].view(np.int64).sum() for shingles in MinHash().sets(texts)])
-
+    texts = docs.select("doc_id", whole_text().alias("text"))
     row = F.xxhash64("doc_id", "text").alias("row")
-    texts = on_all_cores(docs.select("doc_id", whole_text().alias("text")))
-    family = tasks.batch_function(docs.sparkSession, least_shingles, pa.int64())("text")
-    members = materialize(texts.select("doc_id", row, family.alias("family")))
+    # Ids may be null or repeated, so they alone cannot name a family.
+    groups = near_duplicate_groups(texts.withColumn("doc_id", F.struct(row, "doc_id")))
+    members = materialize(groups.selectExpr("doc_id.*", "component_id.row AS family"))
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).cast("double").alias("known"))
-    chosen = materialize(
-        join_lookup(members, known, ["doc_id"], "left")
-        .groupBy("family")
-        .agg(F.max(F.struct(F.isnotnull("known"), "row", "known")).alias("chosen"))
-        .select("chosen.row", F.struct("chosen.known").alias("example"))
+    members = join_lookup(members, known, ["doc_id"], "left")
+    special = materialize(
+        with_group_totals(members, ["family", "known"], size=F.count("*"))
+        .where("known IS NOT NULL OR size > 1")
+        .select("row", F.struct("known", "size").alias("example"))
+        .distinct()
     )
-    marked = annotate(texts, "example", row, chosen)
-    return marked.where("example IS NOT NULL").select("text", "example.known")
+    marked = annotate(on_all_cores(texts), "example", row, special)
+    return marked.selectExpr("text", "example.known", "1 / coalesce(example.size, 1) AS weight")
 
 
 def _over_terms(
-    examples: DataFrame, describe: Callable[[Terms, np.ndarray], tuple], schema: pa.Schema
+    examples: DataFrame,
+    describe: Callable[[Terms, np.ndarray, np.ndarray], tuple],
+    schema: pa.Schema,
 ) -> DataFrame:
     def produce(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for rows in (batch[part] for batch in batches for part in tasks.slices(batch["text"])):
-            yield describe(Terms(rows["text"]), rows["known"].to_numpy(zero_copy_only=False))
+            known = rows["known"].to_numpy(zero_copy_only=False)
+            yield describe(Terms(rows["text"]), known, rows["weight"].to_numpy())
 
     return tasks.map_batches(examples, produce, schema)
 
@@ -179,15 +181,16 @@ def _over_terms(
 def _telling_terms(examples: DataFrame, labeller: Labeller, max_terms: int) -> np.ndarray:
     """The terms that are most significantly tied to toxic texts, and are in at least two texts."""
 
-    def count(terms: Terms, known: np.ndarray) -> tuple:
+    def count(terms: Terms, known: np.ndarray, weight: np.ndarray) -> tuple:
         encoded = pa.array(terms.hashes).dictionary_encode()
         owners, places = _capped(terms.owners, encoded.indices.to_numpy())
-        n_toxic = np.bincount(places, labeller(terms, known)[owners])
-        return encoded.dictionary, n_toxic, np.bincount(places)
+        n_toxic = np.bincount(places, (weight * labeller(terms, known))[owners])
+        return encoded.dictionary, n_toxic, np.bincount(places, weight[owners])
 
-    sums = (F.sum("n_toxic").cast("float").alias("n_toxic"), F.sum("n").alias("n"))
+    sums = (F.sum("n_toxic").cast("float").alias("n_toxic"), F.sum("n").cast("float").alias("n"))
     counts = _over_terms(examples, count, _TERM_COUNTS).groupBy("term").agg(*sums)
-    counts = materialize(counts.where(F.col("n") > _MAX_COUNT))
+    # The fractions of a single family can add up to a trace more than one text.
+    counts = materialize(counts.where(F.col("n") > _MAX_COUNT + 1e-5))
     usual = counts.agg(F.try_divide(F.sum("n_toxic"), F.sum("n"))).first()[0] or 0.0
 
     def surprise(observed: Column, share: float) -> Column:
@@ -201,10 +204,12 @@ def _telling_terms(examples: DataFrame, labeller: Labeller, max_terms: int) -> n
 
 
 def _label_model(examples: DataFrame, voters: tuple[Voter, ...]) -> LabelModel:
-    def ballots(terms: Terms, known: np.ndarray) -> tuple:
-        return tasks.as_lists(votes(terms, voters).reshape(-1), [len(voters)] * len(known)), known
+    def ballots(terms: Terms, known: np.ndarray, weight: np.ndarray) -> tuple:
+        fired = tasks.as_lists(votes(terms, voters).reshape(-1), [len(voters)] * len(known))
+        return fired, known, weight
 
-    tally = _over_terms(examples, ballots, _BALLOTS).groupBy("fired", "known").count().toArrow()
+    cast = _over_terms(examples, ballots, _BALLOTS)
+    tally = cast.groupBy("fired", "known").agg(F.sum("weight").alias("count")).toArrow()
     fired = np.array(tally["fired"].to_pylist(), bool).reshape(-1, len(voters))
     polarities = np.array([voter.polarity for voter in voters])
     counts, known = tally["count"].to_numpy().astype(float), tally["known"].to_numpy()
@@ -230,16 +235,16 @@ def _classifier(
 ) -> tuple[np.ndarray, float]:
     """Weights and intercept. A soft label is a row for each class, weighted by its probability."""
 
-    def describe(terms: Terms, known: np.ndarray) -> tuple:
+    def describe(terms: Terms, known: np.ndarray, weight: np.ndarray) -> tuple:
         owners, tokens, density, length = features.of(terms)
         lists = tasks.as_lists(tokens.astype(np.int32), np.bincount(owners, minlength=len(known)))
-        return lists, density, length, labeller(terms, known)
+        return lists, density, length, weight * labeller(terms, known), weight
 
     measures, n_terms = ["density", "length"], len(features.vocabulary)
     weighted = materialize(
         _over_terms(examples, describe, _EXAMPLES)
         .groupBy("tokens", *measures)
-        .agg(F.expr("map(1, sum(toxic), 0, sum(1 - toxic)) AS by_label"))
+        .agg(F.expr("map(1, sum(toxic), 0, sum(weight - toxic)) AS by_label"))
         .selectExpr("tokens::array<string>", *measures, "explode(by_label) AS (label, weight)")
     )
     if not (n_examples := weighted.agg(F.sum("weight")).first()[0]):

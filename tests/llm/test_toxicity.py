@@ -4,10 +4,10 @@ import numpy as np
 import pyarrow as pa
 
 from feedlake.llm.label_model import fit_label_model
-from feedlake.llm.toxicity import score_toxicity, train_toxicity_model
+from feedlake.llm.toxicity import _examples, score_toxicity, train_toxicity_model
 from feedlake.llm.voters import VOTERS, Terms, votes
 from tests.llm.corpora import by_id, documents, prose
-from tests.support import table_of
+from tests.support import rows_of, table_of
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -63,3 +63,14 @@ def test_labels_teach_another_language_and_copies_do_not_taint_their_words(spark
     model = train_toxicity_model(documents(spark, toxic + clean), labels)
     texts = [f"Гадость! {prose('new', 30, 'cc')} гадость", copied.removesuffix("гадость")]
     assert flagged(spark, model, texts) == [True, False]
+
+
+def test_every_text_and_label_is_an_example_and_only_near_copies_share_weight(spark):
+    distinct = [f"{prose(n, 30)} {prose('footer', 40)}" for n in range(60)]
+    copied = prose("copied", 200)
+    texts = [*distinct, copied, copied, f"{copied} kaki", f"{copied} toto", f"{copied} idiot"]
+    known = [n % 2 for n in range(60)] + [0, 0, 0, 0, 1]
+    rows = rows_of(_examples(documents(spark, texts), table_of(spark, LABELS, [*enumerate(known)])))
+    assert len(rows) == len(texts)
+    expected = zip(texts, known, [1] * 60 + [1 / 4] * 4 + [1])
+    assert sorted((row["text"], row["known"], row["weight"]) for row in rows) == sorted(expected)
