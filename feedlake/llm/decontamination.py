@@ -5,7 +5,7 @@ passages that could be a leak, however common the words that they share. A candi
 enough of the item's words occur in their order, or somewhat fewer together with the item's answer.
 
 Candidates are ranked by their cosine in a latent space: a distributed randomised SVD of TF-IDF
-rows, with frequencies from the whole corpus. It rules none out, since even a copy has a low cosine
+rows, fitted on every passage of the corpus. It rules none out, since even a copy has a low cosine
 if its words are common.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from feedlake.llm import corpus, tasks
 from feedlake.llm.annotations import annotate
-from feedlake.llm.svd import SPARSE_ROW, Sparse, randomized_svd
+from feedlake.llm.svd import Sparse, randomized_svd
 from feedlake.llm.word_order import OrderIndex
 from feedlake.llm.words import Words
 from feedlake.operators.joins import union_all
@@ -33,7 +33,6 @@ _N_TERMS = 2**20
 _MAX_COLUMNS = 2**15
 _PAIRS_PER_STEP = 2**13
 _CLOSING_WORDS = 5
-_SAMPLE_STEPS = 2**40
 
 _LEAK = pa.struct(
     {
@@ -53,9 +52,9 @@ class LeakSearch:
     A passage of an item has leaked if `min_overlap` of its words, and at least `min_words` or all,
     occur in order within twice its length. With the answer nearby, `overlap_with_answer` is enough.
 
-    The benchmark is taken in blocks of about `block_bytes`, each with a pass over the corpus. A
-    block's latent space is fitted on its own passages and on a sample of about `sample_bytes` of
-    the corpus; every passage of the corpus is then searched.
+    The benchmark is taken in blocks of about `block_bytes`, each with three passes over the whole
+    corpus: two fit the block's latent space, on its own passages and those of all distinct texts,
+    and the third searches.
     """
 
     passage_words: int = 48
@@ -64,7 +63,6 @@ class LeakSearch:
     overlap_with_answer: float = 0.35
     min_words: int = 8
     block_bytes: int = 2**21
-    sample_bytes: int = 2**22
 
     def words_needed(self, n_words: int, has_answer: bool) -> int:
         share = self.overlap_with_answer if has_answer else self.min_overlap
@@ -89,16 +87,14 @@ def find_leaks(
     ).distinct()
     docs = corpus.on_all_cores(docs)
     texts = docs.select(corpus.whole_text().alias("text"))
-    weights, corpus_bytes = _term_weights(texts, search.passage_words)
-    steps = math.ceil(_SAMPLE_STEPS * min(search.sample_bytes / max(corpus_bytes, 1), 1))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(_SAMPLE_STEPS)) < steps).distinct()
+    weights, counted = _term_weights(texts, search.passage_words), _with_copies(texts)
 
     benchmark_bytes = items.agg(F.sum(F.octet_length(F.concat("text", "answer")))).first()[0]
     n_blocks = (benchmark_bytes or 0) // search.block_bytes + 1
 
     def leaks_of_block(number: int) -> tuple[Column, Broadcast]:
         block = items.where(f"pmod(xxhash64(*), {n_blocks}) = {number}")
-        index = tasks.share(spark, _Index(block, sample, weights, search))
+        index = tasks.share(spark, _Index(block, counted, weights, search))
         find = tasks.batch_function(spark, lambda some: index.value.leaks(some), pa.list_(_LEAK))
         return find(corpus.whole_text()), index
 
@@ -145,19 +141,27 @@ def _terms_of(words: np.ndarray) -> np.ndarray:
     return (words & (_N_TERMS - 1)).astype(np.int32)
 
 
-def _term_weights(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
-    """Each term's inverse frequency among all passages, and the bytes of the corpus."""
+def _term_weights(texts: DataFrame, width: int) -> np.ndarray:
+    """Each term's inverse frequency among all passages."""
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
         for rows in tasks.slices(batch["text"]):
             terms = _Passages(batch["text"][rows], width).terms
             np.add.at(total, terms.reshape(-1), 1.0)
-            total[-2:] += len(terms), batch["text"][rows].nbytes
+            total[-1] += len(terms)
 
-    totals = tasks.sum_over_batches(texts, add, (_N_TERMS + 3,))
-    n_passages, n_bytes = totals[-2:]
+    totals = tasks.sum_over_batches(texts, add, (_N_TERMS + 2,))
+    n_passages = totals[-1]
     weights = np.log((n_passages + 2) / (totals[:_N_TERMS] + 1))
-    return np.append(weights, 0).astype(np.float32), int(n_bytes)
+    return np.append(weights, 0).astype(np.float32)
+
+
+def _with_copies(texts: DataFrame) -> DataFrame:
+    """Each row's `text`, and in `n_copies` how many rows have it."""
+    digest = corpus.digest_of(F.col("text"))
+    repeated = materialize(texts.groupBy(digest.alias("digest")).count().where("count > 1"))
+    counted = annotate(texts, "n_copies", digest, repeated)
+    return counted.select("text", F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
 
 
 @dataclass(frozen=True)
@@ -168,18 +172,17 @@ class _Vectorizer:
     column_of: np.ndarray
 
     def rows(self, terms: np.ndarray) -> Sparse:
-        weights, columns = self.weights[terms], self.column_of[terms]
+        weights, columns = self.weights.take(terms), self.column_of.take(terms)
         lengths = np.sqrt(np.einsum("pt,pt->p", weights, weights))
-        known = np.nonzero(columns >= 0)
-        return Sparse(known[0], columns[known], weights[known] / lengths[known[0]], len(terms))
+        known = np.flatnonzero(columns >= 0)
+        rows = known // terms.shape[1]
+        return Sparse(rows, columns.take(known), weights.take(known) / lengths[rows], len(terms))
 
 
 class _Index:
     """One block of the benchmark: its latent space, and what confirms a candidate."""
 
-    def __init__(
-        self, block: DataFrame, sample: DataFrame, weights: np.ndarray, search: LeakSearch
-    ):
+    def __init__(self, block: DataFrame, texts: DataFrame, weights: np.ndarray, search: LeakSearch):
         items = block.toArrow().sort_by([(name, "ascending") for name in block.columns])
         self._search, self._item_ids = search, items["item_id"].to_pylist()
         self._passages = _Passages(items["text"].combine_chunks(), search.passage_words)
@@ -190,12 +193,11 @@ class _Index:
         column_of[vocabulary] = np.arange(len(vocabulary)) % _MAX_COLUMNS
         self._vectorizer = _Vectorizer(weights, column_of)
         if len(vocabulary):
-            rows = self._vectorizer.rows(terms)
-            matrix = _with_background(rows, sample, self._vectorizer, search.passage_words)
+            with_items = texts.union(block.select("text", F.lit(1)))
             n_columns = min(len(vocabulary), _MAX_COLUMNS)
-            _, self._basis = randomized_svd(matrix, n_columns, search.rank)
+            self._basis = _latent_basis(with_items, self._vectorizer, n_columns, search)
             # Scaled so that a copy of the passage scores 1, however much of it the space keeps.
-            latent = rows.times(self._basis)
+            latent = self._vectorizer.rows(terms).times(self._basis)
             self._queries = latent / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-12)
             self._index_order(weights)
 
@@ -271,20 +273,22 @@ def _answers(answers: pa.Array, items: _Passages) -> list[np.ndarray]:
     return [words if len(words) else text[-_CLOSING_WORDS:] for words, text in zip(given, texts)]
 
 
-def _with_background(
-    items: Sparse, sample: DataFrame, vectorizer: _Vectorizer, width: int
-) -> DataFrame:
-    """The matrix to decompose: the passages of the items, and those of the corpus sample."""
-    spark = sample.sparkSession
-    shared = tasks.share(spark, vectorizer)
+def _latent_basis(
+    texts: DataFrame, vectorizer: _Vectorizer, n_columns: int, search: LeakSearch
+) -> np.ndarray:
+    """The leading directions among all passages. The `n_copies` of a text together weigh as one."""
+    shared = tasks.share(texts.sparkSession, vectorizer)
 
-    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for texts in (batch["text"] for batch in batches):
-            for rows in tasks.slices(texts):
-                yield shared.value.rows(_Passages(texts[rows], width).terms).as_columns()
+    def vectorize(batch: pa.RecordBatch) -> Iterator[Sparse]:
+        for part in tasks.slices(batch["text"]):
+            passages = _Passages(batch["text"][part], search.passage_words)
+            rows = shared.value.rows(passages.terms)
+            scales = batch["n_copies"][part].to_numpy().astype(np.float32) ** -0.5
+            yield rows._replace(values=rows.values * scales[passages.text][rows.rows])
 
-    own = spark.createDataFrame(pa.table(items.as_columns(), SPARSE_ROW.names).cast(SPARSE_ROW))
-    return materialize(own.union(tasks.map_batches(sample, vectorize, SPARSE_ROW)))
+    _, basis = randomized_svd(texts, n_columns, search.rank, rows_of=vectorize)
+    shared.unpersist()
+    return basis
 
 
 def closest_stretch(wanted: Sequence[int], words: Sequence[int], needed: int) -> tuple[int, int]:

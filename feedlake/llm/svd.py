@@ -1,12 +1,13 @@
-"""Sparse matrices that are stored as DataFrames of rows, and their randomised SVD."""
+"""Sparse matrices whose rows come from DataFrames, and their randomised SVD."""
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from feedlake.llm.tasks import as_lists, run_starts, share, sum_over_batches
+from feedlake.llm.tasks import run_starts, share, sum_over_batches
 
 #: The columns of a DataFrame that holds one sparse row per row.
 SPARSE_ROW = pa.schema({"columns": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
@@ -30,10 +31,6 @@ class Sparse(NamedTuple):
         entries = (batch[name].flatten().to_numpy() for name in SPARSE_ROW.names)
         return cls(rows, *entries, len(batch))
 
-    def as_columns(self) -> list[pa.Array]:
-        counts = np.bincount(self.rows, minlength=self.n_rows)
-        return [as_lists(self.columns, counts), as_lists(self.values, counts)]
-
     def transposed(self, n_columns: int) -> "Sparse":
         order = np.argsort(self.columns, kind="stable")
         return Sparse(self.columns[order], self.rows[order], self.values[order], n_columns)
@@ -47,36 +44,60 @@ class Sparse(NamedTuple):
             alike, step = firsts[sizes == size], _ENTRIES_PER_STEP // size + 1
             for starts in np.split(alike, range(step, len(alike), step)):
                 entries = starts[:, None] + np.arange(size)
-                stack = dense[self.columns[entries]]
-                product[self.rows[starts]] = np.einsum("re,rek->rk", self.values[entries], stack)
+                stack = dense.take(self.columns[entries], axis=0)
+                product[self.rows[starts]] = (self.values[entries][:, None] @ stack)[:, 0]
         return product
 
 
+#: Turns a batch of a DataFrame into the rows of the matrix that it stands for, some at a time.
+RowReader = Callable[[pa.RecordBatch], Iterator[Sparse]]
+
+
+def _stored_rows(batch: pa.RecordBatch) -> Iterator[Sparse]:
+    yield Sparse.of_batch(batch)
+
+
 def randomized_svd(
-    matrix: DataFrame, n_columns: int, rank: int, power_passes: int = 1, seed: int = 0
+    matrix: DataFrame,
+    n_columns: int,
+    rank: int,
+    power_passes: int = 1,
+    seed: int = 0,
+    rows_of: RowReader = _stored_rows,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Up to `rank` of the largest singular values, and their right vectors as columns.
 
     Random directions are multiplied by AᵀA, which turns them towards the leading vectors, and the
     problem is then solved exactly within them (Halko, Martinsson and Tropp, "Finding structure with
     randomness", 2011). Each pass is a Spark job whose result does not grow with the number of rows.
+
+    With `rows_of`, every pass derives the rows anew, so that a large matrix need not be stored.
     """
+
+    def total_of(product: Callable, dense: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        shared = share(matrix.sparkSession, dense)
+
+        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            for rows in rows_of(batch):
+                total += product(rows, shared.value)
+
+        result = sum_over_batches(matrix, add, shape)
+        shared.unpersist()
+        return result
+
     width = min(rank + _OVERSAMPLING, n_columns)
     basis = np.random.default_rng(seed).standard_normal((n_columns, width), np.float32)
     for _ in range(power_passes):
-        basis = np.linalg.qr(_gram_times(matrix, basis).astype(np.float32))[0]
-    squares, rotation = np.linalg.eigh(basis.T @ _gram_times(matrix, basis))
+        basis = np.linalg.qr(total_of(_gram_times, basis, basis.shape).astype(np.float32))[0]
+    squares, rotation = np.linalg.eigh(total_of(_gram_within, basis, (width, width)))
     leading = np.flatnonzero(squares > _NEGLIGIBLE * max(squares[-1], 0))[::-1][:rank]
     return np.sqrt(squares[leading]), basis @ rotation[:, leading].astype(np.float32)
 
 
-def _gram_times(matrix: DataFrame, dense: np.ndarray) -> np.ndarray:
-    shared = share(matrix.sparkSession, dense)
+def _gram_times(rows: Sparse, dense: np.ndarray) -> np.ndarray:
+    return rows.transposed(len(dense)).times(rows.times(dense))
 
-    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        rows = Sparse.of_batch(batch)
-        total += rows.transposed(len(total)).times(rows.times(shared.value))
 
-    product = sum_over_batches(matrix, add, dense.shape)
-    shared.unpersist()
-    return product
+def _gram_within(rows: Sparse, basis: np.ndarray) -> np.ndarray:
+    projected = rows.times(basis)
+    return projected.T @ projected

@@ -145,5 +145,26 @@ def test_a_short_item_is_found_in_a_third_of_ten_thousand_texts(spark):
     assert found.count([]) == 6666
 
 
+def test_cosines_are_those_of_an_exact_svd_of_all_distinct_texts(spark):
+    chance, item = random.Random(0), [f"word{n}" for n in range(12)]
+    passages = [[*item[:9], "own"]] + [[*chance.sample(item, 4), f"own{n}"] for n in range(50)]
+    passages += [passages[1]] * 9
+    counts = Counter(word for words in passages for word in words)
+    idf = {word: np.log((len(passages) + 2) / (n + 1)) for word, n in counts.items()}
+
+    def row(words):
+        length = np.linalg.norm([idf[word] for word in words])
+        return np.array([idf[word] * (word in words) for word in item]) / length
+
+    basis = np.linalg.svd([row(words) for words in [item, *set(map(tuple, passages))]])[2][:2]
+    query, leaked = basis @ row(item), basis @ row(passages[0])
+    # Blanks make the corpus 12 MB, while every text remains one passage.
+    docs = documents(spark, [" ".join(words).ljust(200_000) for words in passages])
+    found = find_leaks(docs, table_of(spark, ITEMS, [(1, " ".join(item))]), LeakSearch(rank=2))
+    [leak], *others = by_id(found.drop("text"), "leaks")
+    assert leak["cosine"] == pytest.approx(leaked @ query / (query @ query), abs=1e-5)
+    assert leak["cosine"] < 1 and not any(others)
+
+
 def test_an_empty_benchmark_marks_nothing(spark):
     assert leaked_items(spark, [prose(0, 50)], table_of(spark, ITEMS, [])) == [[]]
