@@ -12,11 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.operators.joins import join_lookup
+from feedlake.models.text_blocks import Block, TextBlocks
 from feedlake.operators.ranking import by_score, top_per_group
+from feedlake.runtime.shipping import ship_package
 from feedlake.runtime.workspace import materialize
 from feedlake.storage.tables import ParquetTable, empty_rows
 
@@ -43,7 +45,8 @@ class TopicModel:
         if occurrences.isEmpty():
             self._table.create(empty_rows(occurrences.sparkSession, self._table.schema))
             return
-        groups = self._best_topic(occurrences, _factor_scores(occurrences, len(self._topics)))
+        blocks = TextBlocks.of(occurrences)
+        groups = self._best_topic(blocks, _factor_scores(blocks, len(self._topics)))
         per_topic = self._for_each_topic("count_if(topic = {topic})")
         counts = materialize(
             occurrences.join(groups, "id")
@@ -62,7 +65,8 @@ class TopicModel:
     def assign(self, occurrences: DataFrame) -> DataFrame:
         """Each text's `id` and the `topic` under which its terms are likeliest."""
         scores = F.transform("weights", lambda weight: F.ln(weight)).alias("scores")
-        return self._best_topic(occurrences, self._table.read().select("term", "share", scores))
+        term_scores = self._table.read().select("term", scores)
+        return self._best_topic(TextBlocks.of(occurrences), term_scores)
 
     def describe(self, n_terms: int = 10) -> DataFrame:
         """Each `topic` with the `topic_terms` that are both frequent in it and peculiar to it."""
@@ -76,30 +80,33 @@ class TopicModel:
         best = top_per_group(scored, ["topic"], [by_score(), "term"], n_terms)
         return best.groupBy("topic").agg(in_order.alias("topic_terms"))
 
-    def _best_topic(self, occurrences: DataFrame, term_scores: DataFrame) -> DataFrame:
+    def _best_topic(self, blocks: TextBlocks, term_scores: DataFrame) -> DataFrame:
         """The topic for which the `scores` of a text's terms have the greatest sum."""
-        sums = self._for_each_topic("floor(sum(get(scores, {topic})) * 1e6 + 0.5)")
-        best = F.array_position("sums", F.array_max("sums")) - 1
-        return (
-            join_lookup(occurrences, term_scores, ["term"], "left", frequency="share")
-            .groupBy("id")
-            .agg(sums.alias("sums"))
-            .select("id", F.coalesce(best.cast("int"), F.lit(0)).alias("topic"))
-        )
+        n_topics = len(self._topics)
+
+        def choose(block: Block) -> pa.Table:
+            sums = block.sums_of_texts(_as_matrix(block.terms["scores"], n_topics))
+            # A topic that got no texts has null scores.
+            rounded = np.where(np.isnan(sums), -np.inf, np.floor(sums * 1e6 + 0.5))
+            best = rounded.argmax(axis=1).astype(np.int32)
+            return pa.table({"id": block.texts["id"], "topic": best})
+
+        schema = blocks.texts.select("id", F.lit(0).alias("topic")).schema
+        return blocks.apply(choose, term_scores, schema)
 
     def _for_each_topic(self, template: str) -> Column:
         return F.array(*(F.expr(template.format(topic=topic)) for topic in self._topics))
 
 
-def _factor_scores(occurrences: DataFrame, n_topics: int) -> DataFrame:
+def _factor_scores(blocks: TextBlocks, n_topics: int) -> DataFrame:
     """Every `term` with `scores` that say how strongly it points to each topic."""
     width = n_topics + _SPARE_FACTORS
-    entries = materialize(_unit_rows(occurrences))
+    idf = F.ln((blocks.texts.count() + 1) / F.sum("count")).alias("idf")
     noise = F.expr(f"transform(sequence(1, {width}), n -> xxhash64(term, n) / 9e18)")
-    terms = entries.select("term", "share", "idf").distinct().withColumn("vector", noise)
+    terms = blocks.vocabularies.groupBy("term").agg(idf).withColumn("vector", noise)
     terms, turn = materialize(terms), np.eye(width)
     for _ in range(_PASSES):
-        terms = materialize(_there_and_back(entries, _turned(terms, turn), width))
+        terms = materialize(_there_and_back(blocks, _turned(terms, turn), width))
         squares, directions = np.linalg.eigh(_moments(terms, width, 2))
         # Orthonormal again, strongest first. Directions that the data does not have become zero.
         lengths = np.sqrt(np.where(squares > 1e-12 * squares[-1], squares, np.inf))
@@ -107,41 +114,42 @@ def _factor_scores(occurrences: DataFrame, n_topics: int) -> DataFrame:
     leading = _turned(terms, turn[:, :n_topics])
     rotation = _varimax(*(_moments(leading, n_topics, power) for power in (3, 4)), terms.count())
     scores = F.transform("vector", lambda loading: loading * F.col("idf")).alias("scores")
-    return _turned(leading, rotation).select("term", "share", scores)
+    return _turned(leading, rotation).select("term", scores)
+
+
+def _there_and_back(blocks: TextBlocks, terms: DataFrame, width: int) -> DataFrame:
+    """Give each text the weighted sum of its terms' vectors, then each term that of its texts'.
+
+    An occurrence weighs its term's `idf` in a text of length one. A text needs an id to take part.
+    """
+
+    def multiply(block: Block) -> pa.Table:
+        idf = block.terms["idf"].to_numpy()[:, None]
+        there = block.sums_of_texts(idf * _as_matrix(block.terms["vector"], width))
+        back = idf * block.sums_of_terms(there / block.sums_of_texts(idf**2))
+        return block.terms.select(["term", "idf"]).append_column("vector", _as_lists(back))
+
+    identified = blocks._replace(texts=blocks.texts.where("id IS NOT NULL").drop("id"))
+    sums = F.array(*(F.sum(F.col("vector")[n]) for n in range(width))).alias("vector")
+    return identified.apply(multiply, terms, terms.schema).groupBy("term", "idf").agg(sums)
 
 
-def _unit_rows(occurrences: DataFrame) -> DataFrame:
-    """The matrix: each occurrence with a `weight`, its term's `idf` in a text of length one."""
-    n_texts = occurrences.select("id").distinct().count()
-    terms = occurrences.groupBy("term").agg(
-        (F.count("*") / n_texts).alias("share"), F.ln((n_texts + 1) / F.count("*")).alias("idf")
-    )
-    weight = F.expr("idf / sqrt(sum(idf * idf) OVER (PARTITION BY id))")
-    return join_lookup(occurrences, terms, ["term"], frequency="share").withColumn("weight", weight)
+def _as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def _there_and_back(entries: DataFrame, terms: DataFrame, width: int) -> DataFrame:
-    """Give each text the weighted sum of its terms' vectors, then each term that of its texts'."""
-    sums = ", ".join(f"sum(weight * vector[{n}])" for n in range(width))
-    weighted = F.expr(f"array({sums})")
-    return (
-        join_lookup(entries.drop("share", "idf"), terms, ["term"], frequency="share")
-        .groupBy("id")
-        .agg(weighted.alias("vector"))
-        .join(entries, "id")
-        .groupBy("term", "share", "idf")
-        .agg(weighted.alias("vector"))
-    )
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
 def _turned(terms: DataFrame, matrix: np.ndarray) -> DataFrame:
     """`terms` with each vector multiplied by a small matrix."""
+    ship_package(terms.sparkSession)
 
     @F.arrow_udf("array<double>")
     def multiply(vectors: pa.Array) -> pa.Array:
-        product = vectors.flatten().to_numpy().reshape(-1, len(matrix)) @ matrix
-        offsets = np.arange(0, product.size + 1, matrix.shape[1], np.int32)
-        return pa.ListArray.from_arrays(offsets, product.ravel())
+        return _as_lists(_as_matrix(vectors, len(matrix)) @ matrix)
 
     return terms.withColumn("vector", multiply("vector"))
 

@@ -5,10 +5,14 @@ from collections import Counter, defaultdict
 from statistics import mean
 
 from feedlake.functions.times import utc
+from feedlake.models.topics import TopicModel
 from feedlake.plans.dns.queries import dns_client_outlier_model, domain_risk_model
 from feedlake.plans.news.queries import news_category_model
 from feedlake.plans.papers.queries import abstract_topic_model, arxiv_category_model_stream
-from tests.support import at, land, logged, rows_of, sample_data, sample_table, tuples_of
+from feedlake.runtime.session import temporary_settings
+from feedlake.runtime.sizes import BROADCAST_SETTING
+from feedlake.runtime.workspace import materialize
+from tests.support import at, land, logged, rows_of, sample_data, sample_table, table_of, tuples_of
 
 LONG_AGO = utc(2023, 6, 1)
 
@@ -89,6 +93,48 @@ def test_topics_are_found_in_words_rarer_than_a_thousand_others(spark, tmp_path)
     assert purity(abstract_topic_model(spark, str(tmp_path))) > 0.99
 
 
+def shuffled_rows(plan) -> int:
+    own, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (own.get().value() if own.isDefined() else 0)
+
+
+def test_a_pass_over_the_texts_shuffles_far_fewer_rows_than_they_have_terms(
+    spark, tmp_path, monkeypatch
+):
+    shuffled = []
+
+    def measured(rows):
+        if "vector" in rows.columns:
+            rows.collect()
+            shuffled.append(shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return materialize(rows)
+
+    monkeypatch.setattr("feedlake.models.topics.materialize", measured)
+    places = spark.range(4000).selectExpr("id", "explode(sequence(1, 40)) AS place")
+    occurrences = materialize(places.selectExpr("id", "string(id % 2 * 30 + place) AS term"))
+    model = TopicModel(spark, str(tmp_path / "topics"), n_topics=2)
+    no_broadcasts = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, no_broadcasts | {"spark.sql.adaptive.enabled": "false"}):
+        model.train(occurrences)
+    assert 0 < max(shuffled) < occurrences.count() / 5
+    groups = tuples_of(model.assign(occurrences).selectExpr("id % 2", "topic").distinct())
+    assert groups in ([(0, 0), (1, 1)], [(0, 1), (1, 0)])
+
+
+def test_unknown_terms_and_topics_without_texts_decide_nothing(spark, tmp_path):
+    def occurrences(**texts):
+        pairs = [(name, term) for name, text in texts.items() for term in text.split()]
+        return table_of(spark, "id string, term string", pairs)
+
+    model = TopicModel(spark, str(tmp_path / "topics"))
+    model.train(occurrences(a="cat", b="cat", c="dog"))
+    topics = dict(tuples_of(model.assign(occurrences(a="cat", b="cat eel", c="dog", d="dog eel"))))
+    assert topics["a"] == topics["b"] != topics["c"] == topics["d"]
+    assert tuples_of(model.assign(occurrences(e="eel"))) == [("e", 0)]
+    assert tuples_of(model.assign(occurrences())) == []
+
+
 def test_a_classifier_takes_any_number_of_labels(spark, tmp_path):
     history = [
         {"article_id": str(n), "category": f"c{n}", "title": f"a{n} b{n}", "ts": LONG_AGO}
