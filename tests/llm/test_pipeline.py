@@ -4,9 +4,10 @@ import pytest
 
 import corpus_pipeline
 from feedlake.llm.corpus import load
+from feedlake.llm.svd import randomized_svd
 from feedlake.runtime.parallel import for_each
 from feedlake.runtime.workspace import materialize
-from tests.llm.corpora import prose, reworded, save
+from tests.llm.corpora import documents, prose, reworded, save
 from tests.llm.test_queries import odd_tables
 from tests.support import rows_of, table_of
 
@@ -70,6 +71,23 @@ def test_all_stages_but_the_last_return_the_columns_that_they_were_given(outputs
     assert tokens.count() == cleaned[-1].count()
 
 
+def test_the_leak_stage_fits_its_latent_space_on_every_text(spark, tmp_path, monkeypatch):
+    fitted = []
+
+    def recorded(*arguments, **options):
+        fitted.append(randomized_svd(*arguments, **options))
+        return fitted[-1]
+
+    monkeypatch.setattr("feedlake.llm.decontamination.randomized_svd", recorded)
+    # Blanks make the corpus 12 MB. Each text is one word of the item, and so a row of length one.
+    texts = [word.ljust(300_000 + n) for n, word in enumerate(ITEM.split())]
+    folder = save(tmp_path, **planted_tables(spark) | {"documents": documents(spark, texts)})
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, load(spark, folder, "documents"), folder)
+    [(singular_values, _)] = fitted
+    assert sum(singular_values**2) == pytest.approx(len([*texts, ITEM]), rel=1e-4)
+    assert kept.count() == len(texts)
+
+
 def test_no_text_is_left_twice_among_odd_rows(outputs):
     texts = [row["text"] for row in rows_of(outputs["odd"][2])]
     assert len(texts) == len(set(texts)) > 5
