@@ -40,7 +40,7 @@ def _runs_by_part(strings: pa.Array, window: int, anchor_length: int) -> Iterato
     data, offsets = flat_bytes(strings)
     for first in range(0, len(data) - window + 1, _SCAN_WINDOWS):
         part = data[first : first + _SCAN_WINDOWS + window - 1].astype(np.uint64)
-        hashes = _over_spans(part + 1, anchor_length, _mix) * MULTIPLIER
+        hashes = span_hashes(part + 1, anchor_length)
         ranked = (hashes & ~_PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
         least = _over_spans(ranked, window - anchor_length + 1, np.minimum)
         borders = offsets[slice(*np.searchsorted(offsets, [first, first + len(least)]))] - first
@@ -53,6 +53,11 @@ def _runs_by_part(strings: pa.Array, window: int, anchor_length: int) -> Iterato
         yield Runs(*(column[inside_a_string] for column in runs))
 
 
+def span_hashes(values: np.ndarray, span: int) -> np.ndarray:
+    """A 64-bit hash of every `span` consecutive values."""
+    return _over_spans(values, span, _mix) * MULTIPLIER
+
+
 def _over_spans(values: np.ndarray, span: int, combine: Callable) -> np.ndarray:
     """Combine every `span` consecutive values, by doubling spans that may overlap."""
     covered = 1

@@ -128,16 +128,25 @@ def archive_round_trip(
     )
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, *, min_bytes: int = 400) -> DataFrame:
-    """Remove every stretch of `min_bytes` that occurs twice, and report what is left."""
+def repeated_passages(
+    spark: SparkSession, data_dir: str, *, min_bytes: int = 400, min_words: int = 51
+) -> DataFrame:
+    """Remove every stretch of `min_bytes` that occurs twice, and report what is left.
+
+    `n_shared_words` counts the words in passages of at least `min_words` that another document has
+    too, whether or not they have enough bytes to be removed.
+    """
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return remove_repeats(docs, RepeatSearch(min_bytes)).select(
+    lengths = F.transform("shared_passages", lambda span: span["end"] - span["start"])
+    return remove_repeats(docs, RepeatSearch(min_bytes), min_words).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         _size(F.col("removed_spans")).alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.size("shared_passages") > 0).alias("shares_passage"),
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_shared_words"),
     )
 
 

@@ -57,6 +57,22 @@ def repeated_spans(texts: Sequence[str | None], window: int) -> list[list[tuple[
     return result
 
 
+def shared_passages(texts: Sequence[str | None], width: int) -> list[list[tuple[int, int]]]:
+    """Per text, the maximal runs of words that some window of another text covers."""
+    split = (tuple(words_between_spaces((text or "").translate(_LOWER_CASE))) for text in texts)
+    pieces = [list(map(hash, windows(words, width))) for words in split]
+    n_holders = Counter(piece for own in pieces for piece in set(own))
+    result = []
+    for own in pieces:
+        spans: list[tuple[int, int]] = []
+        for start, piece in enumerate(own):
+            if n_holders[piece] > 1:
+                first = spans.pop()[0] if spans and start <= spans[-1][1] else start
+                spans.append((first, start + width))
+        result.append(spans)
+    return result
+
+
 def without_spans(text: str | None, spans: list[tuple[int, int]]) -> bytes:
     data = bytearray((text or "").encode())
     for start, end in reversed(spans):

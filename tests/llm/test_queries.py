@@ -105,6 +105,13 @@ def test_removed_passages_equal_counting_every_window(results):
         assert row["kept_sha256"] == hashlib.sha256(kept).hexdigest()
 
 
+def test_shared_words_equal_counting_the_texts_of_every_window(results):
+    rows = with_inputs(results[queries.repeated_passages], "documents")
+    for row, spans in zip(rows, brute_force.shared_passages([row["text"] for row in rows], 51)):
+        assert row["n_shared_words"] == sum(end - start for start, end in spans)
+        assert row["shares_passage"] == bool(spans)
+
+
 def test_every_text_survives_its_tokens(results):
     for row in with_inputs(results[queries.token_round_trip], "documents"):
         assert row["decoded_sha256"] == hashlib.sha256(row["text"].encode()).hexdigest()

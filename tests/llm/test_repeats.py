@@ -6,12 +6,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedlake.llm import collection_bwt
+from feedlake.llm.queries import repeated_passages
 from feedlake.llm.repeats import RepeatSearch, remove_repeats
 from feedlake.llm.tasks import offsets_of
 from feedlake.runtime.session import temporary_settings
 from feedlake.runtime.sizes import BROADCAST_SETTING
-from tests.llm.brute_force import repeated_spans, without_spans
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, reworded
+from tests.llm.brute_force import repeated_spans, shared_passages, without_spans
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, reworded, save
 
 
 @settings(deadline=None)
@@ -65,3 +66,38 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark):
     with temporary_settings(spark, many_tasks):
         spans = assert_as_brute_force(spark, texts, RepeatSearch(48, max_segments_per_anchor=4))
     assert len(set(map(tuple, spans))) > 50
+
+
+def test_a_shared_passage_of_51_words_is_reported_though_too_short_to_be_removed(spark, tmp_path):
+    passage, shorter, own = (
+        " ".join(f"{letter}{n}" for n in range(n_words))
+        for letter, n_words in zip("pso", (51, 50, 60))
+    )
+    respaced = passage.upper().replace(" ", "\n ")
+    texts = [f"a {passage} b", f"c c {passage}", respaced, f"a {shorter} b", f"c {shorter} d"]
+    texts += [f"{own} e {own}", None, ""]
+    rows = by_id(repeated_passages(spark, save(tmp_path, documents=documents(spark, texts))))
+    assert [row["n_shared_words"] for row in rows] == [51] * 3 + [0] * 5
+    assert [row["shares_passage"] for row in rows] == [True] * 3 + [False] * 5
+    assert [row["n_removed"] for row in rows] == [0] * 8
+
+
+def test_shared_passages_are_exact_among_crowded_and_self_repeating_texts(spark, tmp_path):
+    chance, passage = random.Random(0), prose(0, 10)
+
+    def noise() -> str:
+        return " ".join(chance.choices(["a", "bb", "c" * 9], [6, 2, 1], k=chance.randrange(30)))
+
+    texts = [f"{noise()} {passage} {noise()} " * chance.randint(1, 3) for _ in range(120)]
+    texts += [*[prose(1, 12)] * 2, *[prose(2, 11)] * 2, "a " * 90, "z " * 90, *ODD_TEXTS]
+    folder = save(tmp_path, documents=documents(spark, texts))
+    docs, search = spark.read.parquet(f"{folder}/documents.parquet"), RepeatSearch(400, 32)
+    with temporary_settings(spark, {BROADCAST_SETTING: "0"}):
+        rows = by_id(remove_repeats(docs, search, passage_words=12))
+    expected = {
+        "shared_passages": shared_passages(texts, 12),
+        "removed_spans": repeated_spans(texts, 400),
+    }
+    for name, spans in expected.items():
+        assert [[tuple(span.values()) for span in row[name]] for row in rows] == spans
+    assert len(set(map(tuple, expected["shared_passages"]))) > 50
