@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from unittest.mock import DEFAULT, patch
 
 from feedlake.runtime import files
+from feedlake.streaming import runner
 
 
 class Crash(Exception):
@@ -38,6 +39,22 @@ def lose_one_commit(table: str = ""):
         yield
 
 
+@contextmanager
+def crash_after_batch():
+    """A stream started in the block fails once its first batch is handled, before it commits."""
+    run_batches = runner.run_batches
+
+    def run_and_fail(source, handle, *more):
+        def failing(batch, version):
+            handle(batch, version)
+            raise Crash(version)
+
+        return run_batches(source, failing, *more)
+
+    with patch.object(runner, "run_batches", run_and_fail):
+        yield
+
+
 @contextmanager
 def lose_executors(spark, times: int = 3):
     """Before each of the next writes, drop what executors hold: shuffle output and caches."""

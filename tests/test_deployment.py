@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from feedlake.feeds import ARXIV, FEEDS, GITHUB, NEWS
+from feedlake.feeds import ARXIV, DNS, FEEDS, GITHUB, NEWS
 from feedlake.operators.enrichment import add_word_count
 from feedlake.plans.ingestion.queries import all_feeds_end_to_end, topic_consumption
 from feedlake.plans.inputs import AS_OF
@@ -21,8 +21,18 @@ from feedlake.streaming.collectors import COLLECTORS
 from feedlake.streaming.deployment import Deployment
 from feedlake.streaming.runner import StreamOptions
 from feedlake.streaming.sinks import connector_sink, warehouse_sink
-from tests.failures import lose_one_commit
-from tests.support import START, at, data_files, land, rows_of, sample_table, table_of, tuples_of
+from tests.failures import crash_after_batch, lose_one_commit
+from tests.support import (
+    START,
+    at,
+    data_files,
+    land,
+    rows_of,
+    sample_table,
+    stages_run,
+    table_of,
+    tuples_of,
+)
 
 DATED = {"timestamp": "2024-01-25T00:00:00", "year": 2024, "month": "1", "day": 25}
 PAPER = {"id": "p", "title": "T", "abstract": "a b", "authors": "Li", "category": None, **DATED}
@@ -77,6 +87,41 @@ def test_all_feeds_reach_both_tiers_once_despite_a_crash(spark, tmp_path):
     assert data_files(tmp_path) == written
 
 
+def test_ingestion_makes_no_pass_only_to_fill_a_cache(spark, deployment, tmp_path):
+    land(tmp_path, "api_responses", sample_table("sf0.001", "api_responses"))
+    # Spread, parse, quarantine and publish.
+    assert stages_run(spark, deployment.start_collector(ARXIV, str(tmp_path))) == 4
+    # Three to deduplicate, one to quarantine and two for each tier.
+    assert stages_run(spark, deployment.start_processor(ARXIV)) == 8
+
+
+def test_a_replay_with_nothing_left_to_write_still_remembers_its_keys(spark, deployment):
+    publish(deployment, ARXIV, 1, PAPER, None)
+    with crash_after_batch(), pytest.raises(StreamingQueryException):
+        deployment.process([ARXIV])
+    assert stages_run(spark, deployment.start_processor(ARXIV)) > 0
+    publish(deployment, ARXIV, 2, {**PAPER, "title": "again"}, {**PAPER, "id": "q"})
+    deployment.process([ARXIV])
+    assert tuples_of(deployment.tiers(ARXIV).cold.read(), "id", "title") == [("p", "T"), ("q", "T")]
+    assert deployment.quarantine(ARXIV, "processor").read().count() == 1
+
+
+def test_a_flat_response_skips_null_data_and_keeps_empty_data(deployment):
+    cases = [
+        (None, None),
+        ("no list", None),
+        ([], None),
+        ([None, {}, {"data": None}], None),
+        ([{"data": ""}], ""),
+        ([{"data": "b"}, None, {"data": ""}, {"data": None}, {"data": "a"}], "b,,a"),
+    ]
+    messages = [{"query_id": n, "answers": given, **DATED} for n, (given, _) in enumerate(cases)]
+    publish(deployment, DNS, 1, *messages, *messages, {"query_id": None, **DATED})
+    deployment.process([DNS])
+    stored = tuples_of(deployment.tiers(DNS).cold.read(), "query_id", "response")
+    assert stored == [(str(n), response) for n, (_, response) in enumerate(cases)]
+
+
 def test_invalid_messages_are_quarantined_and_never_win(deployment):
     undated = {**PAPER, "title": "invalid", "timestamp": "soon"}
     invalid = [undated, undated, {**PAPER, "id": None}, {"id": "p"}, "[]", '{"id": ', None]
