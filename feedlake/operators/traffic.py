dns_flood_sessions_stream: stop reshuffling every session

Symptom: Finding floods shuffled each batch's sessions twelve times, although most are a single lookup.
Evidence: On ten times the sample tables, 187 of 276 MB of shuffle came after deduplication: three shuffles for one set of windows, and six to count names and join them back.
Fix: The windows share one shuffle, a visit with no other near it is stored as its own summary, and three caches are filled by their first reader instead of a pass of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 694 -> 553 s, shuffle 3.03 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.94 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 136 -> 117 MB; at 6 GB of input CPU 2606 -> 1870 s, shuffle 17.98 -> 12.10 GB, spill 0.00 -> 0.00 GB, read 30.92 -> 23.68 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 768 -> 558 s, shuffle 2.90 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.82 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 136 -> 117 MB.

@@ -117,13 +117,18 @@ def with_sessions(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Add `session_start` to spans from `started_at` to `ended_at` of a client in a zone.
 
     A session is a run of spans, each at most `gap` after the ones before. A span stands for a whole
-    slot or more, so the window sees few rows however many queries a client sends.
+    slot or more, so the window sees few rows however many queries a client sends. The result is
+    partitioned by client and zone, so a window over its sessions needs no further shuffle.
     """
-    in_order = Window.partitionBy(*hash_first(*SESSION_KEY)).orderBy("started_at", "ended_at")
+    # The hash is a column, since Spark would sort again for each window over an expression.
+    key_hash, *key = hash_first(*SESSION_KEY)
+    in_order = Window.partitionBy("key_hash", *key).orderBy("started_at", "ended_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = micros_between(reached, "started_at") <= micros(gap)
     return (
-        spans.withColumn("opening", F.when(continues, None).otherwise(F.col("started_at")))
+        spans.repartition(*key)
+        .withColumn("key_hash", key_hash)
+        .withColumn("opening", F.when(continues, None).otherwise(F.col("started_at")))
         .withColumn("session_start", F.max("opening").over(in_order))
-        .drop("opening")
+        .drop("key_hash", "opening")
     )

@@ -33,6 +33,8 @@ class FloodDetector:
     Queries are not kept. A batch merges its own into a summary of each session that they touch: its
     bounds, its counts and, while it has too few to be a flood, its names. A flood's names are in a
     table of their own, each once, where a batch only looks up the ones that it brings.
+
+    A visit with no other near it is its own summary, and skips the counting of names.
     """
 
     def __init__(
@@ -53,7 +55,13 @@ class FloodDetector:
     def start(self, messages: Source, options: StreamOptions = UNTIL_DONE) -> StreamingQuery:
         needed = messages.select("seq", "query_id", "client", "is_response", "domain", "ts")
         return run_first_copies(
-            needed, ["query_id"], self._update, self._checkpoint, self._summaries, options
+            needed,
+            ["query_id"],
+            self._update,
+            self._checkpoint,
+            self._summaries,
+            options,
+            cache=False,
         )
 
     def read(self) -> DataFrame:
@@ -61,29 +69,39 @@ class FloodDetector:
 
     def _update(self, fresh: DataFrame, version: int) -> None:
         with (
-            cached(traffic.visits(traffic.named_queries(fresh), self._gap)) as visits,
-            cached(self._parts(visits, version)) as parts,
-            cached(self._names_to_count(visits, parts, version)) as names,
-            cached(self._sessions(parts, names)) as sessions,
+            cached(fresh, eager=False),
+            cached(traffic.visits(traffic.named_queries(fresh), self._gap), eager=False) as visits,
+            cached(self._parts(visits, version)) as touched,
         ):
-            self._store(sessions, parts, names, version)
+            lone, parts = touched.where("is_lone"), touched.where("NOT is_lone")
+            with (
+                cached(self._names_to_count(visits, parts, version), eager=False) as names,
+                cached(self._sessions(parts, names)) as sessions,
+            ):
+                self._store(sessions, lone, parts, names, version)
 
     def _parts(self, visits: DataFrame, version: int) -> DataFrame:
-        """What the touched sessions are made of: the batch's slots, and earlier sessions."""
+        """What the touched sessions are made of: the batch's slots, and earlier sessions.
+
+        A slot with a single name lists it, and `is_lone` if it is a whole session but no flood.
+        """
         slots = visits.groupBy(*SESSION_KEY, "slot").agg(
             F.min("first_ts").alias("started_at"),
             F.max("last_ts").alias("ended_at"),
             F.sum("n").alias("n_queries"),
+            F.when(F.count("*") == 1, F.array(F.min("domain"))).alias("names"),
         )
         earlier = self._summaries_near(visits, version)
         parts = traffic.with_sessions(slots.unionByName(earlier, True), self._gap)
         was_flood = F.coalesce(F.col("n_domains") >= self._min_domains, F.lit(False))
         session = Window.partitionBy(*_SESSION)
+        is_whole = F.count("*").over(session) == 1
         return parts.withColumns(
             {
                 "was_flood": was_flood,
                 "n_floods": F.count_if(was_flood).over(session),
                 "n_slots": F.count("slot").over(session),
+                "is_lone": is_whole & F.col("names").isNotNull() & F.lit(self._min_domains > 1),
             }
         ).where("n_slots > 0")
 
@@ -108,7 +126,8 @@ class FloodDetector:
 
         Where two floods have become one, that is all their names; those are `is_stored` already.
         """
-        asked = visits.join(parts, [*SESSION_KEY, "slot"]).select(*_SESSION, "domain")
+        unlisted = parts.where("names IS NULL")
+        asked = visits.join(unlisted, [*SESSION_KEY, "slot"]).select(*_SESSION, "domain")
         offered = asked.union(parts.select(*_SESSION, F.explode("names"))).distinct()
         floods = parts.where("was_flood")
         hours = hours_to_open(floods, F.col("started_at"), F.col("ended_at"), version)
@@ -125,7 +144,7 @@ class FloodDetector:
         return new.selectExpr("*", "false AS is_stored").union(recounted.selectExpr("*", "true"))
 
     def _sessions(self, parts: DataFrame, names: DataFrame) -> DataFrame:
-        counted = names.groupBy(*_SESSION).agg(F.count("*").alias("n_domains"))
+        counted = names.select(*_SESSION, F.lit(1).alias("n_domains"))
         carried = F.when(F.col("was_flood") & (F.col("n_floods") == 1), F.col("n_domains"))
         return (
             parts.withColumn("n_domains", carried)
@@ -139,7 +158,9 @@ class FloodDetector:
             )
         )
 
-    def _store(self, sessions: DataFrame, parts: DataFrame, names: DataFrame, version: int) -> None:
+    def _store(
+        self, sessions: DataFrame, lone: DataFrame, parts: DataFrame, names: DataFrame, version: int
+    ) -> None:
         is_flood, columns = F.col("n_domains") >= self._min_domains, self._floods.columns
         floods = sessions.where(is_flood)
         absorbed = parts.where("was_flood AND started_at != session_start").select(*columns)
@@ -147,7 +168,9 @@ class FloodDetector:
         new_names = new_names.selectExpr(*SESSION_KEY, "domain", "session_start AS asked_in")
         few = names.join(floods, _SESSION, "left_anti")
         listed = few.groupBy(*_SESSION).agg(F.collect_list("domain").alias("names"))
-        summaries = sessions.join(listed, _SESSION, "left").select(
+        merged = sessions.join(listed, _SESSION, "left")
+        lone = lone.withColumn("n_domains", F.lit(1)).select(merged.columns)
+        summaries = merged.unionByName(lone).select(
             *columns,
             "names",
             F.explode(F.sequence(utc_day("started_at"), utc_day("ended_at"))).alias("day"),

@@ -20,9 +20,9 @@ from feedlake.streaming.dns import LookupTracker
 from feedlake.streaming.floods import FloodDetector
 from feedlake.streaming.metrics import AlertLog
 from feedlake.streaming.runner import StreamOptions, run_first_copies
-from tests.failures import lost_commits
+from tests.failures import crash_after_batch, lost_commits
 from tests.roughen import deliveries, rough_table
-from tests.support import assert_same_rows, at, land, logged, sql_result, tuples_of
+from tests.support import assert_same_rows, at, land, logged, sql_result, stages_run, tuples_of
 
 JOBS = all_jobs()
 STREAMED_TABLES = {
@@ -201,8 +201,9 @@ def message(query_id, seconds, is_response=False, message_id=7, domain="a.exampl
 
 
 def deliver_dns(spark, folder, job, first_seq, *messages):
+    """Run `job` over made-up messages, and return how many stages that took."""
     land(folder, "dns_messages", logged(list(messages), first_seq))
-    job.start(stream_table(spark, str(folder), "dns_messages")).awaitTermination()
+    return stages_run(spark, job.start(stream_table(spark, str(folder), "dns_messages")))
 
 
 def test_a_query_waits_then_times_out_and_a_late_response_withdraws_that(spark, tmp_path):
@@ -259,6 +260,39 @@ def test_a_late_query_joins_two_sessions_that_span_days(spark, tmp_path):
     assert tuples_of(detector.read(), *columns) == [(at(hours=-48), at(hours=36), 8)]
 
 
+def test_finding_floods_repeats_no_stage(spark, tmp_path):
+    detector = FloodDetector(spark, str(tmp_path / "root"), min_domains=2)
+    burst = [message(name, 0, domain=f"{name}.zone.example") for name in "ab"]
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert deliver_dns(spark, tmp_path, detector, 1, *burst, message("lone", 0)) <= 24
+    assert tuples_of(detector.read(), "zone", "n_domains") == [("zone.example", 2)]
+
+
+@pytest.mark.parametrize("min_domains", [1, 2])
+def test_lone_visits_count_once_among_odd_rows_and_after_a_replay(spark, tmp_path, min_domains):
+    def query(query_id, seconds, name):
+        return message(query_id, seconds, domain=f"{name}.zone.example")
+
+    def floods(*sessions):
+        return [session for session in sessions if session[-1] >= min_domains]
+
+    detector = FloodDetector(spark, str(tmp_path / "root"), min_domains=min_domains)
+    columns = ("started_at", "n_queries", "n_domains")
+    lone = [query("q", 0, "a"), query(None, 1, "A"), query("r", 600, "a")]
+    odd = [query(name, 2, "x") | {name: None} for name in ("client", "domain", "is_response", "ts")]
+    odd += [query("q", 2, "copy"), query(None, 2, "copy"), message("empty", 9, domain="")]
+    with crash_after_batch(), pytest.raises(StreamingQueryException):
+        deliver_dns(spark, tmp_path, detector, 1, *lone, *odd)
+    deliver_dns(spark, tmp_path, detector, 20)
+    expected = floods((at(0), 2, 1), (at(9), 1, 1), (at(600), 1, 1))
+    assert tuples_of(detector.read(), *columns) == expected
+
+    later = [query("s", -30, "b"), query("t", 660, "a"), query("r", 601, "copy")]
+    deliver_dns(spark, tmp_path, detector, 20, *later)
+    expected = floods((at(-30), 3, 2), (at(9), 1, 1), (at(600), 2, 1))
+    assert tuples_of(detector.read(), *columns) == expected
+
+
 def test_an_alert_stays_open_across_restarts_and_a_late_sample_corrects_it(spark, tmp_path):
     def deliver(*readings, metric=JOB_STATUS):
         series = {"metric": metric, "labels": {"status": "FAILED"}}
