dns_unanswered: stop rescanning each batch of lookups

Symptom: Each batch and its outcomes were scanned nine times to write four tables.
Evidence: On ten times the sample tables, 4 of 22 stages worked out the batch's latest time, once per table that needs it, and 2 more only scanned a cache that had just been filled.
Fix: The latest time is computed once, which also fills the batch's cache. The outcomes keep only the columns that are used, and writing the pairs fills their cache.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 552 -> 579 s, shuffle 3.32 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 7.87 -> 4.94 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1727 -> 1858 s, shuffle 19.98 -> 19.88 GB, spill 0.00 -> 0.00 GB, read 47.93 -> 30.14 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 636 -> 659 s, shuffle 3.38 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 4.74 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -57,7 +57,13 @@ class LookupTracker:
     def start(self, messages: Source, options: StreamOptions = UNTIL_DONE) -> StreamingQuery:
         needed = messages.transform(lookups.lookup_messages)
         return run_first_copies(
-            needed, ["query_id"], self._update, self._checkpoint, self._messages.table, options
+            needed,
+            ["query_id"],
+            self._update,
+            self._checkpoint,
+            self._messages.table,
+            options,
+            cache=False,
         )
 
     def close(self) -> None:
@@ -74,34 +80,35 @@ class LookupTracker:
         return timeouts.withColumn("expired_at", shifted("asked_at", self._timeout))
 
     def _update(self, fresh: DataFrame, version: int) -> None:
-        together(
-            fresh.sparkSession,
-            lambda: self._messages.append(fresh, version),
-            lambda: self._match(fresh, version),
-        )
+        with cached(fresh, eager=False):
+            # This fills the cache. As a subquery, it would run again for each table that needs it.
+            [latest] = fresh.agg(F.unix_micros(F.max("ts"))).first()
+            now = F.timestamp_micros(F.lit(latest).cast("bigint"))
+            together(
+                fresh.sparkSession,
+                lambda: self._messages.append(fresh, version),
+                lambda: self._match(fresh, now, version),
+            )
 
-    def _match(self, fresh: DataFrame, version: int) -> None:
+    def _match(self, fresh: DataFrame, now: Column, version: int) -> None:
         """Work out the outcome of each query that is new, or whose first response is."""
         vicinity = Vicinity(fresh, version, lookups.LOOKUP_KEY, self._timeout, self._timeout)
         messages = _with_earlier(fresh, vicinity.recall(self._messages))
         outcomes = lookups.with_first_response(messages, self._timeout)
-        now = fresh.agg(F.max("ts")).scalar()
-        timed_out = self._timeouts.read(days_of(vicinity.hours), before=version, columns=[])
-        with cached(outcomes.where("is_new OR response.is_new")) as changed:
-            together(
-                fresh.sparkSession,
-                lambda: self._store_pairs(changed, version),
-                lambda: self._store_unanswered(changed, timed_out, now, version),
-            )
-
-    def _store_pairs(self, changed: DataFrame, version: int) -> None:
-        pairs = changed.where("response IS NOT NULL").select(
-            "query_id",
-            "ts",
+        changed = outcomes.where("is_new OR response.is_new").select(
+            *self._waiting.schema.names,
+            "is_new",
             F.col("response.query_id").alias("response_id"),
             "latency_us",
             response_code(F.col("response.flags")).alias("response_code"),
         )
+        timed_out = self._timeouts.read(days_of(vicinity.hours), before=version, columns=[])
+        with cached(changed, eager=False):
+            self._store_pairs(changed, version)
+            self._store_unanswered(changed, timed_out, now, version)
+
+    def _store_pairs(self, changed: DataFrame, version: int) -> None:
+        pairs = changed.where("latency_us IS NOT NULL").select(*self._pairs.columns)
         self._pairs.upsert(pairs, version)
 
     def _store_unanswered(

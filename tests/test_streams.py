@@ -219,6 +219,34 @@ def test_a_query_waits_then_times_out_and_a_late_response_withdraws_that(spark,
     assert tuples_of(tracker.pairs()) == [("q", "just in time", 300_000_000, 0)]
 
 
+def test_tracking_lookups_repeats_no_stage(spark, tmp_path):
+    tracker = LookupTracker(spark, str(tmp_path / "root"))
+    answered = message("q", 0), message("response", 1, is_response=True)
+    unanswered = message("overdue", 2), message("waiting", 900)
+    assert deliver_dns(spark, tmp_path, tracker, 1, *answered, *unanswered) <= 14
+    assert tuples_of(tracker.timeouts(), "query_id") == [("overdue",)]
+
+
+def test_deadlines_are_exact_among_odd_rows_and_after_a_replay(spark, tmp_path):
+    tracker = LookupTracker(spark, str(tmp_path / "root"))
+    odd = [
+        message(f"{name} {is_response}", 0, is_response) | {name: None}
+        for name in ("client", "domain", "record_type")
+        for is_response in (False, True)
+    ]
+    with crash_after_batch(), pytest.raises(StreamingQueryException):
+        deliver_dns(spark, tmp_path, tracker, 1, *odd, message("q", 0), message(None, 1, True))
+    # A batch of nothing but copies has no time of its own.
+    deliver_dns(spark, tmp_path, tracker, 10, message("q", 900), message(None, 900))
+    deliver_dns(spark, tmp_path, tracker, 12, message("at the deadline", 300))
+    assert tuples_of(tracker.timeouts()) == []
+
+    deliver_dns(spark, tmp_path, tracker, 13, message("past it", 300.000001))
+    assert tuples_of(tracker.timeouts(), "query_id") == [("domain False",), ("record_type False",)]
+    pairs = tuples_of(tracker.pairs(), "query_id", "response_id")
+    assert pairs == [("client False", "client True"), ("q", None)]
+
+
 def test_the_files_hold_each_timeout_once_across_restarts(spark, tmp_path):
     def deliver(first_seq, *messages):
         land(tmp_path, "dns_messages", logged(list(messages), first_seq))
